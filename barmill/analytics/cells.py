@@ -1,0 +1,157 @@
+"""Bringing similar vectors together without pairing every ticker with every other.
+
+The space of return vectors is divided into cells around learned centres. Each vector is a member of
+its nearest cell and visits the cells where its partners may be. A cell's visitors and members then
+meet in tiles of bounded size, where one matrix product compares them.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barmill.analytics.vectors import ReturnVectors, unit_rows
+from barmill.operators.hot_keys import summary_by, top_per_group
+from barmill.workspace import materialize, task_count
+
+CELL_SIZE = 1024
+# The most numbers that the training sample (128 MB) and the broadcast centres (16 MB) may hold.
+_SAMPLE_NUMBERS = 2**24
+_CENTRE_NUMBERS = 2**21
+_MAX_CELLS = 2048
+_SAMPLES_PER_CELL = 256
+_TRAINING_STEPS = 12
+
+# Takes some vectors' cosines with the centres, and the centres; says which cells each visits.
+VisitRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Unit ``centres``, one row per cell, over the days of ``axis``."""
+
+    axis: np.ndarray
+    centres: np.ndarray
+
+
+@dataclass(frozen=True)
+class Tile:
+    """The tickers that meet in a tile, members in ascending order, and their cosines."""
+
+    visitors: pa.Array
+    members: pa.Array
+    cosines: np.ndarray
+
+
+def sample_of(vectors: ReturnVectors, size: int, seed: int) -> pa.Table:
+    """A repeatable random sample of at most ``size`` vectors."""
+    draw = F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(2**32))
+    # The filter keeps a little more than needed, so that tasks send few rows to the limit.
+    likely = vectors.rows.filter(draw < 2**32 * (1.2 * size + 50) / vectors.count)
+    return likely.orderBy(draw, "ticker").limit(size).toArrow()
+
+
+def learn_cells(vectors: ReturnVectors, n_cells: int) -> Cells:
+    """Spherical k-means on a bounded sample. Cells shape the cost of a search, not its validity."""
+    axis = vectors.day_axis()
+    n_cells = max(1, min(n_cells, _MAX_CELLS, _CENTRE_NUMBERS // len(axis)))
+    size = min(n_cells * _SAMPLES_PER_CELL, _SAMPLE_NUMBERS // len(axis))
+    points = unit_rows(sample_of(vectors, size, seed=0), axis)
+    centres = points[:n_cells].copy()
+    for _ in range(_TRAINING_STEPS):
+        blocks = np.array_split(points, math.ceil(len(points) / 4096))
+        nearest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
+        sums = np.array([points[nearest == cell].sum(axis=0) for cell in np.unique(nearest)])
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = sums / np.maximum(lengths, np.finfo(float).tiny)
+    return Cells(axis, centres)
+
+
+def route(rows: DataFrame, cells: Cells, visits: VisitRule, within: Sequence[str] = ()) -> DataFrame:
+    """One row for each ticker and ``cell`` that it visits; ``is_member`` marks its own."""
+    shared = rows.sparkSession.sparkContext.broadcast((cells.axis, cells.centres))
+    kept = ["ticker", *within]
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axis, centres = shared.value
+        for batch in batches:
+            cosines = unit_rows(batch, axis) @ centres.T
+            home = cosines.argmax(axis=1)
+            visited = visits(cosines, centres)
+            visited[np.arange(len(home)), home] = True
+            row, cell = np.nonzero(visited)
+            yield (
+                batch.select(kept)
+                .take(row)
+                .append_column("cell", pa.array(cell))
+                .append_column("is_member", pa.array(cell == home[row]))
+            )
+
+    schema = f"{rows.select(*kept).schema.toDDL()}, cell bigint, is_member boolean"
+    return materialize(rows.mapInArrow(assign, schema), "routes")
+
+
+def into_tiles(
+    rows: DataFrame, routes: DataFrame, tile_size: int, twins_kept: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Copy routed vectors into the tiles where they are needed, under a ``tile`` key.
+
+    A crowded cell is cut into a grid, with about ``tile_size`` visitors and members in each tile.
+    Of tickers with identical vectors only the first ``twins_kept`` need to be members, since the
+    others could add nothing that those do not; all of them still visit.
+    """
+    cell = [*within, "cell"]
+    fingerprints = rows.select(
+        "ticker", *within, F.xxhash64("days", "moves").alias("a"), F.xxhash64("moves").alias("b")
+    )
+    distinct = top_per_group(fingerprints, [*within, "a", "b"], ["ticker"], twins_kept, "twin_no")
+    members = routes.filter("is_member").join(distinct, "ticker", "left_semi")
+    roles = members.unionByName(routes.withColumn("is_member", F.lit(False)))
+    is_member = F.col("is_member")
+    grids = summary_by(
+        roles,
+        cell,
+        F.ceil(F.count_if(is_member) / tile_size).alias("member_strips"),
+        F.ceil(F.count_if(~is_member) / tile_size).alias("visitor_strips"),
+    ).filter(F.col("member_strips") > 0)
+
+    def strips(count: str, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("ticker"), count))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    placed = (
+        roles.join(grids, cell)
+        .withColumn("member_strip", strips("member_strips", is_member))
+        .withColumn("visitor_strip", strips("visitor_strips", ~is_member))
+        .select("ticker", "is_member", F.struct(*cell, "member_strip", "visitor_strip").alias("tile"))
+    )
+    return rows.select("ticker", "days", "moves").join(placed, "ticker")
+
+
+def as_single_tiles(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Tiles for groups that are known to be small enough to need no cells."""
+    return rows.select(
+        "ticker",
+        "days",
+        "moves",
+        F.explode(F.lit([True, False])).alias("is_member"),
+        F.struct(F.lit(0), *within).alias("tile"),
+    )
+
+
+def compare_in_tiles(tiles: DataFrame, select: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+    """Compute each tile's cosines and emit only what ``select`` makes of them."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("is_member", "ascending"), ("ticker", "ascending")])
+        split = rows.num_rows - pc.sum(rows["is_member"]).as_py()
+        points, tickers = unit_rows(rows), rows["ticker"].combine_chunks()
+        return select(Tile(tickers[:split], tickers[split:], points[:split] @ points[split:].T))
+
+    shares = tiles.repartition(task_count(tiles.sparkSession), "tile")
+    return shares.groupBy("tile").applyInArrow(compare, schema)

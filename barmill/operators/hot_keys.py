@@ -1,0 +1,97 @@
+"""Per-group operations that stay parallel when one group holds a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barmill.workspace import materialize
+
+
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *extra: Column
+) -> DataFrame:
+    """Keep the row of each key that is greatest by the ``precedence`` columns, in that order.
+
+    Only keys, precedence columns and ``extra`` aggregates come back. Every task reduces its own
+    rows first, so the copies of a key never meet in one place.
+    """
+    reduced = rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner"), *extra)
+    return reduced.select(*keys, "winner.*", *reduced.columns[len(keys) + 1 :])
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first rows of each group, numbered from 1 in the column ``rank``.
+
+    For a limit of up to 1,000, Spark applies it in every task before the shuffle.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).filter(F.col(rank) <= limit)
+
+
+def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """An aggregate that is meant to be joined back to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a plain
+    aggregate on the join key does not. Grouping by a struct gives the small side that shuffle.
+    """
+    summary = rows.groupBy(F.struct(*keys).alias("group")).agg(*aggregates)
+    return summary.select("group.*", *summary.columns[1:])
+
+
+def latest_so_far(
+    rows: DataFrame, group: str, block: Column, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the group's latest non-null ``value`` up to and including each row.
+
+    ``block`` cuts a group into stretches of bounded size and must not fall as ``order`` rises.
+    Stretches are worked on separately; only one row for each passes through a window of the group.
+    """
+    rows = rows.withColumns({"block": block, name: value})
+    earlier_blocks = (
+        Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inherited = (
+        rows.groupBy(group, "block")
+        .agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name))
+        .select(group, "block", F.last(name, True).over(earlier_blocks).alias("inherited"))
+    )
+    within_block = (
+        Window.partitionBy(group, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        rows.join(inherited, [group, "block"])
+        .withColumn(name, F.coalesce(F.last(name, True).over(within_block), "inherited"))
+        .drop("block", "inherited")
+    )
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` from 0 and the ``group_size``, overall or within groups.
+
+    Rows are range-partitioned, so a large group spans many tasks, and only one count for each task
+    and group is brought together. The layout is stored because a recomputed one could differ.
+    """
+    keys = [*within, *order]
+    laid_out = materialize(
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}),
+        "numbered",
+    )
+    group = Window.partitionBy(*within)
+    rows_before = F.sum("slice_size").over(group.orderBy("slice")) - F.col("slice_size")
+    offsets = (
+        laid_out.groupBy(*within, "slice")
+        .agg(F.count("*").alias("slice_size"), F.min("serial").alias("first_serial"))
+        .select(
+            *within,
+            "slice",
+            (rows_before - F.col("first_serial")).alias("shift"),
+            F.sum("slice_size").over(group).alias("group_size"),
+        )
+    )
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    return laid_out.join(offsets, [*within, "slice"]).select(*rows.columns, position, "group_size")
