@@ -13,7 +13,6 @@ stored history by robust z-scores, which the errors within that history do not d
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.analytics.prices import by_day
 from barmill.functions.times import bar_day
 from barmill.operators.bar_checks import breaks_a_rule
 from barmill.operators.conversion import reject_reason
@@ -49,21 +48,34 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_previous_close(days: DataFrame) -> DataFrame:
-    stored = F.when(F.isnotnull("close_price"), F.struct("trade_date", "close_price"))
-    earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumn("previous", F.last(stored, ignorenulls=True).over(earlier))
+def _timeline(days: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored days and ``staged`` days together, each with the ``previous`` stored close."""
+    staged_days = candidates.select("ticker", "trade_date", F.lit(True).alias("staged")).distinct()
+    stored = F.when(F.isnull("staged"), F.struct("trade_date", "close_price"))
+    # A staged day sorts before the stored bar of the same day, and so is not compared with it.
+    earlier = (
+        Window.partitionBy("ticker")
+        .orderBy("trade_date", F.asc_nulls_last("staged"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return days.unionByName(staged_days, allowMissingColumns=True).withColumn(
+        "previous", F.last(stored, ignorenulls=True).over(earlier)
+    )
 
 
-def _norms() -> Column:
-    """An aggregate: for each feature, the ``centre`` and ``spread`` of the rows."""
+def _ticker_norm(name: str, value: Column) -> Column:
+    """An aggregate: the ``centre`` and ``spread`` of a feature over a ticker's stored days."""
+    quartiles = F.percentile_approx(value, _QUARTILES)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD[name]))
+    return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(name)
 
-    def norm(name: str, value: Column) -> Column:
-        quartiles = F.percentile_approx(value, _QUARTILES, 1000)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD[name]))
-        return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(name)
 
-    return F.struct(*(norm(name, value) for name, value in _features().items())).alias("norms")
+def _market_norm(name: str) -> Column:
+    """An aggregate of tickers' norms, whose spread also covers how much tickers differ."""
+    centres = F.percentile_approx(f"norms.{name}.centre", _QUARTILES)
+    within = F.percentile_approx(f"norms.{name}.spread", 0.5)
+    spread = F.hypot(within, (centres[2] - centres[0]) / _NORMAL_IQR)
+    return F.struct(centres[1].alias("centre"), spread.alias("spread")).alias(name)
 
 
 def score_staged_bars(
@@ -78,14 +90,23 @@ def score_staged_bars(
         "trade_date", bar_day()
     )
     day = ["ticker", "trade_date"]
-    timeline = materialize(
-        _with_previous_close(days.join(candidates.select(*day).distinct(), day, "full")), "timeline"
+    norms = F.struct(*(_ticker_norm(*feature) for feature in _features().items()))
+    staged_day = F.when(F.col("staged"), F.struct("trade_date", "previous"))
+    tickers = materialize(
+        _timeline(days, candidates)
+        .groupBy("ticker")
+        .agg(
+            F.when(F.count("close_price") >= MIN_HISTORY_DAYS, norms).alias("norms"),
+            F.collect_list(staged_day).alias("staged_days"),
+        ),
+        "norms",
     )
-    history = timeline.dropna(subset="close_price")
-    per_ticker = (
-        history.groupBy("ticker")
-        .agg(_norms(), F.count("*").alias("n_days"))
-        .filter(F.col("n_days") >= MIN_HISTORY_DAYS)
+    market = tickers.agg(F.struct(*map(_market_norm, _MIN_SPREAD))).scalar()
+    context = tickers.select(
+        "ticker",
+        F.when(F.isnull("norms"), "market").otherwise("ticker").alias("judged_by"),
+        F.coalesce("norms", market).alias("norms"),
+        F.inline("staged_days"),
     )
 
     def deviation(name: str, value: Column) -> Column:
@@ -94,9 +115,7 @@ def score_staged_bars(
 
     score = F.coalesce("worst.score", F.lit(0.0))
     return (
-        candidates.join(timeline.select(*day, "previous"), day, "left")
-        .join(materialize(per_ticker, "norms"), "ticker", "left")
-        .withColumn("norms", F.coalesce("norms", history.agg(_norms()).scalar()))
+        candidates.join(context, day)
         .withColumn("worst", F.greatest(*(deviation(*item) for item in _features().items())))
         .select(
             "file_key",
@@ -104,7 +123,7 @@ def score_staged_bars(
             *day,
             score.alias("anomaly_score"),
             F.col("worst.name").alias("main_feature"),
-            F.when(F.isnull("n_days"), "market").otherwise("ticker").alias("judged_by"),
+            "judged_by",
             (score > threshold).alias("needs_review"),
         )
     )

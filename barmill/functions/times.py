@@ -1,6 +1,7 @@
 """Trading dates, period keys and durations. Every timestamp is a naive UTC wall time."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def exchange_today() -> date:
+    """Today at the exchange. Further east it may be tomorrow before the market has closed."""
+    return datetime.now(ZoneInfo(EXCHANGE_ZONE)).date()
+
+
 def wall_time(moment: datetime) -> Column:
     """A literal for a moment. A naive one is taken as UTC."""
     if moment.tzinfo:

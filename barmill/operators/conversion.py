@@ -17,6 +17,8 @@ from barmill.schemas import (
     VALUE_COLUMNS,
 )
 
+REJECT_REASONS = ("null_value", "ticker_too_long", "not_finite", "overflow")
+
 # The least magnitudes that, once rounded, no longer fit a price and a volume.
 _PRICE_OVERFLOW = 99_999_999.99995
 _VOLUME_OVERFLOW = 2.0**63

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.file_names import SUFFIX
+from barmill.operators.conversion import REJECT_REASONS
 from barmill.operators.manifest import parquet_objects
 from barmill.schemas import FILE_VERSION, LOAD_FAILED, LOADED
 
@@ -54,22 +55,23 @@ def file_results(
 
     ``first_error`` says why the file is unreadable or else why its first bad row was rejected.
     """
-    bad = F.isnotnull("reject_reason")
+    # Position and reason are packed into one number, whose minimum needs no sort of the rows.
+    reasons, n_reasons = F.lit(list(REJECT_REASONS)), len(REJECT_REASONS)
+    reason_no = F.array_position(reasons, F.col("reject_reason")) - 1
     counts = validated.groupBy("file_key").agg(
-        F.count("*").alias("rows_parsed"), F.count_if(bad).alias("errors_seen")
+        F.count("*").alias("rows_parsed"),
+        F.count("reject_reason").alias("errors_seen"),
+        F.min(F.col("row_no").cast("bigint") * n_reasons + reason_no).alias("first_reject"),
     )
-    problems = (
-        validated.filter(bad)
-        .groupBy("file_key")
-        .agg(F.min_by("reject_reason", "row_no").alias("error"))
-    )
-    if unreadable is not None:
-        problems = problems.unionByName(unreadable)
+    versions = files.select(*FILE_VERSION)
+    if unreadable is None:
+        versions = versions.withColumn("error", F.lit(None))
+    else:
+        versions = versions.join(unreadable, "file_key", "left")
     loaded = F.col("rows_parsed") - F.col("errors_seen")
+    first_reason = F.get(reasons, F.pmod("first_reject", F.lit(n_reasons)).cast("int"))
     return (
-        files.select(*FILE_VERSION)
-        .join(counts, "file_key", "left")
-        .join(problems, "file_key", "left")
+        versions.join(counts, "file_key", "left")
         .fillna({"rows_parsed": 0, "errors_seen": 0})
         .select(
             *FILE_VERSION,
@@ -77,7 +79,7 @@ def file_results(
             "rows_parsed",
             loaded.alias("rows_loaded"),
             "errors_seen",
-            F.coalesce("error", F.when(loaded == 0, "no_rows")).alias("first_error"),
+            F.coalesce("error", first_reason, F.when(loaded == 0, "no_rows")).alias("first_error"),
         )
     )
 

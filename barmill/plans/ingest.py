@@ -201,7 +201,7 @@ class Ingest:
     def _stage_ranges(self, folder: str, plan: DataFrame, layout: Layout) -> IngestRun:
         due = plan.filter(ranges.is_due())
         answers = accepted(self.feed(due))
-        bars = newest_bars(ranges.bars_in_range(dated_bars(answers), due))
+        bars = ranges.bars_in_range(newest_bars(dated_bars(answers)), due)
         needs = plan.withColumn("files_needed", ranges.is_due().cast("int"))
         return _report(folder, needs, self._write(folder, bars, layout))
 

@@ -23,18 +23,10 @@ from barmill.schemas import (
     LOADED,
     VALUE_COLUMNS,
 )
-from barmill.sources.bar_table import (
-    MONTH_PARTITION,
-    TRACED_BAR,
-    BarTable,
-    FileTable,
-    Load,
-    stored_name,
-    with_month,
-)
+from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load, stored_name
 from barmill.sources.file_writers import copy_conforming_files
 from barmill.sources.stage import Stage
-from barmill.sources.versioned import Part, partitions_in
+from barmill.sources.versioned import Part
 from barmill.workspace import materialize, run_folder, save
 
 
@@ -114,7 +106,7 @@ def _newest_per_day(intake: _Intake) -> tuple[DataFrame, set[str]]:
     dated = loadable(intake.rows).join(intake.files.select("file_key", "last_modified"), "file_key")
     precedence = ["last_modified", "file_key", "row_no", *VALUE_COLUMNS, "ohlc_timestamp"]
     winners = materialize(greatest_per_key(dated, BAR_KEY, precedence), "winners")
-    return winners, partitions_in(with_month(winners), MONTH_PARTITION)
+    return winners, BY_MONTH.partitions_of(winners)
 
 
 def _counting_only(stored: DataFrame, results: DataFrame) -> DataFrame:
@@ -131,7 +123,7 @@ def load_new_keys(
     intake = _take_in(load, stage, _take_files(load, stage, force, suffix))
     winners, months = _newest_per_day(intake)
     held = table.read_parts(load.base.parts("bars", months), TRACED_BAR).select(*BAR_KEY).distinct()
-    fresh = winners.join(held, list(BAR_KEY), "left_anti")
+    fresh = materialize(winners.join(held, list(BAR_KEY), "left_anti"), "new-keys")
     load.add_bars(fresh)
     return _publish(load, _counting_only(fresh, intake.results))
 

@@ -10,16 +10,8 @@ from barmill.operators import coverage, history
 from barmill.operators.conversion import loadable, reject_reason
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.schemas import BAR_KEY, TABLE_BAR, TABLE_COLUMNS
-from barmill.sources.bar_table import (
-    MONTH_PARTITION,
-    TRACED_BAR,
-    BarTable,
-    Load,
-    arranged_by_month,
-    on_days,
-    with_month,
-)
-from barmill.sources.versioned import Change, partitions_in
+from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, Load, on_days
+from barmill.sources.versioned import Change
 from barmill.workspace import run_folder, run_together, save, task_count
 
 
@@ -33,12 +25,12 @@ def write_clustered(bars: DataFrame, path: str) -> None:
     The files of a month cover separate ranges of tickers, so their statistics let a reader of one
     ticker skip the others. Ranges follow the data, which also splits a crowded month or ticker.
     """
-    order = [*MONTH_PARTITION, *BAR_KEY, "load_id"]
+    order = [*BY_MONTH.columns, *BAR_KEY, "load_id"]
     (
-        with_month(bars)
+        BY_MONTH.add_columns(bars)
         .repartitionByRange(task_count(bars.sparkSession), *order)
         .sortWithinPartitions(*order)
-        .write.parquet(path, partitionBy=list(MONTH_PARTITION))
+        .write.parquet(path, partitionBy=list(BY_MONTH.columns))
     )
 
 
@@ -70,7 +62,7 @@ def compact(table: BarTable) -> None:
     parts, expected = run_together(
         table.spark,
         [
-            lambda: change.write("bars", arranged_by_month(before), MONTH_PARTITION),
+            lambda: change.write("bars", before, BY_MONTH),
             lambda: _fingerprint(before),
         ],
     )
@@ -82,8 +74,8 @@ def compact(table: BarTable) -> None:
 
 def write_deduplicated(bars: DataFrame, path: str) -> DataFrame:
     """Write one row per ticker and day to a new folder, partitioned by month, and return them."""
-    unique = arranged_by_month(history.deduplicate(bars))
-    return save(unique, path, MONTH_PARTITION).drop(*MONTH_PARTITION)
+    unique = BY_MONTH.arrange(history.deduplicate(bars))
+    return save(unique, path, list(BY_MONTH.columns)).drop(*BY_MONTH.columns)
 
 
 def rollback_broken_loads(table: BarTable, earlier_loads: DataFrame) -> DataFrame:
@@ -93,15 +85,17 @@ def rollback_broken_loads(table: BarTable, earlier_loads: DataFrame) -> DataFram
     history of that data. Returns what each broken load loses.
     """
     change = Change(table)
+    if not change.base.parts("ledger"):
+        raise ValueError("Without a ledger every load would look broken. Clone the ledger too.")
     inherited = table.traced_bars().join(table.loads(), "load_id", "left_anti")
     flagged = history.flag_broken_loads(inherited, earlier_loads, table.ledger())
     parts = change.write("rolled_back", flagged.dropna(subset="reason"))
     removed = table.read_parts(parts, f"{TRACED_BAR}, reason string")
-    months = partitions_in(with_month(removed), MONTH_PARTITION)
+    months = BY_MONTH.partitions_of(removed)
     if months:
         affected = table.read_parts(change.retire("bars", months), TRACED_BAR)
         kept = affected.join(removed.select("load_id").distinct(), "load_id", "left_anti")
-        change.append("bars", arranged_by_month(kept.select(*affected.columns)), MONTH_PARTITION)
+        change.append("bars", kept.select(*affected.columns), BY_MONTH)
         change.attach("rolled_back", parts)
         change.commit()
     remaining = table.read_parts(table.current().parts("bars", months), TABLE_BAR)

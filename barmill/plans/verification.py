@@ -1,7 +1,10 @@
 """Verifying a stage after a run: its contents, the format of its files and their freshness."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,8 @@ from barmill.workspace import run_folder, run_together, save
 
 RECENT_KEYS_SHOWN = 10
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Verification:
@@ -31,7 +36,6 @@ class Verification:
     checks_warned: int
     checks_failed: int
     checks: dict[str, dict[str, Any]]
-    recent_keys: list[str]
 
 
 def check_files(files: DataFrame, report: str) -> DataFrame:
@@ -39,6 +43,37 @@ def check_files(files: DataFrame, report: str) -> DataFrame:
     return save(stage_checks.judge_files(inspect_files(files)), report)
 
 
+def _guarded(name: str, check: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+    """A check that cannot run has failed, and must not keep the others from running."""
+    try:
+        return check()
+    except Exception as error:
+        _log.exception("The %s check could not run.", name)
+        return {"check_name": name, "status": stage_checks.FAILED, "error": type(error).__name__}
+
+
+def _run_checks(
+    listing: DataFrame, now: datetime, folder: str, spot_check: bool
+) -> dict[str, dict[str, Any]]:
+    def contents() -> dict[str, Any]:
+        save(stage_checks.staged_tickers(listing).orderBy("ticker"), f"{folder}/tickers")
+        return stage_checks.check_contents(listing).first().asDict()
+
+    def formats() -> dict[str, Any]:
+        files = manifest.spot_sample(listing) if spot_check else manifest.parquet_objects(listing)
+        judged = check_files(files, f"{folder}/files")
+        return stage_checks.check_format(judged, listing).first().asDict()
+
+    def freshness() -> dict[str, Any]:
+        recent = listing.filter(manifest.is_recent(now)).select("file_key").orderBy("file_key")
+        shown = [row.file_key for row in recent.take(RECENT_KEYS_SHOWN)]
+        return {**stage_checks.check_freshness(listing, now).first().asDict(), "recent_keys": shown}
+
+    checks = {"contents": contents, "format": formats, "freshness": freshness}
+    actions = [partial(_guarded, name, check) for name, check in checks.items()]
+    return dict(zip(checks, run_together(listing.sparkSession, actions)))
+
+
 def verify_stage(
     stage: Stage, now: datetime, reports: str, spot_check: bool = False
 ) -> Verification:
@@ -49,27 +84,9 @@ def verify_stage(
     listing = stage.listing()
     spark = listing.sparkSession
     folder = run_folder(spark, reports, "verification")
-    files = manifest.spot_sample(listing) if spot_check else manifest.parquet_objects(listing)
-    recent = listing.filter(manifest.is_recent(now)).select("file_key").orderBy("file_key")
-    tickers = stage_checks.staged_tickers(listing).orderBy("ticker")
-    contents, formats, freshness, recent_rows, _ = run_together(
-        spark,
-        [
-            lambda: stage_checks.check_contents(listing).first(),
-            lambda: stage_checks.check_format(check_files(files, f"{folder}/files"), listing).first(),
-            lambda: stage_checks.check_freshness(listing, now).first(),
-            lambda: recent.take(RECENT_KEYS_SHOWN),
-            lambda: save(tickers, f"{folder}/tickers"),
-        ],
-    )
-    checks = {row.check_name: row.asDict() for row in (contents, formats, freshness)}
+    checks = _run_checks(listing, now, folder, spot_check)
     statuses = spark.tvf.explode(F.lit([check["status"] for check in checks.values()]))
     verdict = stage_checks.quality_verdict(statuses.toDF("status")).first()
-    verification = Verification(
-        folder=folder,
-        checks=checks,
-        recent_keys=[row.file_key for row in recent_rows],
-        **verdict.asDict(),
-    )
+    verification = Verification(folder=folder, checks=checks, **verdict.asDict())
     write_json(f"{folder}/report.json", asdict(verification))
     return verification

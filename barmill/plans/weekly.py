@@ -56,4 +56,4 @@ def ingest_and_load(
     if exists(stage.root):
         load_full_ingest(table, stage)
     run = ingest.increment(tickers, table.bars(), run_date)
-    return run, load_full_ingest(table, stage)
+    return run, load_full_ingest(table, FolderStage(table.spark, ingest.stage, inventory=run.files))

@@ -97,8 +97,8 @@ def bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_in_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The newest landed bar of every day that a ticker is due: what the next run would stage."""
     landed = responses.dated_bars(responses.accepted(_responses(spark, data_dir)))
-    due = ranges.bars_in_range(landed, incremental_ranges(spark, data_dir, run_date))
-    return responses.newest_bars(due).drop("bar_no")
+    newest = responses.newest_bars(landed).drop("bar_no")
+    return ranges.bars_in_range(newest, incremental_ranges(spark, data_dir, run_date))
 
 
 def monthly_buckets(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

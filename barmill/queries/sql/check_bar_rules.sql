@@ -7,9 +7,11 @@ SELECT file_key, row_no, ticker, [name FOR name IN [
     if(v < 0, 'negative_volume', NULL)
 ] IF name IS NOT NULL] AS broken_rules
 FROM (
-    SELECT *, nullif(open_price, 'NaN') AS o, nullif(high_price, 'NaN') AS h,
-           nullif(low_price, 'NaN') AS l, nullif(close_price, 'NaN') AS c,
-           nullif(trading_volume, 'NaN') AS v
+    SELECT *, if(isnan(open_price), NULL, open_price) AS o,
+           if(isnan(high_price), NULL, high_price) AS h,
+           if(isnan(low_price), NULL, low_price) AS l,
+           if(isnan(close_price), NULL, close_price) AS c,
+           if(isnan(trading_volume), NULL, trading_volume) AS v
     FROM staged_bars
 )
 WHERE len(broken_rules) > 0

@@ -1,6 +1,6 @@
 WITH days AS (
     SELECT ticker, ohlc_date, count(DISTINCT file_key) > 1 AS is_shared,
-           count(DISTINCT nullif(close_price, 'NaN')) > 1 AS conflicting
+           count(DISTINCT close_price) FILTER (NOT isnan(close_price)) > 1 AS conflicting
     FROM staged_bars GROUP BY ticker, ohlc_date
 )
 SELECT file_key, count(*) AS n_keys, count(*) FILTER (is_shared) AS shared_keys,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmill.operators import history, profiling
 from barmill.plans import maintenance
 from barmill.queries.defaults import AUDIT_MOMENT, NOW
-from barmill.sources.bar_table import MONTH_PARTITION, BarTable
+from barmill.sources.bar_table import BY_MONTH, BarTable
 from barmill.sources.datasets import read_table, read_tables, table_path
 from barmill.workspace import scratch_folder, spread
 
@@ -59,7 +59,7 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows, *totals = profiling.span_and_close_sum()
     return (
         maintenance.read_clustered(spark, path)
-        .groupBy(*MONTH_PARTITION)
+        .groupBy(*BY_MONTH.columns)
         .agg(n_rows, F.count_distinct("ticker").alias("n_tickers"), *totals)
     )
 

@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     # One ticker, run or file can hold a large share of the rows, so splitting it always pays.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Jobs build many small plans. Recording a call site for every column would double that time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.functions.times import bar_day, utc_now, wall_time
+from barmill.functions.times import utc_now, wall_time
 from barmill.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -20,27 +20,13 @@ from barmill.schemas import (
     TABLE_COLUMNS,
 )
 from barmill.sources.filesystem import qualify
-from barmill.sources.versioned import Change, Part, VersionedTable
+from barmill.sources.versioned import Change, Part, Partitioning, VersionedTable
 
-MONTH_PARTITION = ("bar_year", "bar_month")
+BY_MONTH = Partitioning({"bar_year": "year(ohlc_date)", "bar_month": "month(ohlc_date)"}, BAR_KEY)
 # Stored bars also name the staged file that they came from, where that is known.
 TRACED_BAR = f"{TABLE_BAR}, file_key string"
 
 
-def with_month(bars: DataFrame) -> DataFrame:
-    """Add the partition columns ``bar_year`` and ``bar_month``."""
-    return bars.withColumns({"bar_year": F.year(bar_day()), "bar_month": F.month(bar_day())})
-
-
-def arranged_by_month(bars: DataFrame) -> DataFrame:
-    """Arrange bars for a write by month: files of even size, each ordered by ticker and date."""
-    return (
-        with_month(bars)
-        .hint("rebalance", *MONTH_PARTITION)
-        .sortWithinPartitions(*MONTH_PARTITION, *BAR_KEY)
-    )
-
-
 def on_days(start: date, end: date) -> Column:
     """Whether a bar lies in a range of days, ends included, in a form that reaches the scan."""
     first, last = (datetime(day.year, day.month, day.day) for day in (start, end))
@@ -86,8 +72,6 @@ class BarTable(LoadedTable):
         parts = [Part(qualify(spark, path)) for path in (bars_path, ledger_path) if path]
         change.attach("bars", parts[:1])
         change.attach("ledger", parts[1:])
-        used_ids = table.read_parts(parts, "load_id bigint")
-        change.facts["last_load_id"] = used_ids.agg(F.max("load_id")).first()[0] or 0
         change.commit()
         return table
 
@@ -141,9 +125,17 @@ class Load(Change):
     def __init__(self, table: LoadedTable, mode: str = FULL_INGEST):
         super().__init__(table)
         self.mode = mode
-        self.load_id = self.facts["last_load_id"] = self.facts.get("last_load_id", 0) + 1
         self.seconds = 0.0
         self._started = time.monotonic()
+        self.load_id = self.facts["last_load_id"] = self._last_load_id() + 1
+
+    def _last_load_id(self) -> int:
+        """Only the first load into a cloned table has to search its rows for the ids in use."""
+        inherited = self.base.parts("bars") + self.base.parts("ledger")
+        if "last_load_id" in self.facts or not inherited:
+            return self.facts.get("last_load_id", 0)
+        used_ids = self.table.read_parts(inherited, "load_id bigint")
+        return used_ids.agg(F.max("load_id")).first()[0] or 0
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("load_id", F.lit(self.load_id).cast("bigint"))
@@ -155,7 +147,7 @@ class Load(Change):
         rows = self._stamped(bars).select(*TABLE_COLUMNS, "file_key")
         if carried_over is not None:
             rows = rows.unionByName(carried_over)
-        self.append("bars", arranged_by_month(rows), MONTH_PARTITION)
+        self.append("bars", rows, BY_MONTH)
 
     def add_rejects(self, rejects: DataFrame) -> None:
         """Put staged rows with a ``reject_reason`` into quarantine."""

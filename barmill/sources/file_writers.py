@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from barmill.schemas import BAR_COLUMNS, FILE_VERSION, LISTING, STAGED_FILE
-from barmill.sources.filesystem import atomic_output, child
+from barmill.sources.filesystem import atomic_output, child, file_info, version_of
 from barmill.sources.parquet_files import (
     FILE_ERRORS,
     count_decoded_rows,
@@ -32,6 +32,7 @@ _WRITE_RESULT = pa.schema(
         ("ticker", pa.string()),
         ("file_path", pa.string()),
         ("size_bytes", pa.int64()),
+        ("last_modified", pa.timestamp("us")),
         ("n_rows", pa.int64()),
         ("error", pa.string()),
     ]
@@ -64,10 +65,9 @@ def _write_file(root: str, key: str, slices: Iterator[pa.RecordBatch]) -> dict[s
                     writer.write_batch(bars)
                     n_rows += bars.num_rows
                     bars = next(slices, None)
-            size = stream.tell()
+        return {**file, "file_path": path, **version_of(file_info(path)), "n_rows": n_rows}
     except FILE_ERRORS as error:
         return {**file, "error": str(error)}
-    return {**file, "file_path": path, "size_bytes": size, "n_rows": n_rows}
 
 
 def write_named_files(bars: DataFrame, root: str) -> DataFrame:
@@ -88,8 +88,8 @@ def write_named_files(bars: DataFrame, root: str) -> DataFrame:
 
     return bars.select("file_key", *BAR_COLUMNS).mapInArrow(
         write,
-        "file_key string, ticker string, file_path string, size_bytes bigint, n_rows bigint, "
-        "error string",
+        "file_key string, ticker string, file_path string, size_bytes bigint, "
+        "last_modified timestamp_ntz, n_rows bigint, error string",
     )
 
 

@@ -53,10 +53,23 @@ def child(root: str, key: str) -> str:
     return f"{root}/{key}"
 
 
+def file_info(location: str) -> fs.FileInfo:
+    """What the file system knows of a location."""
+    filesystem, path = resolve(location)
+    return filesystem.get_file_info(path)
+
+
 def exists(location: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, path = resolve(location)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+    return file_info(location).type != fs.FileType.NotFound
+
+
+def version_of(file: fs.FileInfo) -> dict[str, int]:
+    """A file's ``size_bytes``, and ``last_modified`` in epoch microseconds.
+
+    The time is cut to milliseconds, so that it agrees with the one that Spark's readers report.
+    """
+    return {"size_bytes": file.size, "last_modified": file.mtime_ns // 1_000_000 * 1000}
 
 
 def make_folder(location: str) -> None:

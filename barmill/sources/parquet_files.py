@@ -10,13 +10,14 @@ A frame of files has ``file_key`` and ``size_bytes``, and either ``file_path`` o
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EARLIEST_EPOCH_MS, LATEST_EPOCH_MS
@@ -94,8 +95,7 @@ def _decode_time(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return pc.if_else(possible, millis, None).cast(pa.timestamp("ms"))
 
 
-def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    """The rows of a frame of files, as a task receives them."""
+def _each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     for batch in batches:
         yield from batch.to_pylist()
 
@@ -129,57 +129,71 @@ def _open_piece(piece: dict[str, Any]) -> Iterator[tuple[pq.ParquetFile, range]]
         yield parquet, range(piece["piece"], parquet.num_row_groups, piece["pieces"])
 
 
+def _read_group(parquet: pq.ParquetFile, group: int) -> pa.Table:
+    return parquet.read_row_group(group, use_threads=False)
+
+
 def count_decoded_rows(parquet: pq.ParquetFile, row_groups: Iterable[int]) -> int:
     """Decode row groups one at a time, which raises if a page is damaged."""
-    return sum(parquet.read_row_group(group, use_threads=False).num_rows for group in row_groups)
+    return sum(_read_group(parquet, group).num_rows for group in row_groups)
+
+
+class _Chunk(NamedTuple):
+    """Consecutive rows of a file in the staged schema, or one blank row that carries an error."""
 
+    file_key: str
+    first_row: int
+    bars: pa.Table
+    error: str | None = None
 
-def _decoded_table(key: str, row_no: pa.Array, found: list, error: str | None = None) -> pa.Table:
-    size = len(row_no)
-    bars = [
-        pa.nulls(size, field.type) if column is None else column
-        for field, column in zip(STAGED_FILE, found)
+
+def _conform(stored: pa.Table, match: ColumnMatcher) -> pa.Table:
+    if stored.schema.equals(STAGED_FILE):
+        return stored
+    columns = [
+        pa.nulls(stored.num_rows, field.type) if (found := match(stored, field)) is None else found
+        for field in STAGED_FILE
     ]
-    errors = pa.repeat(pa.scalar(error, pa.string()), size)
-    keys = pa.repeat(pa.scalar(key, pa.string()), size)
-    return pa.Table.from_arrays([keys, row_no, *bars, errors], names=_DECODED_COLUMNS)
+    return pa.Table.from_arrays(columns, schema=STAGED_FILE)
 
 
-def _decode_piece(piece: dict[str, Any], match: ColumnMatcher) -> list[pa.Table]:
-    """The piece's rows, or a single row with an error if any of them cannot be read."""
-    key, tables = piece["file_key"], []
+def _decode_piece(piece: dict[str, Any], match: ColumnMatcher) -> list[_Chunk]:
+    key = piece["file_key"]
     try:
         with _open_piece(piece) as (parquet, row_groups):
-            sizes = (parquet.metadata.row_group(i).num_rows for i in range(parquet.num_row_groups))
-            starts = np.cumsum([0, *sizes])
-            for group in row_groups:
-                stored = parquet.read_row_group(group, use_threads=False)
-                row_no = pa.array(np.arange(starts[group], starts[group + 1]))
-                found = [match(stored, field) for field in STAGED_FILE]
-                tables.append(_decoded_table(key, row_no, found))
+            earlier = map(parquet.metadata.row_group, range(parquet.num_row_groups - 1))
+            starts = list(accumulate((group.num_rows for group in earlier), initial=0))
+            return [
+                _Chunk(key, starts[group], _conform(_read_group(parquet, group), match))
+                for group in row_groups
+            ]
     except FILE_ERRORS as error:
-        return [_decoded_table(key, pa.nulls(1, pa.int64()), [None] * len(STAGED_FILE), str(error))]
-    return tables
+        return [_Chunk(key, 0, pa.Table.from_pylist([{}], STAGED_FILE), str(error))]
 
 
-def _in_full_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Join the rows of small files, since every batch sent to Spark has a fixed cost."""
-    waiting, size = [], 0
-    for table in tables:
-        waiting.append(table)
-        size += table.num_rows
-        if size >= _BATCH_ROWS:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches(2 * _BATCH_ROWS)
-            waiting, size = [], 0
-    if size:
-        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+def _as_batches(chunks: list[_Chunk]) -> list[pa.RecordBatch]:
+    keys, first_rows, tables, errors = zip(*chunks)
+    sizes = np.array([table.num_rows for table in tables])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    row_no = np.arange(len(owner)) + (np.array(first_rows) + sizes - sizes.cumsum())[owner]
+    bars = pa.concat_tables(tables).combine_chunks().columns
+    key, error = (pa.array(texts, pa.string()).take(owner) for texts in (keys, errors))
+    return pa.table([key, row_no, *bars, error], _DECODED_COLUMNS).to_batches(2 * _BATCH_ROWS)
 
 
 def _decode(files: DataFrame, match: ColumnMatcher, piece_bytes: int) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_full_batches(
-            table for piece in each_file(batches) for table in _decode_piece(piece, match)
-        )
+        # Every batch sent to Spark has a fixed cost, so the rows of small files go together.
+        waiting, size = [], 0
+        for piece in _each_file(batches):
+            for chunk in _decode_piece(piece, match):
+                waiting.append(chunk)
+                size += chunk.bars.num_rows
+                if size >= _BATCH_ROWS:
+                    yield from _as_batches(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield from _as_batches(waiting)
 
     return _pieces(files, piece_bytes).mapInArrow(decode, f"{STAGED_ROW}, error string")
 
@@ -192,13 +206,14 @@ def scan_files(
     Columns that ``match`` does not find are null and extra ones are dropped. A file that is damaged
     anywhere gives no rows at all and is reported instead.
     """
-    decoded = materialize(_decode(files, match, piece_bytes), "decoded")
-    unreadable = (
-        decoded.filter(F.col("error").isNotNull())
-        .groupBy("file_key")
-        .agg(F.min("error").alias("error"))
-    )
-    return Scan(decoded.drop("error").join(unreadable, "file_key", "left_anti"), unreadable)
+    found = Observation()
+    counted = _decode(files, match, piece_bytes).observe(found, F.count("error").alias("errors"))
+    decoded = materialize(counted, "decoded")
+    if not found.get["errors"]:
+        return Scan(decoded.drop("error"), decoded.select("file_key", "error").filter(F.lit(False)))
+    errors = decoded.filter(F.isnotnull("error"))
+    unreadable = errors.groupBy("file_key").agg(F.min("error").alias("error"))
+    return Scan(decoded.drop("error").join(errors, "file_key", "left_anti"), unreadable)
 
 
 def read_files(files: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """The stage, where bar files wait to be loaded, in the three forms that jobs accept."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.schemas import FILE_VERSION, LISTING
-from barmill.sources.filesystem import list_folder, qualify
+from barmill.sources.filesystem import list_folder, qualify, version_of
 from barmill.sources.parquet_files import Scan, scan_files
 from barmill.workspace import materialize, task_count
 
@@ -34,61 +36,58 @@ class Stage(Protocol):
         """The bars in the given rows of the listing."""
 
 
-def _entries(root: str, prefix: str, recursive: bool) -> Iterator[dict[str, Any]]:
-    for name, entry in list_folder(f"{root}/{prefix}".rstrip("/"), recursive):
+def _entries(root: str, prefix: str) -> Iterator[dict[str, Any]]:
+    for name, entry in list_folder(f"{root}/{prefix}".rstrip("/")):
         if entry.is_file:
-            yield {
-                "file_key": prefix + name,
-                "size_bytes": entry.size,
-                # Whole milliseconds, so that file versions agree with those a Spark stream sees.
-                "last_modified": entry.mtime_ns // 1_000_000 * 1000,
-                "is_folder": False,
-            }
-        elif not recursive:
+            yield {"file_key": prefix + name, **version_of(entry), "is_folder": False}
+        elif entry.type == fs.FileType.Directory:
             yield {"file_key": f"{prefix}{name}/", "is_folder": True}
 
 
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by its contents."""
-
+def _list_folders(folders: DataFrame, root: str) -> DataFrame:
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(_ENTRY)
-            prefixes = batch["file_key"].filter(is_folder).to_pylist()
-            found = (entry for prefix in prefixes for entry in _entries(root, prefix, recursive))
-            while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
+        prefixes = (prefix for batch in batches for prefix in batch["file_key"].to_pylist())
+        found = (entry for prefix in prefixes for entry in _entries(root, prefix))
+        while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
-    return entries.mapInArrow(expand, f"{LISTING}, is_folder boolean")
+    return folders.select("file_key").mapInArrow(expand, f"{LISTING}, is_folder boolean")
 
 
 class FolderStage:
-    """A folder tree on a file system or object store that all executors share."""
+    """A folder tree on a file system or object store that all executors share.
+
+    File systems list a single folder only from start to end. If one folder holds very many
+    objects, pass the store's ``inventory`` table, which then takes the place of the listing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, shared_levels: int = 1):
-        """``shared_levels`` is how many levels of folders are shared out among tasks to list."""
+    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame | None = None):
         self.spark = spark
         self.root = qualify(spark, root)
-        self.shared_levels = shared_levels
+        self.inventory = inventory
 
     def listing(self) -> DataFrame:
-        """The objects there now, empty and hidden ones included, with their ``file_path``.
+        """The objects there now, empty and hidden ones included, with their ``file_path``."""
+        files = self._walk() if self.inventory is None else self.inventory
+        path = F.concat(F.lit(f"{self.root}/"), "file_key")
+        return files.select(*FILE_VERSION, path.alias("file_path"))
 
-        Tasks do the listing, and it is stored so that all its readers see the same objects.
+    def _walk(self) -> DataFrame:
+        """List level by level, sharing out each level's folders among tasks.
+
+        The levels are stored, so that all readers of the listing see the same objects.
         """
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("file_key"),
-            F.lit(None).cast("bigint").alias("size_bytes"),
-            F.lit(None).cast("timestamp_ntz").alias("last_modified"),
-            F.lit(True).alias("is_folder"),
-        )
-        for _ in range(self.shared_levels):
-            entries = _open_folders(entries, self.root, recursive=False)
-            entries = entries.repartition(task_count(self.spark), "file_key")
-        files = _open_folders(entries, self.root, recursive=True).select(*FILE_VERSION)
-        path = F.concat(F.lit(f"{self.root}/"), "file_key")
-        return materialize(files, "listing").withColumn("file_path", path)
+        folders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("file_key"))
+        levels = []
+        while True:
+            found = Observation()
+            entries = _list_folders(folders, self.root)
+            counted = entries.observe(found, F.count_if("is_folder").alias("folders"))
+            levels.append(materialize(counted, "listing"))
+            if not found.get["folders"]:
+                return reduce(DataFrame.union, levels).filter(~F.col("is_folder"))
+            tasks = min(found.get["folders"], task_count(self.spark))
+            folders = levels[-1].filter("is_folder").repartition(tasks, "file_key")
 
     def scan(self, files: DataFrame) -> Scan:
         """Decode the files, matching columns by their case-sensitive names."""

@@ -7,7 +7,7 @@ job may change a table at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
@@ -23,7 +23,10 @@ from barmill.sources.filesystem import (
     read_json,
     write_json,
 )
-from barmill.workspace import run_together
+from barmill.workspace import estimated_bytes, run_together
+
+# A smaller append is not split into partitions, where it would only make tiny files.
+SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
 
 class Part(NamedTuple):
@@ -54,19 +57,40 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed the table first. Nothing was published; run the job again."""
 
 
-def partitions_in(frame: DataFrame, columns: Sequence[str]) -> set[str]:
-    """The partitions that a frame's rows fall in. Partition columns hold few, whole numbers."""
-    name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in columns))
-    return {row[0] for row in frame.select(*columns).distinct().select(name).collect()}
+@dataclass(frozen=True)
+class Partitioning:
+    """How a dataset is split into folders, and the order of the rows in its files.
+
+    ``columns`` maps the name of each partition column to a SQL expression with few whole values.
+    """
+
+    columns: Mapping[str, str]
+    order: Sequence[str]
+
+    def add_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns."""
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for writing as sorted files of even size, however crowded a partition is."""
+        balanced = self.add_columns(rows).hint("rebalance", *self.columns)
+        return balanced.sortWithinPartitions(*self.columns, *self.order)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that some rows fall in."""
+        steps = (F.concat(F.lit(f"{name}="), name) for name in self.columns)
+        occurring = self.add_columns(rows).select(*self.columns).distinct()
+        return {row[0] for row in occurring.select(F.concat_ws("/", *steps)).collect()}
 
 
 class VersionedTable:
     """A root folder with named datasets, such as rows, their ledger and their quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, small_write_bytes: int = SMALL_WRITE_BYTES):
         self.spark = spark
         self.root = qualify(spark, root)
         self.versions_folder = f"{self.root}/versions"
+        self.small_write_bytes = small_write_bytes
 
     def version_file(self, number: int) -> str:
         """Where a version is published."""
@@ -112,16 +136,17 @@ class Change:
         make_folder(folder)
         return folder
 
-    def write(self, dataset: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[Part]:
+    def write(self, dataset: str, rows: DataFrame, by: Partitioning | None = None) -> list[Part]:
         """Write rows now, without making them part of the table."""
         folder = self._unused_path(dataset)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        if not partition_by:
+        if by is None:
+            rows.write.parquet(folder)
             return [Part(folder)]
+        by.arrange(rows).write.parquet(folder, partitionBy=list(by.columns))
         partitions = sorted(
             name
             for name, entry in list_folder(folder, recursive=True)
-            if not entry.is_file and name.count("=") == len(partition_by) == name.count("/") + 1
+            if not entry.is_file and name.count("=") == len(by.columns) == name.count("/") + 1
         )
         return [Part(f"{folder}/{partition}", partition) for partition in partitions]
 
@@ -129,9 +154,11 @@ class Change:
         """Make folders that are already written part of a dataset."""
         self._datasets.setdefault(dataset, []).extend(parts)
 
-    def append(self, dataset: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, dataset: str, rows: DataFrame, by: Partitioning | None = None) -> None:
         """Add rows to a dataset. All appends of a change are written side by side on commit."""
-        self._queued.append((dataset, partial(self.write, dataset, rows, partition_by)))
+        if by and estimated_bytes(rows) < self.table.small_write_bytes:
+            rows, by = rows.sortWithinPartitions(*by.order), None
+        self._queued.append((dataset, partial(self.write, dataset, rows, by)))
 
     def retire(self, dataset: str, partitions: Collection[str] | None = None) -> list[Part]:
         """Leave out the dataset's earlier folders, or those that may hold the given partitions.

@@ -10,10 +10,10 @@ from barmill.operators.ledger import file_results, loaded_versions
 from barmill.operators.ranges import high_water_marks
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.schemas import BAR_COLUMNS, BAR_KEY, FILE_VERSION, STAGED_BAR, VALUE_COLUMNS
-from barmill.sources.bar_table import BarTable, Load, with_month
+from barmill.sources.bar_table import BY_MONTH, BarTable, Load
 from barmill.sources.versioned import Change, VersionedTable
-from barmill.streaming.sinks import drain, upsert
-from barmill.workspace import materialize
+from barmill.streaming.sinks import cached, drain, upsert
+from barmill.workspace import materialize, spread
 
 
 def load_arrivals(rows: DataFrame, table: BarTable) -> None:
@@ -27,11 +27,13 @@ def load_arrivals(rows: DataFrame, table: BarTable) -> None:
         versioned = set(FILE_VERSION) <= set(batch.columns)
         if versioned:
             batch = batch.join(loaded_versions(table.ledger()), list(FILE_VERSION), "left_anti")
-        checked = validate(batch)
-        load.add_bars(loadable(checked))
-        load.add_rejects(rejected(checked))
-        if versioned:
-            load.add_file_results(file_results(batch.select(*FILE_VERSION).distinct(), checked))
+        with cached(validate(batch)) as checked:
+            load.add_bars(loadable(checked))
+            load.add_rejects(rejected(checked))
+            if versioned:
+                files = checked.select(*FILE_VERSION).distinct()
+                load.add_file_results(file_results(files, checked))
+            load.flush()
 
     drain(rows, table, "stage-load", load_batch, begin=Load)
 
@@ -50,6 +52,10 @@ class IncrementTable(VersionedTable):
         )
 
 
+def _bars_of(batch: DataFrame) -> DataFrame:
+    return dated_bars(accepted(spread(batch)))
+
+
 def _combine_marks(marks: DataFrame, more: DataFrame) -> DataFrame:
     counts = ("rows_appended", "rows_skipped")
     return (
@@ -86,9 +92,9 @@ def append_new_days(responses: DataFrame, stored_bars: DataFrame, table: Increme
     """
     stored_marks = materialize(high_water_marks(stored_bars), "marks")
 
-    def append_batch(bars: DataFrame, change: Change) -> None:
+    def append_batch(batch: DataFrame, change: Change) -> None:
         marks = _combine_marks(table.marks(), stored_marks)
-        days = materialize(beyond_moving_mark(bars, marks), "days")
+        days = materialize(beyond_moving_mark(_bars_of(batch), marks), "days")
         taken = F.col("appended").cast("bigint")
         moves = days.select(
             "ticker",
@@ -101,7 +107,7 @@ def append_new_days(responses: DataFrame, stored_bars: DataFrame, table: Increme
         change.retire("marks")
         change.append("marks", _combine_marks(marks, moves))
 
-    drain(dated_bars(accepted(responses)), table, "new-days", append_batch)
+    drain(responses, table, "new-days", append_batch)
 
 
 class LatestBarTable(VersionedTable):
@@ -115,7 +121,7 @@ class LatestBarTable(VersionedTable):
 def upsert_bars(responses: DataFrame, table: LatestBarTable) -> None:
     """Take in new, late and corrected bars. The greatest response id wins whenever it arrives."""
 
-    def upsert_batch(bars: DataFrame, change: Change) -> None:
-        upsert(change, "bars", bars, with_month, newest_bars, BAR_KEY)
+    def upsert_batch(batch: DataFrame, change: Change) -> None:
+        upsert(change, "bars", _bars_of(batch), newest_bars, BY_MONTH)
 
-    drain(dated_bars(accepted(responses)), table, "latest-bars", upsert_batch)
+    drain(responses, table, "latest-bars", upsert_batch)

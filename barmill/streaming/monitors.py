@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from barmill.functions import log_lines
 from barmill.operators.hot_keys import greatest_per_key
 from barmill.operators.responses import HTTP_OK, HTTP_THROTTLED
-from barmill.sources.versioned import Change, VersionedTable
+from barmill.sources.versioned import Change, Partitioning, VersionedTable
 from barmill.streaming.sinks import drain, upsert
 
-RUN_BUCKETS = 16
+RUN_BUCKETS = 256
+
+_BY_YEAR = Partitioning({"call_year": "year(hour_start)"}, ["hour_start"])
 
 
 class HealthTable(VersionedTable):
@@ -48,13 +50,10 @@ def watch_service(responses: DataFrame, table: HealthTable) -> None:
     small all the same: one row per hour, whatever the traffic.
     """
 
-    def with_year(hours: DataFrame) -> DataFrame:
-        return hours.withColumn("call_year", F.year(F.col("hour_start").cast("date")))
-
     def store(hours: DataFrame, change: Change) -> None:
         # An hour's count only grows, so the row with the most calls is the latest.
         latest = partial(greatest_per_key, keys=["hour_start"], precedence=hours.columns[1:])
-        upsert(change, "hours", hours, with_year, latest, ["hour_start"])
+        upsert(change, "hours", hours, latest, _BY_YEAR)
 
     drain(hourly_health(responses), table, "service-health", store, output_mode="update")
 
@@ -108,11 +107,8 @@ def follow_runs(logs: DataFrame, table: ProgressTable, buckets: int = RUN_BUCKET
     """
 
     def store(contributions: DataFrame, change: Change) -> None:
-        bucket = F.pmod(F.xxhash64("run_id"), F.lit(change.facts.setdefault("buckets", buckets)))
-
-        def with_bucket(runs: DataFrame) -> DataFrame:
-            return runs.withColumn("run_bucket", bucket)
-
-        upsert(change, "runs", contributions, with_bucket, _add_up, ["run_id"])
+        count = change.facts.setdefault("buckets", buckets)
+        by_bucket = Partitioning({"run_bucket": f"pmod(xxhash64(run_id), {count:d})"}, ["run_id"])
+        upsert(change, "runs", contributions, _add_up, by_bucket)
 
     drain(_line_contributions(logs), table, "run-progress", store)

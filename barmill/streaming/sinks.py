@@ -1,10 +1,11 @@
 """Applying each batch of a stream to a versioned table exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from barmill.sources.versioned import Change, VersionedTable, partitions_in
+from barmill.sources.versioned import Change, Partitioning, VersionedTable
 
 
 def drain(
@@ -30,13 +31,9 @@ def drain(
             # The stream saves its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            apply(batch, change)
-            change.facts[progress] = batch_id
-            change.commit()
-        finally:
-            batch.unpersist()
+        apply(batch, change)
+        change.facts[progress] = batch_id
+        change.commit()
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -48,25 +45,32 @@ def drain(
     query.awaitTermination()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of a batch while several actions read them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def upsert(
     change: Change,
     dataset: str,
     updates: DataFrame,
-    add_partition: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    order: Sequence[str],
+    by: Partitioning,
 ) -> None:
     """Fold updates into a dataset, rewriting only the partitions that they fall in.
 
-    ``add_partition`` adds the partition columns. ``combine`` gets the stored rows of those
-    partitions together with the updates, and returns one row per key.
+    ``combine`` reduces rows to one per key, and must accept rows that it has reduced before.
     """
-    placed = add_partition(updates)
-    columns = [name for name in placed.columns if name not in updates.columns]
-    touched = partitions_in(placed, columns)
-    if not touched:
+    if not change.base.parts(dataset):
+        change.append(dataset, combine(updates), by)
         return
-    stored = change.table.read_parts(change.retire(dataset, touched), updates.schema.toDDL())
-    merged = add_partition(combine(stored.unionByName(updates)))
-    arranged = merged.hint("rebalance", *columns).sortWithinPartitions(*columns, *order)
-    change.append(dataset, arranged, columns)
+    with cached(combine(updates)) as reduced:
+        if touched := by.partitions_of(reduced):
+            parts = change.retire(dataset, touched)
+            stored = change.table.read_parts(parts, reduced.schema.toDDL())
+            change.append(dataset, combine(stored.unionByName(reduced)), by)
+            change.flush()

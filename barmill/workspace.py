@@ -51,6 +51,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return save(frame, scratch_folder(frame.sparkSession, label))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a frame's size. It runs no job and is huge where it is unknown."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot see from its size, like file I/O."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
