@@ -20,7 +20,7 @@ from barmill.analytics.components import connected_components
 from barmill.analytics.vectors import ReturnVectors
 from barmill.operators.hot_keys import summary_by
 
-TILE_SIZE = 4096
+TILE_SIZE = 2048
 
 _ROUNDING_SLACK = 1e-9
 

@@ -12,6 +12,7 @@ FEATURES = ("range_ratio", "log_volume", "log_price")
 
 # A deviation this small is what rounding leaves of a constant feature.
 _CONSTANT = 1e-12
+_MAX_STARTS = 5
 
 
 def profile_features(days: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
@@ -45,5 +46,10 @@ def risk_profiles(days: DataFrame, profiles: int = 5, seed: int = 1) -> DataFram
         return (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
 
     points = features.withColumn("features", array_to_vector(F.array(*map(standardised, FEATURES))))
-    clustering = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
-    return clustering.fit(points).transform(points).drop("features")
+    clustering = KMeans(k=profiles, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    # An unlucky start can leave a centre without tickers.
+    for attempt in range(_MAX_STARTS):
+        model = clustering.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model.transform(points).drop("features")

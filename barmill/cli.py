@@ -35,7 +35,7 @@ from barmill.sources.stage import FolderStage
 from barmill.sources.universe import listed_tickers, universe
 from barmill.streaming import bars as bar_streams
 from barmill.streaming import monitors
-from barmill.streaming.arrivals import stream_stage, stream_table
+from barmill.streaming.arrivals import stream_table
 from barmill.workspace import save
 
 API_KEY_VARIABLE = "BARMILL_API_KEY"
@@ -212,8 +212,8 @@ def _stream(spark: SparkSession, options: Options) -> int:
         return stream_table(spark, options.source, name, options.files_per_batch)
 
     if options.job == "stage-load":
-        rows = stream_stage(spark, options.source, options.files_per_batch)
-        bar_streams.load_arrivals(rows, BarTable(spark, options.table))
+        bars = BarTable(spark, options.table)
+        bar_streams.load_arriving_files(options.source, bars, options.files_per_batch)
     elif options.job == "new-days":
         stored = read_table(spark, options.source, "daily_bars")
         increments = bar_streams.IncrementTable(spark, options.table)

@@ -9,6 +9,7 @@ SUCCEEDED_LABEL = "Successfully processed: "
 FAILED_LABEL = "Failed: "
 
 PROGRESS_LABEL = "Processing ticker "
+KEY_PATTERN = r"(?<=apikey=)[A-Za-z0-9_]+"
 KEY_MASK = "***"
 
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss,SSS")
@@ -17,7 +18,7 @@ _SEPARATOR = " - "
 
 def mask_api_keys(text: Column) -> Column:
     """The text with every value of an ``apikey=`` parameter hidden."""
-    masked = F.regexp_replace(text, r"(?<=apikey=)\w+", KEY_MASK)
+    masked = F.regexp_replace(text, KEY_PATTERN, KEY_MASK)
     return F.when(text.contains("apikey="), masked).otherwise(text)
 
 

@@ -1,6 +1,6 @@
 """Trading dates, period keys and durations. Every timestamp is a naive UTC wall time."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -44,9 +44,19 @@ def epoch_to_timestamp(epoch_ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", _representable(epoch_ms), wall_time(_EPOCH))
 
 
+def elapsed(unit: str, start: Column, end: Column) -> Column:
+    """The whole units, such as ``minutes``, between two wall times.
+
+    Spark's ``timestampdiff`` goes through the session time zone, which shifts times that fall in
+    its change to summer time. Subtraction does not.
+    """
+    length = F.expr(f"INTERVAL '{timedelta(**{unit: 1}).total_seconds():f}' SECOND")
+    return F.call_function("div", end - start, length)
+
+
 def since_epoch(unit: str, timestamp: Column) -> Column:
-    """The whole units, such as ``MINUTE``, from 1970 to a wall time."""
-    return F.timestamp_diff(unit, wall_time(_EPOCH), timestamp)
+    """The whole units from 1970 to a wall time."""
+    return elapsed(unit, wall_time(_EPOCH), timestamp)
 
 
 def trading_date(epoch_ms: Column, zone: str = EXCHANGE_ZONE) -> Column:
@@ -83,7 +93,7 @@ def backfill_start(run_date: Column, lookback_days: int = LOOKBACK_DAYS) -> Colu
 
 def clock_duration(start: Column, end: Column) -> Column:
     """The time between two moments as ``HH:MM:SS``; null if the end is missing or earlier."""
-    seconds = F.timestamp_diff("SECOND", start, end)
+    seconds = elapsed("seconds", start, end)
     parts = F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60
     return F.when(end >= start, F.format_string("%02d:%02d:%02d", *parts))
 

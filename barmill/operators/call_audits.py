@@ -45,7 +45,7 @@ def rate_limit_audit(
     pass however dense the calls are.
     """
     instants = responses.groupBy(
-        "run_id", since_epoch("MICROSECOND", F.col("requested_at")).alias("called_at")
+        "run_id", since_epoch("microseconds", F.col("requested_at")).alias("called_at")
     ).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("http_status") == HTTP_THROTTLED).alias("throttled"),

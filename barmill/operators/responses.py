@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.times import EXCHANGE_ZONE, epoch_to_timestamp, trading_date
+from barmill.functions.times import EXCHANGE_ZONE, epoch_to_timestamp, month_key, trading_date
 from barmill.operators.hot_keys import greatest_per_key
 from barmill.schemas import BAR_KEY, RESPONSE_BODY, VALUE_COLUMNS, WIRE_FIELDS
 
@@ -99,3 +99,13 @@ def newest_bars(bars: DataFrame, *extra: Column) -> DataFrame:
 def in_requested_month() -> Column:
     """Whether a bar lies in the month of its ``start_date``. Answers can spill over its edge."""
     return F.trunc(F.to_date("ohlc_date"), "month") == F.trunc("start_date", "month")
+
+
+def month_filter_counts(responses: DataFrame) -> DataFrame:
+    """For each usable answer to a request within one month: its bars, and those of that month."""
+    within_a_month = responses.filter(F.last_day("start_date") == F.last_day("end_date"))
+    return (
+        dated_bars(accepted(within_a_month), "start_date")
+        .groupBy("response_id", "ticker", month_key(F.col("start_date")).alias("month_key"))
+        .agg(F.count("*").alias("rows_fetched"), F.count_if(in_requested_month()).alias("rows_kept"))
+    )

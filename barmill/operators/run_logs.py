@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions import log_lines
 from barmill.functions.numbers import percent, zero_if_null
-from barmill.functions.times import clock_duration
+from barmill.functions.times import clock_duration, elapsed
 from barmill.operators.hot_keys import latest_so_far, top_per_group
 
 # A log is worked on in blocks of this many lines, so a long one spreads over many tasks.
@@ -90,7 +90,7 @@ def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     finish = F.coalesce(F.lead("logged_at").over(in_block), "next_block_start", "run_end")
 
     def seconds_since(start: str) -> Column:
-        return F.timestamp_diff("MILLISECOND", F.col(start), F.col("finished_at")) / 1000
+        return elapsed("milliseconds", F.col(start), F.col("finished_at")) / 1000
 
     done, planned = F.col("ticker_no"), F.col("ticker_total")
     return (

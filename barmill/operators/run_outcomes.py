@@ -98,7 +98,7 @@ def failure_streaks(responses: DataFrame, runs: DataFrame) -> DataFrame:
     in_spells = latest_so_far(
         attempts,
         group="ticker",
-        block=since_epoch("MINUTE", F.col("started_at")),
+        block=since_epoch("minutes", F.col("started_at")),
         order=["started_at", "run_id"],
         value=F.when(F.col("good"), F.struct("started_at", "run_id")),
         name="spell",

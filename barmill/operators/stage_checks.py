@@ -80,8 +80,11 @@ def check_freshness(listing: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def quality_verdict(checks: DataFrame) -> DataFrame:
-    """One row for any number of rows with a ``status``: the worst wins, and partial is failed."""
+def quality_verdict(checks: DataFrame, *extra: Column) -> DataFrame:
+    """One row for any number of rows with a ``status``: the worst wins, and partial is failed.
+
+    ``extra`` aggregates of the checks are added to that row.
+    """
     status = F.col("status")
     warned = F.count_if(status == WARNING)
     failed = F.count("*") - F.count_if(status.isin(PASSED, WARNING))
@@ -96,4 +99,5 @@ def quality_verdict(checks: DataFrame) -> DataFrame:
         failed.alias("checks_failed"),
         worst(*statuses).alias("overall_status"),
         worst(*(EXIT_CODES[name] for name in statuses)).alias("exit_code"),
+        *extra,
     )

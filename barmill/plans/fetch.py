@@ -50,6 +50,8 @@ def fetch(
         change.append(dataset, _for_landing(service.call(due, attempt), attempt))
         change.commit()
         due = table.read(dataset, LANDED_CALL).filter(_worth_retrying()).select(*key)
+        if attempt == max_attempts or due.isEmpty():
+            break
     datasets = table.current().datasets.values()
     return table.read_parts([part for parts in datasets for part in parts], LANDED_CALL)
 

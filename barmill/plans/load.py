@@ -6,7 +6,7 @@ effect, and running it again neither loses nor repeats rows. Staged files stay w
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.file_names import SUFFIX
@@ -59,13 +59,6 @@ def _take_files(load: Load, stage: Stage, force: bool, suffix: str = SUFFIX) ->
     return files_to_load(stage.listing(), ledger, force or not entries, suffix)
 
 
-def _empty_table(load: Load, files: DataFrame) -> None:
-    if files.isEmpty():
-        raise EmptyStageError("The stage holds no files to replace the table with.")
-    for dataset in ("bars", "files", "ledger", "quarantine"):
-        load.retire(dataset)
-
-
 def _take_in(load: Load, stage: Stage, files: DataFrame) -> _Intake:
     scan = stage.scan(files)
     rows = validate(scan.rows)
@@ -73,32 +66,41 @@ def _take_in(load: Load, stage: Stage, files: DataFrame) -> _Intake:
     return _Intake(files, rows, file_results(files, rows, scan.unreadable))
 
 
-def _publish(load: Load, results: DataFrame) -> LoadResult:
-    load.add_file_results(results)
+def _publish(load: Load) -> LoadResult:
     load.commit()
     files = load.table.ledger().filter(F.col("load_id") == load.load_id)
     return LoadResult(load.load_id, load.mode, load.seconds, files)
 
 
+def append_new_files(load: Load, stage: Stage, force: bool = False) -> None:
+    """Add the rows, rejects and ledger rows of new files to a load that the caller commits."""
+    intake = _take_in(load, stage, _take_files(load, stage, force))
+    load.add_bars(loadable(intake.rows))
+    load.add_file_results(intake.results)
+
+
 def load_full_ingest(table: BarTable, stage: Stage, force: bool = False) -> LoadResult:
     """Append the rows of new files in the table's types; ``force`` takes loaded files again.
 
     Days that repeat, or that the table already holds, are appended like any others.
     """
     load = Load(table)
-    intake = _take_in(load, stage, _take_files(load, stage, force))
-    load.add_bars(loadable(intake.rows))
-    return _publish(load, intake.results)
+    append_new_files(load, stage, force)
+    return _publish(load)
 
 
 def load_full_refresh(table: BarTable, stage: Stage) -> LoadResult:
     """Replace the table's rows and its ledger by everything in the stage."""
     load = Load(table)
     files = _take_files(load, stage, force=True)
-    _empty_table(load, files)
+    if files.isEmpty():
+        raise EmptyStageError("The stage holds no files to replace the table with.")
+    for dataset in ("bars", "ledger", "quarantine"):
+        load.retire(dataset)
     intake = _take_in(load, stage, files)
     load.add_bars(loadable(intake.rows))
-    return _publish(load, intake.results)
+    load.add_file_results(intake.results)
+    return _publish(load)
 
 
 def _newest_per_day(intake: _Intake) -> tuple[DataFrame, set[str]]:
@@ -125,7 +127,8 @@ def load_new_keys(
     held = table.read_parts(load.base.parts("bars", months), TRACED_BAR).select(*BAR_KEY).distinct()
     fresh = materialize(winners.join(held, list(BAR_KEY), "left_anti"), "new-keys")
     load.add_bars(fresh)
-    return _publish(load, _counting_only(fresh, intake.results))
+    load.add_file_results(_counting_only(fresh, intake.results))
+    return _publish(load)
 
 
 def load_merge(
@@ -138,20 +141,17 @@ def load_merge(
     if months:
         affected = table.read_parts(load.retire("bars", months), TRACED_BAR)
         load.add_bars(winners, carried_over=affected.join(winners, list(BAR_KEY), "left_anti"))
-    return _publish(load, _counting_only(winners, intake.results))
+    load.add_file_results(_counting_only(winners, intake.results))
+    return _publish(load)
 
 
-def load_add_files(
-    table: FileTable, stage: Stage, force: bool = False, refresh: bool = False
-) -> LoadResult:
+def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadResult:
     """Add new files to the table byte for byte, refusing those that are not in the staged schema.
 
-    The stage must give access to the files themselves. ``refresh`` empties the table first.
+    The stage must give access to the files themselves.
     """
     load = Load(table, ADD_FILES_COPY)
-    files = _take_files(load, stage, force or refresh)
-    if refresh:
-        _empty_table(load, files)
+    files = _take_files(load, stage, force)
     folder = load.empty_folder("files")
     load.attach("files", [Part(folder)])
     named = files.withColumn("stored_name", stored_name(F.lit(load.load_id), F.col("file_key")))
@@ -164,7 +164,8 @@ def load_add_files(
         refused.cast("bigint").alias("errors_seen"),
         F.col("error").alias("first_error"),
     )
-    return _publish(load, results)
+    load.add_file_results(results)
+    return _publish(load)
 
 
 def _mode_statistics(result: LoadResult, bars: DataFrame) -> DataFrame:
@@ -188,14 +189,14 @@ def _mode_statistics(result: LoadResult, bars: DataFrame) -> DataFrame:
     )
 
 
-def compare_load_modes(
-    converted: BarTable, copied: FileTable, stage: Stage, reports: str
-) -> DataFrame:
-    """Refresh two scratch tables from one stage, one in each mode, and report on both.
+def compare_load_modes(spark: SparkSession, stage: Stage, reports: str) -> DataFrame:
+    """Load one stage in both modes, each time into an empty trial table, and report on both.
 
     The loads run one after the other, so that their times can be compared. ``counts_agree`` is
     false for a mode whose ledger reports other rows than its table holds.
     """
-    by_rows = _mode_statistics(load_full_refresh(converted, stage), converted.bars())
-    by_files = _mode_statistics(load_add_files(copied, stage, refresh=True), copied.bars())
-    return save(by_rows.unionByName(by_files), run_folder(converted.spark, reports, "load-modes"))
+    folder = run_folder(spark, reports, "load-modes")
+    converted, copied = BarTable(spark, f"{folder}/converted"), FileTable(spark, f"{folder}/copied")
+    by_rows = _mode_statistics(load_full_ingest(converted, stage), converted.bars())
+    by_files = _mode_statistics(load_add_files(copied, stage), copied.bars())
+    return save(by_rows.unionByName(by_files), f"{folder}/report")

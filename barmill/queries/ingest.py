@@ -94,6 +94,11 @@ def bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.normalize(responses.accepted(_responses(spark, data_dir)))
 
 
+def month_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars of each answer for a month really lie in that month."""
+    return responses.month_filter_counts(_responses(spark, data_dir))
+
+
 def bars_in_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The newest landed bar of every day that a ticker is due: what the next run would stage."""
     landed = responses.dated_bars(responses.accepted(_responses(spark, data_dir)))

@@ -1,19 +1,29 @@
 """Checks on the values, the coverage and the sources of bars."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.analytics.anomalies import score_staged_bars
 from barmill.analytics.prices import clean_bars
-from barmill.operators import bar_checks, coverage, reconciliation
+from barmill.operators import bar_checks, coverage, reconciliation, scorecard, stage_checks
 from barmill.plans import screening
-from barmill.queries.defaults import LAST_TRADING_DAY
+from barmill.queries.defaults import LAST_TRADING_DAY, NOW
 from barmill.sources.datasets import read_table, read_tables
 from barmill.sources.universe import universe
 from barmill.workspace import scratch_folder, spread
 
 
+def quality_verdict(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every check of the main stage and the table with its findings, beside the overall verdict."""
+    stage = read_tables(spark, data_dir, "stage_objects", "staged_bars")
+    table = read_tables(spark, data_dir, "daily_bars", "trading_days", "load_runs", "load_results")
+    checks = scorecard.stage_scorecard(*stage, now).union(scorecard.table_scorecard(*table))
+    verdict = stage_checks.quality_verdict(checks, F.collect_list(F.struct("*")).alias("checks"))
+    return verdict.select(F.inline("checks"), "overall_status", "exit_code")
+
+
 def check_bar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars that break the rules on missing values, prices and volume."""
     rows = read_table(spark, data_dir, "staged_bars")

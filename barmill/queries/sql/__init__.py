@@ -17,6 +17,8 @@ SHARED_VIEWS = (
     "answered_bars",
     "converted_rows",
     "newest_staged",
+    "rule_violations",
+    "rows_per_load",
     "missing_trading_days",
     "stored_closes",
     "clean_days",

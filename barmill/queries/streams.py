@@ -15,7 +15,7 @@ from barmill.workspace import scratch_folder
 def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged rows as they arrive, and account for every file's loaded and rejected rows."""
     table = BarTable(spark, scratch_folder(spark, "table"))
-    bars.load_arrivals(stream_table(spark, data_dir, "staged_bars"), table)
+    bars.load_arriving_rows(stream_table(spark, data_dir, "staged_bars"), table)
     rejects = table.quarantine().select("file_key", "reject_reason")
     return (
         table.traced_bars()

@@ -124,6 +124,8 @@ class Load(Change):
 
     def __init__(self, table: LoadedTable, mode: str = FULL_INGEST):
         super().__init__(table)
+        if self.facts.setdefault("load_mode", mode) != mode:
+            raise ValueError(f"{table.root} is filled in the mode {self.facts['load_mode']}.")
         self.mode = mode
         self.seconds = 0.0
         self._started = time.monotonic()

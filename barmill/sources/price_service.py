@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.log_lines import KEY_MASK
+from barmill.functions.log_lines import KEY_MASK, KEY_PATTERN
 from barmill.schemas import REQUEST_KEY, RESPONSE
 from barmill.sources.filesystem import exists, qualify, read_json, write_json
 
@@ -177,7 +178,9 @@ class LiveService:
             "response_id": micros,
             "requested_at": micros,
             "elapsed_ms": int((time.time() - started) * 1000),
-            **answer._asdict(),
+            "http_status": answer.http_status,
+            "body": answer.body and re.sub(KEY_PATTERN, KEY_MASK, answer.body),
+            "error_text": answer.error_text and re.sub(KEY_PATTERN, KEY_MASK, answer.error_text),
         }
         write_json(path, receipt)
         return receipt

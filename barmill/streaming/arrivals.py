@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from barmill.functions.file_names import SUFFIX
 from barmill.functions.times import epoch_to_timestamp
-from barmill.schemas import BAR_COLUMNS, DATASET_TABLES, STAGED_BAR
+from barmill.schemas import DATASET_TABLES
 from barmill.sources.datasets import table_path
 from barmill.sources.filesystem import qualify
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
@@ -27,25 +29,19 @@ def stream_table(
     return _reader(spark, DATASET_TABLES[name], files_per_batch).parquet(f"{folder}/{{{leaf}}}")
 
 
-def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the files that arrive in a stage folder, each with its file's version.
+def stream_listing(spark: SparkSession, stage: str, files_per_batch: int | None = None) -> DataFrame:
+    """The key, size and time of the staged files that arrive in a folder. No file is opened.
 
-    The files must be in the staged schema. A stream does not notice a file that is rewritten under
-    its name, so it suits the date-ranged layout.
+    Spark's file streams do not notice a file that is rewritten under its name, is empty or starts
+    with an underscore. Date-ranged files are never rewritten; a bulk load picks up the others.
     """
     root = qualify(spark, stage)
-    files = _reader(spark, STAGED_BAR.upper(), files_per_batch).parquet(
-        root, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
+    files = _reader(spark, _BINARY_FILE, files_per_batch).load(
+        root, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
     root_depth = len(re.findall("[^/]+", root))
-    below_root = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{root_depth}}}", "")
-    # The path is a URI, in which a plus sign stands for itself.
-    key = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    modified = epoch_to_timestamp(F.unix_millis("_metadata.file_modification_time"))
     return files.select(
-        key.alias("file_key"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        modified.alias("last_modified"),
-        F.col("_metadata.row_index").alias("row_no"),
-        *(F.col(name.upper()).alias(name) for name in BAR_COLUMNS),
+        F.regexp_replace("path", rf"\A([^/]+/+){{{root_depth}}}", "").alias("file_key"),
+        F.col("length").alias("size_bytes"),
+        epoch_to_timestamp(F.unix_millis("modificationTime")).alias("last_modified"),
     )

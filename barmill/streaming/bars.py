@@ -6,36 +6,41 @@ from pyspark.sql import functions as F
 from barmill.functions.times import bar_day
 from barmill.operators.conversion import loadable, rejected, validate
 from barmill.operators.hot_keys import greatest_per_key
-from barmill.operators.ledger import file_results, loaded_versions
 from barmill.operators.ranges import high_water_marks
 from barmill.operators.responses import accepted, dated_bars, newest_bars
+from barmill.plans.load import append_new_files
 from barmill.schemas import BAR_COLUMNS, BAR_KEY, FILE_VERSION, STAGED_BAR, VALUE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, BarTable, Load
+from barmill.sources.stage import FolderStage
 from barmill.sources.versioned import Change, VersionedTable
+from barmill.streaming.arrivals import stream_listing
 from barmill.streaming.sinks import cached, drain, upsert
 from barmill.workspace import materialize, spread
 
 
-def load_arrivals(rows: DataFrame, table: BarTable) -> None:
-    """Append arriving staged rows in the table's types and quarantine those that do not fit.
+def load_arriving_files(stage: str, table: BarTable, files_per_batch: int | None = None) -> None:
+    """Load the files that have arrived in a stage folder, each batch being a load of its own.
 
-    Rows from a stage folder carry their file's version. Those files enter the table's ledger and
-    are skipped if they are in it, so this stream and bulk loads can take turns on one stage.
+    They are checked and entered into the ledger like any others, so a damaged file does not block
+    the stream, and the stream and bulk loads can take turns on one stage.
     """
 
+    def load_batch(files: DataFrame, load: Load) -> None:
+        append_new_files(load, FolderStage(table.spark, stage, inventory=files))
+
+    listing = stream_listing(table.spark, stage, files_per_batch)
+    drain(listing, table, "staged-files", load_batch, begin=Load)
+
+
+def load_arriving_rows(rows: DataFrame, table: BarTable) -> None:
+    """Append arriving staged rows in the table's types and quarantine those that do not fit."""
+
     def load_batch(batch: DataFrame, load: Load) -> None:
-        versioned = set(FILE_VERSION) <= set(batch.columns)
-        if versioned:
-            batch = batch.join(loaded_versions(table.ledger()), list(FILE_VERSION), "left_anti")
-        with cached(validate(batch)) as checked:
-            load.add_bars(loadable(checked))
-            load.add_rejects(rejected(checked))
-            if versioned:
-                files = checked.select(*FILE_VERSION).distinct()
-                load.add_file_results(file_results(files, checked))
-            load.flush()
-
-    drain(rows, table, "stage-load", load_batch, begin=Load)
+        checked = validate(batch)
+        load.add_bars(loadable(checked))
+        load.add_rejects(rejected(checked))
+
+    drain(rows, table, "staged-rows", load_batch, begin=Load)
 
 
 class IncrementTable(VersionedTable):
