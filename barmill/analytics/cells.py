@@ -72,7 +72,9 @@ def learn_cells(vectors: ReturnVectors, n_cells: int) -> Cells:
     return Cells(axis, centres)
 
 
-def route(rows: DataFrame, cells: Cells, visits: VisitRule, within: Sequence[str] = ()) -> DataFrame:
+def route(
+    rows: DataFrame, cells: Cells, visits: VisitRule, within: Sequence[str] = ()
+) -> DataFrame:
     """One row for each ticker and ``cell`` that it visits; ``is_member`` marks its own."""
     shared = rows.sparkSession.sparkContext.broadcast((cells.axis, cells.centres))
     kept = ["ticker", *within]
@@ -128,7 +130,8 @@ def into_tiles(
         roles.join(grids, cell)
         .withColumn("member_strip", strips("member_strips", is_member))
         .withColumn("visitor_strip", strips("visitor_strips", ~is_member))
-        .select("ticker", "is_member", F.struct(*cell, "member_strip", "visitor_strip").alias("tile"))
+        .withColumn("tile", F.struct(*cell, "member_strip", "visitor_strip"))
+        .select("ticker", "is_member", "tile")
     )
     return rows.select("ticker", "days", "moves").join(placed, "ticker")
 
@@ -144,7 +147,9 @@ def as_single_tiles(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def compare_in_tiles(tiles: DataFrame, select: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+def compare_in_tiles(
+    tiles: DataFrame, select: Callable[[Tile], pa.Table], schema: str
+) -> DataFrame:
     """Compute each tile's cosines and emit only what ``select`` makes of them."""
 
     def compare(rows: pa.Table) -> pa.Table:

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.cells import (
     Tile,
+    VisitRule,
     as_single_tiles,
     compare_in_tiles,
     into_tiles,
     learn_cells,
     route,
+    sample_of,
 )
 from barmill.analytics.components import connected_components
-from barmill.analytics.vectors import ReturnVectors
+from barmill.analytics.vectors import ReturnVectors, unit_rows
 from barmill.operators.hot_keys import summary_by
 
 TILE_SIZE = 2048
 
-_ROUNDING_SLACK = 1e-9
+_TRIAL_TICKERS = 256
+_ROUNDING_SLACK = 1e-7
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,25 +55,34 @@ def _linking_edges(tiles: DataFrame, threshold: float) -> DataFrame:
     return compare_in_tiles(tiles, spanning_edges, "ticker string, partner string")
 
 
+def _cells_within_reach(threshold: float, share: float) -> VisitRule:
+    """A rule for visits under which no link is missed.
+
+    Two linked vectors of different cells lie on either side of the plane between the two centres,
+    so their distances from it add up to no more than the length of a link. The cell with the lower
+    number answers for ``share`` of that length and the other for the rest.
+    """
+    link_length = math.sqrt(2 - 2 * threshold)
+
+    def visits(cosines: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        home = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[home]
+        reach = link_length * np.where(np.arange(len(centres)) > home[:, None], share, 1 - share)
+        return cosines.max(axis=1, keepdims=True) - cosines <= apart * reach + _ROUNDING_SLACK
+
+    return visits
+
+
 def _tiles(vectors: ReturnVectors, rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Tiles in which every linked pair of a sector meets at least once."""
     largest = rows.groupBy("sector").count().agg(F.max("count")).first()[0] or 0
     if largest <= tile_size:
         return as_single_tiles(rows, ["sector"])
-    reach = math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK
-
-    def cells_within_reach(cosines: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """Cells whose border is within half the distance of a link.
-
-        Two linked vectors in different cells lie on either side of the plane between the centres,
-        so at least one of them is that close to it and visits the other's cell.
-        """
-        between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-        lead = cosines.max(axis=1, keepdims=True) - cosines
-        return lead <= between[cosines.argmax(axis=1)] * reach / 2 + _ROUNDING_SLACK
-
     cells = learn_cells(vectors, math.ceil(2 * largest / tile_size))
-    routes = route(rows, cells, cells_within_reach, ["sector"])
+    trial = unit_rows(sample_of(vectors, _TRIAL_TICKERS, seed=1), cells.axis) @ cells.centres.T
+    rules = (_cells_within_reach(threshold, share) for share in (0.5, 0.75, 1.0))
+    fewest_visits = min(rules, key=lambda rule: rule(trial, cells.centres).sum())
+    routes = route(rows, cells, fewest_visits, ["sector"])
     return into_tiles(rows, routes, tile_size, twins_kept=1, within=["sector"])
 
 

@@ -58,7 +58,7 @@ class Backtest:
 
 
 def monthly_examples(returns: DataFrame) -> DataFrame:
-    """Each month's ``actual`` volatility with what was known before it: ``baseline``, ``typical``."""
+    """Each month's ``actual`` volatility, with the ``baseline`` and ``typical`` known before it."""
     months = Window.partitionBy("ticker").orderBy("month")
     past_year = months.rowsBetween(-_TYPICAL_OVER_MONTHS, -1)
     return (

@@ -46,7 +46,7 @@ def largest_companies_performance(
 
 
 def sector_index(companies: DataFrame, returns: DataFrame, base_level: float = 100.0) -> DataFrame:
-    """A daily index of each sector, weighted by capitalisation, with its rising and falling members."""
+    """Each sector's daily index, weighted by capitalisation, with its risers and fallers."""
     members = _capitalised(companies).filter(F.col("cap") > 0)
     move, weight = F.col("daily_return"), F.col("cap").cast("double")
     to_date = Window.partitionBy("sector").orderBy("trade_date")

@@ -81,9 +81,8 @@ def _nearest_in_tiles(tiles: DataFrame, peers: int) -> DataFrame:
         cosines = tile.cosines.round(_COSINE_DECIMALS, out=tile.cosines)
         _exclude_self(cosines, tile.visitors, tile.members)
         row, column, value = _best_per_row(cosines, peers)
-        return pa.table(
-            {"ticker": tile.visitors.take(row), "peer": tile.members.take(column), "similarity": value}
-        )
+        ticker, peer = tile.visitors.take(row), tile.members.take(column)
+        return pa.table({"ticker": ticker, "peer": peer, "similarity": value})
 
     candidates = compare_in_tiles(tiles, nearest, "ticker string, peer string, similarity double")
     unique = candidates.repartition("ticker").groupBy("ticker", "peer").max("similarity")

@@ -58,7 +58,9 @@ def returns_of(bars: DataFrame) -> DataFrame:
 def resample(days: DataFrame, kinds: tuple[str, ...] = PERIOD_KINDS) -> DataFrame:
     """Roll clean daily bars up into bars of longer periods. Weeks start on Monday."""
     periods = (
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
+        F.struct(
+            F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start")
+        )
         for kind in kinds
     )
     return (

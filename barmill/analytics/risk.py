@@ -45,7 +45,7 @@ def _with_volatility(returns: DataFrame, width: int) -> DataFrame:
 
 
 def rolling_volatility(returns: DataFrame, widths: tuple[int, ...] = (21, 252)) -> DataFrame:
-    """The annualised sample deviation of each ticker's last returns; null until there are enough."""
+    """The annualised deviation of each ticker's last returns; null until there are enough."""
     series = returns.withColumn("position", F.row_number().over(by_day()) - 1)
     for width in widths:
         series = _with_volatility(series, width)
@@ -68,10 +68,11 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct((ticks / peak_ticks).alias("remaining"), "trade_date")).alias("trough"))
     )
     recovery = F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date"))
+    episode = F.struct("remaining", "trade_date", "peak_date", "recovery_date")
     worst = (
         episodes.select("ticker", "trough.*", "peak_date", recovery.alias("recovery_date"))
         .groupBy("ticker")
-        .agg(F.min(F.struct("remaining", "trade_date", "peak_date", "recovery_date")).alias("worst"))
+        .agg(F.min(episode).alias("worst"))
         .select("ticker", "worst.*")
         .withColumnRenamed("trade_date", "trough_date")
     )

@@ -37,7 +37,9 @@ def return_vectors(returns: DataFrame, min_days: int = MIN_DAYS) -> ReturnVector
         )
         .filter(F.col("moved") & (F.size("entries") >= min_days))
         .select(
-            "ticker", F.col("entries.day").alias("days"), F.col("entries.daily_return").alias("moves")
+            "ticker",
+            F.col("entries.day").alias("days"),
+            F.col("entries.daily_return").alias("moves"),
         )
         .observe(counted, F.count("*").alias("count"))
     )

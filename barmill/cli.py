@@ -136,7 +136,8 @@ def _load(spark: SparkSession, options: Options) -> int:
         return _finish(WARNING, error=str(error))
     this_load = table.loads().filter(F.col("load_id") == result.load_id)
     report = load_report(this_load, result.files).first()
-    return _finish(WARNING if report.files_failed or report.errors_seen else PASSED, **report.asDict())
+    verdict = WARNING if report.files_failed or report.errors_seen else PASSED
+    return _finish(verdict, **report.asDict())
 
 
 def _verify(spark: SparkSession, options: Options) -> int:
@@ -158,7 +159,8 @@ def _upgrade(spark: SparkSession, options: Options) -> int:
     """Migrate staged files of older generations to the current schema."""
     result = upgrade_stage(FolderStage(spark, options.stage), options.output)
     unreadable = result.unreadable.count()
-    return _finish(WARNING if unreadable else PASSED, rows=result.rows.count(), unreadable=unreadable)
+    verdict = WARNING if unreadable else PASSED
+    return _finish(verdict, rows=result.rows.count(), unreadable=unreadable)
 
 
 def _clone(spark: SparkSession, options: Options) -> int:
@@ -222,7 +224,8 @@ def _stream(spark: SparkSession, options: Options) -> int:
         latest = bar_streams.LatestBarTable(spark, options.table)
         bar_streams.upsert_bars(arriving("api_responses"), latest)
     elif options.job == "service-health":
-        monitors.watch_service(arriving("api_responses"), monitors.HealthTable(spark, options.table))
+        health = monitors.HealthTable(spark, options.table)
+        monitors.watch_service(arriving("api_responses"), health)
     else:
         monitors.follow_runs(arriving("run_logs"), monitors.ProgressTable(spark, options.table))
     return _finish()

@@ -71,14 +71,14 @@ def named_period(text: Column) -> Column:
             F.lit(layout).alias("layout"), start.alias("period_start"), end.alias("period_end")
         )
 
-    month_start = day(before, after, F.lit("01"))
+    month = day(before, after, F.lit("01"))
     years = day(before, F.lit("01-01")), day(after, F.lit("12-31"))
     return (
         F.when(
             text.rlike(r"\A\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d\z"),
             period("date_ranged", day(before), day(after)),
         )
-        .when(text.rlike(r"\A\d{4}_\d\d\z"), period("monthly", month_start, F.last_day(month_start)))
+        .when(text.rlike(r"\A\d{4}_\d\d\z"), period("monthly", month, F.last_day(month)))
         .when(text.rlike(r"\A\d{4}\z"), period("yearly", *years))
         .when(text.rlike(r"\A\d{4}_\d{4}\z"), period("per_ticker", *years))
     )

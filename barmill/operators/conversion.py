@@ -29,7 +29,7 @@ _EXACT_WHOLE_NUMBERS = 2.0**53
 def to_staged_types(bars: DataFrame) -> DataFrame:
     """Cast the eight bar columns to the types of a staged file. Other columns stay."""
     fields = StructType.fromDDL(STAGED_BAR)
-    return bars.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in fields})
+    return bars.withColumns({name: F.col(name).cast(fields[name].dataType) for name in BAR_COLUMNS})
 
 
 def _fits(name: str) -> Column:

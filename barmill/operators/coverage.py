@@ -41,7 +41,7 @@ def missing_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def stretches(days: DataFrame, calendar: DataFrame) -> DataFrame:
     """Join each ticker's days into stretches that follow each other in the calendar."""
-    numbered = _as_array(calendar).select(F.posexplode("trading_days").alias("day_no", "trade_date"))
+    numbered = _as_array(calendar).select(F.posexplode("trading_days")).toDF("day_no", "trade_date")
     in_order = Window.partitionBy("ticker").orderBy("day_no")
     return (
         days.join(F.broadcast(numbered), "trade_date")

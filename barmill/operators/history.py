@@ -53,28 +53,27 @@ def snapshot_changes(bars: DataFrame, loads: DataFrame, old: datetime, new: date
 
 def deduplicate(bars: DataFrame) -> DataFrame:
     """One row per ticker and day, with its ``n_copies`` and how many ``n_versions`` they form."""
-    versions = greatest_per_key(
-        bars, [*BAR_KEY, *VALUE_COLUMNS], ["load_id", "ohlc_timestamp"], F.count("*").alias("copies")
-    )
+    version, copies = [*BAR_KEY, *VALUE_COLUMNS], F.count("*").alias("copies")
+    versions = greatest_per_key(bars, version, ["load_id", "ohlc_timestamp"], copies)
     counts = F.sum("copies").alias("n_copies"), F.count("*").alias("n_versions")
     winners = greatest_per_key(versions, BAR_KEY, COPY_PRECEDENCE, *counts)
     return winners.select(*TABLE_COLUMNS, "n_copies", "n_versions")
 
 
+def _in_force(bars: DataFrame, *tie_breakers: str) -> DataFrame:
+    days = bars.withColumn("trade_date", bar_day())
+    winners = greatest_per_key(days, ["ticker", "trade_date"], ["load_id", *tie_breakers])
+    return winners.drop("load_id", "ohlc_date")
+
+
 def current_bars(bars: DataFrame) -> DataFrame:
     """The prices and volume in force for each ``ticker`` and ``trade_date``."""
-    days = bars.withColumn("trade_date", bar_day())
-    return greatest_per_key(days, ["ticker", "trade_date"], ["load_id", *VALUE_COLUMNS]).drop(
-        "load_id"
-    )
+    return _in_force(bars, "ohlc_date", *VALUE_COLUMNS)
 
 
 def current_closes(bars: DataFrame) -> DataFrame:
     """The ``close_price`` in force for each ``ticker`` and ``trade_date``."""
-    days = bars.withColumn("trade_date", bar_day())
-    return greatest_per_key(days, ["ticker", "trade_date"], ["load_id", "close_price"]).drop(
-        "load_id"
-    )
+    return _in_force(bars, "close_price")
 
 
 def flag_broken_loads(bars: DataFrame, loads: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def files_to_load(
 
 
 def explain_unloaded(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files that the next load would take, with the reason ``failed``, ``changed`` or ``new``."""
+    """The files that the next load would take, each as ``failed``, ``changed`` or ``new``."""
     tried = ledger.groupBy(*FILE_VERSION).agg(
         F.bool_or(is_loaded()).alias("loaded"), F.count("*").alias("failed_attempts")
     )

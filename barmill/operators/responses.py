@@ -107,5 +107,7 @@ def month_filter_counts(responses: DataFrame) -> DataFrame:
     return (
         dated_bars(accepted(within_a_month), "start_date")
         .groupBy("response_id", "ticker", month_key(F.col("start_date")).alias("month_key"))
-        .agg(F.count("*").alias("rows_fetched"), F.count_if(in_requested_month()).alias("rows_kept"))
+        .agg(
+            F.count("*").alias("rows_fetched"), F.count_if(in_requested_month()).alias("rows_kept")
+        )
     )

@@ -51,7 +51,7 @@ def ticker_outcomes(responses: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def run_status(due: Column, succeeded: Column) -> Column:
-    """``idle`` if nothing was due, else whether ``all``, a ``partial`` set or ``none`` succeeded."""
+    """``idle`` if nothing was due, else ``all``, ``partial`` or ``none`` by what succeeded."""
     return (
         F.when(due == 0, "idle")
         .when(succeeded == due, "all")

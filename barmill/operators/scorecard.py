@@ -26,10 +26,9 @@ def _check(name: str, rows: DataFrame, is_finding: Column, severity: str) -> Dat
 
 def stage_scorecard(listing: DataFrame, rows: DataFrame, now: datetime) -> DataFrame:
     """Whether a stage has files, fresh ones, and rows that are sound and fit the table."""
-    of_listing = [
-        check.select("check_name", "status", (F.col("status") != PASSED).cast("bigint"))
-        for check in (stage_checks.check_contents(listing), stage_checks.check_freshness(listing, now))
-    ]
+    checks = stage_checks.check_contents(listing), stage_checks.check_freshness(listing, now)
+    findings = (F.col("status") != PASSED).cast("bigint").alias("findings")
+    of_listing = [check.select("check_name", "status", findings) for check in checks]
     of_rows = [
         _check("bar_rules", rows, breaks_a_rule(), WARNING),
         _check("table_types", rows, reject_reason().isNotNull(), WARNING),

@@ -58,5 +58,6 @@ def fetch(
 
 def final_outcomes(calls: DataFrame) -> DataFrame:
     """Per request, the number of ``attempts`` and what the last of them brought."""
-    last = F.max(F.struct(F.col("attempt").alias("attempts"), "response_id", "outcome", "error_text"))
+    attempts = F.col("attempt").alias("attempts")
+    last = F.max(F.struct(attempts, "response_id", "outcome", "error_text"))
     return calls.groupBy(*REQUEST_KEY).agg(last.alias("last")).select(*REQUEST_KEY, "last.*")

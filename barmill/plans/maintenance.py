@@ -133,7 +133,8 @@ def repair_gaps(
     )
     load.add_bars(repairs)
     load.add_unstaged_result(f"{folder}/gaps", repairs)
-    requests, _ = run_together(table.spark, [lambda: save(ranges, f"{folder}/requests"), load.commit])
+    writes = [lambda: save(ranges, f"{folder}/requests"), load.commit]
+    requests, _ = run_together(table.spark, writes)
     day = ["ticker", "trade_date"]
     outcome = repairs.select(*day, F.lit(True).alias("repaired"), "response_id", "close_price")
     unrepaired = still_open.select(*day, F.lit(False).alias("repaired"))

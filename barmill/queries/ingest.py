@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.numbers import zero_if_null
 from barmill.functions.times import month_key
 from barmill.operators import layouts, ranges, responses
 from barmill.operators.profiling import span_and_close_sum
@@ -217,7 +216,8 @@ def ingest_then_verify(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def ingest_load_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stage and load the new bars, and show how far each ticker's high-water mark moved."""
     tickers = _tickers(spark, data_dir)
-    table = BarTable.clone(spark, scratch_folder(spark, "table"), table_path(data_dir, "daily_bars"))
+    stored = table_path(data_dir, "daily_bars")
+    table = BarTable.clone(spark, scratch_folder(spark, "table"), stored)
     _, load = weekly.ingest_and_load(_scratch_ingest(spark, data_dir), tickers, table, run_date)
     added, day = F.col("load_id") == load.load_id, F.col("ohlc_date")
     marks = (
@@ -229,4 +229,4 @@ def ingest_load_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_D
             F.count_if(added).alias("rows_added"),
         )
     )
-    return tickers.join(marks, "ticker", "left").withColumn("rows_added", zero_if_null("rows_added"))
+    return tickers.join(marks, "ticker", "left").fillna({"rows_added": 0})

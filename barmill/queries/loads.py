@@ -36,7 +36,8 @@ def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row in the table's types, with the reason if a load would reject it."""
-    return conversion.to_table_types(conversion.validate(read_table(spark, data_dir, "staged_bars")))
+    rows = read_table(spark, data_dir, "staged_bars")
+    return conversion.to_table_types(conversion.validate(rows))
 
 
 def load_full_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def load_full_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the table by everything in the stage, unless that is empty, and sum up each ticker."""
+    """Replace the table by the whole stage, unless that is empty, and sum up each ticker."""
     table = _table_copy(spark, data_dir, with_ledger=True)
     with suppress(load.EmptyStageError):
         load.load_full_refresh(table, _main_stage(spark, data_dir))

@@ -38,7 +38,7 @@ def recent_files(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 
 
 def current_period_files(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The keys that the freshness check counts as current, and whether they really name the month."""
+    """The keys that the freshness check counts as current, and which really name the month."""
     key = F.col("file_key")
     return (
         read_table(spark, data_dir, "stage_objects")

@@ -109,9 +109,8 @@ def open_content(file: dict[str, Any]) -> pa.NativeFile:
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     if "file_bytes" in files.columns:
-        return files.select(
-            "file_key", "size_bytes", "file_bytes", F.lit(1).alias("pieces"), F.lit(0).alias("piece")
-        )
+        whole = F.lit(1).alias("pieces"), F.lit(0).alias("piece")
+        return files.select("file_key", "size_bytes", "file_bytes", *whole)
     pieces = F.greatest(F.ceil(F.col("size_bytes") / piece_bytes), F.lit(1))
     return files.select(
         "file_key",
@@ -225,6 +224,7 @@ def read_files(files: DataFrame) -> DataFrame:
 
 def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Each file's ``n_rows``, ``column_names`` and ``column_types``, or else its ``error``."""
+    file = ["file_key", "size_bytes"]
     findings = pa.schema(
         [
             ("n_rows", pa.int64()),
@@ -248,10 +248,10 @@ def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist(list(map(inspect_piece, batch.to_pylist())), findings)
-            yield found.add_column(0, "file_key", batch["file_key"]).add_column(
-                1, "size_bytes", batch["size_bytes"]
-            )
+            results = [inspect_piece(piece) for piece in batch.to_pylist()]
+            found = pa.RecordBatch.from_pylist(results, findings)
+            columns = [*batch.select(file).columns, *found.columns]
+            yield pa.RecordBatch.from_arrays(columns, [*file, *findings.names])
 
     pieces = _pieces(files, piece_bytes).mapInArrow(
         inspect,
@@ -259,7 +259,7 @@ def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame
         "column_types array<string>, error string",
     )
     sound = F.count("error") == 0
-    return pieces.groupBy("file_key", "size_bytes").agg(
+    return pieces.groupBy(*file).agg(
         F.when(sound, F.sum("n_rows")).alias("n_rows"),
         F.when(sound, F.first("column_names")).alias("column_names"),
         F.when(sound, F.first("column_types")).alias("column_types"),

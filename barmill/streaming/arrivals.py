@@ -29,7 +29,9 @@ def stream_table(
     return _reader(spark, DATASET_TABLES[name], files_per_batch).parquet(f"{folder}/{{{leaf}}}")
 
 
-def stream_listing(spark: SparkSession, stage: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_listing(
+    spark: SparkSession, stage: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The key, size and time of the staged files that arrive in a folder. No file is opened.
 
     Spark's file streams do not notice a file that is rewritten under its name, is empty or starts

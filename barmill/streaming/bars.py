@@ -9,12 +9,12 @@ from barmill.operators.hot_keys import greatest_per_key
 from barmill.operators.ranges import high_water_marks
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.plans.load import append_new_files
-from barmill.schemas import BAR_COLUMNS, BAR_KEY, FILE_VERSION, STAGED_BAR, VALUE_COLUMNS
+from barmill.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BAR, VALUE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, BarTable, Load
 from barmill.sources.stage import FolderStage
 from barmill.sources.versioned import Change, VersionedTable
 from barmill.streaming.arrivals import stream_listing
-from barmill.streaming.sinks import cached, drain, upsert
+from barmill.streaming.sinks import drain, upsert
 from barmill.workspace import materialize, spread
 
 

@@ -46,7 +46,7 @@ def drain(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows of a batch while several actions read them."""
     try:
         yield rows.persist()
@@ -68,7 +68,7 @@ def upsert(
     if not change.base.parts(dataset):
         change.append(dataset, combine(updates), by)
         return
-    with cached(combine(updates)) as reduced:
+    with _cached(combine(updates)) as reduced:
         if touched := by.partitions_of(reduced):
             parts = change.retire(dataset, touched)
             stored = change.table.read_parts(parts, reduced.schema.toDDL())

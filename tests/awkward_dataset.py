@@ -23,7 +23,9 @@ from tests.builders import (
     wire_bar,
 )
 
-TICKERS = ["HOT", "hot", " HOT", "A.B", "A-B", "A_B", "ÄÖ", "Ｚ", "𝐀", "ELEVENCHARS", "FLAT", "A%20B"]
+TICKERS = [
+    "HOT", "hot", " HOT", "A.B", "A-B", "A_B", "ÄÖ", "Ｚ", "𝐀", "ELEVENCHARS", "FLAT", "A%20B",
+]
 WEEKDAYS = [
     today for n in range(500) if (today := date(2024, 5, 6) + timedelta(days=n)).weekday() < 5
 ]
@@ -41,7 +43,7 @@ ODD_BODIES = [
 ]
 MESSAGES = [
     "Processing ticker {i}/4: {ticker}", "Processing ticker {i}/4: {ticker}",
-    "Redo Processing ticker 0{i}/9: {ticker}", "Requesting {ticker} from 2025-01-0{i} to 2025-02-01",
+    "Redo Processing ticker 0{i}/9: {ticker}", "Asking {ticker} from 2025-01-0{i} to 2025-02-01",
     "Staged {ticker}: file {i}: a", "Staged {ticker}: b - Upload error {ticker}: c",
     "Upload error {ticker}: file{i}", "Total tickers analyzed: {i}", "Failed: x", "",
     "Successfully processed: {i}, Failed: 1, Failed: {i}", "GET /x?apikey=MADE_UP{i}&apikey=&b - c",
@@ -60,7 +62,8 @@ def _daily_bars(rng: Random) -> list[dict]:
                 close = level * rng.choice([1] * 30 + ([] if ticker == "FLAT" else [0, -1, 1.5, 3]))
                 volume = rng.choice([100] * 20 + [0, -5, 1000, 1001, 2**40])
                 load_id = FIRST_ID + rng.randrange(24)
-                bars.append(stored_bar(ticker, str(today), close, load_id, trading_volume=volume))
+                stamp = f"{today} {rng.choice(['00:00'] * 15 + ['16:00'])}"
+                bars.append(stored_bar(ticker, stamp, close, load_id, trading_volume=volume))
     return bars
 
 
@@ -144,7 +147,8 @@ def _raw_file(rng: Random) -> bytes:
         ]
     )
     content = parquet_bytes(generation, row_group_size=3)
-    damaged = [b"", content[:-9], b"<html>Back soon</html>", content[:4] + b"\xff" * 40 + content[44:]]
+    broken_page = content[:4] + b"\xff" * 40 + content[44:]
+    damaged = [b"", content[:-9], b"<html>Back soon</html>", broken_page]
     return content if rng.random() < 0.8 else rng.choice(damaged)
 
 

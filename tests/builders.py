@@ -93,7 +93,7 @@ def staged_bar(ticker: str | None, on: str, close: float | None = 10.0, **fields
     }
 
 
-def stored_bar(ticker: str, on: str, close: float = 10.0, load_id: int = 1, **fields: float) -> dict:
+def stored_bar(ticker: str, on: str, close: float = 10, load_id: int = 1, **fields: float) -> dict:
     bar = {**staged_bar(ticker, on, close), "trading_volume": 100, "load_id": load_id, **fields}
     return {**bar, **{name: Decimal(f"{bar[name]:.4f}") for name in PRICE_COLUMNS}}
 

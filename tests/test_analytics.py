@@ -66,7 +66,8 @@ def expected_groups(vectors, sectors):
     names = vectors.index
     close = np.argwhere((vectors @ vectors.T).to_numpy() >= 0.8)
     pairs = [(names[a], names[b]) for a, b in close]
-    label = least_reachable(names, [(a, b) for a, b in pairs if sectors[a] == sectors[b] is not None])
+    links = [(a, b) for a, b in pairs if sectors[a] is not None and sectors[a] == sectors[b]]
+    label = least_reachable(names, links)
     return sorted((name, least, list(label.values()).count(least)) for name, least in label.items())
 
 
@@ -135,7 +136,7 @@ def test_peers_are_nearly_as_close_as_the_best(spark, data_dir, cell_size, short
 def test_identical_tickers_tie_by_name(spark, cell_size):
     rng = np.random.default_rng(0)
     twin = rng.normal(size=60)
-    series = {f"TWIN{n:02d}": twin for n in range(30)} | {f"X{n}": rng.normal(size=60) for n in "abc"}
+    series = {f"TWIN{n:02d}": twin for n in range(30)} | {n: rng.normal(size=60) for n in "XYZ"}
     found = peers.similar_tickers(return_vectors(returns_from(spark, series)), cell_size=cell_size)
     ranked = rows_of(found.filter("ticker IN ('TWIN02', 'TWIN29')"), "ticker", "peer_rank", "peer")
     assert [peer[-1] for *_, peer in ranked] == list("01345" + "01234")
@@ -197,7 +198,8 @@ def test_forecasts_beat_last_month_on_held_out_months(spark, large_dir):
     found = market.volatility_forecast(spark, large_dir).orderBy("ticker", "month_key").toPandas()
     pd.testing.assert_frame_equal(found.drop(columns="predicted"), expected)
     assert np.isfinite(found.predicted).all() and (found.predicted >= 0).all()
-    assert (found.predicted - found.actual).abs().mean() < (found.baseline - found.actual).abs().mean()
+    errors = found[["predicted", "baseline"]].sub(found.actual, axis=0).abs().mean()
+    assert errors.predicted < errors.baseline
 
 
 def test_forecasts_never_see_their_own_month_or_later_ones(spark, sample_dir, tmp_path):
@@ -206,7 +208,8 @@ def test_forecasts_never_see_their_own_month_or_later_ones(spark, sample_dir, tm
     shock = F.when(F.col("trade_date") >= march, 5.0).otherwise(1.0)
     shocked = returns.withColumn("daily_return", F.col("daily_return") * shock)
     calm, wild = (forecast.backtest(series, march, tmp_path) for series in (returns, shocked))
-    first = [rows_of(run.forecasts.filter("month_key = '2025-03'"), "predicted") for run in (calm, wild)]
+    in_march = F.col("month_key") == "2025-03"
+    first = [rows_of(run.forecasts.filter(in_march), "predicted") for run in (calm, wild)]
     assert calm.model == wild.model != forecast.VolatilityModel()
     assert np.allclose(*first, rtol=1e-12)
     assert len(list(tmp_path.glob("*/report.json"))) == 2

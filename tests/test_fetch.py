@@ -29,7 +29,8 @@ def scripted_transport(journal: Path):
 
     def transport(ticker, start, end):
         earlier = journal.read_text().split() if journal.exists() else []
-        if ticker.startswith("CRASH") and len(earlier) == 3 and not TaskContext.get().attemptNumber():
+        first_try = TaskContext.get().attemptNumber() == 0
+        if ticker.startswith("CRASH") and len(earlier) == 3 and first_try:
             raise MemoryError("The task dies halfway.")
         with journal.open("a") as calls:
             calls.write(f"{ticker}\n")

@@ -97,7 +97,8 @@ def test_format_check_gives_both_verdicts(spark, data_dir):
             return (*head, False, None, None, None, "FAILED", "FAILED")
         missing = [name for name in STAGED_FILE.names if name not in table.column_names]
         verdicts = passes(table), passes(table) and not missing
-        return (*head, True, *table.shape, missing, *("PASSED" if v else "FAILED" for v in verdicts))
+        statuses = ("PASSED" if verdict else "FAILED" for verdict in verdicts)
+        return (*head, True, *table.shape, missing, *statuses)
 
     found = rows_of(stage.file_format_check(spark, data_dir))
     assert found == sorted(expected(*opened) for opened in opened_files(data_dir))

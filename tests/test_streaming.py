@@ -68,7 +68,8 @@ def test_batches_and_crashes_do_not_change_the_result(
     publish = versioned.write_json
 
     def deliver(number):
-        put(tmp_path, f"in/{source}.parquet/{number}.parquet", rows[cuts[number] : cuts[number + 1]])
+        arrival = rows[cuts[number] : cuts[number + 1]]
+        put(tmp_path, f"in/{source}.parquet/{number}.parquet", arrival)
 
     def catch_up():
         run(stream_table(spark, f"{tmp_path}/in", source, files_per_batch=1), piecemeal, stored)

@@ -41,7 +41,8 @@ def test_a_clustered_folder_is_sorted_complete_and_pruned(spark, awkward_dir, tm
     maintenance.write_clustered(bars, path)
     assert rows_of(maintenance.read_clustered(spark, path), *bars.columns) == rows_of(bars)
     for file in tmp_path.rglob("*.parquet"):
-        keys = [(row["ticker"], row["ohlc_date"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        rows = pq.ParquetFile(file).read().to_pylist()
+        keys = [(row["ticker"], row["ohlc_date"]) for row in rows]
         assert keys == sorted(keys)
         # Other months are corrupted on purpose, so that a read that touched them would fail.
         if file.parent.name not in ("bar_month=12", "bar_month=1"):
