@@ -158,5 +158,5 @@ def compare_in_tiles(
         points, tickers = unit_rows(rows), rows["ticker"].combine_chunks()
         return select(Tile(tickers[:split], tickers[split:], points[:split] @ points[split:].T))
 
-    shares = tiles.repartition(task_count(tiles.sparkSession), "tile")
+    shares = tiles.repartition(task_count(tiles), "tile")
     return shares.groupBy("tile").applyInArrow(compare, schema)

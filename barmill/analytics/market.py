@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.analytics.prices import MIN_DAYS, clean_closes
-from barmill.operators.hot_keys import top_per_group
+from barmill.operators.hot_keys import filter_by_key, top_per_group
 
 # Returns that agree to this many decimals are tied.
 _RETURN_DECIMALS = 10
@@ -29,7 +29,7 @@ def largest_companies_performance(
     day, close = F.col("trade_date"), F.col("close_price")
     this_year = day > F.add_months(F.lit(as_of), -12)
     performance = (
-        clean_closes(bars.join(leaders, "ticker", "left_semi"))
+        clean_closes(filter_by_key(bars, leaders, "ticker"))
         .filter(day <= as_of)
         .groupBy("ticker")
         .agg(

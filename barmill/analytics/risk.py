@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.analytics.prices import MIN_DAYS, by_day, so_far
+from barmill.operators.hot_keys import fanned_out
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -94,7 +95,7 @@ def value_at_risk(lists: DataFrame, returns: DataFrame, min_days: int = MIN_DAYS
     )
     list_returns = (
         returns.withColumn("day_slice", F.pmod(F.unix_date("trade_date"), F.lit(_DAY_SLICES)))
-        .join(holdings, ["ticker", "day_slice"])
+        .join(fanned_out(holdings, _DAY_SLICES), ["ticker", "day_slice"])
         .groupBy("list_name", "trade_date")
         .agg((0 - F.avg("daily_return")).alias("loss"))
     )

@@ -10,6 +10,7 @@ from barmill.functions.numbers import nan_to_null
 from barmill.operators.history import current_bars
 from barmill.operators.hot_keys import summary_by
 from barmill.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
+from barmill.workspace import materialize_if_large
 
 
 def is_plausible() -> Column:
@@ -101,6 +102,7 @@ def overlapping_files(rows: DataFrame) -> DataFrame:
         .groupBy("file_key", *BAR_KEY)
         .agg(F.min(close).alias("lowest"), F.max(close).alias("highest"))
     )
+    held = materialize_if_large(held, "file-days")
     shared = summary_by(
         held,
         BAR_KEY,

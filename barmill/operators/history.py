@@ -76,16 +76,20 @@ def current_closes(bars: DataFrame) -> DataFrame:
     return _in_force(bars, "close_price")
 
 
-def flag_broken_loads(bars: DataFrame, loads: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add why a row's load never completed: ``unrecorded``, ``failed``, ``no_ledger`` or null."""
+def broken_loads(load_ids: DataFrame, loads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ids of loads that never completed, as ``unrecorded``, ``failed`` or ``no_ledger``."""
     ledgered = ledger.groupBy("load_id").agg(F.bool_or(is_loaded()).alias("ledgered"))
-    states = loads.select("load_id", "success").join(ledgered, "load_id", "left")
     reason = (
         F.when(F.isnull("success"), "unrecorded")
         .when(~F.col("success"), "failed")
         .when(~F.col("ledgered").eqNullSafe(True), "no_ledger")
     )
-    return bars.join(states, "load_id", "left").select(*bars.columns, reason.alias("reason"))
+    return (
+        load_ids.join(loads, "load_id", "left")
+        .join(ledgered, "load_id", "left")
+        .select("load_id", reason.alias("reason"))
+        .dropna(subset="reason")
+    )
 
 
 def rollback_losses(removed: DataFrame, kept: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.workspace import materialize
+from barmill.workspace import estimated_bytes, materialize
+
+_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def greatest_per_key(
@@ -41,6 +43,25 @@ def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return summary.select("group.*", *summary.columns[1:])
 
 
+def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """A semi or anti join after which the rows can be grouped or joined by the same hot key.
+
+    Spark will not split a skewed join whose partitioning the next step could reuse. A redundant
+    second condition makes that partitioning useless to others.
+    """
+    own, other = F.col(key), F.col("other_key")
+    keys = others.select(own.alias("other_key"))
+    return rows.join(keys, (own == other) & (F.hash(own) == F.hash(other)), how)
+
+
+def fanned_out(rows: DataFrame, factor: int) -> DataFrame:
+    """Prepare a join side whose rows were exploded by about a factor.
+
+    Spark's estimate of its size leaves that factor out, and could get a large side broadcast.
+    """
+    return rows if estimated_bytes(rows) * factor <= _BROADCAST_BYTES else rows.hint("merge")
+
+
 def latest_so_far(
     rows: DataFrame, group: str, block: Column, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

@@ -58,7 +58,7 @@ def arrange_in_files(bars: DataFrame, layout: Layout) -> DataFrame:
     return (
         to_staged_types(bars.select(*BAR_COLUMNS))
         .withColumn("period_start", layout.period_start())
-        .repartition(task_count(bars.sparkSession), "ticker", "period_start")
+        .repartition(task_count(bars), "ticker", "period_start")
         .withColumn("file_key", key)
         .sortWithinPartitions("ticker", "period_start", *order)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmill.functions.numbers import finite_or_null, nan_to_null
 from barmill.functions.times import bar_day, month_key, year_key
 from barmill.operators.history import current_bars
-from barmill.operators.hot_keys import number_rows, summary_by, top_per_group
+from barmill.operators.hot_keys import filter_by_key, number_rows, summary_by, top_per_group
 from barmill.schemas import BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -112,9 +112,9 @@ def describe_files(rows: DataFrame, in_memory_rows: int = IN_MEMORY_ROWS) -> Dat
     if large.isEmpty():
         described = _describe_small_files(rows)
     else:
-        described = _describe_small_files(rows.join(large, "file_key", "left_anti")).unionByName(
-            _describe_large_files(rows.join(large, "file_key", "left_semi"))
-        )
+        of_small = _describe_small_files(filter_by_key(rows, large, "file_key", "anti"))
+        of_large = _describe_large_files(filter_by_key(rows, large, "file_key"))
+        described = of_small.unionByName(of_large)
     figures = ["n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     return described.select("file_key", "column_name", *figures)
 

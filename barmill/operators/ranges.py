@@ -39,6 +39,11 @@ def period_plan(tickers: DataFrame, start: date, end: date) -> DataFrame:
     return tickers.select("ticker", F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
 
 
+def month_count(start: date, end: date) -> int:
+    """The calendar months that a period touches."""
+    return (end.year - start.year) * 12 + end.month - start.month + 1
+
+
 def month_ranges(ranges: DataFrame) -> DataFrame:
     """Split each row's range into calendar months, clipping the first and the last.
 
@@ -72,9 +77,8 @@ def request_grid(
     tickers: DataFrame, start: date, end: date, interval_seconds: float = CALL_INTERVAL_SECONDS
 ) -> DataFrame:
     """The monthly requests of a backfill in call order, with the hours that the quota imposes."""
-    n_months = (end.year - start.year) * 12 + end.month - start.month + 1
     month_no = (F.year("start_date") - start.year) * 12 + F.month("start_date") - start.month + 1
-    call_no = F.col("position") * n_months + month_no
+    call_no = F.col("position") * month_count(start, end) + month_no
     return month_ranges(number_rows(period_plan(tickers, start, end), ["ticker"])).select(
         "ticker",
         "month_key",

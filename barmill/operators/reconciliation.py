@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day, month_key
 from barmill.operators.history import current_closes
-from barmill.operators.hot_keys import greatest_per_key
+from barmill.operators.hot_keys import fanned_out, greatest_per_key
 from barmill.operators.ranges import month_ranges
 from barmill.operators.responses import accepted, dated_bars
 from barmill.workspace import materialize
@@ -13,6 +13,8 @@ from barmill.workspace import materialize
 # Half of the last digit that the table keeps of a price.
 PRICE_TOLERANCE = "0.00005"
 
+_LOOKBACK_MONTHS = 25
+
 
 def _closes_of_both_sides(responses: DataFrame, bars: DataFrame, how: str) -> DataFrame:
     served = dated_bars(accepted(responses)).withColumns(
@@ -86,7 +88,7 @@ def late_bars(responses: DataFrame) -> DataFrame:
     )
     asked = month_ranges(answers.select("response_id", "ticker", "start_date", "end_date"))
     return (
-        first_seen.join(asked, ["ticker", "month_key"])
+        first_seen.join(fanned_out(asked, _LOOKBACK_MONTHS), ["ticker", "month_key"])
         .filter(F.col("response_id") < F.col("first_response_id"))
         .filter(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
         .groupBy("ticker", "trade_date", "first_response_id", "served_on")

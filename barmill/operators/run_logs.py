@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmill.functions import log_lines
 from barmill.functions.numbers import percent, zero_if_null
 from barmill.functions.times import clock_duration, elapsed
-from barmill.operators.hot_keys import latest_so_far, top_per_group
+from barmill.operators.hot_keys import filter_by_key, latest_so_far, top_per_group
 
 # A log is worked on in blocks of this many lines, so a long one spreads over many tasks.
 BLOCK_LINES = 16_384
@@ -53,38 +53,42 @@ def log_records(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """For each ticker that a run began: its time, the share done and the estimated time left.
+def _timed_lines(logs: DataFrame) -> DataFrame:
+    return _with_parts(logs).filter(F.isnotnull("logged_at"))
 
-    A ticker ends when the next begins, and the last one with the run's last timed line.
-    """
+
+def _progress_steps(logs: DataFrame) -> DataFrame:
+    """The ``first`` line on which a run announced each ``ticker_no``."""
     step = log_lines.progress(F.col("message"), r"(?s)\AProcessing ticker (\d+)/(\d+): (.+)\z")
     number, total = F.col("step.ticker_no"), F.col("step.ticker_total")
-    # All other timed lines of a run fall into one group, which serves only to find the run's end.
-    marks = (
-        _with_parts(logs)
-        .filter(F.isnotnull("logged_at"))
+    return (
+        _timed_lines(logs.filter(F.col("line_text").contains(log_lines.PROGRESS_LABEL)))
         .withColumn("step", step)
-        .groupBy("run_id", F.when(number.between(1, total), number).alias("ticker_no"))
-        .agg(
-            F.min(F.struct("line_no", "logged_at", total, "step.ticker")).alias("first"),
-            F.max(F.struct("line_no", "logged_at")).alias("last"),
-        )
-        .withColumn("block", F.floor(F.col("first.line_no") / block_lines))
+        .filter(number.between(1, total))
+        .groupBy("run_id", number.alias("ticker_no"))
+        .agg(F.min(F.struct("line_no", "logged_at", total, "step.ticker")).alias("first"))
     )
-    is_step = F.isnotnull("ticker_no")
+
+
+def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """For each ticker that a run began: its time, the share done and the estimated time left.
+
+    A ticker ends when the next begins, and the last one with the run's last timed line.
+    """
+    steps = _progress_steps(logs).withColumn("block", F.floor(F.col("first.line_no") / block_lines))
+    timed_line = F.when(F.isnotnull("logged_at"), F.col("line_no"))
+    run_end = F.max_by("logged_at", timed_line).alias("run_end")
     run = Window.partitionBy("run_id")
-    later_blocks = run.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        marks.groupBy("run_id", "block")
-        .agg(F.min(F.when(is_step, F.col("first"))).alias("first"), F.max("last").alias("last"))
+        steps.groupBy("run_id", "block")
+        .agg(F.min("first").alias("first"))
         .select(
             "run_id",
             "block",
             F.min("first").over(run)["logged_at"].alias("run_start"),
-            F.min("first").over(later_blocks)["logged_at"].alias("next_block_start"),
-            F.max("last").over(run)["logged_at"].alias("run_end"),
+            F.lead("first.logged_at").over(run.orderBy("block")).alias("next_block_start"),
         )
+        .join(_with_parts(logs).groupBy("run_id").agg(run_end), "run_id")
     )
     in_block = Window.partitionBy("run_id", "block").orderBy("line_no")
     finish = F.coalesce(F.lead("logged_at").over(in_block), "next_block_start", "run_end")
@@ -94,8 +98,7 @@ def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     done, planned = F.col("ticker_no"), F.col("ticker_total")
     return (
-        marks.filter(is_step)
-        .select("run_id", "block", "ticker_no", "first.*")
+        steps.select("run_id", "block", "ticker_no", "first.*")
         .join(blocks, ["run_id", "block"])
         .withColumn("finished_at", finish)
         .select(
@@ -150,7 +153,7 @@ def success_reports(runs: DataFrame, logs: DataFrame) -> DataFrame:
 def failure_reports(runs: DataFrame, logs: DataFrame, tail_lines: int = 20) -> DataFrame:
     """For each run that crashed or was killed: the end of its log, without API keys."""
     failed = runs.filter(~F.col("exit_code").eqNullSafe(0))
-    lines = logs.join(failed, "run_id", "left_semi")
+    lines = filter_by_key(logs, failed, "run_id")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     tails = (
         top_per_group(lines, ["run_id"], [F.desc("line_no")], tail_lines, "from_end")

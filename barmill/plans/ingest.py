@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barmill.functions.numbers import percent
 from barmill.functions.times import LOOKBACK_DAYS, bar_day
 from barmill.operators import layouts, ranges
+from barmill.operators.hot_keys import fanned_out
 from barmill.operators.layouts import Layout
 from barmill.operators.responses import (
     accepted,
@@ -208,8 +209,9 @@ class Ingest:
     def _monthly_bars(self, requests: DataFrame, start: date, end: date) -> DataFrame:
         """The bars of each request's answer, with the ``start_date`` that was asked for."""
         candidates = self.feed(requests).filter(ranges.is_month_range_of(start, end))
+        asked = fanned_out(requests, ranges.month_count(start, end))
         answers = latest_answers(accepted(candidates)).join(
-            requests, ["ticker", "start_date", "end_date"], "left_semi"
+            asked, ["ticker", "start_date", "end_date"], "left_semi"
         )
         return dated_bars(answers, "start_date")
 

@@ -12,7 +12,9 @@ from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.schemas import BAR_KEY, TABLE_BAR, TABLE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, Load, on_days
 from barmill.sources.versioned import Change
-from barmill.workspace import run_folder, run_together, save, task_count
+from barmill.workspace import materialize, run_folder, run_together, save, task_count
+
+_FILE_BYTES = 256 * 1024 * 1024
 
 
 class RowsChangedError(RuntimeError):
@@ -28,7 +30,7 @@ def write_clustered(bars: DataFrame, path: str) -> None:
     order = [*BY_MONTH.columns, *BAR_KEY, "load_id"]
     (
         BY_MONTH.add_columns(bars)
-        .repartitionByRange(task_count(bars.sparkSession), *order)
+        .repartitionByRange(task_count(bars, _FILE_BYTES), *order)
         .sortWithinPartitions(*order)
         .write.parquet(path, partitionBy=list(BY_MONTH.columns))
     )
@@ -87,14 +89,15 @@ def rollback_broken_loads(table: BarTable, earlier_loads: DataFrame) -> DataFram
     change = Change(table)
     if not change.base.parts("ledger"):
         raise ValueError("Without a ledger every load would look broken. Clone the ledger too.")
-    inherited = table.traced_bars().join(table.loads(), "load_id", "left_anti")
-    flagged = history.flag_broken_loads(inherited, earlier_loads, table.ledger())
-    parts = change.write("rolled_back", flagged.dropna(subset="reason"))
+    bars = table.traced_bars()
+    inherited = bars.select("load_id").distinct().join(table.loads(), "load_id", "left_anti")
+    broken = materialize(history.broken_loads(inherited, earlier_loads, table.ledger()), "broken")
+    parts = change.write("rolled_back", bars.join(broken, "load_id"))
     removed = table.read_parts(parts, f"{TRACED_BAR}, reason string")
     months = BY_MONTH.partitions_of(removed)
     if months:
         affected = table.read_parts(change.retire("bars", months), TRACED_BAR)
-        kept = affected.join(removed.select("load_id").distinct(), "load_id", "left_anti")
+        kept = affected.join(broken, "load_id", "left_anti")
         change.append("bars", kept.select(*affected.columns), BY_MONTH)
         change.attach("rolled_back", parts)
         change.commit()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barmill.operators.ledger import loaded_versions
 from barmill.schemas import FILE_VERSION
 from barmill.sources.stage import Stage
-from barmill.workspace import run_folder, save, task_count
+from barmill.workspace import run_folder, save, share_out_files
 
 # Takes a key with the size and time at which it was loaded, so that it can spare a newer version.
 Remover = Callable[[str, int, datetime], None]
@@ -33,8 +33,7 @@ def _apply(remove: Remover, files: DataFrame) -> DataFrame:
             errors = pa.array(map(attempt, batch.to_pylist()), pa.string())
             yield batch.select(["file_key"]).append_column("error", errors)
 
-    shares = files.repartition(task_count(files.sparkSession), "file_key")
-    return shares.mapInArrow(attempt_all, "file_key string, error string")
+    return share_out_files(files).mapInArrow(attempt_all, "file_key string, error string")
 
 
 def purge_stage(

@@ -23,7 +23,7 @@ from barmill.sources.parquet_files import (
     has_staged_column,
     open_content,
 )
-from barmill.workspace import task_count
+from barmill.workspace import share_out_files
 
 _RESULTS_PER_BATCH = 4096
 _WRITE_RESULT = pa.schema(
@@ -126,5 +126,5 @@ def copy_conforming_files(files: DataFrame, folder: str) -> DataFrame:
             )
 
     if "file_bytes" not in files.columns:
-        files = files.repartition(task_count(files.sparkSession), "file_key")
+        files = share_out_files(files)
     return files.mapInArrow(copy, f"{LISTING}, n_rows bigint, error string")

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*)|(?=/))(?P<path>.*)", re.S)
 # Hadoop's names for schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_WITHOUT_FOLDERS = ("s3", "gcs")
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -100,7 +101,8 @@ def atomic_output(location: str) -> Iterator[pa.NativeFile]:
     """
     filesystem, path = resolve(location)
     folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
+    if filesystem.type_name not in _WITHOUT_FOLDERS:
+        filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EARLIEST_EPOCH_MS, LATEST_EPOCH_MS
+from barmill.operators.hot_keys import filter_by_key
 from barmill.schemas import BAR_COLUMNS, STAGED_FILE, STAGED_ROW
 from barmill.sources.filesystem import open_file
-from barmill.workspace import materialize, task_count
+from barmill.workspace import materialize, materialize_if_large, share_out_files
 
 # A larger file is shared out among several tasks, by row groups.
 PIECE_BYTES = 64 * 1024 * 1024
@@ -112,13 +113,14 @@ def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
         whole = F.lit(1).alias("pieces"), F.lit(0).alias("piece")
         return files.select("file_key", "size_bytes", "file_bytes", *whole)
     pieces = F.greatest(F.ceil(F.col("size_bytes") / piece_bytes), F.lit(1))
-    return files.select(
+    cut = files.select(
         "file_key",
         "size_bytes",
         "file_path",
         pieces.alias("pieces"),
         F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-    ).repartition(task_count(files.sparkSession), "file_key", "piece")
+    )
+    return share_out_files(cut, "piece")
 
 
 @contextmanager
@@ -210,9 +212,9 @@ def scan_files(
     decoded = materialize(counted, "decoded")
     if not found.get["errors"]:
         return Scan(decoded.drop("error"), decoded.select("file_key", "error").filter(F.lit(False)))
-    errors = decoded.filter(F.isnotnull("error"))
+    errors = materialize_if_large(decoded.select("file_key", "error").dropna(), "unreadable")
     unreadable = errors.groupBy("file_key").agg(F.min("error").alias("error"))
-    return Scan(decoded.drop("error").join(errors, "file_key", "left_anti"), unreadable)
+    return Scan(filter_by_key(decoded.drop("error"), errors, "file_key", "anti"), unreadable)
 
 
 def read_files(files: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barmill.functions.log_lines import KEY_MASK, KEY_PATTERN
 from barmill.schemas import REQUEST_KEY, RESPONSE
 from barmill.sources.filesystem import exists, qualify, read_json, write_json
+from barmill.workspace import spread
 
 # The service allows five calls a minute.
 CALLS_PER_MINUTE = 5
@@ -67,7 +68,7 @@ class ReplayedService:
             .filter(F.col("attempt") == attempt)
             .join(requests, list(REQUEST_KEY), "left_semi")
         )
-        return self.recorded.join(chosen, "response_id", "left_semi")
+        return spread(self.recorded).join(chosen, "response_id", "left_semi")
 
 
 class Answer(NamedTuple):

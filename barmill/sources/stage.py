@@ -10,10 +10,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.operators.hot_keys import filter_by_key
 from barmill.schemas import FILE_VERSION, LISTING
 from barmill.sources.filesystem import list_folder, qualify, version_of
 from barmill.sources.parquet_files import Scan, scan_files
-from barmill.workspace import materialize, task_count
+from barmill.workspace import materialize, materialize_if_large, share_out_files
 
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema(
@@ -86,8 +87,7 @@ class FolderStage:
             levels.append(materialize(counted, "listing"))
             if not found.get["folders"]:
                 return reduce(DataFrame.union, levels).filter(~F.col("is_folder"))
-            tasks = min(found.get["folders"], task_count(self.spark))
-            folders = levels[-1].filter("is_folder").repartition(tasks, "file_key")
+            folders = share_out_files(levels[-1].filter("is_folder"))
 
     def scan(self, files: DataFrame) -> Scan:
         """Decode the files, matching columns by their case-sensitive names."""
@@ -122,5 +122,6 @@ class DecodedStage:
 
     def scan(self, files: DataFrame) -> Scan:
         """The rows of the files. A file that could not be decoded simply has none."""
-        rows = self.rows.join(files.select("file_key"), "file_key", "left_semi")
-        return Scan(rows, files.select("file_key", F.lit("").alias("error")).filter(F.lit(False)))
+        rows = filter_by_key(self.rows, files, "file_key")
+        nothing = files.select("file_key", F.lit("").alias("error")).filter(F.lit(False))
+        return Scan(materialize_if_large(rows, "taken-rows"), nothing)

@@ -18,6 +18,11 @@ from barmill.sources.filesystem import qualify
 
 Result = TypeVar("Result")
 
+_RECOMPUTE_BYTES = 256 * 1024 * 1024
+_ROW_BYTES_PER_TASK = 4 * 1024 * 1024
+# About a thousand rows of a listing.
+_LISTING_BYTES_PER_TASK = 32 * 1024
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -56,10 +61,26 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark cannot see from its size, like file I/O."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def materialize_if_large(frame: DataFrame, label: str) -> DataFrame:
+    """Store a repeatable frame for its several readers, unless computing it again is cheaper."""
+    return materialize(frame, label) if estimated_bytes(frame) > _RECOMPUTE_BYTES else frame
+
+
+def task_count(rows: DataFrame, bytes_per_task: int = _ROW_BYTES_PER_TASK) -> int:
+    """Tasks for work that costs more than its size suggests, so that Spark would merge too many.
+
+    Every core gets one. Larger inputs get more, up to ``spark.sql.shuffle.partitions``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if most <= cores:
+        return cores
+    return max(cores, min(most, estimated_bytes(rows) // bytes_per_task))
+
+
+def share_out_files(files: DataFrame, *keys: str) -> DataFrame:
+    """Distribute rows that each stand for a file to open, by ``file_key`` and further keys."""
+    return files.repartition(task_count(files, _LISTING_BYTES_PER_TASK), "file_key", *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barmill.operators.hot_keys import summary_by
+from barmill.operators.hot_keys import filter_by_key, summary_by
 from barmill.queries import catalog
 from barmill.workspace import scratch_folder
 from tests.builders import final_plan, settings
@@ -47,18 +47,29 @@ def test_two_uses_of_a_table_share_one_scan(plan_of, name):
     assert "ReusedExchange" in plan_of(name)
 
 
-def test_a_join_with_a_summary_splits_the_hot_key(spark):
+def joined_to_its_summary(rows):
+    return rows.join(summary_by(rows, ["key"], F.count("*").alias("n")), "key")
+
+
+def filtered_and_grouped_by_one_key(rows):
+    keys = rows.sparkSession.range(60_000).toDF("key")
+    return filter_by_key(rows, keys, "key").groupBy("key", "id").count()
+
+
+@pytest.mark.parametrize("operation", [joined_to_its_summary, filtered_and_grouped_by_one_key])
+def test_spark_splits_the_hot_key_without_being_forced_to(spark, operation):
     rows = spark.range(60_000, numPartitions=8).withColumn(
         "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     )
     scaled_down = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     with settings(spark, scaled_down):
-        joined = rows.join(summary_by(rows, ["key"], F.count("*").alias("n")), "key")
+        joined = operation(rows)
         assert len(joined.collect()) == 60_000
         assert "skew=true" in final_plan(joined)
 
