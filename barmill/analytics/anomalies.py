@@ -84,7 +84,7 @@ def score_staged_bars(
     """Score every staged bar that passes the fixed rules, given the clean stored daily bars.
 
     ``anomaly_score`` is the greatest absolute z-score and ``main_feature`` the one that has it.
-    ``judged_by`` is ``ticker``, or ``market`` for a ticker with too little history of its own.
+    ``compared_with`` is ``ticker``, or ``market`` for a ticker with too little history of its own.
     """
     candidates = staged.filter(~breaks_a_rule() & reject_reason().isNull()).withColumn(
         "trade_date", bar_day()
@@ -104,7 +104,7 @@ def score_staged_bars(
     market = tickers.agg(F.struct(*map(_market_norm, _MIN_SPREAD))).scalar()
     context = tickers.select(
         "ticker",
-        F.when(F.isnull("norms"), "market").otherwise("ticker").alias("judged_by"),
+        F.when(F.isnull("norms"), "market").otherwise("ticker").alias("compared_with"),
         F.coalesce("norms", market).alias("norms"),
         F.inline("staged_days"),
     )
@@ -123,7 +123,7 @@ def score_staged_bars(
             *day,
             score.alias("anomaly_score"),
             F.col("worst.name").alias("main_feature"),
-            "judged_by",
+            "compared_with",
             (score > threshold).alias("needs_review"),
         )
     )

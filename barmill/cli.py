@@ -86,14 +86,14 @@ def _ingest(spark: SparkSession, options: Options) -> int:
     ingest, tickers = _ingest_of(spark, options), _tickers(spark, options)
     table = BarTable(spark, options.table)
     if options.then == "verify":
-        outcome = weekly.ingest_then_verify(ingest, tickers, table.bars(), options.run_date)
+        outcome = weekly.ingest_then_verify(ingest, tickers, table.latest_days(), options.run_date)
         summary = asdict(outcome.run.summary) if outcome.run else {"status": "crashed"}
         verification = outcome.verification
         return _finish(verification.overall_status, report=verification.folder, **summary)
     if options.then == "load":
         run, result = weekly.ingest_and_load(ingest, tickers, table, options.run_date)
         return _finish_run(run, load_id=result.load_id)
-    return _finish_run(ingest.increment(tickers, table.bars(), options.run_date))
+    return _finish_run(ingest.increment(tickers, table.latest_days(), options.run_date))
 
 
 def _backfill_years(spark: SparkSession, options: Options) -> int:
@@ -177,9 +177,10 @@ def _rollback(spark: SparkSession, options: Options) -> int:
 
 
 def _compact(spark: SparkSession, options: Options) -> int:
-    """Rewrite a table's many small files as a few large ones."""
-    maintenance.compact(BarTable(spark, options.table))
-    return _finish()
+    """Rewrite a table's many small files as a few large ones, and name the obsolete folders."""
+    table = BarTable(spark, options.table)
+    maintenance.compact(table)
+    return _finish(obsolete_folders=table.obsolete_folders())
 
 
 def _export(spark: SparkSession, options: Options) -> int:

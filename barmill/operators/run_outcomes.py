@@ -1,4 +1,4 @@
-"""What runs achieved, judged by their calls and files rather than by their exit codes."""
+"""What runs achieved, measured by their calls and files rather than by their exit codes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

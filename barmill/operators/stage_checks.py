@@ -16,7 +16,7 @@ FAILED = "FAILED"
 EXIT_CODES = {PASSED: 0, WARNING: 1, FAILED: 2}
 
 
-def judge_files(inspected: DataFrame) -> DataFrame:
+def grade_files(inspected: DataFrame) -> DataFrame:
     """Add to inspected files what they lack, and two verdicts.
 
     ``status`` asks for a readable file with rows and the four prices, and ``strict_status`` for all
@@ -54,10 +54,10 @@ def check_contents(listing: DataFrame) -> DataFrame:
     )
 
 
-def check_format(judged: DataFrame, listing: DataFrame) -> DataFrame:
-    """Pass if every judged file does. An empty stage is a warning."""
+def check_format(graded: DataFrame, listing: DataFrame) -> DataFrame:
+    """Pass if every graded file does. An empty stage is a warning."""
     passed = F.count_if(F.col("status") == PASSED)
-    counts = judged.agg(
+    counts = graded.agg(
         F.count("*").alias("files_checked"),
         passed.alias("files_passed"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("total_rows"),

@@ -78,7 +78,7 @@ class IngestRun:
 
 
 def _report(folder: str, plan: DataFrame, results: DataFrame) -> IngestRun:
-    """Judge each ticker of the plan: it needs its ``files_needed`` written and none failed."""
+    """Settle each ticker of the plan: it needs its ``files_needed`` written and none failed."""
     per_ticker = results.groupBy("ticker").agg(
         F.count_if(F.isnull("error")).alias("files_written"),
         F.count("error").alias("files_failed"),

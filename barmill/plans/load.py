@@ -23,10 +23,9 @@ from barmill.schemas import (
     LOADED,
     VALUE_COLUMNS,
 )
-from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load, stored_name
+from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load
 from barmill.sources.file_writers import copy_conforming_files
 from barmill.sources.stage import Stage
-from barmill.sources.versioned import Part
 from barmill.workspace import materialize, run_folder, save
 
 
@@ -152,11 +151,8 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
     """
     load = Load(table, ADD_FILES_COPY)
     files = _take_files(load, stage, force)
-    folder = load.empty_folder("files")
-    load.attach("files", [Part(folder)])
-    named = files.withColumn("stored_name", stored_name(F.lit(load.load_id), F.col("file_key")))
     refused = F.isnotnull("error")
-    results = copy_conforming_files(named, folder).select(
+    results = copy_conforming_files(files.withColumn("copy_path", table.copy_path())).select(
         *FILE_VERSION,
         F.when(refused, LOAD_FAILED).otherwise(LOADED).alias("load_status"),
         F.col("n_rows").alias("rows_parsed"),

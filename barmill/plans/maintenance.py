@@ -1,5 +1,6 @@
 """Keeping the bar table in shape: layout, compaction, duplicates, broken loads and gaps."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from barmill.operators import coverage, history
 from barmill.operators.conversion import loadable, reject_reason
 from barmill.operators.responses import accepted, dated_bars, newest_bars
-from barmill.schemas import BAR_KEY, TABLE_BAR, TABLE_COLUMNS
-from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, Load, on_days
-from barmill.sources.versioned import Change
+from barmill.schemas import BAR_KEY, LEDGER, TABLE_BAR, TABLE_COLUMNS
+from barmill.sources.bar_table import BY_MONTH, QUARANTINED_ROW, TRACED_BAR, BarTable, Load, on_days
+from barmill.sources.versioned import Change, Part
 from barmill.workspace import materialize, run_folder, run_together, save, task_count
 
 _FILE_BYTES = 256 * 1024 * 1024
@@ -53,14 +54,28 @@ def _fingerprint(bars: DataFrame) -> Row:
     return bars.agg(F.count("*"), F.sum(F.xxhash64(*TABLE_COLUMNS).cast("decimal(20,0)"))).first()
 
 
+def _scattered_months(table: BarTable, parts: list[Part]) -> set[str]:
+    """The months with a folder of their own whose rows also lie in other folders."""
+    folders = Counter(part.partition for part in parts if part.partition)
+    loose = [part for part in parts if not part.partition]
+    if folders and loose:
+        folders.update(BY_MONTH.partitions_of(table.read_parts(loose, TABLE_BAR)))
+    return {month for month, count in folders.items() if count > 1}
+
+
 def compact(table: BarTable) -> None:
-    """Rewrite the table's bars as few large files per month, in a new folder.
+    """Rewrite scattered months as few large files each, and merge the ledger and the quarantine.
 
-    Rows keep their load ids, so reads as of a past load are unaffected. The new files are published
-    only after they have been found to hold the same rows.
+    Months that are in one piece are left alone. Rows keep their load ids, so reads as of a past
+    load are unaffected. The new files are published only if they hold the same bars.
     """
     change = Change(table)
-    before = table.read_parts(change.retire("bars"), TRACED_BAR)
+    for dataset, schema in (("ledger", LEDGER), ("quarantine", QUARANTINED_ROW)):
+        if len(change.base.parts(dataset)) > 1:
+            rows = table.read_parts(change.retire(dataset), schema)
+            change.append(dataset, rows.hint("rebalance"))
+    months = _scattered_months(table, change.base.parts("bars"))
+    before = table.read_parts(change.retire("bars", months), TRACED_BAR)
     parts, expected = run_together(
         table.spark,
         [
@@ -100,6 +115,7 @@ def rollback_broken_loads(table: BarTable, earlier_loads: DataFrame) -> DataFram
         kept = affected.join(broken, "load_id", "left_anti")
         change.append("bars", kept.select(*affected.columns), BY_MONTH)
         change.attach("rolled_back", parts)
+        change.retire("latest_days")
         change.commit()
     remaining = table.read_parts(table.current().parts("bars", months), TABLE_BAR)
     return history.rollback_losses(removed, remaining)

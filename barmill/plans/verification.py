@@ -39,8 +39,8 @@ class Verification:
 
 
 def check_files(files: DataFrame, report: str) -> DataFrame:
-    """Judge every given file, and keep the verdicts with the column names and types at a path."""
-    return save(stage_checks.judge_files(inspect_files(files)), report)
+    """Grade every given file, and keep the verdicts with the column names and types at a path."""
+    return save(stage_checks.grade_files(inspect_files(files)), report)
 
 
 def _guarded(name: str, check: Callable[[], dict[str, Any]]) -> dict[str, Any]:
@@ -61,8 +61,8 @@ def _run_checks(
 
     def formats() -> dict[str, Any]:
         files = manifest.spot_sample(listing) if spot_check else manifest.parquet_objects(listing)
-        judged = check_files(files, f"{folder}/files")
-        return stage_checks.check_format(judged, listing).first().asDict()
+        graded = check_files(files, f"{folder}/files")
+        return stage_checks.check_format(graded, listing).first().asDict()
 
     def freshness() -> dict[str, Any]:
         recent = listing.filter(manifest.is_recent(now)).select("file_key").orderBy("file_key")

@@ -55,5 +55,6 @@ def ingest_and_load(
     stage = FolderStage(table.spark, ingest.stage)
     if exists(stage.root):
         load_full_ingest(table, stage)
-    run = ingest.increment(tickers, table.bars(), run_date)
+    table.remember_latest_days()
+    run = ingest.increment(tickers, table.latest_days(), run_date)
     return run, load_full_ingest(table, FolderStage(table.spark, ingest.stage, inventory=run.files))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH graded AS (
     SELECT load_id, ticker, ohlc_date,
            CASE WHEN success IS NULL THEN 'unrecorded' WHEN NOT success THEN 'failed'
                 WHEN load_id NOT IN (SELECT load_id FROM load_results WHERE load_status = 'LOADED')
@@ -7,6 +7,6 @@ WITH judged AS (
 )
 SELECT load_id, reason, count(*) AS rows_removed,
        count(DISTINCT (ticker, ohlc_date)) FILTER (NOT held) AS keys_lost
-FROM (SELECT *, bool_or(reason IS NULL) OVER (PARTITION BY ticker, ohlc_date) AS held FROM judged)
+FROM (SELECT *, bool_or(reason IS NULL) OVER (PARTITION BY ticker, ohlc_date) AS held FROM graded)
 WHERE reason IS NOT NULL
 GROUP BY ALL

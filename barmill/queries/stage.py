@@ -92,8 +92,8 @@ def file_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged file is readable and has the expected columns."""
     files = manifest.parquet_objects(_raw_stage(spark, data_dir).listing())
     shape = "size_bytes", "readable", "n_rows", "n_columns", "missing_columns"
-    judged = check_files(files, scratch_folder(spark, "reports"))
-    return judged.select("file_key", *shape, "status", "strict_status")
+    graded = check_files(files, scratch_folder(spark, "reports"))
+    return graded.select("file_key", *shape, "status", "strict_status")
 
 
 def stage_verification(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -3,9 +3,10 @@
 import time
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.functions.file_names import SUFFIX
 from barmill.functions.times import utc_now, wall_time
 from barmill.schemas import (
     BAR_COLUMNS,
@@ -14,17 +15,18 @@ from barmill.schemas import (
     LEDGER,
     LOAD_RUN,
     LOADED,
-    STAGED_BAR,
     STAGED_ROW,
     TABLE_BAR,
     TABLE_COLUMNS,
 )
 from barmill.sources.filesystem import qualify
+from barmill.sources.parquet_files import read_files
 from barmill.sources.versioned import Change, Part, Partitioning, VersionedTable
 
 BY_MONTH = Partitioning({"bar_year": "year(ohlc_date)", "bar_month": "month(ohlc_date)"}, BAR_KEY)
 # Stored bars also name the staged file that they came from, where that is known.
 TRACED_BAR = f"{TABLE_BAR}, file_key string"
+QUARANTINED_ROW = f"{STAGED_ROW}, reject_reason string, load_id bigint"
 
 
 def on_days(start: date, end: date) -> Column:
@@ -88,35 +90,62 @@ class BarTable(LoadedTable):
         parts = self.current().parts("bars", _month_partitions(start, end))
         return self.read_parts(parts, TABLE_BAR).filter(on_days(start, end))
 
+    def latest_days(self) -> DataFrame:
+        """Each ticker's greatest ``ohlc_date`` and ``load_id``.
+
+        Loads that :meth:`remember_latest_days` has seen are skipped by their files' statistics.
+        """
+        version = self.current()
+        bars = self.read_parts(version.parts("bars"), TABLE_BAR)
+        if remembered := version.parts("latest_days"):
+            newer = bars.filter(F.col("load_id") > version.facts["latest_days_through_load"])
+            bars = newer.union(self.read_parts(remembered, TABLE_BAR))
+        return bars.groupBy("ticker").agg(*(F.max(n).alias(n) for n in ("ohlc_date", "load_id")))
+
+    def remember_latest_days(self) -> None:
+        """Store the latest days, so that planning a week does not read the whole history."""
+        change, seen = Change(self), Observation()
+        last_load = F.coalesce(F.max("load_id"), F.lit(0)).alias("load_id")
+        change.retire("latest_days")
+        change.append("latest_days", self.latest_days().observe(seen, last_load))
+        change.flush()
+        change.facts["latest_days_through_load"] = seen.get["load_id"]
+        change.commit()
+
     def quarantine(self) -> DataFrame:
         """The staged rows that loads rejected, unchanged and with a ``reject_reason``."""
-        return self.read("quarantine", f"{STAGED_ROW}, reject_reason string, load_id bigint")
+        return self.read("quarantine", QUARANTINED_ROW)
 
     def rolled_back(self) -> DataFrame:
         """The bars that rollbacks took out, with the ``reason``."""
         return self.read("rolled_back", f"{TRACED_BAR}, reason string")
 
 
-def stored_name(load_id: Column, file_key: Column) -> Column:
-    """The name of an added file inside a table. Spark would skip or misread some staged names."""
-    return F.concat(load_id.cast("string"), F.lit("-"), F.sha2(file_key, 256), F.lit(".parquet"))
+class FileTable(LoadedTable):
+    """Staged files added as they are, so that the rows keep the staged types.
 
+    The ledger says which files are in the table, so reading it needs no listing of them.
+    """
 
-class FileTable(LoadedTable):
-    """Staged files added as they are, so that the rows keep the staged types."""
+    def copy_path(self) -> Column:
+        """Where the table keeps the file version that a row names."""
+        size, time = (F.col(name).cast("string") for name in ("size_bytes", "last_modified"))
+        digest = F.sha2(F.concat_ws("/", size, time, "file_key"), 256)
+        folder = F.lit(f"{self.root}/files")
+        return F.concat_ws("/", folder, F.substring(digest, 1, 2), F.concat(digest, F.lit(SUFFIX)))
 
     def bars(self) -> DataFrame:
         """All stored bars with their ``load_id`` and the ``file_key`` that they came from."""
-        rows = self.read("files", STAGED_BAR.upper()).select(
-            *(F.col(name.upper()).alias(name) for name in BAR_COLUMNS),
-            F.col("_metadata.file_name").alias("stored_name"),
-        )
-        added = (
-            self.ledger()
-            .filter(F.col("load_status") == LOADED)
-            .withColumn("stored_name", stored_name(F.col("load_id"), F.col("file_key")))
+        # A forced load adds a file again, so the rows travel under load id and key together.
+        entry = F.concat_ws("/", "load_id", "file_key")
+        added = self.ledger().filter(F.col("load_status") == LOADED)
+        rows = read_files(added.withColumns({"file_path": self.copy_path(), "file_key": entry}))
+        load_id = F.substring_index("file_key", "/", 1)
+        return rows.select(
+            *BAR_COLUMNS,
+            load_id.cast("bigint").alias("load_id"),
+            F.substr("file_key", F.length(load_id) + 2).alias("file_key"),
         )
-        return rows.join(added, "stored_name").select(*TABLE_COLUMNS, "file_key")
 
 
 class Load(Change):
@@ -133,7 +162,7 @@ class Load(Change):
 
     def _last_load_id(self) -> int:
         """Only the first load into a cloned table has to search its rows for the ids in use."""
-        inherited = self.base.parts("bars") + self.base.parts("ledger")
+        inherited = [part for parts in self.base.datasets.values() for part in parts]
         if "last_load_id" in self.facts or not inherited:
             return self.facts.get("last_load_id", 0)
         used_ids = self.table.read_parts(inherited, "load_id bigint")

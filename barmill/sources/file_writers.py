@@ -93,7 +93,7 @@ def write_named_files(bars: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _copy_if_conforming(file: dict[str, Any], folder: str) -> tuple[int, str | None]:
+def _copy_if_conforming(file: dict[str, Any]) -> tuple[int, str | None]:
     try:
         with open_content(file) as content:
             parquet = pq.ParquetFile(content)
@@ -103,22 +103,22 @@ def _copy_if_conforming(file: dict[str, Any], folder: str) -> tuple[int, str | N
                 return 0, f"Missing or mistyped columns: {', '.join(lacking)}"
             n_rows = count_decoded_rows(parquet, range(parquet.num_row_groups))
             content.seek(0)
-            with atomic_output(child(folder, file["stored_name"])) as target:
+            with atomic_output(file["copy_path"]) as target:
                 shutil.copyfileobj(content, target)
     except FILE_ERRORS as error:
         return 0, str(error)
     return n_rows, None
 
 
-def copy_conforming_files(files: DataFrame, folder: str) -> DataFrame:
-    """Copy each sound file in the staged schema to its ``stored_name``, byte for byte.
+def copy_conforming_files(files: DataFrame) -> DataFrame:
+    """Copy each sound file in the staged schema to its ``copy_path``, byte for byte.
 
     Gives every file's version with ``n_rows``, and an ``error`` if it was refused.
     """
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [_copy_if_conforming(file, folder) for file in batch.to_pylist()]
+            results = [_copy_if_conforming(file) for file in batch.to_pylist()]
             yield (
                 batch.select(FILE_VERSION)
                 .append_column("n_rows", pa.array([n_rows for n_rows, _ in results], pa.int64()))

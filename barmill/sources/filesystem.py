@@ -73,12 +73,6 @@ def version_of(file: fs.FileInfo) -> dict[str, int]:
     return {"size_bytes": file.size, "last_modified": file.mtime_ns // 1_000_000 * 1000}
 
 
-def make_folder(location: str) -> None:
-    """Create a folder and its parents, unless they are there."""
-    filesystem, path = resolve(location)
-    filesystem.create_dir(path)
-
-
 def list_folder(location: str, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
     """The entries of a folder, each with its path relative to it. A missing folder has none."""
     filesystem, path = resolve(location)

@@ -6,6 +6,7 @@ job that stops leaves the previous version as it was. Nothing is overwritten or
 job may change a table at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -15,19 +16,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.sources.filesystem import (
-    exists,
-    list_folder,
-    make_folder,
-    qualify,
-    read_json,
-    write_json,
-)
+from barmill.sources.filesystem import exists, list_folder, qualify, read_json, write_json
 from barmill.workspace import estimated_bytes, run_together
 
 # A smaller append is not split into partitions, where it would only make tiny files.
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
+# The number of the version that a folder was written for, and a random part.
+_FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]{32}")
+
 
 class Part(NamedTuple):
     """A folder of Parquet files. Without a ``partition`` it may hold rows of any."""
@@ -116,6 +113,21 @@ class VersionedTable:
         """A dataset as it is now. Later changes do not affect the frame."""
         return self.read_parts(self.current().parts(dataset), schema)
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders of past or stopped changes that are no longer in force.
+
+        Their owner may delete them once no reader of an earlier version is left.
+        """
+        version = self.current()
+        obsolete = []
+        for dataset, parts in version.datasets.items():
+            in_force = {part.path.removesuffix(f"/{part.partition}") for part in parts}
+            for name, _ in list_folder(f"{self.root}/{dataset}"):
+                folder, written_for = f"{self.root}/{dataset}/{name}", _FOLDER_NAME.fullmatch(name)
+                if written_for and int(written_for[1]) <= version.number and folder not in in_force:
+                    obsolete.append(folder)
+        return sorted(obsolete)
+
 
 class Change:
     """The next version of a table, which readers see only after :meth:`commit`."""
@@ -127,18 +139,9 @@ class Change:
         self._datasets = {name: list(parts) for name, parts in self.base.datasets.items()}
         self._queued: list[tuple[str, Callable[[], list[Part]]]] = []
 
-    def _unused_path(self, dataset: str) -> str:
-        return f"{self.table.root}/{dataset}/{self.base.number + 1:06d}-{uuid.uuid4().hex}"
-
-    def empty_folder(self, dataset: str) -> str:
-        """A new folder for files of a dataset that the caller writes itself."""
-        folder = self._unused_path(dataset)
-        make_folder(folder)
-        return folder
-
     def write(self, dataset: str, rows: DataFrame, by: Partitioning | None = None) -> list[Part]:
         """Write rows now, without making them part of the table."""
-        folder = self._unused_path(dataset)
+        folder = f"{self.table.root}/{dataset}/{self.base.number + 1:06d}-{uuid.uuid4().hex}"
         if by is None:
             rows.write.parquet(folder)
             return [Part(folder)]

@@ -277,4 +277,5 @@ def test_every_bar_that_passes_the_rules_gets_one_finite_score(spark, awkward_di
     scores = quality.bar_anomaly_scores(spark, awkward_dir)
     assert rows_of(scores, *key) == sorted(set(map(tuple, loadable.values)) - broken)
     found = scores.toPandas()
-    assert np.isfinite(found.anomaly_score).all() and set(found.judged_by) == {"ticker", "market"}
+    assert np.isfinite(found.anomaly_score).all()
+    assert set(found.compared_with) == {"ticker", "market"}

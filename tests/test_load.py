@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from barmill.functions.times import utc_now
@@ -15,6 +16,7 @@ from tests.builders import (
     arrow_table,
     day,
     files_under,
+    moment,
     put,
     rows_of,
     staged_bar,
@@ -145,6 +147,24 @@ def test_added_files_keep_their_bytes(spark, tmp_path, stage, folder):
     assert errors == [(None,), ("Missing or mistyped columns: TICKER",)]
 
 
+def test_files_of_other_writers_load_alike_in_both_modes(spark, tmp_path, table):
+    bars = staged_table([staged_bar("A", "2025-03-09 02:30", 7.0)])
+    foreign = (
+        bars.set_column(0, "TICKER", bars["TICKER"].cast(pa.large_string()).dictionary_encode())
+        .set_column(1, "OHLC_DATE", bars["OHLC_DATE"].cast(pa.timestamp("us", "UTC")))
+        .append_column("ticker", pa.array([1]))
+    )
+    stage = FolderStage(spark, put(tmp_path, "foreign/A_2025.parquet", foreign).parent)
+    files = FileTable(spark, tmp_path / "files")
+    load.load_full_ingest(table, stage)
+    load.load_add_files(files, stage)
+    columns = "ticker", "ohlc_date", "close_price"
+    expected = [("A", moment("2025-03-09 02:30"), 7)]
+    assert rows_of(table.bars(), *columns) == rows_of(files.bars(), *columns) == expected
+    load.load_add_files(files, stage, force=True)
+    assert rows_of(files.bars(), "load_id", "file_key") == [(n, "A_2025.parquet") for n in (1, 2)]
+
+
 def test_the_modes_cannot_be_mixed_in_one_table(spark, table, stage):
     load.load_full_ingest(table, stage)
     with pytest.raises(ValueError, match="FULL_INGEST"):

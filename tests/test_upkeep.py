@@ -61,6 +61,40 @@ def test_compaction_keeps_every_row_in_one_file_per_month(spark, tmp_path):
     assert rows_of(table.bars()) == rows_of(before)
 
 
+def test_a_later_compaction_rewrites_only_scattered_months(spark, tmp_path):
+    table = cloned(spark, tmp_path, [stored_bar("A", "2025-01-03"), stored_bar("A", "2025-02-03")])
+    maintenance.compact(table)
+    january = [path for path in table.bars().inputFiles() if "bar_month=1/" in path]
+    put(tmp_path, "stage/A_2025.parquet", [staged_bar("A", "2025-02-04")])
+    load_full_ingest(table, FolderStage(spark, tmp_path / "stage"))
+    expected = rows_of(table.bars()), rows_of(table.ledger())
+    maintenance.compact(table)
+    files = table.bars().inputFiles()
+    assert len(files) == 2 and set(january) < set(files)
+    assert (rows_of(table.bars()), rows_of(table.ledger())) == expected
+    obsolete = [folder.split("/")[-2:] for folder in table.obsolete_folders()]
+    assert [dataset for dataset, _ in obsolete] == ["bars", "ledger"]
+    assert not any(name in str(files + table.ledger().inputFiles()) for _, name in obsolete)
+
+
+def test_remembered_latest_days_follow_loads_and_rollbacks(spark, tmp_path):
+    bars = [stored_bar("A", "2025-01-02", load_id=1), stored_bar("A", "2025-01-09", load_id=2)]
+    table = cloned(spark, tmp_path, bars, [{"load_id": 1, "load_status": "LOADED"}])
+
+    def latest():
+        return [(ticker, stamp.day, load) for ticker, stamp, load in rows_of(table.latest_days())]
+
+    table.remember_latest_days()
+    assert latest() == [("A", 9, 2)]
+    history = frame(spark, "load_runs", [{"load_id": 1, "success": True}])
+    maintenance.rollback_broken_loads(table, history)
+    assert latest() == [("A", 2, 1)]
+    table.remember_latest_days()
+    put(tmp_path, "stage/B_2025.parquet", [staged_bar("B", "2025-01-03")])
+    load_full_ingest(table, FolderStage(spark, tmp_path / "stage"))
+    assert latest() == [("A", 2, 1), ("B", 3, 3)]
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
     table = cloned(spark, tmp_path, [stored_bar("A", "2025-01-03")] * 2)
     monkeypatch.setattr(Partitioning, "arrange", lambda by, rows: by.add_columns(rows.distinct()))
