@@ -20,7 +20,8 @@ from barmill.analytics.cells import (
 )
 from barmill.analytics.components import connected_components
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.operators.hot_keys import summary_by
+from barmill.operators.hot_keys import filter_by_key, summary_by
+from barmill.workspace import materialize
 
 TILE_SIZE = 2048
 
@@ -73,17 +74,31 @@ def _cells_within_reach(threshold: float, share: float) -> VisitRule:
     return visits
 
 
-def _tiles(vectors: ReturnVectors, rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _tiles_of_large_sectors(
+    vectors: ReturnVectors, n_cells: int, threshold: float, tile_size: int
+) -> DataFrame:
     """Tiles in which every linked pair of a sector meets at least once."""
-    largest = rows.groupBy("sector").count().agg(F.max("count")).first()[0] or 0
-    if largest <= tile_size:
-        return as_single_tiles(rows, ["sector"])
-    cells = learn_cells(vectors, math.ceil(2 * largest / tile_size))
+    cells = learn_cells(vectors, n_cells)
     trial = unit_rows(sample_of(vectors, _TRIAL_TICKERS, seed=1), cells.axis) @ cells.centres.T
     rules = (_cells_within_reach(threshold, share) for share in (0.5, 0.75, 1.0))
     fewest_visits = min(rules, key=lambda rule: rule(trial, cells.centres).sum())
-    routes = route(rows, cells, fewest_visits, ["sector"])
-    return into_tiles(rows, routes, tile_size, twins_kept=1, within=["sector"])
+    routes = route(vectors.rows, cells, fewest_visits, ["sector"])
+    return into_tiles(vectors.rows, routes, tile_size, twins_kept=1, within=["sector"])
+
+
+def _sector_edges(rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """A sector that fits one tile is searched there. Larger ones are divided into cells."""
+    sizes = summary_by(rows, ["sector"], F.count("*").alias("size"))
+    large = sizes.filter(F.col("size") > tile_size)
+    largest, in_large = large.agg(F.max("size"), F.sum("size")).first()
+    small_rows = filter_by_key(rows, large, "sector", "anti") if in_large else rows
+    edges = _linking_edges(as_single_tiles(small_rows, ["sector"]), threshold)
+    if not in_large:
+        return edges
+    vectors = ReturnVectors(materialize(filter_by_key(rows, large, "sector"), "vectors"), in_large)
+    n_cells = math.ceil(2 * largest / tile_size)
+    tiles = _tiles_of_large_sectors(vectors, n_cells, threshold, tile_size)
+    return edges.union(_linking_edges(tiles, threshold))
 
 
 def comovement_groups(
@@ -96,8 +111,8 @@ def comovement_groups(
     """
     sectors = companies.select(F.col("ticker_symbol").alias("ticker"), "sector")
     listed = vectors.rows.join(sectors, "ticker")
-    tiles = _tiles(vectors, listed.dropna(subset="sector"), threshold, tile_size)
-    components = connected_components(_linking_edges(tiles, threshold)).toDF("ticker", "least")
+    edges = _sector_edges(listed.dropna(subset="sector"), threshold, tile_size)
+    components = connected_components(edges).toDF("ticker", "least")
     grouped = listed.join(components, "ticker", "left").select(
         "ticker", F.coalesce("least", "ticker").alias("group_ticker")
     )

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from barmill.schemas import DATASET_TABLES
 from barmill.session import build_session
 from tests.awkward_dataset import write_awkward_dataset
+from tests.builders import arrow_table, put
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +49,11 @@ def large_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in DATASET_TABLES:
+        put(folder, f"{name}.parquet", arrow_table(name, []))
+    return str(folder)

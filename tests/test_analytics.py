@@ -279,3 +279,20 @@ def test_every_bar_that_passes_the_rules_gets_one_finite_score(spark, awkward_di
     found = scores.toPandas()
     assert np.isfinite(found.anomaly_score).all()
     assert set(found.compared_with) == {"ticker", "market"}
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        table.approx_table_stats,
+        table.approx_sector_quantiles,
+        market.market_factor_loadings,
+        market.similar_tickers,
+        market.comovement_groups,
+        market.volatility_forecast,
+        market.risk_profile_clusters,
+        quality.bar_anomaly_scores,
+    ],
+)
+def test_empty_tables_give_empty_results(spark, empty_dir, analysis):
+    assert analysis(spark, empty_dir).collect() == []

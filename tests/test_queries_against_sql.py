@@ -1,6 +1,7 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,10 +11,28 @@ from tests.builders import final_plan
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def compare(spark, name, data_dir):
     result = catalog()[name](spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, statement(name)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["dataset"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement(comparisons, name, dataset):
+    comparisons[name, dataset].result()
