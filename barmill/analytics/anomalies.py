@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barmill.functions.times import bar_day
 from barmill.operators.bar_checks import breaks_a_rule
 from barmill.operators.conversion import reject_reason
+from barmill.operators.hot_keys import fanned_out
 from barmill.workspace import materialize
 
 REVIEW_THRESHOLD = 6.0
@@ -29,6 +30,8 @@ _QUARTILES = [0.25, 0.5, 0.75]
 # Added to the relative range before its logarithm, because the high may equal the low.
 _RANGE_FLOOR = 0.002
 _TRADING_DAYS_PER_DAY = 5 / 7
+# How much a ticker's stored row grows when its norms are repeated for every staged day.
+_CONTEXT_GROWTH = 20
 
 
 def _features() -> dict[str, Column]:
@@ -115,7 +118,7 @@ def score_staged_bars(
 
     score = F.coalesce("worst.score", F.lit(0.0))
     return (
-        candidates.join(context, day)
+        candidates.join(fanned_out(context, _CONTEXT_GROWTH), day)
         .withColumn("worst", F.greatest(*(deviation(*item) for item in _features().items())))
         .select(
             "file_key",

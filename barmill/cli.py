@@ -19,7 +19,7 @@ from barmill.functions.times import exchange_today, utc_now
 from barmill.operators import layouts
 from barmill.operators.load_reports import load_report
 from barmill.operators.stage_checks import EXIT_CODES, FAILED, PASSED, WARNING
-from barmill.plans import load, maintenance, weekly
+from barmill.plans import load, maintenance, snapshot, weekly
 from barmill.plans.ingest import Feed, Ingest, IngestRun, landed_feed, service_feed
 from barmill.plans.purge import purge_stage
 from barmill.plans.upgrade import upgrade_stage
@@ -29,7 +29,6 @@ from barmill.schemas import DATASET_TABLES
 from barmill.session import build_session
 from barmill.sources.bar_table import BarTable, FileTable, LoadedTable
 from barmill.sources.datasets import read_table
-from barmill.sources.log_files import read_log_files
 from barmill.sources.price_service import CALL_INTERVAL_SECONDS, HttpTransport, LiveService, Pace
 from barmill.sources.stage import FolderStage
 from barmill.sources.universe import listed_tickers, universe
@@ -140,6 +139,16 @@ def _load(spark: SparkSession, options: Options) -> int:
     return _finish(verdict, **report.asDict())
 
 
+def _compare_modes(spark: SparkSession, options: Options) -> int:
+    """Time a load that converts rows against one that adds files, and compare their tables."""
+    stage = FolderStage(spark, options.stage)
+    modes = [row.asDict() for row in load.compare_load_modes(spark, stage, options.reports).take(2)]
+    if not all(mode["counts_agree"] for mode in modes):
+        return _finish(FAILED, modes=modes)
+    same_rows = len({mode["total_rows"] for mode in modes}) == 1
+    return _finish(PASSED if same_rows else WARNING, modes=modes)
+
+
 def _verify(spark: SparkSession, options: Options) -> int:
     """Check the contents, the file format and the freshness of a stage."""
     stage = FolderStage(spark, options.stage)
@@ -203,9 +212,16 @@ def _repair_gaps(spark: SparkSession, options: Options) -> int:
     return _finish(PASSED if repaired == gaps else WARNING, gaps=gaps, repaired=repaired)
 
 
-def _import_logs(spark: SparkSession, options: Options) -> int:
-    """Turn a folder of log files into the table of lines that the run reports read."""
-    return _finish(lines=save(read_log_files(spark, options.logs), options.output).count())
+def _snapshot(spark: SparkSession, options: Options) -> int:
+    """Capture a stage, a table or log files as tables of a dataset folder, for the queries."""
+    written = []
+    if options.stage:
+        written += snapshot.snapshot_stage(FolderStage(spark, options.stage), options.output)
+    if options.table:
+        written += snapshot.snapshot_table(BarTable(spark, options.table), options.output)
+    if options.logs:
+        written += snapshot.snapshot_logs(spark, options.logs, options.output)
+    return _finish(PASSED if written else WARNING, tables=written)
 
 
 def _stream(spark: SparkSession, options: Options) -> int:
@@ -302,7 +318,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("compact", _compact, "table")
     add("export", _export, "table", "output").add_argument("--deduplicate", action="store_true")
     add("repair-gaps", _repair_gaps, "table", "calendar", "responses", "reports")
-    add("import-logs", _import_logs, "logs", "output")
+    add("compare-modes", _compare_modes, "stage", "reports")
+
+    sub = add("snapshot", _snapshot, "output")
+    for source in ("--stage", "--table", "--logs"):
+        sub.add_argument(source, metavar="PATH")
 
     sub = add("stream", _stream, "source", "table")
     jobs = ["stage-load", "new-days", "latest-bars", "service-health", "run-progress"]

@@ -102,10 +102,17 @@ def _each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
 
 
 def open_content(file: dict[str, Any]) -> pa.NativeFile:
-    """The bytes of one row of a frame of files."""
+    """The bytes of one row of a frame of files.
+
+    A file of another size than listed is refused, lest it be loaded now and again as a new version.
+    """
     if "file_bytes" in file:
         return pa.BufferReader(file["file_bytes"])
-    return open_file(file["file_path"])
+    content = open_file(file["file_path"])
+    if content.size() != file["size_bytes"]:
+        content.close()
+        raise OSError("The file has changed since it was listed.")
+    return content
 
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:

@@ -36,6 +36,11 @@ def test_ingest_verify_load_and_upkeep(spark, run, tmp_path):
     code, summary = run(f"{ingest} --universe @companies.parquet --then load")
     assert (code, summary["status"]) == (2, "none")
     assert run(f"purgeable --table @table {paths} --output @list")[1]["purgeable_files"] == 1
+    assert run(f"compare-modes {paths}")[0] == 0
+    assert len(run("snapshot --stage @stage --table @table --output @data")[1]["tables"]) == 5
+    expected_rows = {"load_report": 3, "unloaded_files": 0, "preview_rows": 3, "table_stats": 1}
+    for name, rows in expected_rows.items():
+        assert run(f"query {name} @data --output @{name}")[1]["rows"] == rows
     assert run("compact --table @table")[0] == 0
     put(tmp_path, "days.parquet", arrow_table("trading_days", [{"trade_date": day(DAYS[1])}]))
     sources = "--calendar @days.parquet --responses @responses.parquet"
@@ -65,9 +70,9 @@ def test_streams(spark, run, awkward_dir, tmp_path, job):
     assert VersionedTable(spark, tmp_path / "table").current().number == 1
 
 
-def test_imported_logs_can_be_queried(run, tmp_path):
+def test_log_files_can_be_queried(run, tmp_path):
     put(tmp_path, "logs/run_1.log", b"2025-09-13 06:00:00,000 - INFO - begins\n  at step\n")
-    assert run("import-logs --logs @logs --output @data/run_logs.parquet")[1]["lines"] == 2
+    assert run("snapshot --logs @logs --output @data")[1]["tables"] == ["run_logs"]
     assert run("query run_log_scan @data --output @records")[1]["rows"] == 2
 
 

@@ -85,6 +85,15 @@ def test_forced_and_rewritten_files_are_loaded_again(table, stage, folder):
     assert closes(rows_as_of(table.bars(), table.loads(), after_first)) == [1, 2]
 
 
+def test_a_file_that_changes_after_the_listing_waits_for_the_next_load(spark, table, stage, folder):
+    outdated = FolderStage(spark, folder, inventory=stage.listing())
+    put(folder, "A_2025.parquet", [staged_bar("A", "2025-03-03", 3.0)])
+    refused = load.load_full_ingest(table, outdated)
+    assert rows_of(refused.files, "load_status") == [("LOAD_FAILED",)]
+    load.load_full_ingest(table, stage)
+    assert closes(table.bars()) == [3]
+
+
 def test_bad_rows_and_files_are_recorded_without_stopping_the_load(table, stage, folder):
     mixed = [staged_bar("B", "2025-03-03", close) for close in (3.0, 1e9, None)]
     put(folder, "B_2025.parquet", mixed)
