@@ -92,9 +92,17 @@ def broken_loads(load_ids: DataFrame, loads: DataFrame, ledger: DataFrame) -> Da
     )
 
 
+def keys_in_common(stored: DataFrame, few: DataFrame) -> DataFrame:
+    """The distinct tickers and days of ``stored`` that also occur in the smaller frame.
+
+    If that frame can be broadcast, Spark filters first and the stored rows are never shuffled.
+    """
+    return stored.select(*BAR_KEY).distinct().join(few, list(BAR_KEY), "left_semi")
+
+
 def rollback_losses(removed: DataFrame, kept: DataFrame) -> DataFrame:
     """Per rolled-back load, its rows and the days that no remaining row covers."""
-    still_held = kept.select(*BAR_KEY, F.lit(True).alias("held")).distinct()
+    still_held = keys_in_common(kept, removed).withColumn("held", F.lit(True))
     return (
         removed.groupBy("load_id", "reason", *BAR_KEY)
         .count()

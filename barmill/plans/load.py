@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.file_names import SUFFIX
 from barmill.operators.conversion import loadable, rejected, validate
+from barmill.operators.history import keys_in_common
 from barmill.operators.hot_keys import greatest_per_key
 from barmill.operators.ledger import file_results, files_to_load, is_loaded
 from barmill.operators.profiling import table_totals
@@ -123,7 +124,7 @@ def load_new_keys(
     load = Load(table)
     intake = _take_in(load, stage, _take_files(load, stage, force, suffix))
     winners, months = _newest_per_day(intake)
-    held = table.read_parts(load.base.parts("bars", months), TRACED_BAR).select(*BAR_KEY).distinct()
+    held = keys_in_common(table.read_parts(load.base.parts("bars", months), TRACED_BAR), winners)
     fresh = materialize(winners.join(held, list(BAR_KEY), "left_anti"), "new-keys")
     load.add_bars(fresh)
     load.add_file_results(_counting_only(fresh, intake.results))

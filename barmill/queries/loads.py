@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from barmill.functions.numbers import zero_if_null
 from barmill.functions.times import wall_time
 from barmill.operators import conversion, ledger, load_reports
+from barmill.operators.history import keys_in_common
 from barmill.operators.profiling import span_and_close_sum
 from barmill.plans import load
 from barmill.queries.defaults import PREVIOUS_LOAD
-from barmill.schemas import BAR_COLUMNS, BAR_KEY, LOAD_FAILED, LOADED, PRICE_SUM_TYPE
+from barmill.schemas import BAR_COLUMNS, LOAD_FAILED, LOADED
 from barmill.sources.bar_table import BarTable, FileTable
 from barmill.sources.datasets import read_table, read_tables, table_path
 from barmill.sources.stage import BlobStage, DecodedStage
@@ -88,25 +89,20 @@ def append_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged bars, and show what that did to each ticker."""
     table = _table_copy(spark, data_dir, with_ledger=False)
-    before = table.bars().select(*BAR_KEY, F.lit(True).alias("held"))
+    before = table.bars()
     result = load.load_merge(table, _main_stage(spark, data_dir), suffix="")
-    days = (
-        table.bars()
-        .unionByName(before, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
+    after, merged = table.bars(), F.col("load_id") == result.load_id
+    replaced = keys_in_common(before, after.filter(merged)).select("ticker", F.lit(1).alias("held"))
+    return (
+        after.unionByName(replaced, allowMissingColumns=True)
+        .groupBy("ticker")
         .agg(
-            (F.count("held") > 0).alias("held"),
-            F.bool_or(F.col("load_id") == result.load_id).alias("merged"),
+            (F.count_if(merged) - F.count("held")).alias("keys_inserted"),
+            F.count("held").alias("keys_replaced"),
             F.count("load_id").alias("n_rows"),
             F.sum("close_price").alias("close_sum"),
         )
     )
-    return days.groupBy("ticker").agg(
-        F.count_if(F.col("merged") & ~F.col("held")).alias("keys_inserted"),
-        F.count_if(F.col("merged") & F.col("held")).alias("keys_replaced"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("close_sum").cast(PRICE_SUM_TYPE).alias("close_sum"),
-    )
 
 
 def check_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ FILE_VERSION = ("file_key", "size_bytes", "last_modified")
 REQUEST_KEY = ("run_id", "ticker", "start_date", "end_date")
 
 PRICE_TYPE = "decimal(12,4)"
-PRICE_SUM_TYPE = "decimal(22,4)"
 MAX_TICKER_LENGTH = 10
 
 FULL_INGEST = "FULL_INGEST"

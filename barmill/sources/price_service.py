@@ -30,6 +30,8 @@ TIMEOUT_SECONDS = 30.0
 # What every call asks for: split-adjusted bars, oldest first, as many as one answer can hold.
 QUERY_PARAMETERS = {"adjusted": "true", "sort": "asc", "limit": 50_000}
 
+# A sleep can overrun by about this much, so the last stretch before a slot is spent polling.
+_EARLY_WAKE_SECONDS = 0.002
 _CALL = pa.schema(
     [
         ("response_id", pa.int64()),
@@ -132,7 +134,7 @@ class Pace:
         while True:
             turn = (math.floor((time.time() - lane * slot) / cycle) + 1) * cycle + lane * slot
             while (now := time.time()) < turn:
-                time.sleep(turn - now)
+                time.sleep(max(turn - now - _EARLY_WAKE_SECONDS, 0))
             if now - turn <= self.slack_seconds:
                 return now
 
