@@ -257,6 +257,11 @@ def _query(spark: SparkSession, options: Options) -> int:
     return _finish()
 
 
+def _queries_help() -> str:
+    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in catalog().items())
+    return "\n".join(["queries:", *summaries])
+
+
 def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     tickers = parser.add_mutually_exclusive_group(required=True)
     tickers.add_argument("--universe", help="Parquet table with one row per ticker")
@@ -330,7 +335,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     sub = add("query", _query)
-    sub.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="one of: %(choices)s")
+    sub.epilog, sub.formatter_class = _queries_help(), argparse.RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     sub.add_argument("data_dir")
     sub.add_argument("--output", metavar="PATH")
     return parser

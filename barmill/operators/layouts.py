@@ -54,12 +54,13 @@ def arrange_in_files(bars: DataFrame, layout: Layout) -> DataFrame:
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    key = layout.name(F.col("ticker"), F.min(bar_day()).over(file), F.max(bar_day()).over(file))
+    ticker = F.col("ticker")
+    key = layout.name(ticker, F.min(bar_day()).over(file), F.max(bar_day()).over(file))
     return (
         to_staged_types(bars.select(*BAR_COLUMNS))
         .withColumn("period_start", layout.period_start())
         .repartition(task_count(bars), "ticker", "period_start")
-        .withColumn("file_key", key)
+        .withColumns({"file_key": key, "file_ticker": ticker, "file_rows": F.count("*").over(file)})
         .sortWithinPartitions("ticker", "period_start", *order)
     )
 

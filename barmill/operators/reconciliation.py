@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.times import bar_day, month_key
+from barmill.functions.times import bar_day, month_key, trading_date
 from barmill.operators.history import current_closes
 from barmill.operators.hot_keys import fanned_out, greatest_per_key
 from barmill.operators.ranges import month_ranges
@@ -75,11 +75,11 @@ def late_bars(responses: DataFrame) -> DataFrame:
     Ranges are cut into months, so an answer meets only the at most 31 days of each of its months
     and the work stays proportional to the bars served, however often a ticker is asked for.
     """
-    columns = ["response_id", "ticker", "start_date", "end_date", "requested_at", "results"]
+    columns = ["response_id", "ticker", "start_date", "end_date", "requested_at", "results.t"]
     answers = materialize(accepted(responses).select(*columns), "answers")
     first_seen = (
-        dated_bars(answers, "requested_at")
-        .groupBy("ticker", bar_day().alias("trade_date"))
+        answers.withColumn("t", F.explode("t"))
+        .groupBy("ticker", trading_date(F.col("t")).alias("trade_date"))
         .agg(
             F.min("response_id").alias("first_response_id"),
             F.min_by("requested_at", "response_id").cast("date").alias("served_on"),

@@ -7,7 +7,8 @@ The statements favour the obvious form over speed, and the tests compare the que
 import re
 from importlib.resources import files
 
-# Steps that several statements use, from the folder ``shared``. Each may use those before it.
+# The folder ``shared``: steps that several statements use, and the exact figures that estimates and
+# models are held against. Each may use those before it.
 SHARED_VIEWS = (
     "triaged_responses",
     "served_bars",
@@ -24,6 +25,10 @@ SHARED_VIEWS = (
     "clean_days",
     "clean_closes",
     "day_returns",
+    "exact_period_counts",
+    "sector_month_volumes",
+    "held_out_volatility",
+    "risk_features",
     "timed_lines",
     "timed_runs",
     "run_ticker_outcomes",

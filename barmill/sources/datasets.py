@@ -7,7 +7,7 @@ from barmill.schemas import DATASET_TABLES
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

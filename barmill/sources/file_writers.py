@@ -8,7 +8,7 @@ import shutil
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +25,7 @@ from barmill.sources.parquet_files import (
 )
 from barmill.workspace import share_out_files
 
+_PARQUET_OPTIONS = {"compression": "snappy", "use_dictionary": ["TICKER"], "store_schema": False}
 _RESULTS_PER_BATCH = 4096
 _WRITE_RESULT = pa.schema(
     [
@@ -39,54 +40,59 @@ _WRITE_RESULT = pa.schema(
 )
 
 
-def _slices_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+class _PlannedFile(NamedTuple):
+    file_key: str
+    file_ticker: str
+    file_rows: int
+
+
+def _slices_by_file(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[_PlannedFile, pa.RecordBatch]]:
     for batch in batches:
         bars = pa.RecordBatch.from_arrays(batch.select(BAR_COLUMNS).columns, schema=STAGED_FILE)
-        runs = pc.run_end_encode(batch["file_key"])
-        ends = runs.run_ends.to_pylist()
-        for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield key, bars[start:end]
+        ends = pc.run_end_encode(batch["file_key"]).run_ends.to_pylist()
+        starts = [0, *ends[:-1]]
+        heads = batch.select(_PlannedFile._fields).take(starts).to_pylist()
+        for head, start, end in zip(heads, starts, ends):
+            yield _PlannedFile(**head), bars[start:end]
 
 
-def _write_file(root: str, key: str, slices: Iterator[pa.RecordBatch]) -> dict[str, Any]:
-    bars = next(slices)
-    file = {"file_key": key, "ticker": bars["TICKER"][0].as_py()}
+def _write_file(root: str, file: _PlannedFile, slices: Iterable[pa.RecordBatch]) -> dict[str, Any]:
     try:
-        path, n_rows = child(root, key), 0
+        path, n_rows = child(root, file.file_key), 0
         with atomic_output(path) as stream:
-            with pq.ParquetWriter(
-                stream,
-                STAGED_FILE,
-                compression="snappy",
-                use_dictionary=["TICKER"],
-                store_schema=False,
-            ) as writer:
-                while bars is not None:
+            with pq.ParquetWriter(stream, STAGED_FILE, **_PARQUET_OPTIONS) as writer:
+                for bars in slices:
                     writer.write_batch(bars)
                     n_rows += bars.num_rows
-                    bars = next(slices, None)
-        return {**file, "file_path": path, **version_of(file_info(path)), "n_rows": n_rows}
+            # To a Python worker, the death of its executor can look like the end of the input.
+            if n_rows != file.file_rows:
+                raise EOFError(f"{file.file_key} got {n_rows} of its {file.file_rows} rows.")
+        outcome = {"file_path": path, **version_of(file_info(path)), "n_rows": n_rows}
     except FILE_ERRORS as error:
-        return {**file, "error": str(error)}
+        outcome = {"error": str(error)}
+    return {"file_key": file.file_key, "ticker": file.file_ticker, **outcome}
 
 
 def write_named_files(bars: DataFrame, root: str) -> DataFrame:
     """Write staged bars to the file that their ``file_key`` names, replacing one of that name.
 
-    The rows of a file must follow each other within one partition. They are streamed to it, so a
-    file need not fit in memory. A file that fails has an ``error`` and does not stop the others.
+    The rows of a file must follow each other within one partition, and all give its ``file_ticker``
+    and its number of ``file_rows``. They are streamed to it, so a file need not fit in memory. A
+    file that fails has an ``error`` and does not stop the others.
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
-        for key, slices in groupby(_slices_by_file(batches), key=itemgetter(0)):
-            results.append(_write_file(root, key, map(itemgetter(1), slices)))
+        for file, slices in groupby(_slices_by_file(batches), key=itemgetter(0)):
+            results.append(_write_file(root, file, map(itemgetter(1), slices)))
             if len(results) == _RESULTS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(results, _WRITE_RESULT)
                 results = []
         yield pa.RecordBatch.from_pylist(results, _WRITE_RESULT)
 
-    return bars.select("file_key", *BAR_COLUMNS).mapInArrow(
+    return bars.select(*_PlannedFile._fields, *BAR_COLUMNS).mapInArrow(
         write,
         "file_key string, ticker string, file_path string, size_bytes bigint, "
         "last_modified timestamp_ntz, n_rows bigint, error string",

@@ -72,14 +72,7 @@ def expected_groups(vectors, sectors):
 
 
 def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
-    exact = query(
-        data_dir,
-        """SELECT period_key, count(*) AS n_rows, count(DISTINCT ticker) AS approx_tickers,
-                  count(DISTINCT (ticker, ohlc_date)) AS approx_bars
-           FROM (SELECT *, unnest([strftime(ohlc_date, '%Y-%m'), strftime(ohlc_date, '%Y'), 'all'])
-                     AS period_key FROM daily_bars)
-           GROUP BY ALL ORDER BY ALL""",
-    ).set_index("period_key")
+    exact = query(data_dir, "FROM exact_period_counts").set_index("period_key").sort_index()
     result = table.approx_table_stats(spark, data_dir)
     found = result.toPandas().set_index("period_key").sort_index()
     assert found.n_rows.to_dict() == exact.n_rows.to_dict()
@@ -90,11 +83,7 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
 
 
 def test_volume_quantiles_are_close_in_rank(spark, data_dir):
-    groups = query(
-        data_dir,
-        """SELECT sector, strftime(ohlc_date, '%Y-%m'), list(trading_volume ORDER BY trading_volume)
-           FROM daily_bars JOIN companies ON ticker = ticker_symbol GROUP BY ALL""",
-    )
+    groups = query(data_dir, "FROM sector_month_volumes")
     volumes = {(sector, month): list(values) for sector, month, values in groups.values}
     found = table.approx_sector_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_rows for row in found} == {key: len(v) for key, v in volumes.items()}
@@ -186,15 +175,7 @@ def test_an_absurd_return_does_not_spoil_later_volatility(spark):
 
 
 def test_forecasts_beat_last_month_on_held_out_months(spark, large_dir):
-    expected = query(
-        large_dir,
-        """WITH months AS (
-               SELECT ticker, date_trunc('month', trade_date) AS m, stddev_samp(daily_return) AS v
-               FROM day_returns GROUP BY ALL HAVING count(*) >= 10)
-           SELECT a.ticker, strftime(a.m, '%Y-%m') AS month_key, a.v AS actual, b.v AS baseline
-           FROM months a JOIN months b ON a.ticker = b.ticker AND a.m = b.m + INTERVAL 1 MONTH
-           WHERE a.m >= DATE '2025-03-01' ORDER BY ALL""",
-    )
+    expected = query(large_dir, "FROM held_out_volatility ORDER BY ALL")
     found = market.volatility_forecast(spark, large_dir).orderBy("ticker", "month_key").toPandas()
     pd.testing.assert_frame_equal(found.drop(columns="predicted"), expected)
     assert np.isfinite(found.predicted).all() and (found.predicted >= 0).all()
@@ -224,13 +205,7 @@ def test_forecasts_of_prices_that_never_move_are_zero(spark, tmp_path):
 @pytest.mark.parametrize("dataset", ["sample_dir", "large_dir"])
 def test_risk_profiles_are_compact_clusters(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    expected = query(
-        data_dir,
-        """SELECT ticker, avg((high_price - low_price) / close_price) AS range_ratio,
-                  ln(1 + avg(greatest(trading_volume, 0))) AS log_volume,
-                  ln(avg(close_price)) AS log_price
-           FROM clean_days GROUP BY ticker HAVING count(*) >= 60 ORDER BY ticker""",
-    )
+    expected = query(data_dir, "FROM risk_features ORDER BY ticker")
     found = market.risk_profile_clusters(spark, data_dir).orderBy("ticker").toPandas()
     pd.testing.assert_frame_equal(found.drop(columns="cluster_id"), expected)
     points = expected.drop(columns="ticker").apply(lambda x: (x - x.mean()) / x.std())

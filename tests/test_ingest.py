@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from barmill.operators import layouts
 from barmill.plans import weekly
 from barmill.plans.ingest import Ingest, landed_feed
 from barmill.schemas import STAGED_FILE
 from barmill.sources.bar_table import BarTable
+from barmill.sources.file_writers import write_named_files
 from barmill.sources.stage import FolderStage
 from barmill.sources.universe import listed_tickers
 from tests.builders import (
@@ -21,6 +24,7 @@ from tests.builders import (
     response,
     rows_of,
     settings,
+    staged_bar,
     stored_bar,
     wire_bar,
 )
@@ -96,6 +100,29 @@ def test_a_file_is_sorted_snappy_parquet_in_the_staged_schema(spark, ingest_of,
     assert days == ["01-02", "01-31", "01-31", "02-01", "02-02"]
 
 
+def test_a_task_that_dies_inside_a_file_leaves_nothing_broken(spark, stage):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise MemoryError("The task dies halfway.")
+            yield batch
+
+    bars = [
+        staged_bar(ticker, f"2025-01-0{n}", file_key=f"{ticker}_2025.parquet")
+        for ticker in "AB"
+        for n in (6, 7, 8)
+    ]
+    planned = {"file_ticker": F.col("ticker"), "file_rows": F.lit(3)}
+    rows = frame(spark, "staged_bars", bars).coalesce(1).withColumns(planned)
+    with pytest.raises(Exception, match="got 2 of its 3 rows"):
+        write_named_files(rows.limit(5), str(stage)).collect()
+    assert files_under(stage) == ["A_2025.parquet"]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        results = write_named_files(rows.mapInArrow(die_once, rows.schema), str(stage)).collect()
+    stored = {path.name: pq.read_table(path).num_rows for path in stage.glob("*.parquet")}
+    assert stored == {file.file_key: 3 for file in results} and len(results) == 2
+
+
 def test_a_spilled_bar_joins_the_file_of_an_earlier_run(spark, ingest_of, stage):
     ingest = ingest_of(
         ("A", JANUARY, "2024-01-02", "2024-01-03"), ("A", FEBRUARY, "2024-01-31", "2024-02-01")
