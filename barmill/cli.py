@@ -345,6 +345,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.command(SparkSession.getActiveSession() or build_session(), options)
     except Exception as error:

@@ -1,5 +1,6 @@
 """The ingest jobs: plan requests, take the answers, stage their bars and report on the run."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
@@ -31,6 +32,8 @@ from barmill.workspace import materialize, run_folder, run_together, save, sprea
 # Takes requests of ticker, start_date and end_date, and gives responses that may answer them.
 Feed = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def landed_feed(responses: DataFrame) -> Feed:
     """A feed that makes no calls and answers from responses that have landed before."""
@@ -111,6 +114,7 @@ def _report(folder: str, plan: DataFrame, results: DataFrame) -> IngestRun:
     failed_tickers = save(failures, f"{folder}/failed_tickers")
     summary = RunSummary(**totals.get)
     write_json(f"{folder}/summary.json", asdict(summary))
+    _log.info("Finished the run in %s: %s", folder, summary)
     return IngestRun(folder, summary, results.filter(F.isnull("error")), failed_tickers)
 
 

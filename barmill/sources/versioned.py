@@ -6,6 +6,7 @@ job that stops leaves the previous version as it was. Nothing is overwritten or
 job may change a table at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -25,6 +26,8 @@ SMALL_WRITE_BYTES = 16 * 1024 * 1024
 # The number of the version that a folder was written for, and a random part.
 _FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]{32}")
 
+_log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
     """A folder of Parquet files. Without a ``partition`` it may hold rows of any."""
@@ -189,3 +192,4 @@ class Change:
         if exists(target):
             raise ConcurrentChangeError(f"{self.table.root} already has version {version.number}.")
         write_json(target, {**asdict(version), "record": record})
+        _log.info("Published version %d of %s %s", version.number, self.table.root, record)

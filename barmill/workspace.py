@@ -18,6 +18,9 @@ from barmill.sources.filesystem import qualify
 
 Result = TypeVar("Result")
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SHARE_BYTES = 64 * 1024
 _RECOMPUTE_BYTES = 256 * 1024 * 1024
 _ROW_BYTES_PER_TASK = 4 * 1024 * 1024
 # About a thousand rows of a listing.
@@ -84,9 +87,10 @@ def share_out_files(files: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly per row. Wide scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """Share out a scan that is costly per row but too small for Spark to split among all cores."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return scan.repartition(shares) if shares > 1 and size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
