@@ -84,7 +84,7 @@ def market_beta(returns: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
 def top_movers(returns: DataFrame, per_side: int = 10) -> DataFrame:
     """The biggest gainers and losers of every day. Ties go by ticker."""
     move = F.col("daily_return")
-    size = F.abs(F.round(move, _RETURN_DECIMALS))
+    size = F.abs(F.rint(move * 10.0**_RETURN_DECIMALS))
     movers = returns.filter(move != 0).withColumns(
         {"side": F.when(move > 0, "gainer").otherwise("loser"), "size": size}
     )

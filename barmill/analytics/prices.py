@@ -63,8 +63,10 @@ def resample(days: DataFrame, kinds: tuple[str, ...] = PERIOD_KINDS) -> DataFram
         )
         for kind in kinds
     )
+    # Shuffling before the days are repeated for each kind of period moves them only once.
     return (
-        days.select("*", F.inline(F.array(*periods)))
+        days.repartition("ticker")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("ticker", "period_kind", "period_start")
         .agg(
             F.min_by("open_price", "trade_date").alias("open_price"),

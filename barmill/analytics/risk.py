@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.analytics.prices import MIN_DAYS, by_day, so_far
+from barmill.functions.numbers import price_ticks
 from barmill.operators.hot_keys import fanned_out
 
 TRADING_DAYS_PER_YEAR = 252
 
-_TICKS_PER_UNIT = 10_000
 # One day in this many is as bad as the value at risk or worse.
 _TAIL_ODDS = 20
 # The days of a ticker that many lists hold are spread over this many tasks.
@@ -61,7 +61,7 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
     """
     close, peak = F.col("close_price"), F.col("peak")
     # Whole ticks divide to the same double whenever the ratios are equal, so ties are real ones.
-    ticks, peak_ticks = ((price * _TICKS_PER_UNIT).cast("bigint") for price in (close, peak))
+    ticks, peak_ticks = price_ticks(close), price_ticks(peak)
     episodes = (
         closes.withColumn("peak", F.max(close).over(so_far()))
         .withColumn("peak_date", F.max(F.when(close == peak, F.col("trade_date"))).over(so_far()))

@@ -13,6 +13,9 @@ from barmill.analytics.prices import by_day, so_far
 # The customary weight of yesterday's variance in a daily risk model.
 VARIANCE_DECAY = 0.94
 
+# Bounds the grid of days by tickers that a task holds, however long the histories are.
+_TICKERS_AT_ONCE = 48
+
 
 def moving_average_crossovers(closes: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """The days on which the short average close rises above the long one, or stops being above.
@@ -55,28 +58,31 @@ def exponential_smoothing(
     ticker's series into one row, and pandas runs the recurrence over a batch of them at a time.
     """
 
+    def smooth_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        trade_date, close = batch["series"].flatten().flatten()
+        ticker_no = batch["series"].value_parent_indices().to_numpy()
+        day_no = np.arange(len(ticker_no)) - np.searchsorted(ticker_no, ticker_no)
+        grid = np.full((day_no.max() + 1, batch.num_rows), np.nan, order="F")
+        grid[day_no, ticker_no] = close.to_numpy()
+        prices = pd.DataFrame(grid)
+        squares = prices.pct_change(fill_method=None).pow(2)
+        smoothed = {
+            **{f"ema_{span}": prices.ewm(span=span, adjust=False).mean() for span in spans},
+            "ewma_volatility": squares.ewm(alpha=1 - variance_decay, adjust=False).mean() ** 0.5,
+        }
+        columns = {"ticker": batch["ticker"].take(ticker_no), "trade_date": trade_date}
+        for name, values in smoothed.items():
+            columns[name] = pa.array(values.to_numpy()[day_no, ticker_no], from_pandas=True)
+        return pa.RecordBatch.from_pydict(columns)
+
     def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner = batch["series"].value_parent_indices().to_numpy()
-            trade_date, close = batch["series"].flatten().flatten()
-            prices = pd.Series(close.to_numpy()).groupby(owner)
-            squares = prices.pct_change().pow(2).groupby(owner)
-            averages = {
-                f"ema_{span}": prices.ewm(span=span, adjust=False).mean().to_numpy()
-                for span in spans
-            }
-            variance = squares.ewm(alpha=1 - variance_decay, adjust=False).mean().to_numpy()
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "ticker": batch["ticker"].take(owner),
-                    "trade_date": trade_date,
-                    **averages,
-                    "ewma_volatility": pa.array(np.sqrt(variance), from_pandas=True),
-                }
-            )
+            for start in range(0, batch.num_rows, _TICKERS_AT_ONCE):
+                yield smooth_batch(batch.slice(start, _TICKERS_AT_ONCE))
 
     day = F.struct("trade_date", F.col("close_price").cast("double").alias("close"))
-    series = closes.groupBy("ticker").agg(F.sort_array(F.collect_list(day)).alias("series"))
+    in_order = F.sort_array(F.collect_list(day)).alias("series")
+    series = closes.repartition("ticker").groupBy("ticker").agg(in_order)
     averages = "".join(f"ema_{span} double, " for span in spans)
     return series.mapInArrow(
         smooth, f"ticker string, trade_date date, {averages}ewma_volatility double"

@@ -1,10 +1,13 @@
-"""Guards for doubles. Spark sorts NaN above every number, so it must be removed explicitly."""
+"""Small numeric helpers. Spark sorts NaN above every number, so it must be removed explicitly."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The table keeps prices to four decimals.
+TICKS_PER_UNIT = 10_000
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities, null for null."""
@@ -21,6 +24,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def price_ticks(price: Column) -> Column:
+    """A stored price as a whole number of its smallest steps, for exact and fast arithmetic."""
+    return (price * TICKS_PER_UNIT).cast("bigint")
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole``; null if the whole is zero."""
     return F.try_divide(part * 100.0, whole)

@@ -25,6 +25,7 @@ from barmill.plans.fetch import fetch
 from barmill.schemas import BAR_COLUMNS
 from barmill.sources.file_writers import write_named_files
 from barmill.sources.filesystem import exists, qualify, write_json
+from barmill.sources.parquet_files import column_of_any_generation, scan_files
 from barmill.sources.price_service import PriceService
 from barmill.sources.stage import FolderStage
 from barmill.workspace import materialize, run_folder, run_together, save, spread
@@ -220,17 +221,25 @@ class Ingest:
         return dated_bars(answers, "start_date")
 
     def _with_rows_that_spills_would_replace(self, bars: DataFrame, layout: Layout) -> DataFrame:
-        """Keep what earlier runs staged for months of which this run has only spilled bars."""
+        """Keep what earlier runs staged for months of which this run has only spilled bars.
+
+        Such a file that cannot be read just now is left as it is.
+        """
         stage = FolderStage(bars.sparkSession, self.stage)
         if not exists(stage.root):
             return bars
         bars = materialize(bars, "monthly-bars").withColumn("day", bar_day())
         answered = bars.select(_month_file(layout, "start_date"))
         spilled_into = bars.select(_month_file(layout, "day")).subtract(answered)
-        earlier = stage.scan(stage.listing().join(spilled_into, "file_key", "left_semi")).rows
-        fresh = bars.select(*BAR_COLUMNS)
+        files = stage.listing().join(spilled_into, "file_key", "left_semi")
+        earlier = scan_files(files.filter(F.col("size_bytes") > 0), column_of_any_generation)
+        fresh = bars.select(_month_file(layout, "day"), *BAR_COLUMNS)
         spills = bars.filter(~in_requested_month()).select(*BAR_COLUMNS)
-        return fresh.unionByName(earlier.select(*BAR_COLUMNS).exceptAll(spills))
+        return (
+            fresh.join(earlier.unreadable, "file_key", "left_anti")
+            .select(*BAR_COLUMNS)
+            .union(earlier.rows.select(*BAR_COLUMNS).exceptAll(spills))
+        )
 
     def _write(self, folder: str, bars: DataFrame, layout: Layout) -> DataFrame:
         root = qualify(bars.sparkSession, self.stage)

@@ -132,6 +132,9 @@ def test_a_spilled_bar_joins_the_file_of_an_earlier_run(spark, ingest_of, stage)
         ingest.backfill_months(tickers, *map(day, month.split()))
     january = pq.read_table(stage / "A/A_2024_01.parquet")["OHLC_DATE"].to_pylist()
     assert [stamp.day for stamp in january] == [2, 3, 31]
+    unreadable = put(stage, "A/A_2024_01.parquet", b"made-up content that is not Parquet")
+    ingest.backfill_months(tickers, *map(day, FEBRUARY.split()))
+    assert unreadable.read_bytes().startswith(b"made-up")
 
 
 def test_whole_months_report_dropped_bars_and_incomplete_tickers(spark, ingest_of, stage):
