@@ -64,7 +64,7 @@ def named_period(text: Column) -> Column:
     before, after = F.substring_index(text, "_", 1), F.substring_index(text, "_", -1)
 
     def day(*parts: Column) -> Column:
-        return F.concat_ws("-", *parts).try_cast("date")
+        return F.when(~parts[0].startswith("0000"), F.concat_ws("-", *parts).try_cast("date"))
 
     def period(layout: str, start: Column, end: Column) -> Column:
         return F.struct(

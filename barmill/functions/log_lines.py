@@ -24,7 +24,8 @@ def mask_api_keys(text: Column) -> Column:
 
 def line_level(line: Column) -> Column:
     """The level of a line that has the standard form; empty for any other line."""
-    return F.regexp_extract(line, r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - ([A-Z]+) - ", 1)
+    prefix = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - ([A-Z]+) - "
+    return F.regexp_extract(line, prefix, 1)
 
 
 def line_time(line: Column, level: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.numbers import is_finite
+from barmill.operators.hot_keys import filter_by_key, summary_by
 from barmill.schemas import (
     BAR_COLUMNS,
     MAX_TICKER_LENGTH,
@@ -71,3 +72,9 @@ def loadable(validated: DataFrame) -> DataFrame:
 def rejected(validated: DataFrame) -> DataFrame:
     """The validated bars that may not, as they were staged."""
     return validated.filter(F.isnotnull("reject_reason"))
+
+
+def in_flawless_files(rows: DataFrame) -> DataFrame:
+    """The staged rows of files without any reject, which every load mode stores in full."""
+    flawed = summary_by(rejected(validate(rows)), ["file_key"], F.count("*").alias("rejects"))
+    return filter_by_key(rows, flawed, "file_key", "anti")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.functions.times import bar_day, month_key
 from barmill.operators import coverage, history
 from barmill.operators.conversion import loadable, reject_reason
 from barmill.operators.responses import accepted, dated_bars, newest_bars
@@ -89,6 +90,22 @@ def compact(table: BarTable) -> None:
     change.commit()
 
 
+def month_layout(table: BarTable) -> DataFrame:
+    """Each month's rows, loads, sum of closes and data files, to see what needs compacting."""
+    month = F.trunc(bar_day(), "month").alias("month")
+    pieces = (
+        table.bars()
+        .groupBy(month, "load_id", "_metadata.file_path")
+        .agg(F.count("*").alias("n_rows"), F.sum("close_price").alias("close_sum"))
+    )
+    return pieces.groupBy(month_key(F.col("month")).alias("month_key")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("load_id").alias("n_loads"),
+        F.sum("close_sum").cast(pieces.schema["close_sum"].dataType).alias("close_sum"),
+        F.count_distinct("file_path").alias("n_files"),
+    )
+
+
 def write_deduplicated(bars: DataFrame, path: str) -> DataFrame:
     """Write one row per ticker and day to a new folder, partitioned by month, and return them."""
     unique = BY_MONTH.arrange(history.deduplicate(bars))

@@ -11,7 +11,7 @@ from barmill.operators.responses import HTTP_OK, HTTP_THROTTLED
 from barmill.sources.versioned import Change, Partitioning, VersionedTable
 from barmill.streaming.sinks import drain, upsert
 
-RUN_BUCKETS = 256
+RUN_BUCKETS = 64
 
 _BY_YEAR = Partitioning({"call_year": "year(hour_start)"}, ["hour_start"])
 

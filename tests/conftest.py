@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",

@@ -5,11 +5,14 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barmill.operators import conversion, coverage, hot_keys, profiling, ranges, stage_checks
+from barmill.operators.load_reports import load_time_model
+from barmill.operators.manifest import describe_names
 from barmill.operators.responses import triage
 from barmill.queries.sql import statement
 from barmill.sources.datasets import read_table
@@ -108,6 +111,35 @@ def test_the_worst_status_wins_and_partial_counts_as_failed(spark):
     assert verdict("PARTIAL", "WARNING") == (0, 1, 1, "FAILED", 2)
 
 
+def test_names_with_impossible_periods_have_no_layout(spark):
+    layouts = {
+        "A_0000.parquet": "other",
+        "A_2023-02-29_2023-03-01.parquet": "other",
+        "A_2024-02-29_2024-03-01.parquet": "date_ranged",
+        "A_2024_00.parquet": "other",
+        "A_2024_2024.parquet": "per_ticker",
+        "A_B_2024.parquet": "other",
+    }
+    listing = frame(spark, "stage_objects", [{"file_key": key} for key in layouts])
+    assert dict(rows_of(describe_names(listing), "file_key", "layout")) == layouts
+
+
+@pytest.mark.parametrize(
+    ("copy_times", "break_even"),
+    [([(1, 5.0), (3, 6.0)], 7), ([(1, 5.0), (3, 7.0)], None), ([(2, 5.0), (2, 6.0)], None)],
+)
+def test_load_modes_break_even_only_where_two_lines_cross(spark, copy_times, break_even):
+    timed = [("FULL_INGEST", 1, 2.0), ("FULL_INGEST", 4, 5.0)]
+    timed += [("ADD_FILES_COPY", *point) for point in copy_times]
+    loads, ledger = [], []
+    for load_id, (mode, files, seconds) in enumerate(timed):
+        run = {"load_id": load_id, "load_mode": mode, "execution_time_seconds": seconds}
+        loads.append({**run, "success": True, "vectorized": True})
+        ledger += [{"load_id": load_id}] * files
+    model = load_time_model(frame(spark, "load_runs", loads), frame(spark, "load_results", ledger))
+    assert rows_of(model, "break_even_files") == [(pytest.approx(break_even),)] * 2
+
+
 def test_large_files_are_described_like_small_ones(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "staged_bars")
     expected = run_sql(awkward_dir, statement("examine_staged_files"))

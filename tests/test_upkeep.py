@@ -56,7 +56,10 @@ def test_compaction_keeps_every_row_in_one_file_per_month(spark, tmp_path):
     bars = [stored_bar("A", f"2025-0{n % 2 + 1}-03", load_id=n // 4) for n in range(10)]
     table = cloned(spark, tmp_path, bars)
     before = table.bars()
+    assert rows_of(maintenance.month_layout(table), "n_files") == [(5,), (5,)]
     maintenance.compact(table)
+    layout = rows_of(maintenance.month_layout(table))
+    assert layout == [("2025-01", 5, 3, 50, 1), ("2025-02", 5, 3, 50, 1)]
     assert (len(before.inputFiles()), len(table.bars().inputFiles())) == (10, 2)
     assert rows_of(table.bars()) == rows_of(before)
 
