@@ -1,15 +1,16 @@
 """The ingest jobs: plan requests, take the answers, stage their bars and report on the run."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import percent
-from barmill.functions.times import LOOKBACK_DAYS, bar_day
+from barmill.functions.times import LOOKBACK_DAYS, bar_day, utc_now
 from barmill.operators import layouts, ranges
 from barmill.operators.hot_keys import fanned_out
 from barmill.operators.layouts import Layout
@@ -24,7 +25,7 @@ from barmill.operators.run_outcomes import run_status
 from barmill.plans.fetch import fetch
 from barmill.schemas import BAR_COLUMNS
 from barmill.sources.file_writers import write_named_files
-from barmill.sources.filesystem import exists, qualify, write_json
+from barmill.sources.filesystem import exists, list_folder, qualify, write_json
 from barmill.sources.parquet_files import column_of_any_generation, scan_files
 from barmill.sources.price_service import PriceService
 from barmill.sources.stage import FolderStage
@@ -137,7 +138,7 @@ class Ingest:
 
     def increment(self, tickers: DataFrame, stored_bars: DataFrame, run_date: date) -> IngestRun:
         """Stage the days after each ticker's high-water mark as date-ranged files."""
-        folder = run_folder(tickers.sparkSession, self.reports, "increment")
+        folder = self._new_run(tickers.sparkSession, "increment")
         plan = save(ranges.increment_plan(tickers, stored_bars, run_date), f"{folder}/plan")
         return self._stage_ranges(folder, plan, layouts.DATE_RANGED)
 
@@ -145,7 +146,7 @@ class Ingest:
         self, tickers: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
     ) -> IngestRun:
         """Stage the look-back up to the run date itself as one file per ticker and year."""
-        folder = run_folder(tickers.sparkSession, self.reports, "yearly-backfill")
+        folder = self._new_run(tickers.sparkSession, "yearly-backfill")
         plan = ranges.period_plan(tickers, run_date - timedelta(days=lookback_days), run_date)
         return self._stage_ranges(folder, plan, layouts.YEARLY)
 
@@ -157,7 +158,7 @@ class Ingest:
         A ticker's answers are pooled first, so a bar that spills into another month joins that
         month's rows instead of replacing them.
         """
-        folder = run_folder(tickers.sparkSession, self.reports, "monthly-backfill")
+        folder = self._new_run(tickers.sparkSession, "monthly-backfill")
         plan = ranges.period_plan(tickers, start, end)
         bars = self._monthly_bars(ranges.month_ranges(plan), start, end)
         if layout in (layouts.MONTHLY, layouts.NESTED_MONTHLY):
@@ -180,7 +181,7 @@ class Ingest:
         non-empty file there are neither requested nor written.
         """
         spark = tickers.sparkSession
-        folder = run_folder(spark, self.reports, "whole-month-backfill")
+        folder = self._new_run(spark, "whole-month-backfill")
         layout = layouts.NESTED_MONTHLY if nested else layouts.MONTHLY
         months = ranges.month_ranges(ranges.period_plan(tickers, start, end)).select(
             "*", _month_file(layout, "start_date")
@@ -204,6 +205,16 @@ class Ingest:
         months = months.join(fetched, ["ticker", "start_date"], "left").fillna({"rows_fetched": 0})
         return replace(_report(folder, needs, results), months=months)
 
+    def history_digest(self, spark: SparkSession) -> str:
+        """A value that changes with every run that starts, whether or not it finishes."""
+        runs = sorted(name for name, _ in list_folder(qualify(spark, f"{self.reports}/ingest")))
+        return hashlib.sha256("/".join(runs).encode()).hexdigest()
+
+    def _new_run(self, spark: SparkSession, job: str) -> str:
+        folder = run_folder(spark, f"{self.reports}/ingest", job)
+        write_json(f"{folder}/started.json", {"job": job, "stage": self.stage, "at": utc_now()})
+        return folder
+
     def _stage_ranges(self, folder: str, plan: DataFrame, layout: Layout) -> IngestRun:
         due = plan.filter(ranges.is_due())
         answers = accepted(self.feed(due))

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_now
 from barmill.plans.ingest import Ingest, IngestRun
@@ -13,6 +14,9 @@ from barmill.plans.verification import Verification, verify_stage
 from barmill.sources.bar_table import BarTable
 from barmill.sources.filesystem import exists, write_json
 from barmill.sources.stage import FolderStage
+from barmill.sources.versioned import Change
+
+_LOADED_THROUGH = "ingest_runs_loaded"
 
 _log = logging.getLogger(__name__)
 
@@ -49,12 +53,21 @@ def ingest_and_load(
 ) -> tuple[IngestRun, LoadResult]:
     """Stage and load each ticker's new days, so that its high-water mark moves forward.
 
-    Files that an interrupted cycle left behind are loaded before planning. Otherwise a restart on
-    a later day would stage the same bars again under other names.
+    If any run has staged files since the last complete cycle, the whole stage is loaded before
+    planning. Otherwise a restart on a later day would stage the same bars again under other names.
+    An undisturbed cycle loads just its own files and never lists the stage.
     """
-    stage = FolderStage(table.spark, ingest.stage)
-    if exists(stage.root):
+    spark = table.spark
+    stage = FolderStage(spark, ingest.stage)
+    caught_up = table.current().facts.get(_LOADED_THROUGH) == ingest.history_digest(spark)
+    if not caught_up and exists(stage.root):
         load_full_ingest(table, stage)
     table.remember_latest_days()
     run = ingest.increment(tickers, table.latest_days(), run_date)
-    return run, load_full_ingest(table, FolderStage(table.spark, ingest.stage, inventory=run.files))
+    load = load_full_ingest(table, FolderStage(spark, ingest.stage, inventory=run.files))
+    # A file that could not be read just now must be found again by the next cycle.
+    if load.files.filter(F.col("rows_parsed") == 0).isEmpty():
+        change = Change(table)
+        change.facts[_LOADED_THROUGH] = ingest.history_digest(spark)
+        change.commit()
+    return run, load

@@ -176,14 +176,20 @@ def test_the_stage_is_verified_even_if_the_ingest_crashes(spark, tmp_path, stage
     assert [check["status"] for check in report["checks"].values()] == ["WARNING"] * 3
 
 
-def test_a_cycle_restarted_days_later_neither_loses_nor_repeats_rows(spark, ingest_of, tmp_path):
-    ingest = ingest_of(("A", WEEKS, "2025-09-08", "2025-09-09", "2025-09-11"))
+def test_a_cycle_restarted_days_later_neither_loses_nor_repeats_rows(
+    spark, ingest_of, tmp_path, monkeypatch
+):
+    ingest = ingest_of(("A", WEEKS, "2025-09-05", "2025-09-08", "2025-09-09", "2025-09-11"))
     tickers, table = listed_tickers(spark, ["A"]), BarTable(spark, tmp_path / "table")
+    weekly.ingest_and_load(ingest, tickers, table, day("2025-09-06"))
     ingest.increment(tickers, table.bars(), day("2025-09-10"))
     for _ in range(2):
         weekly.ingest_and_load(ingest, tickers, table, SATURDAY)
-        assert [stamp.day for (stamp,) in rows_of(table.bars(), "ohlc_date")] == [8, 9, 11]
+        assert [stamp.day for (stamp,) in rows_of(table.bars(), "ohlc_date")] == [5, 8, 9, 11]
+        # After a complete cycle, the next one has no reason to list the stage.
+        monkeypatch.setattr(FolderStage, "_walk", None)
     assert rows_of(table.ledger(), "file_key", "rows_loaded") == [
+        ("A_2025-09-05_2025-09-05.parquet", 1),
         ("A_2025-09-08_2025-09-09.parquet", 2),
         ("A_2025-09-11_2025-09-11.parquet", 1),
     ]
