@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day
+from barmill.hot_keys import fanned_out
 from barmill.operators.bar_checks import breaks_a_rule
 from barmill.operators.conversion import reject_reason
-from barmill.operators.hot_keys import fanned_out
 from barmill.workspace import materialize
 
 REVIEW_THRESHOLD = 6.0

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.operators.hot_keys import summary_by, top_per_group
+from barmill.hot_keys import summary_by, top_per_group
 from barmill.workspace import materialize, task_count
 
 CELL_SIZE = 1024

@@ -20,7 +20,7 @@ from barmill.analytics.cells import (
 )
 from barmill.analytics.components import connected_components
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.operators.hot_keys import filter_by_key, summary_by
+from barmill.hot_keys import filter_by_key, summary_by
 from barmill.workspace import materialize
 
 TILE_SIZE = 2048

@@ -8,7 +8,7 @@ neighbours of a node in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.hot_keys import summary_by
+from barmill.hot_keys import summary_by
 from barmill.workspace import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.analytics.prices import MIN_DAYS, clean_closes
-from barmill.operators.hot_keys import filter_by_key, top_per_group
+from barmill.hot_keys import filter_by_key, top_per_group
 
 # Returns that agree to this many decimals are tied.
 _RETURN_DECIMALS = 10

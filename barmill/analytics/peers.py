@@ -21,9 +21,12 @@ from barmill.analytics.cells import (
     sample_of,
 )
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.operators.hot_keys import top_per_group
+from barmill.hot_keys import top_per_group
 
 _CALIBRATION_TICKERS = 256
+# Cells are uneven. One of up to this many times the mean size is not cut into several tiles.
+_CELLS_PER_TILE = 4
+_RESERVE_CELL = -1
 # Equal vectors can get cosines that differ in the last bits. Rounding makes them tie.
 _COSINE_DECIMALS = 13
 _NO_PEER = -2.0
@@ -48,7 +51,11 @@ def _best_per_row(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _calibrate(vectors: ReturnVectors, cells: Cells, peers: int, max_shortfall: float) -> int:
-    """How many cells a ticker must visit, found by an exact search for a small sample of them."""
+    """How many of its nearest cells a ticker must visit: its reach.
+
+    One pass over all vectors finds, for a small sample of tickers and a range of reaches, the best
+    peers within that reach. The greatest reach covers all cells and so gives the exact answer.
+    """
     sample = sample_of(vectors, _CALIBRATION_TICKERS, seed=1)
     tickers, queries = sample["ticker"].combine_chunks(), unit_rows(sample, cells.axis)
     shared = vectors.rows.sparkSession.sparkContext.broadcast((cells.axis, cells.centres, queries))
@@ -76,6 +83,17 @@ def _calibrate(vectors: ReturnVectors, cells: Cells, peers: int, max_shortfall:
     return min(reach for reach, total in totals.items() if total >= good_enough)
 
 
+def _with_reserve(routes: DataFrame, vectors: ReturnVectors, peers: int) -> DataFrame:
+    """Send tickers whose cells hold too few others to a small extra cell as well."""
+    # One row per cell, of which there is a bounded number.
+    sizes = F.broadcast(routes.groupBy("cell").agg(F.count_if("is_member").alias("members")))
+    reachable = routes.join(sizes, "cell").groupBy("ticker").agg(F.sum("members").alias("members"))
+    visitors = reachable.filter(F.col("members") <= peers).select("ticker", F.lit(False))
+    members = vectors.rows.select("ticker", F.lit(True)).orderBy("ticker").limit(peers + 1)
+    reserve = visitors.union(members).toDF("ticker", "is_member")
+    return routes.unionByName(reserve.withColumn("cell", F.lit(_RESERVE_CELL)))
+
+
 def _nearest_in_tiles(tiles: DataFrame, peers: int) -> DataFrame:
     def nearest(tile: Tile) -> pa.Table:
         cosines = tile.cosines.round(_COSINE_DECIMALS, out=tile.cosines)
@@ -108,12 +126,6 @@ def similar_tickers(
     def nearest_cells(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
         return cosines >= np.partition(cosines, -reach, axis=1)[:, [-reach]]
 
-    routes = route(vectors.rows, cells, nearest_cells)
-    # A ticker whose cells have too few members also visits a small reserve cell.
-    members = routes.groupBy("cell").agg(F.count_if("is_member").alias("members"))
-    reachable = routes.join(F.broadcast(members), "cell").groupBy("ticker").sum("members")
-    short = reachable.filter(F.col("sum(members)") <= peers).select("ticker", F.lit(False))
-    reserve = vectors.rows.orderBy("ticker").limit(peers + 1).select("ticker", F.lit(True))
-    extra = short.union(reserve).toDF("ticker", "is_member").withColumn("cell", F.lit(-1))
-    tiles = into_tiles(vectors.rows, routes.unionByName(extra), 4 * cell_size, twins_kept=peers + 1)
+    routes = _with_reserve(route(vectors.rows, cells, nearest_cells), vectors, peers)
+    tiles = into_tiles(vectors.rows, routes, _CELLS_PER_TILE * cell_size, twins_kept=peers + 1)
     return _nearest_in_tiles(tiles, peers)

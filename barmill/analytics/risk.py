@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.prices import MIN_DAYS, by_day, so_far
 from barmill.functions.numbers import price_ticks
-from barmill.operators.hot_keys import fanned_out
+from barmill.hot_keys import fanned_out
 
 TRADING_DAYS_PER_YEAR = 252
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import nan_to_null
+from barmill.hot_keys import summary_by
 from barmill.operators.history import current_bars
-from barmill.operators.hot_keys import summary_by
 from barmill.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 from barmill.workspace import materialize_if_large
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.numbers import is_finite
-from barmill.operators.hot_keys import filter_by_key, summary_by
+from barmill.hot_keys import filter_by_key, summary_by
 from barmill.schemas import (
     BAR_COLUMNS,
     MAX_TICKER_LENGTH,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day, wall_time
-from barmill.operators.hot_keys import greatest_per_key
+from barmill.hot_keys import greatest_per_key
 from barmill.operators.ledger import is_loaded
 from barmill.schemas import BAR_KEY, TABLE_COLUMNS, VALUE_COLUMNS
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmill.functions import file_names
 from barmill.functions.numbers import percent
 from barmill.functions.times import rough_duration, wall_time
-from barmill.operators.hot_keys import number_rows
+from barmill.hot_keys import number_rows
 
 RECENT = timedelta(hours=24)
 # A look-back of 730 days touches three calendar years, and a ticker takes about 15 seconds.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import finite_or_null, nan_to_null
 from barmill.functions.times import bar_day, month_key, year_key
+from barmill.hot_keys import filter_by_key, number_rows, summary_by, top_per_group
 from barmill.operators.history import current_bars
-from barmill.operators.hot_keys import filter_by_key, number_rows, summary_by, top_per_group
 from barmill.schemas import BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import LOOKBACK_DAYS, backfill_start, fetch_end_date, month_key
-from barmill.operators.hot_keys import number_rows
+from barmill.hot_keys import number_rows
 from barmill.sources.price_service import CALL_INTERVAL_SECONDS
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day, month_key, trading_date
+from barmill.hot_keys import fanned_out, greatest_per_key
 from barmill.operators.history import current_closes
-from barmill.operators.hot_keys import fanned_out, greatest_per_key
 from barmill.operators.ranges import month_ranges
 from barmill.operators.responses import accepted, dated_bars
 from barmill.workspace import materialize

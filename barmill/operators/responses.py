@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EXCHANGE_ZONE, epoch_to_timestamp, month_key, trading_date
-from barmill.operators.hot_keys import greatest_per_key
+from barmill.hot_keys import greatest_per_key
 from barmill.schemas import BAR_KEY, RESPONSE_BODY, VALUE_COLUMNS, WIRE_FIELDS
 
 OK = "ok"

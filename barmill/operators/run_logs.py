@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmill.functions import log_lines
 from barmill.functions.numbers import percent, zero_if_null
 from barmill.functions.times import clock_duration, elapsed
-from barmill.operators.hot_keys import filter_by_key, latest_so_far, top_per_group
+from barmill.hot_keys import filter_by_key, latest_so_far, top_per_group
 
 # A log is worked on in blocks of this many lines, so a long one spreads over many tasks.
 BLOCK_LINES = 16_384

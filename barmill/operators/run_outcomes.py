@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import percent
 from barmill.functions.times import since_epoch
-from barmill.operators.hot_keys import latest_so_far
+from barmill.hot_keys import latest_so_far
 from barmill.operators.responses import HTTP_OK, OK, triage
 
 # How a log line announces a written and a failed file. Ticker, colon and key follow.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import percent
 from barmill.functions.times import LOOKBACK_DAYS, bar_day, utc_now
+from barmill.hot_keys import fanned_out
 from barmill.operators import layouts, ranges
-from barmill.operators.hot_keys import fanned_out
 from barmill.operators.layouts import Layout
 from barmill.operators.responses import (
     accepted,

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.file_names import SUFFIX
+from barmill.hot_keys import greatest_per_key
 from barmill.operators.conversion import loadable, rejected, validate
 from barmill.operators.history import keys_in_common
-from barmill.operators.hot_keys import greatest_per_key
 from barmill.operators.ledger import file_results, files_to_load, is_loaded
 from barmill.operators.profiling import table_totals
 from barmill.schemas import (

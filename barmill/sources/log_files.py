@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.hot_keys import number_rows
+from barmill.hot_keys import number_rows
 from barmill.workspace import materialize
 
 

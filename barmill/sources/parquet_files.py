@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EARLIEST_EPOCH_MS, LATEST_EPOCH_MS
-from barmill.operators.hot_keys import filter_by_key
+from barmill.hot_keys import filter_by_key
 from barmill.schemas import BAR_COLUMNS, STAGED_FILE, STAGED_ROW
 from barmill.sources.filesystem import open_file
 from barmill.workspace import materialize, materialize_if_large, share_out_files

@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.hot_keys import filter_by_key
+from barmill.hot_keys import filter_by_key
 from barmill.schemas import FILE_VERSION, LISTING
 from barmill.sources.filesystem import list_folder, qualify, version_of
 from barmill.sources.parquet_files import Scan, scan_files

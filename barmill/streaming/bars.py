@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day
+from barmill.hot_keys import greatest_per_key
 from barmill.operators.conversion import loadable, rejected, validate
-from barmill.operators.hot_keys import greatest_per_key
 from barmill.operators.ranges import high_water_marks
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.plans.load import append_new_files

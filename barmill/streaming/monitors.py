@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import log_lines
-from barmill.operators.hot_keys import greatest_per_key
+from barmill.hot_keys import greatest_per_key
 from barmill.operators.responses import HTTP_OK, HTTP_THROTTLED
 from barmill.sources.versioned import Change, Partitioning, VersionedTable
 from barmill.streaming.sinks import drain, upsert

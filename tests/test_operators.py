@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barmill.operators import conversion, coverage, hot_keys, profiling, ranges, stage_checks
+from barmill import hot_keys
+from barmill.operators import conversion, coverage, profiling, ranges, stage_checks
 from barmill.operators.load_reports import load_time_model
 from barmill.operators.manifest import describe_names
 from barmill.operators.responses import triage

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barmill.operators.hot_keys import filter_by_key, summary_by
+from barmill.hot_keys import filter_by_key, summary_by
 from barmill.queries import catalog
 from barmill.workspace import scratch_folder
 from tests.builders import final_plan, settings
