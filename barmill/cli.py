@@ -27,7 +27,7 @@ from barmill.plans.verification import verify_stage
 from barmill.queries import catalog
 from barmill.schemas import DATASET_TABLES
 from barmill.session import build_session
-from barmill.sources.bar_table import BarTable, FileTable, LoadedTable
+from barmill.sources.bar_table import BarTable, FileTable, open_table
 from barmill.sources.datasets import read_table
 from barmill.sources.price_service import CALL_INTERVAL_SECONDS, HttpTransport, LiveService, Pace
 from barmill.sources.stage import FolderStage
@@ -83,7 +83,7 @@ def _finish_run(run: IngestRun, **figures: object) -> int:
 def _ingest(spark: SparkSession, options: Options) -> int:
     """Stage the days that each ticker lacks, and then verify the stage or load it."""
     ingest, tickers = _ingest_of(spark, options), _tickers(spark, options)
-    table = BarTable(spark, options.table)
+    table = open_table(spark, options.table)
     if options.then == "verify":
         outcome = weekly.ingest_then_verify(ingest, tickers, table.latest_days(), options.run_date)
         summary = asdict(outcome.run.summary) if outcome.run else {"status": "crashed"}
@@ -158,7 +158,7 @@ def _verify(spark: SparkSession, options: Options) -> int:
 
 def _purgeable(spark: SparkSession, options: Options) -> int:
     """List the staged files that are loaded and may be deleted. Deletes nothing."""
-    ledger = LoadedTable(spark, options.table).ledger()
+    ledger = open_table(spark, options.table).ledger()
     outcomes = purge_stage(FolderStage(spark, options.stage), ledger, options.reports)
     files = outcomes.filter(F.col("outcome") == "PURGEABLE").drop("outcome", "error")
     return _finish(purgeable_files=save(files, options.output).count())

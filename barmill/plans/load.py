@@ -15,15 +15,7 @@ from barmill.operators.conversion import loadable, rejected, validate
 from barmill.operators.history import keys_in_common
 from barmill.operators.ledger import file_results, files_to_load, is_loaded
 from barmill.operators.profiling import table_totals
-from barmill.schemas import (
-    ADD_FILES_COPY,
-    BAR_KEY,
-    FILE_VERSION,
-    LEDGER,
-    LOAD_FAILED,
-    LOADED,
-    VALUE_COLUMNS,
-)
+from barmill.schemas import BAR_KEY, FILE_VERSION, LEDGER, LOAD_FAILED, LOADED, VALUE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load
 from barmill.sources.file_writers import copy_conforming_files
 from barmill.sources.stage import Stage
@@ -150,7 +142,7 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
 
     The stage must give access to the files themselves.
     """
-    load = Load(table, ADD_FILES_COPY)
+    load = Load(table)
     files = _take_files(load, stage, force)
     refused = F.isnotnull("error")
     results = copy_conforming_files(files.withColumn("copy_path", table.copy_path())).select(

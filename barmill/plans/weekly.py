@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_now
 from barmill.plans.ingest import Ingest, IngestRun
-from barmill.plans.load import LoadResult, load_full_ingest
+from barmill.plans.load import LoadResult, load_add_files, load_full_ingest
 from barmill.plans.verification import Verification, verify_stage
-from barmill.sources.bar_table import BarTable
+from barmill.sources.bar_table import FileTable, LoadedTable
 from barmill.sources.filesystem import exists, write_json
 from barmill.sources.stage import FolderStage
 from barmill.sources.versioned import Change
@@ -49,7 +49,7 @@ def ingest_then_verify(
 
 
 def ingest_and_load(
-    ingest: Ingest, tickers: DataFrame, table: BarTable, run_date: date
+    ingest: Ingest, tickers: DataFrame, table: LoadedTable, run_date: date
 ) -> tuple[IngestRun, LoadResult]:
     """Stage and load each ticker's new days, so that its high-water mark moves forward.
 
@@ -58,13 +58,14 @@ def ingest_and_load(
     An undisturbed cycle loads just its own files and never lists the stage.
     """
     spark = table.spark
+    load_from = load_add_files if isinstance(table, FileTable) else load_full_ingest
     stage = FolderStage(spark, ingest.stage)
     caught_up = table.current().facts.get(_LOADED_THROUGH) == ingest.history_digest(spark)
     if not caught_up and exists(stage.root):
-        load_full_ingest(table, stage)
+        load_from(table, stage)
     table.remember_latest_days()
     run = ingest.increment(tickers, table.latest_days(), run_date)
-    load = load_full_ingest(table, FolderStage(spark, ingest.stage, inventory=run.files))
+    load = load_from(table, FolderStage(spark, ingest.stage, inventory=run.files))
     # A file that could not be read just now must be found again by the next cycle.
     if load.files.filter(F.col("rows_parsed") == 0).isEmpty():
         change = Change(table)

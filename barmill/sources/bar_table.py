@@ -1,6 +1,7 @@
 """The tables that loads fill, each with a ledger of files and a history of loads."""
 
 import time
+from abc import ABC, abstractmethod
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from barmill.functions.file_names import SUFFIX
 from barmill.functions.times import utc_now, wall_time
 from barmill.schemas import (
+    ADD_FILES_COPY,
     BAR_COLUMNS,
     BAR_KEY,
     FULL_INGEST,
@@ -21,7 +23,7 @@ from barmill.schemas import (
 )
 from barmill.sources.filesystem import qualify
 from barmill.sources.parquet_files import read_files
-from barmill.sources.versioned import Change, Part, Partitioning, VersionedTable
+from barmill.sources.versioned import Change, Part, Partitioning, Version, VersionedTable
 
 BY_MONTH = Partitioning({"bar_year": "year(ohlc_date)", "bar_month": "month(ohlc_date)"}, BAR_KEY)
 # Stored bars also name the staged file that they came from, where that is known.
@@ -36,13 +38,30 @@ def on_days(start: date, end: date) -> Column:
     return (day >= wall_time(first)) & (day < wall_time(last + timedelta(days=1)))
 
 
+def _after(load_id: int | None, rows: DataFrame) -> DataFrame:
+    return rows if load_id is None else rows.filter(F.col("load_id") > load_id)
+
+
 def _month_partitions(start: date, end: date) -> set[str]:
     months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
     return {f"bar_year={month // 12}/bar_month={month % 12 + 1}" for month in months}
 
 
-class LoadedTable(VersionedTable):
-    """A table that remembers which files and which loads made it."""
+class LoadedTable(VersionedTable, ABC):
+    """A table of bars that remembers which files and which loads made it."""
+
+    mode: str
+
+    def current(self) -> Version:
+        """The latest version. A table of the other mode is refused, since it would look empty."""
+        version = super().current()
+        if (mode := version.facts.get("load_mode", self.mode)) != self.mode:
+            raise ValueError(f"{self.root} is filled in the mode {mode}.")
+        return version
+
+    @abstractmethod
+    def bars(self, after_load: int | None = None) -> DataFrame:
+        """The stored bars with their ``load_id``: all, or those of loads after a given one."""
 
     def ledger(self) -> DataFrame:
         """One row per load and file."""
@@ -55,10 +74,34 @@ class LoadedTable(VersionedTable):
         records = self.spark.read.schema(f"record struct<{LOAD_RUN}>").json(self.versions_folder)
         return records.select("record.*").filter(F.col("load_id").isNotNull())
 
+    def latest_days(self) -> DataFrame:
+        """Each ticker's greatest ``ohlc_date`` and ``load_id``.
+
+        The rows of loads that :meth:`remember_latest_days` has seen are not read again.
+        """
+        version = self.current()
+        parts = version.parts("latest_days")
+        remembered = self.read_parts(parts, TABLE_BAR).select(*BAR_KEY, "load_id")
+        newer = self.bars(version.facts["latest_days_through_load"] if parts else None)
+        days = remembered.union(newer.select(*remembered.columns))
+        return days.groupBy("ticker").agg(*(F.max(n).alias(n) for n in ("ohlc_date", "load_id")))
+
+    def remember_latest_days(self) -> None:
+        """Store the latest days, so that planning a week does not read the whole history."""
+        change, seen = Change(self), Observation()
+        last_load = F.coalesce(F.max("load_id"), F.lit(0)).alias("load_id")
+        change.retire("latest_days")
+        change.append("latest_days", self.latest_days().observe(seen, last_load))
+        change.flush()
+        change.facts["latest_days_through_load"] = seen.get["load_id"]
+        change.commit()
+
 
 class BarTable(LoadedTable):
     """Bars in the table's types, partitioned by year and month."""
 
+    mode = FULL_INGEST
+
     @classmethod
     def clone(
         cls, spark: SparkSession, root: str, bars_path: str, ledger_path: str | None = None
@@ -74,12 +117,13 @@ class BarTable(LoadedTable):
         parts = [Part(qualify(spark, path)) for path in (bars_path, ledger_path) if path]
         change.attach("bars", parts[:1])
         change.attach("ledger", parts[1:])
+        change.facts["load_mode"] = cls.mode
         change.commit()
         return table
 
-    def bars(self) -> DataFrame:
-        """All stored bars with their ``load_id``."""
-        return self.read("bars", TABLE_BAR)
+    def bars(self, after_load: int | None = None) -> DataFrame:
+        """The stored bars with their ``load_id``. File statistics let a scan skip early loads."""
+        return _after(after_load, self.read("bars", TABLE_BAR))
 
     def traced_bars(self) -> DataFrame:
         """All stored bars with their ``load_id`` and the ``file_key`` that they came from."""
@@ -90,28 +134,6 @@ class BarTable(LoadedTable):
         parts = self.current().parts("bars", _month_partitions(start, end))
         return self.read_parts(parts, TABLE_BAR).filter(on_days(start, end))
 
-    def latest_days(self) -> DataFrame:
-        """Each ticker's greatest ``ohlc_date`` and ``load_id``.
-
-        Loads that :meth:`remember_latest_days` has seen are skipped by their files' statistics.
-        """
-        version = self.current()
-        bars = self.read_parts(version.parts("bars"), TABLE_BAR)
-        if remembered := version.parts("latest_days"):
-            newer = bars.filter(F.col("load_id") > version.facts["latest_days_through_load"])
-            bars = newer.union(self.read_parts(remembered, TABLE_BAR))
-        return bars.groupBy("ticker").agg(*(F.max(n).alias(n) for n in ("ohlc_date", "load_id")))
-
-    def remember_latest_days(self) -> None:
-        """Store the latest days, so that planning a week does not read the whole history."""
-        change, seen = Change(self), Observation()
-        last_load = F.coalesce(F.max("load_id"), F.lit(0)).alias("load_id")
-        change.retire("latest_days")
-        change.append("latest_days", self.latest_days().observe(seen, last_load))
-        change.flush()
-        change.facts["latest_days_through_load"] = seen.get["load_id"]
-        change.commit()
-
     def quarantine(self) -> DataFrame:
         """The staged rows that loads rejected, unchanged and with a ``reject_reason``."""
         return self.read("quarantine", QUARANTINED_ROW)
@@ -127,18 +149,20 @@ class FileTable(LoadedTable):
     The ledger says which files are in the table, so reading it needs no listing of them.
     """
 
+    mode = ADD_FILES_COPY
+
     def copy_path(self) -> Column:
         """Where the table keeps the file version that a row names."""
-        size, time = (F.col(name).cast("string") for name in ("size_bytes", "last_modified"))
-        digest = F.sha2(F.concat_ws("/", size, time, "file_key"), 256)
+        size, modified = (F.col(name).cast("string") for name in ("size_bytes", "last_modified"))
+        digest = F.sha2(F.concat_ws("/", size, modified, "file_key"), 256)
         folder = F.lit(f"{self.root}/files")
         return F.concat_ws("/", folder, F.substring(digest, 1, 2), F.concat(digest, F.lit(SUFFIX)))
 
-    def bars(self) -> DataFrame:
-        """All stored bars with their ``load_id`` and the ``file_key`` that they came from."""
+    def bars(self, after_load: int | None = None) -> DataFrame:
+        """The stored bars with their ``load_id`` and the ``file_key`` that they came from."""
         # A forced load adds a file again, so the rows travel under load id and key together.
         entry = F.concat_ws("/", "load_id", "file_key")
-        added = self.ledger().filter(F.col("load_status") == LOADED)
+        added = _after(after_load, self.ledger()).filter(F.col("load_status") == LOADED)
         rows = read_files(added.withColumns({"file_path": self.copy_path(), "file_key": entry}))
         load_id = F.substring_index("file_key", "/", 1)
         return rows.select(
@@ -148,14 +172,18 @@ class FileTable(LoadedTable):
         )
 
 
+def open_table(spark: SparkSession, root: str) -> LoadedTable:
+    """The table at a root, whichever mode fills it. A new one converts its rows."""
+    mode = VersionedTable(spark, root).current().facts.get("load_mode")
+    return FileTable(spark, root) if mode == FileTable.mode else BarTable(spark, root)
+
+
 class Load(Change):
     """A change that adds rows under a new load id and enters the table's history."""
 
-    def __init__(self, table: LoadedTable, mode: str = FULL_INGEST):
+    def __init__(self, table: LoadedTable):
         super().__init__(table)
-        if self.facts.setdefault("load_mode", mode) != mode:
-            raise ValueError(f"{table.root} is filled in the mode {self.facts['load_mode']}.")
-        self.mode = mode
+        self.mode = self.facts["load_mode"] = table.mode
         self.seconds = 0.0
         self._started = time.monotonic()
         self.load_id = self.facts["last_load_id"] = self._last_load_id() + 1

@@ -12,7 +12,7 @@ from barmill.operators import layouts
 from barmill.plans import weekly
 from barmill.plans.ingest import Ingest, landed_feed
 from barmill.schemas import STAGED_FILE
-from barmill.sources.bar_table import BarTable
+from barmill.sources.bar_table import BarTable, FileTable, open_table
 from barmill.sources.file_writers import write_named_files
 from barmill.sources.stage import FolderStage
 from barmill.sources.universe import listed_tickers
@@ -176,11 +176,12 @@ def test_the_stage_is_verified_even_if_the_ingest_crashes(spark, tmp_path, stage
     assert [check["status"] for check in report["checks"].values()] == ["WARNING"] * 3
 
 
+@pytest.mark.parametrize("kind", [BarTable, FileTable])
 def test_a_cycle_restarted_days_later_neither_loses_nor_repeats_rows(
-    spark, ingest_of, tmp_path, monkeypatch
+    spark, ingest_of, tmp_path, monkeypatch, kind
 ):
     ingest = ingest_of(("A", WEEKS, "2025-09-05", "2025-09-08", "2025-09-09", "2025-09-11"))
-    tickers, table = listed_tickers(spark, ["A"]), BarTable(spark, tmp_path / "table")
+    tickers, table = listed_tickers(spark, ["A"]), kind(spark, tmp_path / "table")
     weekly.ingest_and_load(ingest, tickers, table, day("2025-09-06"))
     ingest.increment(tickers, table.bars(), day("2025-09-10"))
     for _ in range(2):
@@ -188,6 +189,7 @@ def test_a_cycle_restarted_days_later_neither_loses_nor_repeats_rows(
         assert [stamp.day for (stamp,) in rows_of(table.bars(), "ohlc_date")] == [5, 8, 9, 11]
         # After a complete cycle, the next one has no reason to list the stage.
         monkeypatch.setattr(FolderStage, "_walk", None)
+    assert isinstance(open_table(spark, table.root), kind)
     assert rows_of(table.ledger(), "file_key", "rows_loaded") == [
         ("A_2025-09-05_2025-09-05.parquet", 1),
         ("A_2025-09-08_2025-09-09.parquet", 2),
