@@ -119,8 +119,8 @@ def rollback_broken_loads(table: BarTable, earlier_loads: DataFrame) -> DataFram
     history of that data. Returns what each broken load loses.
     """
     change = Change(table)
-    if not change.base.parts("ledger"):
-        raise ValueError("Without a ledger every load would look broken. Clone the ledger too.")
+    if not change.base.facts.get("cloned_with_ledger", True):
+        raise ValueError("The table was cloned without its ledger, so all its loads look broken.")
     bars = table.traced_bars()
     inherited = bars.select("load_id").distinct().join(table.loads(), "load_id", "left_anti")
     broken = materialize(history.broken_loads(inherited, earlier_loads, table.ledger()), "broken")

@@ -1,5 +1,6 @@
 WITH logs AS (
-    SELECT run_id, string_agg(line_text, chr(10) ORDER BY line_no) AS whole FROM run_logs GROUP BY ALL
+    SELECT run_id, string_agg(line_text, chr(10) ORDER BY line_no) AS whole
+    FROM run_logs GROUP BY ALL
 )
 SELECT run_id,
        coalesce(regexp_extract_all(whole, 'Total tickers analyzed: (\d+)', 1)[-1]::BIGINT, 0)

@@ -1,4 +1,5 @@
-SELECT *, 100 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY trade_date) AS index_level
+SELECT *, 100 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY trade_date)
+    AS index_level
 FROM (
     SELECT sector, trade_date, count(*) AS n_members,
            count(*) FILTER (daily_return > 0) AS advancers,

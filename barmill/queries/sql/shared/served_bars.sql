@@ -8,7 +8,8 @@ FROM (
         SELECT response_id, ticker, start_date, end_date, requested_at,
                from_json(
                    document -> '$.results',
-                   '[{"t":"BIGINT","o":"DOUBLE","h":"DOUBLE","l":"DOUBLE","c":"DOUBLE","v":"DOUBLE"}]'
+                   '[{"t":"BIGINT","o":"DOUBLE","h":"DOUBLE",
+                      "l":"DOUBLE","c":"DOUBLE","v":"DOUBLE"}]'
                ) AS bars
         FROM triaged_responses
         WHERE outcome = 'ok'

@@ -6,7 +6,8 @@ WITH named AS (
 ), spelled AS (
     SELECT *, CASE
         WHEN regexp_full_match(span, '\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d')
-            THEN {kind: 'date_ranged', a: try_cast(span[:10] AS DATE), b: try_cast(span[12:] AS DATE)}
+            THEN {kind: 'date_ranged', a: try_cast(span[:10] AS DATE),
+                  b: try_cast(span[12:] AS DATE)}
         WHEN regexp_full_match(span, '\d{4}_\d\d')
             THEN {kind: 'monthly', a: try_strptime(span, '%Y_%m')::DATE,
                   b: last_day(try_strptime(span, '%Y_%m'))}

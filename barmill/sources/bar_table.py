@@ -117,7 +117,7 @@ class BarTable(LoadedTable):
         parts = [Part(qualify(spark, path)) for path in (bars_path, ledger_path) if path]
         change.attach("bars", parts[:1])
         change.attach("ledger", parts[1:])
-        change.facts["load_mode"] = cls.mode
+        change.facts.update(load_mode=cls.mode, cloned_with_ledger=bool(ledger_path))
         change.commit()
         return table
 

@@ -122,6 +122,9 @@ def test_a_rollback_removes_only_broken_loads_and_only_once(spark, tmp_path):
     assert maintenance.rollback_broken_loads(table, history).isEmpty()
     assert rows_of(table.bars(), "ticker", "load_id") == [("A", 1), ("B", 5)]
     assert table.rolled_back().count() == 5
+    without_ledger = BarTable.clone(spark, tmp_path / "other", tmp_path / "old")
+    with pytest.raises(ValueError, match="without its ledger"):
+        maintenance.rollback_broken_loads(without_ledger, history)
 
 
 def test_gaps_are_repaired_once_and_the_rest_become_requests(spark, tmp_path):
