@@ -1,5 +1,6 @@
 """Native column expressions for working through arrays and regex matches within one row."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as a single literal of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def free_name(frame: DataFrame, wanted: str) -> str:
     """A name for a helper column that none of the frame's columns has."""
     taken = {name.lower() for name in frame.columns}
@@ -53,21 +59,23 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(let(numbers, scanned_blocks), joined)
 
 
-def regex_matches(text: Column, pattern: Column) -> Column:
+def regex_matches(
+    text: Column, pattern: Column, measure: Callable[[Column], Column] = F.length
+) -> Column:
     """The leftmost non-overlapping matches, each with ``start``, ``end`` and its text ``found``.
 
-    Positions are code points from 0, and the end is exclusive. They are summed up from the lengths
-    of the matches and of the gaps between them, so the pattern must not match the empty text.
+    Positions count from 0, in code points or by another ``measure``, and the end is exclusive. They
+    are summed up from the matches and the gaps between them, so a match must never be empty.
     """
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        steps = F.zip_with(gaps, found, lambda gap, match: measure(gap) + measure(match))
         matches = F.zip_with(
             running(steps, lambda total, step: total + step),
             found,
             lambda end, match: F.struct(
-                (end - F.length(match)).alias("start"), end.alias("end"), match.alias("found")
+                (end - measure(match)).alias("start"), end.alias("end"), match.alias("found")
             ),
         )
         return F.when(F.size(found) > 0, matches).otherwise(F.array())

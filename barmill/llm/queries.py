@@ -3,10 +3,17 @@
 Each query reads all of ``documents.parquet`` and reports digests in place of bulky outputs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.llm import license_rules, secret_rules
+from barmill.llm.exact_dedup import find_copies
+from barmill.llm.jaccard_join import jaccard_join
+from barmill.llm.license_scan import scan_licenses
 from barmill.llm.packing import pack_documents
+from barmill.llm.pitman_yor import score_documents
+from barmill.llm.quality import judge_quality, learn_quality_rules
+from barmill.llm.secret_scan import find_secrets
 from barmill.llm.sentence_pieces import PieceCodec
 from barmill.llm.token_counts import count_tokens
 from barmill.llm.token_files import read_token_files, write_token_files
@@ -20,6 +27,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKED_END_ID = 1
 STORED_END_ID = 2
+HELD_OUT_EVERY = 10
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +35,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, "documents")))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels of a dataset folder."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it exceeds the context."""
     vocabulary = vocabulary_path(WORD_VOCABULARY, vocabularies)
@@ -35,6 +48,17 @@ def token_counts(spark: SparkSession, data_dir: str, vocabularies: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and the number of documents that it is linked to."""
+    return jaccard_join(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of identical texts, of which the one with the largest id stays."""
+    copies = find_copies(read_documents(spark, data_dir), keep="largest")
+    return copies.withColumn("text_sha256", F.lower(F.hex("sha256"))).drop("sha256")
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, vocabularies: str | None = None
 ) -> DataFrame:
@@ -48,6 +72,68 @@ def piece_round_trip(
     )
 
 
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses of every document. The three base phrases count even where they are suppressed."""
+    base = F.filter("detections", lambda found: found["rule"] < len(license_rules.BASE_RULES))
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat(base["label"], "labels")).alias("labels"),
+        "score",
+    )
+
+
+def _spelled_out(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest for the three base kinds."""
+    kinds = [rule.kind for rule in secret_rules.BASE_RULES]
+    return find_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_spelled_out(_of_kinds(*kinds)), 256).alias("base_sha256"),
+        _spelled_out(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, under models learnt from nine tenths of the corpus."""
+    trains = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_EVERY != 0
+    return score_documents(read_documents(spark, data_dir), trains).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether the fixed and the learnt rules keep it."""
+    docs = read_documents(spark, data_dir)
+    verdicts = judge_quality(docs, learn_quality_rules(docs, read_labels(spark, data_dir)))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def packing_report(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Pack documents for training, and give every piece with a checksum in place of its ids."""
     pieces = pack_documents(docs, vocabulary_path(BYTE_VOCABULARY, vocabularies), PACKED_END_ID)

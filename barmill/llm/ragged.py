@@ -34,12 +34,21 @@ def list_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of equal neighbours."""
-    first = np.ones(len(values), bool)
-    first[1:] = values[1:] != values[:-1]
+def runs_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of neighbours that are equal in all keys."""
+    first = np.zeros(len(keys[0]), bool)
+    first[:1] = True
+    for key in keys:
+        first[1:] |= key[1:] != key[:-1]
     starts = np.flatnonzero(first)
-    return starts, np.diff(starts, append=len(values))
+    return starts, np.diff(starts, append=len(first))
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits mixed, by the finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
 
 
 def encode_distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:

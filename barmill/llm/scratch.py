@@ -1,7 +1,8 @@
 """Intermediate tables that are about as large as the corpus itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from barmill.sources.filesystem import resolve
 from barmill.workspace import scratch_folder
 
 # Rows are wide and hardly ever repeat. Short pages let a filter skip most of a file.
@@ -13,10 +14,40 @@ _WIDE_ROWS = {
     "parquet.page.row.count.limit": "1000",
     "parquet.page.size.row.check.min": "1",
 }
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store_wide(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame of wide rows to the shared scratch space and return the stored rows."""
-    path = scratch_folder(frame.sparkSession, label)
+def _write(frame: DataFrame, path: str) -> DataFrame:
     frame.write.options(**_WIDE_ROWS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def store_wide(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame of wide rows to the shared scratch space and return the stored rows."""
+    return _write(frame, scratch_folder(frame.sparkSession, label))
+
+
+class Steps:
+    """The tables of a job of many steps, which gives disk space back as it goes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        """Write a frame to a new scratch folder. Its shuffle files are released at once."""
+        conf, path = self._spark.conf, scratch_folder(self._spark, label)
+        before = conf.get(_RELEASE_SHUFFLES)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            stored = _write(frame, path)
+        finally:
+            conf.set(_RELEASE_SHUFFLES, before)
+        self._written[stored] = path
+        return stored
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the folders that ``store`` has made, but for those of the given tables."""
+        for stored in self._written.keys() - set(needed):
+            filesystem, path = resolve(self._written.pop(stored))
+            filesystem.delete_dir(path)

@@ -10,7 +10,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.ragged import encode_distinct, list_sums, slices_by_weight
+from barmill.llm.ragged import (
+    encode_distinct,
+    list_sums,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices_by_weight,
+)
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
@@ -28,6 +35,28 @@ class Words(NamedTuple):
         spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
+    def padded(self, lengths: int | np.ndarray) -> "Words":
+        """The texts filled up to a length with the empty word, which becomes the last distinct one."""
+        counts = np.maximum(self.counts, lengths)
+        codes = np.full(counts.sum(), len(self.distinct))
+        codes[ranges(offsets_of(counts)[:-1], self.counts)] = self.codes
+        blank = pa.array([""], self.distinct.type)
+        return Words(codes, pa.concat_arrays([self.distinct, blank]), counts)
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each run of ``width`` words in a text: its first word, its text, and a number.
+
+        Two runs have the same number exactly if they have the same words.
+        """
+        n_windows = np.maximum(self.counts - width + 1, 0)
+        firsts = ranges(offsets_of(self.counts)[:-1], n_windows)
+        numbers, base = self.codes[firsts], len(self.distinct)
+        for step in range(1, width):
+            if (int(numbers.max(initial=0)) + 1) * base >= 1 << 63:
+                numbers, _ = encode_distinct(numbers)
+            numbers = numbers * base + self.codes[firsts + step]
+        return firsts, owners_of(n_windows), encode_distinct(numbers)[0]
+
 
 def whole_text() -> Column:
     """A document's text, with null as the empty text."""
@@ -39,6 +68,11 @@ def readable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def text_sha256() -> Column:
+    """The 32 bytes that identify a document's text."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def document_id() -> Column:
     """A document's id as a 64-bit integer."""
     return F.col("doc_id").cast("long").alias("doc_id")
