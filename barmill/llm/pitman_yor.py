@@ -70,9 +70,9 @@ class PitmanYor:
     """
 
     discount: float = 0.8
-    strength: float = 100.0
+    strength: float = 10.0
     parent_discount: float = 0.6
-    parent_strength: float = 100.0
+    parent_strength: float = 10.0
     burn_in: int = 2
     samples: int = 3
     seed: int = 0
