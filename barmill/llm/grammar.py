@@ -52,7 +52,7 @@ class Grammar:
         symbols, places = self.sequence[first:last], self._positions[first:last] - start
         juts_out = self._positions[first] < start or self._positions[last] > stop
         letters, (lefts, rights) = np.zeros(stop - start, self.sequence.dtype), self.rules.T
-        while len(symbols):
+        while len(symbols) and start < stop:
             if juts_out:
                 wanted = (places < len(letters)) & (places + self._widths[symbols] > 0)
                 symbols, places = symbols[wanted], places[wanted]

@@ -34,7 +34,7 @@ def _tier(priority: Priority, *rows: tuple[str, str, str]) -> tuple[LicenseRule,
 
 _L = "licen[sc]e"
 _V = "(?:version |ver |v ?)?"
-_GPL = f"(?<!lesser |library |affero )general public {_L}"
+_GPL = f"(?<!lesser )(?<!library )(?<!affero )general public {_L}"
 _BY_FSF = "as published by the free software foundation (?:either )?"
 _OR_LATER = f"(?:of the {_L} )?or (?:at your option )?any later version"
 _CC = "creative commons attribution"
