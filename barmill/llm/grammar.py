@@ -14,7 +14,7 @@ from barmill.llm.ragged import offsets_of, runs_of
 
 # A rule and its length take the room of four symbols, so a rarer pair saves nothing.
 _LEAST_COUNT = 5
-_COUNT_RATIO_PER_PASS = 16
+_COUNT_RATIO_PER_PASS = 64
 _SHORT_SYMBOLS = 1 << 16
 _SLOT_BITS = 18
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
@@ -66,15 +66,14 @@ class Grammar:
         return self.alphabet[letters]
 
 
-def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
-    """The pairs of this pass, with the most frequent last."""
+def _frequent_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are worth a rule and their counts, with the most frequent last."""
     ordered = np.sort(pairs)
     surplus = ordered[_LEAST_COUNT - 1 :]
     surplus = surplus[surplus == ordered[: len(surplus)]]
     starts, counts = runs_of(surplus)
-    counts += _LEAST_COUNT - 1
-    near_top = np.flatnonzero(counts * _COUNT_RATIO_PER_PASS >= counts.max(initial=0))
-    return surplus[starts[near_top[np.argsort(counts[near_top], kind="stable")[-most:]]]]
+    order = np.argsort(counts, kind="stable")
+    return surplus[starts[order]], counts[order] + _LEAST_COUNT - 1
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
@@ -82,54 +81,65 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (folded * _GOLDEN_RATIO_32) >> (32 - _SLOT_BITS)
 
 
-def _replacements(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of chosen pairs that do not overlap, and the index of the pair at each.
+def _probable_ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """For each pair, the index of the most frequent pair with the same hash, or -1.
 
-    Pairs are found through a table with one entry per slot. One that loses its slot to a more
-    frequent pair waits for the next pass.
+    A pair that loses its slot to a more frequent one waits for the next pass.
     """
-    table = np.zeros(1 << _SLOT_BITS, np.int32)
-    np.maximum.at(table, _slots(chosen), np.arange(len(chosen), dtype=np.int32))
-    ranks = table.take(_slots(pairs))
-    places = np.flatnonzero(chosen.take(ranks) == pairs)
-    ranks = ranks[places]
-    touches, rise = np.diff(places) == 1, np.diff(ranks)
-    beaten = np.zeros(len(places), bool)
-    beaten[:-1] = touches & (rise > 0)
-    beaten[1:] |= touches & (rise < 0)
+    table = np.full(1 << _SLOT_BITS, -1, np.int32)
+    np.maximum.at(table, _slots(frequent), np.arange(len(frequent), dtype=np.int32))
+    return table[_slots(pairs)]
+
+
+def _winners(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """The occurrences that outrank those which they overlap."""
+    rise = np.diff(ranks)
+    beaten = np.zeros(len(ranks), bool)
+    beaten[:-1] = overlaps_next & (rise > 0)
+    beaten[1:] |= overlaps_next & (rise < 0)
     # Within a run of one symbol, every other pair is taken.
-    in_run = np.flatnonzero(touches & (rise == 0)) + 1
+    in_run = np.flatnonzero(overlaps_next & (rise == 0)) + 1
     starts, lengths = runs_of(in_run - np.arange(len(in_run)))
     beaten[in_run[(np.arange(len(in_run)) - np.repeat(starts, lengths)) % 2 == 0]] = True
-    winners = np.flatnonzero(~beaten)
-    return places[winners], ranks[winners]
+    return np.flatnonzero(~beaten)
 
 
 def build_grammar(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs until none is worth a rule or the symbols are used up.
 
+    A pass looks only at the open *joints*, given as the places of their left and right symbols. The
+    pair at a joint can only get rarer, so a joint is closed for good once that pair is rare.
     Symbols have 16 bits, unless the ids alone would take more than half of those.
     """
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present).astype("<u4")
     symbol, pair = ("<u2", "<u4") if len(alphabet) <= _SHORT_SYMBOLS // 2 else ("<u4", "<u8")
-    sequence = (np.cumsum(present) - 1).astype(symbol).take(ids)
+    sequence, remains = (np.cumsum(present) - 1).astype(symbol)[ids], np.ones(len(ids), bool)
     bits = 8 * sequence.itemsize
     rules, widths = np.empty((0, 2), symbol), np.ones(len(alphabet), "<u4")
-    while len(widths) < 1 << bits:
-        pairs = sequence[1:].astype(pair) << bits | sequence[:-1]
-        chosen = _frequent_pairs(pairs, (1 << bits) - len(widths))
-        if not len(chosen):
+    lefts, rights = np.arange(len(ids) - 1), np.arange(1, len(ids))
+    while spare := (1 << bits) - len(widths):
+        pairs = sequence[rights].astype(pair) << bits | sequence[lefts]
+        frequent, counts = _frequent_pairs(pairs)
+        if not len(frequent):
             break
-        places, ranks = _replacements(pairs, chosen)
-        useful = np.bincount(ranks, minlength=len(chosen)) > _LEAST_COUNT // 2
-        replaced = np.flatnonzero(useful[ranks])
-        places, ranks = places[replaced], ranks[replaced]
-        sequence[places] = (len(widths) + np.cumsum(useful) - 1)[ranks]
-        remains = np.ones(len(sequence), bool)
-        remains[places + 1] = False
-        sequence = sequence.compress(remains)
-        halves = chosen[useful].astype(pair).view(symbol).reshape(-1, 2)
+        lowest = max(np.searchsorted(counts, counts[-1] / _COUNT_RATIO_PER_PASS), len(counts) - spare)
+        ranks = _probable_ranks(pairs, frequent)
+        joints = np.flatnonzero(ranks >= lowest)
+        joints = joints[frequent[ranks[joints]] == pairs[joints]]
+        joints = joints[_winners(ranks[joints], rights[joints[:-1]] == lefts[joints[1:]])]
+        useful = np.bincount(ranks[joints], minlength=len(frequent)) > _LEAST_COUNT // 2
+        joints = joints[useful[ranks[joints]]]
+
+        merged, absorbed = lefts[joints], rights[joints]
+        sequence[merged] = (len(widths) + np.cumsum(useful) - 1)[ranks[joints]]
+        remains[absorbed], ranks[joints] = False, -1
+        following = np.minimum(joints + 1, len(lefts) - 1)
+        lefts[following] = np.where(lefts[following] == absorbed, merged, lefts[following])
+        still_open = np.flatnonzero(ranks >= 0)
+        lefts, rights = lefts[still_open], rights[still_open]
+
+        halves = frequent[useful].astype(pair).view(symbol).reshape(-1, 2)
         rules = np.concatenate([rules, halves])
         widths = np.concatenate([widths, widths[halves].sum(axis=1, dtype="<u4")])
-    return Grammar(alphabet, rules, widths[len(alphabet) :], sequence)
+    return Grammar(alphabet, rules, widths[len(alphabet) :], sequence[remains])
