@@ -8,9 +8,8 @@ candidates, the table keeps that one for each prefix, and the ids are read off f
 
 import codecs
 import math
-import re
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -75,11 +74,8 @@ class PieceModel:
         trial = cls(library)
         pieces = list(trial._scores)
         probe = "  ﬁ\t\U0010fffd " + "".join(pieces[:256] + pieces[::64])
-        if (
-            any(re.search("[^ ] ", piece) for piece in pieces)
-            or not set("".join(pieces)).issubset(pieces)
-            or trial.encode(pa.array([probe]))[0].as_py() != library.encode(probe)
-        ):
+        spelled_out = set("".join(pieces)).issubset(pieces)
+        if not spelled_out or trial.encode(pa.array([probe]))[0].as_py() != library.encode(probe):
             raise ValueError(f"{path} is not a plain merge-type model with byte fallback.")
         return cls(library)
 
@@ -121,7 +117,12 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        """A character starts a word unless some piece joins its first byte to the byte before."""
+        seams = np.ones((256, 256), bool)
+        seams[:, 0x80:0xC0] = False
+        joined = {pair for piece_id in self._pieces for pair in pairwise(self._surfaces[piece_id])}
+        seams[tuple(zip(*joined))] = False
+        return WordMemo(self._encode_words, seams)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

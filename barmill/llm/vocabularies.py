@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import cached_property
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from barmill.llm.word_memo import WordMemo
+from barmill.llm.word_memo import WordMemo, byte_pairs
 from barmill.sources.filesystem import open_file
 
 _LARGEST_VOCABULARY_BYTES = 64 * 1024 * 1024
@@ -52,13 +53,21 @@ def _splits_at_spaces(step: dict | None) -> bool:
     match step:
         case {"pretokenizers": [first, *_]}:
             return _splits_at_spaces(first)
-        case {"type": "Whitespace" | "WhitespaceSplit"} | {"type": "ByteLevel", "use_regex": True}:
+        case {"type": "Whitespace"} | {"type": "ByteLevel", "use_regex": True}:
             return True
         case {"type": "Split", "behavior": "Removed", "invert": True}:
             return step["pattern"] == {"Regex": _WORD_PATTERN}
     return False
 
 
+def _seams() -> np.ndarray:
+    """The known pre-tokenizers split before white space, and between a letter and a stop."""
+    seams = np.zeros((256, 256), bool)
+    seams[ord(" ") + 1 :, list(string.whitespace.encode())] = True
+    seams[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+    return seams
+
+
 class Vocabulary:
     """A tokenizer that neither truncates nor pads and adds no special tokens.
 
@@ -70,7 +79,10 @@ class Vocabulary:
         parts = json.loads(self._definition)
         steps = parts["normalizer"], parts["pre_tokenizer"]
         added = parts["added_tokens"]
-        spanning = any(" " in token["content"] or token["rstrip"] for token in added)
+        spanning = any(
+            token["rstrip"] or token["normalized"] or _seams()[byte_pairs(token["content"])].any()
+            for token in added
+        )
         if spanning or not (all(map(_stays_within_words, steps)) and _splits_at_spaces(steps[1])):
             raise ValueError(f"{path} is not known to encode each word independently of the rest.")
         self.longest_special = max((len(token["content"]) for token in added), default=0)
@@ -87,7 +99,7 @@ class Vocabulary:
     @cached_property
     def memo(self) -> WordMemo:
         """The same tokenizer for batches of texts."""
-        return WordMemo(self._encode_words)
+        return WordMemo(self._encode_words, _seams())
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Little-endian 32-bit ids with ``end_id`` after each text, and how many each text has."""

@@ -1,7 +1,7 @@
 """Encoding texts word by word, so that a word that was met before costs only a lookup.
 
-This is exact for every tokenizer that starts a new token at a space after a visible character and
-looks at nothing across that place.
+Words end at a tokenizer's *seams*: the pairs of neighbouring bytes between which it always starts a
+new token, and across which it looks at nothing. The result is therefore exact.
 """
 
 from collections.abc import Callable
@@ -21,11 +21,17 @@ _WORDS_PER_CALL = 512
 _MAY_END_A_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words with the white space before them, and how many each text has."""
+def byte_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbouring bytes of a text, as an index into a table of 256 by 256 seams."""
+    content = np.frombuffer(text.encode(), np.uint8)
+    return content[:-1], content[1:]
+
+
+def _cut_at_seams(texts: pa.Array, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words, and how many each text has. No word ends in white space outside ASCII."""
     content, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" "))
+    is_cut[1:-1] = seams.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
     after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
     is_cut[after_wide[_MAY_END_A_SPACE[content[after_wide - 2]]]] = False
     is_cut[offsets] = True
@@ -38,8 +44,10 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """The ids of the words that one worker has met. It starts afresh when it grows too large."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
-        self._encode_words = encode_words
+    def __init__(
+        self, encode_words: Callable[[list[str]], list[list[int]]], seams: np.ndarray
+    ) -> None:
+        self._encode_words, self._seams = encode_words, seams
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +69,7 @@ class WordMemo:
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes > _MEMO_BYTES:
             self._forget()
-        words, n_words = _cut_before_spaces(texts)
+        words, n_words = _cut_at_seams(texts, self._seams)
         n_known = len(self._words)
         codes, all_words = encode_distinct(pa.concat_arrays([self._words, words]))
         ids, lengths = [self._ids], [self._lengths]

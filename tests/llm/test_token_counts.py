@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -68,7 +69,12 @@ def test_words_encoded_alone_equal_the_whole(vocabulary, texts):
 def test_a_full_memo_starts_afresh(monkeypatch):
     monkeypatch.setattr(word_memo, "_MEMO_BYTES", 30)
     asked = []
-    memo = word_memo.WordMemo(lambda words: asked.extend(words) or [[len(word)] for word in words])
+
+    def by_length(words):
+        asked.extend(words)
+        return [[len(word)] for word in words]
+
+    memo = word_memo.WordMemo(by_length, np.tile(np.arange(256) == ord(" "), (256, 1)))
     found = [memo.encode(pa.array([text]))[0].tolist() for text in ("a bb bb", "a ccc dddd", "a")]
     assert found == [[1, 3, 3], [1, 4, 5], [1]]
     assert asked == ["a", " bb", " ccc", " dddd", "a"]
