@@ -1,89 +1,38 @@
 """The one factor that explains most of all tickers' returns."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barmill.analytics.vectors import ReturnVectors, unit_rows
 
-# Up to this many days, the matrix of days by days (at most 50 MB) is formed in a single pass.
-MAX_DENSE_DAYS = 2500
-
-_SEARCH_DIRECTIONS = 32
-_MAX_PASSES = 200
+_DIRECTIONS_PER_PASS = 128
 _TOLERANCE = 1e-10
 
 
-def _sum_over_tickers(
-    vectors: ReturnVectors, axis: np.ndarray, term: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Add up a matrix that ``term`` makes of each batch of unit rows, first within each task."""
-
-    def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(term(unit_rows(batch, axis)) for batch in batches)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_pydict({"row": np.arange(len(total)), "cells": list(total)})
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        numbers, owner = np.unique(rows["row"].to_numpy(), return_inverse=True)
-        cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(owner), -1)
-        totals = [cells[owner == place].sum(axis=0) for place in range(len(numbers))]
-        return pa.table({"row": numbers, "cells": totals})
-
-    schema = "row bigint, cells array<double>"
-    summed = (
-        vectors.rows.mapInArrow(partial_sum, schema)
-        .groupBy(F.floor(F.col("row") / 16).alias("band"))
-        .applyInArrow(add_up, schema)
-        .toArrow()
-        .sort_by("row")
-    )
-    return pc.list_flatten(summed["cells"]).to_numpy().reshape(summed.num_rows, -1)
-
-
-def _leading_direction(
-    vectors: ReturnVectors, axis: np.ndarray, max_dense_days: int
-) -> tuple[np.ndarray, float]:
-    """The factor and its sum of squared loadings.
+def _leading_direction(vectors: ReturnVectors, axis: np.ndarray) -> tuple[np.ndarray, float]:
+    """The factor and its sum of squared loadings, by the block Lanczos method.
 
-    Each pass also sums the vectors themselves, in a last row, which settles the factor's sign.
+    Every pass over the tickers adds directions to the space that is searched. A few suffice for a
+    factor that stands out, and the answer is exact at the latest when they span all days.
     """
-
-    def products_with(basis: np.ndarray | None) -> np.ndarray:
-        def term(rows: np.ndarray) -> np.ndarray:
-            scores = rows if basis is None else rows @ basis
-            return np.vstack([scores.T @ rows, rows.sum(axis=0)])
-
-        return _sum_over_tickers(vectors, axis, term)
-
-    def signed(factor: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return factor if factor @ total >= 0 else -factor
-
-    if len(axis) <= max_dense_days:
-        sums = products_with(None)
-        strengths, directions = np.linalg.eigh(sums[:-1])
-        return signed(directions[:, -1], sums[-1]), strengths[-1]
-
-    # A longer history is searched by subspace iteration, which needs memory linear in the days.
-    image = np.random.default_rng(0).normal(size=(len(axis), _SEARCH_DIRECTIONS))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        sums = products_with(basis)
-        image = sums[:-1].T
-        strengths, mixes = np.linalg.eigh(basis.T @ image)
+    basis = images = np.empty((len(axis), 0))
+    fresh = np.random.default_rng(0).normal(size=(len(axis), _DIRECTIONS_PER_PASS))
+    while True:
+        directions = np.linalg.qr(np.hstack([basis, fresh])).Q[:, basis.shape[1] :]
+        fresh, total = vectors.moments(axis, directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, fresh])
+        strengths, mixes = np.linalg.eigh(basis.T @ images)
         factor, strength = basis @ mixes[:, -1], strengths[-1]
-        if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= _TOLERANCE * strength:
-            return signed(factor, sums[-1]), strength
-    raise ArithmeticError("No factor stands out from the others.")
+        error = np.linalg.norm(images @ mixes[:, -1] - strength * factor)
+        if error <= _TOLERANCE * strength or basis.shape[1] == len(axis):
+            return (factor if factor @ total >= 0 else -factor), strength
 
 
-def market_factor_loadings(
-    vectors: ReturnVectors, max_dense_days: int = MAX_DENSE_DAYS
-) -> DataFrame:
+def market_factor_loadings(vectors: ReturnVectors) -> DataFrame:
     """Each ticker's ``loading`` on the first uncentred principal component of the unit vectors.
 
     ``explained_share`` is the mean of all squared loadings.
@@ -92,7 +41,7 @@ def market_factor_loadings(
     if not vectors.count:
         return vectors.rows.sparkSession.createDataFrame([], schema)
     axis = vectors.day_axis()
-    factor, strength = _leading_direction(vectors, axis, max_dense_days)
+    factor, strength = _leading_direction(vectors, axis)
     share = strength / vectors.count
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

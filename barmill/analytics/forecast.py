@@ -1,10 +1,9 @@
 """Forecasting each ticker's volatility one month ahead."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +12,12 @@ from barmill.sources.filesystem import write_json
 from barmill.workspace import run_folder, save
 
 MIN_RETURNS_PER_MONTH = 10
-MIN_TRAINING_MONTHS = 30
 
 _TYPICAL_OVER_MONTHS = 12
 # Added before taking logarithms, because a price that never moves has no volatility.
 _FLOOR = 1e-4
-# Keeps the fit stable when the two inputs are nearly the same.
-_RIDGE = 1e-4
+# How strongly the fit is drawn to the default weights, against the sum of its squared errors.
+_PRIOR_STRENGTH = 1.0
 # The order of a distributed sum shifts its last bits. Rounded weights are the same in every run.
 _WEIGHT_DECIMALS = 6
 
@@ -33,8 +31,8 @@ class VolatilityModel:
     """Log volatility as a blend of last month's and of the ticker's typical level.
 
     Volatility is persistent but reverts, so last month alone overshoots. The typical level is a
-    median, which a month with an unadjusted split does not disturb. The defaults serve until there
-    is enough history to learn from.
+    median, which a month with an unadjusted split does not disturb. The defaults are the prior
+    that training starts from.
     """
 
     intercept: float = 0.0
@@ -78,13 +76,15 @@ def monthly_examples(returns: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> VolatilityModel:
-    """Fit the model by least squares over all tickers."""
-    if examples.limit(MIN_TRAINING_MONTHS).count() < MIN_TRAINING_MONTHS:
-        return VolatilityModel()
-    inputs = VectorAssembler(inputCols=["baseline", "typical"], outputCol="features")
-    logs = inputs.transform(examples.select(*map(_log, ("actual", "baseline", "typical"))))
-    fit = LinearRegression(labelCol="actual", solver="normal", regParam=_RIDGE).fit(logs)
-    weights = fit.intercept, *fit.coefficients
+    """Fit the model to all tickers by least squares, shrunk towards the default weights.
+
+    Spark sums the normal equations, so only their twelve numbers are collected.
+    """
+    inputs = [F.lit(1.0), _log("baseline"), _log("typical")]
+    products = (F.sum(left * right) for left in inputs for right in [*inputs, _log("actual")])
+    sums = np.array([total or 0.0 for total in examples.agg(*products).first()]).reshape(3, 4)
+    pull = _PRIOR_STRENGTH * np.eye(3)
+    weights = np.linalg.solve(sums[:, :3] + pull, sums[:, 3] + pull @ astuple(VolatilityModel()))
     return VolatilityModel(*(round(float(weight), _WEIGHT_DECIMALS) for weight in weights))
 
 

@@ -1,5 +1,6 @@
 """Each ticker's returns as a vector over the days, with 0 on days that have none."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,23 @@ class ReturnVectors:
         days = self.rows.select(F.explode("days").alias("day")).distinct()
         return np.sort(days.toArrow()["day"].to_numpy())
 
+    def moments(self, axis: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of all unit vectors: weighted by their dot product with each direction, and plain.
+
+        Every task adds up its own tickers. The size of the sums does not depend on their number.
+        """
+
+        def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (unit_rows(batch, axis) for batch in batches)
+            total = sum(np.vstack([(rows @ directions).T @ rows, rows.sum(0)]) for rows in matrices)
+            if isinstance(total, np.ndarray):
+                yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+        cells = self.rows.mapInArrow(partial_sums, "cell bigint, value double")
+        summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        sums = summed["value"].to_numpy().reshape(-1, len(axis))
+        return sums[:-1].T, sums[-1]
+
 
 def return_vectors(returns: DataFrame, min_days: int = MIN_DAYS) -> ReturnVectors:
     """The vectors of the tickers that have enough returns and did move."""

@@ -95,18 +95,25 @@ def test_volume_quantiles_are_close_in_rank(spark, data_dir):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
-@pytest.mark.parametrize("max_dense_days", [factor.MAX_DENSE_DAYS, 0])
-def test_the_factor_is_the_first_singular_vector(spark, data_dir, max_dense_days):
+def test_the_factor_is_the_first_singular_vector(spark, data_dir):
     vectors, counts = unit_vectors(data_dir)
     loadings = vectors @ np.linalg.svd(vectors, full_matrices=False).Vh[0]
     loadings *= np.sign(loadings.sum())
-    found = factor.market_factor_loadings(vectors_of(spark, data_dir), max_dense_days)
+    found = factor.market_factor_loadings(vectors_of(spark, data_dir))
     found = found.toPandas().set_index("ticker")
     assert found.n_returns.to_dict() == counts.to_dict()
     assert found.loading.to_dict() == pytest.approx(loadings.to_dict(), abs=1e-8)
     assert np.allclose(found.explained_share, (loadings**2).mean())
 
 
+def test_a_long_history_without_a_clear_factor_still_gets_one(spark):
+    moves = np.random.default_rng(0).normal(size=(40, 2600))
+    units = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    vectors = return_vectors(returns_from(spark, {f"T{n}": row for n, row in enumerate(moves)}))
+    share = factor.market_factor_loadings(vectors).first().explained_share
+    assert share == pytest.approx(np.linalg.svd(units, compute_uv=False)[0] ** 2 / 40)
+
+
 @pytest.mark.parametrize(("cell_size", "shortfall"), [(1024, 1e-12), (40, 0.03), (4, 0.03)])
 def test_peers_are_nearly_as_close_as_the_best(spark, data_dir, cell_size, shortfall):
     vectors, _ = unit_vectors(data_dir)
@@ -196,6 +203,13 @@ def test_forecasts_never_see_their_own_month_or_later_ones(spark, sample_dir, tm
     assert len(list(tmp_path.glob("*/report.json"))) == 2
 
 
+def test_even_a_few_months_move_the_model_away_from_its_prior(spark):
+    doubling = spark.createDataFrame([(0.04, 0.02, 0.02)] * 3, ["actual", "baseline", "typical"])
+    assert forecast.train(doubling.limit(0)) == forecast.VolatilityModel()
+    predicted = doubling.select(forecast.train(doubling).predict()).first()[0]
+    assert 0.039 < predicted < 0.04
+
+
 def test_forecasts_of_prices_that_never_move_are_zero(spark, tmp_path):
     returns = returns_from(spark, {name: [0] * 480 for name in "ABCD"})
     found = forecast.backtest(returns, date(2025, 3, 1), tmp_path).forecasts.collect()

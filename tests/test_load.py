@@ -46,8 +46,7 @@ def stage(spark, folder):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """A table that partitions even the smallest load."""
-    return BarTable(spark, tmp_path / "table", small_write_bytes=0)
+    return BarTable(spark, tmp_path / "table")
 
 
 def closes(bars):

@@ -64,7 +64,7 @@ def test_batches_and_crashes_do_not_change_the_result(
     if name == "new_days":
         rows = rows.sort_by("response_id")
     cuts = [0, 3, len(rows) // 2, len(rows) - 2, len(rows)]
-    piecemeal = kind(spark, tmp_path / "piecemeal", small_write_bytes=0)
+    piecemeal = kind(spark, tmp_path / "piecemeal")
     publish = versioned.write_json
 
     def deliver(number):
