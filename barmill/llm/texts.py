@@ -93,6 +93,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,8 +14,8 @@ from barmill.llm.ragged import encode_distinct, list_sums, offsets_of, ranges
 from barmill.llm.texts import utf8_bytes
 
 # The size of the batches that suits a memo: its own words are hashed again with each of them.
-MEMO_BATCH_BYTES = 6 * 1024 * 1024
-_MEMO_BYTES = 32 * 1024 * 1024
+MEMO_BATCH_BYTES = 4 * 1024 * 1024
+_MEMO_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 512
 # The last but one byte of every white space outside ASCII, and of a few other characters.
 _MAY_END_A_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -42,13 +42,14 @@ def _cut_at_seams(texts: pa.Array, seams: np.ndarray) -> tuple[pa.Array, np.ndar
 
 
 class WordMemo:
-    """The ids of the words that one worker has met. It starts afresh when it grows too large."""
+    """The ids of the words that one worker has met, up to a fixed size."""
 
     def __init__(
         self, encode_words: Callable[[list[str]], list[list[int]]], seams: np.ndarray
     ) -> None:
         self._encode_words, self._seams = encode_words, seams
-        self._forget()
+        self._words = pa.array([], pa.large_string())
+        self._ids = self._lengths = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
@@ -62,13 +63,15 @@ class WordMemo:
         codes, n_words = self._look_up(texts)
         return list_sums(self._lengths[codes], n_words)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = self._lengths = np.empty(0, np.int32)
+    def _make_room(self) -> None:
+        """Forget the words that were met last, since frequent words turn up early."""
+        while self._words.nbytes > _MEMO_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._lengths = self._words[:kept], self._lengths[:kept]
+            self._ids = self._ids[: self._lengths.sum()]
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes > _MEMO_BYTES:
-            self._forget()
+        self._make_room()
         words, n_words = _cut_at_seams(texts, self._seams)
         n_known = len(self._words)
         codes, all_words = encode_distinct(pa.concat_arrays([self._words, words]))

@@ -66,7 +66,7 @@ def test_words_encoded_alone_equal_the_whole(vocabulary, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
+def test_a_full_memo_forgets_its_latest_words(monkeypatch):
     monkeypatch.setattr(word_memo, "_MEMO_BYTES", 30)
     asked = []
 
@@ -75,9 +75,9 @@ def test_a_full_memo_starts_afresh(monkeypatch):
         return [[len(word)] for word in words]
 
     memo = word_memo.WordMemo(by_length, np.tile(np.arange(256) == ord(" "), (256, 1)))
-    found = [memo.encode(pa.array([text]))[0].tolist() for text in ("a bb bb", "a ccc dddd", "a")]
-    assert found == [[1, 3, 3], [1, 4, 5], [1]]
-    assert asked == ["a", " bb", " ccc", " dddd", "a"]
+    found = [memo.encode(pa.array([text]))[0].tolist() for text in ("a bb bb", "a ccc dddd", "a dddd")]
+    assert found == [[1, 3, 3], [1, 4, 5], [1, 5]]
+    assert asked == ["a", " bb", " ccc", " dddd", " dddd"]
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
