@@ -1,117 +1,139 @@
-"""Groups of companies in one sector that are chained together by closely matching returns."""
+"""Groups of companies in one sector that are chained together by closely matching returns.
+
+Two tickers are compared if they lie on the same side of all random hyperplanes of some band. A
+larger sector gets more planes in each band, which keeps its buckets small, and so many bands that a
+link is missed with a stated, negligible probability. Buckets see vectors at half precision; a pair
+that is too close to the threshold for that to decide is settled by its exact cosine.
+"""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.analytics.cells import (
-    Tile,
-    VisitRule,
-    as_single_tiles,
-    compare_in_tiles,
-    into_tiles,
-    learn_cells,
-    route,
-    sample_of,
-)
-from barmill.analytics.components import connected_components
+from barmill.analytics.components import connected_components, least_connected
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.hot_keys import filter_by_key, summary_by
-from barmill.workspace import materialize
-
-TILE_SIZE = 2048
-
-_TRIAL_TICKERS = 256
-_ROUNDING_SLACK = 1e-7
-
-
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the least node that each is connected to by the edges."""
-    label = np.arange(size)
-    while len(left):
-        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
-        while (label != label[label]).any():
-            label = label[label]
-        apart = label[left] != label[right]
-        left, right = label[left[apart]], label[right[apart]]
-    return label
-
-
-def _linking_edges(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Edges that connect exactly what the links do, but at most one per ticker and tile."""
+from barmill.hot_keys import summary_by
+from barmill.workspace import materialize, task_count
+
+BUCKET_SIZE = 128
+MISS_PROBABILITY = 1e-9
+
+# A bucket with more than so many times its intended tickers is cut into blocks of that size.
+_CROWDED = 8
+# Rounding two unit vectors to half precision moves their cosine by less than this.
+_ROUNDING_ERROR = 0.0011
+
+
+def band_count(planes: int, threshold: float) -> int:
+    """The bands that a pair right at the threshold needs to share a bucket almost surely."""
+    same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log(max(1 - same_bucket, MISS_PROBABILITY)))
+
+
+def _sketches(rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int) -> DataFrame:
+    """Each ticker's ``buckets``, one for each band, and its ``rough`` unit vector."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for planes in batch["planes"].unique().to_pylist():
+                alike = batch.filter(batch["planes"].to_numpy() == planes)
+                points, bits = unit_rows(alike, axis), 1 << np.arange(planes)
+                random, bands = np.random.default_rng(planes), range(band_count(planes, threshold))
+                sides = (points @ random.normal(size=(len(axis), planes)) > 0 for _ in bands)
+                buckets = np.column_stack([above @ bits for above in sides])
+                rough = pa.array(map(np.ndarray.tobytes, points.astype(np.float16)))
+                named = alike.select(["ticker", "sector"]).append_column("rough", rough)
+                yield named.append_column("buckets", pa.array(list(buckets)))
+
+    planes = F.greatest(F.ceil(F.log2(F.count("*") / bucket_size)), F.lit(1)).alias("planes")
+    sized = rows.join(summary_by(rows, ["sector"], planes), "sector")
+    schema = "ticker string, sector string, rough binary, buckets array<bigint>"
+    return materialize(sized.mapInArrow(sketch, schema), "sketches")
+
+
+def _tiles(sketches: DataFrame, block_size: int) -> DataFrame:
+    """Copy tickers into their buckets. Of a crowded one, each pair of blocks is a ``tile``."""
+    bucket = ["sector", "band", "bucket"]
+    members = sketches.select("ticker", "sector", F.posexplode("buckets").alias("band", "bucket"))
+    sizes = summary_by(members, bucket, F.count("*").alias("size")).filter(F.col("size") > 1)
+    blocks = F.ceil(F.col("size") / block_size)
+    own, other = F.pmod(F.xxhash64("ticker"), blocks), F.col("other")
+    tile = F.struct(*bucket, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    placed = (
+        members.join(sizes.hint("merge"), bucket)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .filter((own != other) | (blocks == 1))
+        .select("ticker", tile.alias("tile"))
+    )
+    return sketches.select("ticker", "rough").join(placed.hint("merge"), "ticker")
 
-    def spanning_edges(tile: Tile) -> pa.Table:
-        names = pc.unique(pa.concat_arrays([tile.visitors, tile.members])).sort()
-        row, column = np.nonzero(tile.cosines >= threshold)
-        left = pc.index_in(tile.visitors, names).to_numpy()[row]
-        right = pc.index_in(tile.members, names).to_numpy()[column]
-        least = _least_connected(len(names), left, right)
-        linked = np.flatnonzero(least != np.arange(len(names)))
-        return pa.table({"ticker": names.take(linked), "partner": names.take(least[linked])})
 
-    return compare_in_tiles(tiles, spanning_edges, "ticker string, partner string")
+def _edges_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+    """At most one ``certain`` edge for each ticker and tile, and the close calls between groups."""
 
+    def edges(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("ticker")
+        rough = np.frombuffer(b"".join(tile["rough"].to_pylist()), np.float16)
+        points = rough.reshape(len(tile), -1).astype(float)
+        leads = points @ points.T - threshold
+        left, right = np.nonzero(np.triu(leads >= -_ROUNDING_ERROR, 1))
+        certain = leads[left, right] >= _ROUNDING_ERROR
+        least = least_connected(len(tile), left[certain], right[certain])
+        linked, apart = np.flatnonzero(least != np.arange(len(tile))), least[left] != least[right]
+        ends = np.append(linked, right[apart]), np.append(least[linked], left[apart])
+        found = *map(tile["ticker"].take, ends), np.arange(len(ends[0])) < len(linked)
+        return pa.table(found, ["ticker", "partner", "certain"])
 
-def _cells_within_reach(threshold: float, share: float) -> VisitRule:
-    """A rule for visits under which no link is missed.
+    shares = tiles.repartition(task_count(tiles), "tile").groupBy("tile")
+    found = shares.applyInArrow(edges, "ticker string, partner string, certain boolean")
+    return materialize(found.distinct(), "edges")
 
-    Two linked vectors of different cells lie on either side of the plane between the two centres,
-    so their distances from it add up to no more than the length of a link. The cell with the lower
-    number answers for ``share`` of that length and the other for the rest.
-    """
-    link_length = math.sqrt(2 - 2 * threshold)
 
-    def visits(cosines: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        home = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[home]
-        reach = link_length * np.where(np.arange(len(centres)) > home[:, None], share, 1 - share)
-        return cosines.max(axis=1, keepdims=True) - cosines <= apart * reach + _ROUNDING_SLACK
+def _exactly_linked(
+    pairs: DataFrame, rows: DataFrame, axis: np.ndarray, threshold: float
+) -> DataFrame:
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = unit_rows(batch, axis), unit_rows(pa.record_batch(batch["other"]), axis)
+            yield batch.select(["ticker", "partner"]).filter((own * other).sum(1) >= threshold)
 
-    return visits
+    partners = rows.select(F.col("ticker").alias("partner"), F.struct("days", "moves").alias("other"))
+    both = pairs.join(rows, "ticker").join(partners, "partner")
+    return both.mapInArrow(linked, "ticker string, partner string")
 
 
-def _tiles_of_large_sectors(
-    vectors: ReturnVectors, n_cells: int, threshold: float, tile_size: int
-) -> DataFrame:
-    """Tiles in which every linked pair of a sector meets at least once."""
-    cells = learn_cells(vectors, n_cells)
-    trial = unit_rows(sample_of(vectors, _TRIAL_TICKERS, seed=1), cells.axis) @ cells.centres.T
-    rules = (_cells_within_reach(threshold, share) for share in (0.5, 0.75, 1.0))
-    fewest_visits = min(rules, key=lambda rule: rule(trial, cells.centres).sum())
-    routes = route(vectors.rows, cells, fewest_visits, ["sector"])
-    return into_tiles(vectors.rows, routes, tile_size, twins_kept=1, within=["sector"])
-
-
-def _sector_edges(rows: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """A sector that fits one tile is searched there. Larger ones are divided into cells."""
-    sizes = summary_by(rows, ["sector"], F.count("*").alias("size"))
-    large = sizes.filter(F.col("size") > tile_size)
-    largest, in_large = large.agg(F.max("size"), F.sum("size")).first()
-    small_rows = filter_by_key(rows, large, "sector", "anti") if in_large else rows
-    edges = _linking_edges(as_single_tiles(small_rows, ["sector"]), threshold)
-    if not in_large:
-        return edges
-    vectors = ReturnVectors(materialize(filter_by_key(rows, large, "sector"), "vectors"), in_large)
-    n_cells = math.ceil(2 * largest / tile_size)
-    tiles = _tiles_of_large_sectors(vectors, n_cells, threshold, tile_size)
-    return edges.union(_linking_edges(tiles, threshold))
+def _sector_edges(rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int) -> DataFrame:
+    """Tickers with identical returns are joined directly, and only the first of them is searched."""
+    hashes = F.xxhash64("days", "moves"), F.xxhash64("moves")
+    marked = rows.withColumn("series", F.struct("sector", *hashes))
+    firsts = summary_by(marked, ["series"], F.min("ticker").alias("twin"))
+    twins = materialize(marked.join(firsts, "series").drop("series"), "twins")
+    distinct = twins.filter(F.col("ticker") == F.col("twin"))
+    tiles = _tiles(_sketches(distinct, axis, threshold, bucket_size), _CROWDED * bucket_size)
+    edges = _edges_in_tiles(tiles, threshold)
+    settled = _exactly_linked(edges.filter(~F.col("certain")), distinct, axis, threshold)
+    return settled.union(edges.filter("certain").drop("certain")).union(twins.select("ticker", "twin"))
 
 
 def comovement_groups(
-    companies: DataFrame, vectors: ReturnVectors, threshold: float = 0.8, tile_size: int = TILE_SIZE
+    companies: DataFrame,
+    vectors: ReturnVectors,
+    threshold: float = 0.8,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Each company's group, named after its least ticker, and the group's size.
 
     Two companies of a sector are linked if the cosine of their returns reaches the threshold, and
-    a group is everything that chains of links join. No link is missed.
+    a group is everything that chains of links join. No link is ever false, and a true one is missed
+    with a probability of at most ``MISS_PROBABILITY``.
     """
     sectors = companies.select(F.col("ticker_symbol").alias("ticker"), "sector")
     listed = vectors.rows.join(sectors, "ticker")
-    edges = _sector_edges(listed.dropna(subset="sector"), threshold, tile_size)
+    edges = _sector_edges(listed.dropna(subset="sector"), vectors.day_axis(), threshold, bucket_size)
     components = connected_components(edges).toDF("ticker", "least")
     grouped = listed.join(components, "ticker", "left").select(
         "ticker", F.coalesce("least", "ticker").alias("group_ticker")

@@ -5,6 +5,7 @@ of any length takes a number of steps that grows only with its logarithm, and no
 neighbours of a node in one place.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,18 @@ from barmill.hot_keys import summary_by
 from barmill.workspace import materialize
 
 
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the least node that the edges connect each to."""
+    label = np.arange(size)
+    while len(left):
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while (label != label[label]).any():
+            label = label[label]
+        apart = label[left] != label[right]
+        left, right = label[left[apart]], label[right[apart]]
+    return label
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least of its neighbourhood."""
     least = summary_by(links, ["node"], F.min("parent").alias("least")).toDF("parent", "least")

@@ -1,131 +1,93 @@
-"""Approximate search for the tickers whose returns are most like each other's."""
+"""Approximate search for the tickers whose returns are most like each other's.
+
+Tickers are sorted by the sides of random hyperplanes that they lie on, and the order is cut into
+equal blocks, within which all cosines are exact. The planes pass through the market's mean and lean
+towards the directions in which all tickers together vary most, so a block holds tickers that are
+exposed alike. More orders are tried until they no longer bring better peers.
+"""
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.analytics.cells import (
-    CELL_SIZE,
-    Cells,
-    Tile,
-    as_single_tiles,
-    compare_in_tiles,
-    into_tiles,
-    learn_cells,
-    route,
-    sample_of,
-)
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.hot_keys import top_per_group
+from barmill.hot_keys import number_rows, top_per_group
+from barmill.workspace import materialize, task_count
+
+BLOCK_SIZE = 128
 
-_CALIBRATION_TICKERS = 256
-# Cells are uneven. One of up to this many times the mean size is not cut into several tiles.
-_CELLS_PER_TILE = 4
-_RESERVE_CELL = -1
+_CANDIDATES = "ticker string, peer string, similarity double"
+_PLANES_PER_ORDER = 48
+_FIRST_ORDERS = 4
 # Equal vectors can get cosines that differ in the last bits. Rounding makes them tie.
 _COSINE_DECIMALS = 13
-_NO_PEER = -2.0
-
-
-def _exclude_self(cosines: np.ndarray, tickers: pa.Array, candidates: pa.Array) -> None:
-    own = pc.index_in(tickers, candidates).fill_null(-1).to_numpy()
-    cosines[own >= 0, own[own >= 0]] = _NO_PEER
-
 
-def _best_per_row(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's greatest entries, earlier columns first among equals."""
-    rows = np.arange(len(cosines))
-    columns = np.zeros((min(count, cosines.shape[1]), len(rows)), int)
-    values = np.zeros(columns.shape)
-    for place in range(len(columns)):
-        columns[place] = cosines.argmax(axis=1)
-        values[place] = cosines[rows, columns[place]]
-        cosines[rows, columns[place]] = _NO_PEER
-    real = values > _NO_PEER
-    return np.nonzero(real)[1], columns[real], values[real]
 
+def _blocks(vectors: ReturnVectors, axis: np.ndarray, orders: range, size: int) -> DataFrame:
+    """Each ticker's ``block`` in each ``order_no``. A block holds less than twice ``size``."""
+    random = np.random.default_rng(orders.start)
+    draws = random.normal(size=(len(axis), len(orders) * _PLANES_PER_ORDER))
+    weighted, total = vectors.moments(axis, draws)
+    mean = total / vectors.count
+    planes = weighted - np.outer(total, mean @ draws)
 
-def _calibrate(vectors: ReturnVectors, cells: Cells, peers: int, max_shortfall: float) -> int:
-    """How many of its nearest cells a ticker must visit: its reach.
-
-    One pass over all vectors finds, for a small sample of tickers and a range of reaches, the best
-    peers within that reach. The greatest reach covers all cells and so gives the exact answer.
-    """
-    sample = sample_of(vectors, _CALIBRATION_TICKERS, seed=1)
-    tickers, queries = sample["ticker"].combine_chunks(), unit_rows(sample, cells.axis)
-    shared = vectors.rows.sparkSession.sparkContext.broadcast((cells.axis, cells.centres, queries))
-
-    def best_by_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        axis, centres, points = shared.value
-        visit_order = (-(points @ centres.T)).argsort(axis=1).argsort(axis=1)
-        reaches = np.unique(np.geomspace(1, len(centres), 24).round().astype(int))
+    def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = unit_rows(batch, axis)
-            cosines = points @ others.T
-            _exclude_self(cosines, tickers, batch["ticker"])
-            visit_no = visit_order[:, (others @ centres.T).argmax(axis=1)]
-            for reach in reaches:
-                query, _, best = _best_per_row(np.where(visit_no < reach, cosines, _NO_PEER), peers)
-                yield pa.RecordBatch.from_pydict(
-                    {"reach": np.full(len(query), reach), "query": query, "similarity": best}
-                )
-
-    found = vectors.rows.mapInArrow(best_by_reach, "reach bigint, query bigint, similarity double")
-    best = top_per_group(found, ["reach", "query"], [F.desc("similarity")], peers, "place")
-    # Counting from -1 makes a peer that was not found as bad as the worst possible one.
-    totals = dict(best.groupBy("reach").agg(F.sum(F.col("similarity") + 1)).collect())
-    good_enough = max(totals.values()) - max_shortfall * peers * len(tickers)
-    return min(reach for reach, total in totals.items() if total >= good_enough)
-
-
-def _with_reserve(routes: DataFrame, vectors: ReturnVectors, peers: int) -> DataFrame:
-    """Send tickers whose cells hold too few others to a small extra cell as well."""
-    # One row per cell, of which there is a bounded number.
-    sizes = F.broadcast(routes.groupBy("cell").agg(F.count_if("is_member").alias("members")))
-    reachable = routes.join(sizes, "cell").groupBy("ticker").agg(F.sum("members").alias("members"))
-    visitors = reachable.filter(F.col("members") <= peers).select("ticker", F.lit(False))
-    members = vectors.rows.select("ticker", F.lit(True)).orderBy("ticker").limit(peers + 1)
-    reserve = visitors.union(members).toDF("ticker", "is_member")
-    return routes.unionByName(reserve.withColumn("cell", F.lit(_RESERVE_CELL)))
-
-
-def _nearest_in_tiles(tiles: DataFrame, peers: int) -> DataFrame:
-    def nearest(tile: Tile) -> pa.Table:
-        cosines = tile.cosines.round(_COSINE_DECIMALS, out=tile.cosines)
-        _exclude_self(cosines, tile.visitors, tile.members)
-        row, column, value = _best_per_row(cosines, peers)
-        ticker, peer = tile.visitors.take(row), tile.members.take(column)
-        return pa.table({"ticker": ticker, "peer": peer, "similarity": value})
-
-    candidates = compare_in_tiles(tiles, nearest, "ticker string, peer string, similarity double")
+            above = ((unit_rows(batch, axis) - mean) @ planes > 0).reshape(-1, _PLANES_PER_ORDER)
+            yield pa.record_batch(
+                {
+                    "ticker": batch["ticker"].take(np.repeat(np.arange(len(batch)), len(orders))),
+                    "order_no": np.tile(orders, len(batch)),
+                    "sides": above @ (1 << np.arange(_PLANES_PER_ORDER)),
+                }
+            )
+
+    signed = vectors.rows.mapInArrow(sides, "ticker string, order_no bigint, sides bigint")
+    mixed = signed.withColumn("draw", F.xxhash64("ticker", "order_no"))
+    block = F.floor(F.col("position") * max(1, vectors.count // size) / vectors.count)
+    placed = number_rows(mixed, ["sides", "draw"], within=["order_no"])
+    return placed.select("ticker", "order_no", block.alias("block"))
+
+
+def _nearest_in_blocks(vectors: ReturnVectors, blocks: DataFrame, peers: int) -> DataFrame:
+    def nearest(block: pa.Table) -> pa.Table:
+        block = block.sort_by("ticker")
+        points, names = unit_rows(block), block["ticker"]
+        cosines = (points @ points.T).round(_COSINE_DECIMALS)
+        np.fill_diagonal(cosines, -np.inf)
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(peers, len(block) - 1)]
+        own, other = np.repeat(np.arange(len(block)), best.shape[1]), best.ravel()
+        found = names.take(own), names.take(other), cosines[own, other]
+        return pa.table(found, ["ticker", "peer", "similarity"])
+
+    members = vectors.rows.join(blocks, "ticker")
+    shares = members.repartition(task_count(members), "order_no", "block")
+    return shares.groupBy("order_no", "block").applyInArrow(nearest, _CANDIDATES)
+
+
+def _best_of(candidates: DataFrame, peers: int) -> DataFrame:
     unique = candidates.repartition("ticker").groupBy("ticker", "peer").max("similarity")
     order = [F.desc("similarity"), "peer"]
-    ranked = top_per_group(unique.toDF(*candidates.columns), ["ticker"], order, peers, "peer_rank")
-    return ranked.select("ticker", "peer_rank", "peer", "similarity")
+    return top_per_group(unique.toDF(*candidates.columns), ["ticker"], order, peers, "peer_rank")
 
 
 def similar_tickers(
-    vectors: ReturnVectors, peers: int = 5, max_shortfall: float = 0.015, cell_size: int = CELL_SIZE
+    vectors: ReturnVectors, peers: int = 5, min_gain: float = 0.007, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Each ticker's closest peers by the cosine of their returns.
+    """Each ticker's closest peers by the cosine of their returns. The similarities are exact.
 
-    A ticker is compared only with the members of its nearest cells. Their number is calibrated on
-    a sample, so that the mean similarity is within ``max_shortfall`` of that of an exact search.
-    The similarities themselves are exact, and so is the search of a market that fits one cell.
+    The number of orders doubles until that raises the mean similarity of all tickers' peers by less
+    than ``min_gain``. Each order costs a ticker about ``block_size`` comparisons.
     """
-    if vectors.count <= cell_size:
-        return _nearest_in_tiles(as_single_tiles(vectors.rows), peers)
-    cells = learn_cells(vectors, math.ceil(vectors.count / cell_size))
-    reach = _calibrate(vectors, cells, peers, max_shortfall)
-
-    def nearest_cells(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return cosines >= np.partition(cosines, -reach, axis=1)[:, [-reach]]
-
-    routes = _with_reserve(route(vectors.rows, cells, nearest_cells), vectors, peers)
-    tiles = into_tiles(vectors.rows, routes, _CELLS_PER_TILE * cell_size, twins_kept=peers + 1)
-    return _nearest_in_tiles(tiles, peers)
+    best = _best_of(vectors.rows.sparkSession.createDataFrame([], _CANDIDATES), peers)
+    axis, orders, reached, gain = vectors.day_axis(), range(_FIRST_ORDERS), -np.inf, np.inf
+    while vectors.count > 1 and gain >= min_gain:
+        blocks = _blocks(vectors, axis, orders, max(block_size, peers + 1))
+        found = _nearest_in_blocks(vectors, blocks, peers)
+        best = materialize(_best_of(found.union(best.drop("peer_rank")), peers), "peers")
+        mean = best.agg(F.avg("similarity")).first()[0]
+        orders, reached, gain = range(orders.stop, 2 * orders.stop), mean, mean - reached
+    return best.select("ticker", "peer_rank", "peer", "similarity")

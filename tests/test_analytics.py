@@ -114,12 +114,12 @@ def test_a_long_history_without_a_clear_factor_still_gets_one(spark):
     assert share == pytest.approx(np.linalg.svd(units, compute_uv=False)[0] ** 2 / 40)
 
 
-@pytest.mark.parametrize(("cell_size", "shortfall"), [(1024, 1e-12), (40, 0.03), (4, 0.03)])
-def test_peers_are_nearly_as_close_as_the_best(spark, data_dir, cell_size, shortfall):
+@pytest.mark.parametrize(("block_size", "shortfall"), [(1024, 1e-12), (128, 0.01), (16, 0.03)])
+def test_peers_are_nearly_as_close_as_the_best(spark, data_dir, block_size, shortfall):
     vectors, _ = unit_vectors(data_dir)
     cosines = vectors @ vectors.T
     best = -np.sort(-(cosines.to_numpy() - 3 * np.eye(len(cosines))), axis=1)[:, :5]
-    found = peers.similar_tickers(vectors_of(spark, data_dir), cell_size=cell_size).toPandas()
+    found = peers.similar_tickers(vectors_of(spark, data_dir), block_size=block_size).toPandas()
     assert set(found.ticker) == set(vectors.index)
     for ticker, own in found.sort_values("peer_rank").groupby("ticker"):
         assert list(own.peer_rank) == [1, 2, 3, 4, 5] and len({ticker, *own.peer}) == 6
@@ -128,14 +128,18 @@ def test_peers_are_nearly_as_close_as_the_best(spark, data_dir, cell_size, short
     assert best.mean() - found.similarity.mean() <= shortfall
 
 
-@pytest.mark.parametrize("cell_size", [1024, 8])
-def test_identical_tickers_tie_by_name(spark, cell_size):
+@pytest.mark.parametrize("block_size", [1024, 8])
+def test_identical_tickers_tie_by_name(spark, block_size):
     rng = np.random.default_rng(0)
     twin = rng.normal(size=60)
     series = {f"TWIN{n:02d}": twin for n in range(30)} | {n: rng.normal(size=60) for n in "XYZ"}
-    found = peers.similar_tickers(return_vectors(returns_from(spark, series)), cell_size=cell_size)
-    ranked = rows_of(found.filter("ticker IN ('TWIN02', 'TWIN29')"), "ticker", "peer_rank", "peer")
-    assert [peer[-1] for *_, peer in ranked] == list("01345" + "01234")
+    found = peers.similar_tickers(return_vectors(returns_from(spark, series)), block_size=block_size)
+    ranked = found.filter("ticker LIKE 'TWIN%'").orderBy("peer_rank").toPandas()
+    assert (ranked.similarity == 1).all() and len(ranked) == 150
+    names = ranked.groupby("ticker").peer.agg(list)
+    assert all(own == sorted(own) for own in names)
+    if block_size > len(series):
+        assert [peer[-1] for peer in names.TWIN02 + names.TWIN29] == list("01345" + "01234")
 
 
 def test_a_tiny_market_gives_all_peers_that_there_are(spark):
@@ -144,15 +148,15 @@ def test_a_tiny_market_gives_all_peers_that_there_are(spark):
     assert rows_of(found) == [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)]
 
 
-@pytest.mark.parametrize("tile_size", [comovement.TILE_SIZE, 5])
-def test_comovement_groups_are_exact(spark, data_dir, tile_size):
+@pytest.mark.parametrize("bucket_size", [comovement.BUCKET_SIZE, 5])
+def test_comovement_groups_are_exact(spark, data_dir, bucket_size):
     sectors = dict(query(data_dir, "SELECT ticker_symbol, sector FROM companies").values)
     companies = read_table(spark, data_dir, "companies")
-    found = comovement.comovement_groups(companies, vectors_of(spark, data_dir), 0.8, tile_size)
+    found = comovement.comovement_groups(companies, vectors_of(spark, data_dir), 0.8, bucket_size)
     assert rows_of(found) == expected_groups(unit_vectors(data_dir)[0], sectors)
 
 
-def test_a_chain_of_barely_linked_tickers_is_followed_across_cells(spark):
+def test_a_chain_of_barely_linked_tickers_is_followed_across_buckets(spark):
     # Neighbours overlap on 9 of 11 days, a cosine of 0.82; the next but one reaches only 0.64.
     names = [f"T{n:02d}" for n in Random(0).sample(range(60), 60)]
     series = {name: np.roll([1] * 11 + [0] * 130, 2 * place) for place, name in enumerate(names)}
@@ -166,6 +170,17 @@ def test_a_chain_of_barely_linked_tickers_is_followed_across_cells(spark):
     assert {size for *_, size in expected} == {70, 1, 19}
 
 
+def test_close_calls_and_crowded_buckets_are_decided_exactly(spark):
+    rng = np.random.default_rng(0)
+    base, first, second, crowd = np.linalg.qr(rng.normal(size=(60, 4))).Q.T
+    series = {f"CROWD{n}": crowd + rng.normal(size=60) / 100 for n in range(40)} | {"BASE": base}
+    for name, cosine, aside in [("IN", 0.8 + 1e-9, first), ("OUT", 0.8 - 1e-9, second)]:
+        series[name] = cosine * base + np.sqrt(1 - cosine**2) * aside
+    companies = frame(spark, "companies", [{"ticker_symbol": n, "sector": "Fuel"} for n in series])
+    found = comovement.comovement_groups(companies, return_vectors(returns_from(spark, series)), 0.8, 2)
+    assert rows_of(found.drop("ticker").distinct()) == [("BASE", 2), ("CROWD0", 40), ("OUT", 1)]
+
+
 def test_components_of_a_random_graph(spark):
     rng = Random(3)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(5, 5)]
