@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.expressions import constant, free_name, let, regex_matches, running
+from barmill.llm.prefilter import might_be_among
 from barmill.llm.secret_rules import SECRET_RULES, SecretRule
 from barmill.llm.texts import document_id, whole_text
 from barmill.llm.trigram_index import (
     build_postings,
     intersect_postings,
-    posting_address,
+    posting_number,
     trigram_query,
 )
 from barmill.workspace import materialize
@@ -44,26 +45,19 @@ def _verified(text: Column, numbers: Column, rules: Sequence[SecretRule]) -> Col
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], name: str) -> DataFrame:
-    """Add the spans as a column whose name is still free."""
+    """Add the spans as a column whose name is still free. Only candidates' texts are shuffled."""
     queries = [trigram_query(rule.pattern) for rule in rules]
     postings = build_postings(docs, set().union(*(clause for query in queries for clause in query)))
-    # Stored, so that Spark knows whether they are few enough to spare the texts a shuffle.
-    candidates = materialize(
-        intersect_postings(postings, queries)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("query", "documents")).alias(name)),
-        "candidates",
-    )
-    block, bit = posting_address()
-    key = free_name(docs, "block")
-    flagged = F.filter(name, lambda candidate: candidate["documents"].bitwiseAND(bit) != 0)["query"]
-    unindexed = constant([number for number, query in enumerate(queries) if not query], "array<int>")
-    numbers = F.concat(unindexed, F.coalesce(flagged, F.array()))
-    return (
-        docs.join(candidates.withColumnRenamed("block", key), block == F.col(key), "left")
-        .withColumn(name, _verified(whole_text(), numbers, rules))
-        .drop(key)
+    candidates = materialize(intersect_postings(postings, queries), "candidates")
+    listed = might_be_among(posting_number(), candidates.select("number"))
+    key = free_name(docs, "number")
+    flagged = docs.filter(listed).join(
+        candidates.toDF(key, name).hint("merge"), posting_number() == F.col(key), "left"
     )
+    routed = flagged.drop(key).union(docs.filter(~listed).withColumn(name, F.lit(None)))
+    unindexed = [number for number, query in enumerate(queries) if not query]
+    numbers = F.concat(constant(unindexed, "array<int>"), F.coalesce(name, F.array()))
+    return routed.withColumn(name, _verified(whole_text(), numbers, rules))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES) -> DataFrame:

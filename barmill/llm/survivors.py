@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.expressions import free_name
+from barmill.llm.prefilter import might_be_among
 from barmill.llm.texts import document_id, text_sha256
 from barmill.workspace import materialize
 
@@ -12,7 +13,7 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows that are kept, given a ``doc_id``, ``sha256`` and ``kept`` for every row.
 
     Rows with the same id and text cannot be told apart. If one of them is kept, one of them stays.
-    The dropped rows are stored first, so Spark broadcasts them only where their size allows it.
+    Only the texts of rows that might be dropped are shuffled.
     """
     key = free_name(docs, "identity")
     dropped = materialize(
@@ -21,9 +22,11 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .filter(~F.col("untouched")),
         "dropped",
     )
-    keyed = docs.withColumn(key, F.struct(document_id(), text_sha256().alias("sha256")))
-    survivors = keyed.join(dropped.select(key), key, "anti")
+    doubtful = might_be_among(document_id(), dropped.select(F.col(key)["doc_id"]))
+    identity = F.struct(document_id(), text_sha256().alias("sha256"))
+    keyed = docs.filter(doubtful).withColumn(key, identity)
+    cleared = keyed.join(dropped.select(key).hint("merge"), key, "anti")
     repeated = dropped.filter("but_one").select(key)
     if not repeated.isEmpty():
-        survivors = survivors.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
-    return survivors.drop(key)
+        cleared = cleared.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
+    return docs.filter(~doubtful).union(cleared.drop(key))

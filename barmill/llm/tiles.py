@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from barmill.analytics.components import least_connected
 from barmill.llm.minhash import Similarity, shingle_words
 from barmill.llm.ragged import as_binaries, list_sums, offsets_of, ranges, runs_of, slices_by_weight
 from barmill.llm.texts import utf8_bytes
@@ -123,18 +124,6 @@ def _exact_similarities(
     return shared / (sizes[left] + sizes[right] - shared)
 
 
-def _roots(n_rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row, the first row that its links connect it with."""
-    roots = np.arange(n_rows)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _verify(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     masks = utf8_bytes(tile["partners"])[0].reshape(len(tile), -1)
     left, right = np.nonzero(np.unpackbits(masks, axis=1)[:, tile["seat"].to_numpy()])
@@ -144,7 +133,7 @@ def _verify(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     n_links = np.zeros(len(tile), np.int64)
     np.add.at(n_links, left, copies[right])
     np.add.at(n_links, right, copies[left])
-    roots = nodes[_roots(len(tile), left, right)]
+    roots = nodes[least_connected(len(tile), left, right)]
     return pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
 
 

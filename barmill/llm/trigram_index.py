@@ -80,11 +80,9 @@ def trigram_query(pattern: str) -> list[Clause]:
     return [clause for clause in clauses if not any(other < clause for other in clauses)]
 
 
-def posting_address() -> tuple[Column, Column]:
-    """A document's block and its bit there. Rows that share one only add to each other's trigrams."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-    return F.shiftright(number, 6), bit
+def posting_number() -> Column:
+    """What postings call a document. Rows that share a number add to each other's trigrams."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
 
 
 def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
@@ -101,7 +99,9 @@ def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
 
     # In bytes, a substring costs the same wherever it starts.
     found = let(F.lower(whole_text()).cast("binary"), present)
-    block, bit = posting_address()
+    block, place = F.shiftright(posting_number(), 6), posting_number().bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    # For an inner explode, Spark would add a filter that searches each text a second time.
     return (
         docs.select(block.alias("block"), bit.alias("bit"), found.alias("found"))
         .select("block", "bit", F.explode_outer("found").alias("trigram"))
@@ -112,7 +112,7 @@ def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
 
 
 def intersect_postings(postings: DataFrame, queries: Sequence[Sequence[Clause]]) -> DataFrame:
-    """Per ``block`` and ``query`` number, the bitmap of the ``documents`` that fulfil it."""
+    """The ``number`` of each document that fulfils some ``queries``, and their indices."""
     terms = [
         {"trigram": trigram, "query": query, "clause": number, "n_clauses": len(clauses)}
         for query, clauses in enumerate(queries)
@@ -129,5 +129,9 @@ def intersect_postings(postings: DataFrame, queries: Sequence[Sequence[Clause]])
         .groupBy("block", "query", "n_clauses")
         .agg(F.bit_and("documents").alias("documents"), F.count("*").alias("n_met"))
         .filter((F.col("n_met") == F.col("n_clauses")) & (F.col("documents") != 0))
-        .select("block", "query", "documents")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .filter(F.bit_get("documents", "place") == 1)
+        .groupBy("block", "place")
+        .agg(F.collect_list("query").alias("queries"))
+        .select((F.col("block") * 64 + F.col("place")).alias("number"), "queries")
     )

@@ -106,7 +106,7 @@ def test_only_documents_with_all_clauses_are_candidates(spark):
     texts = {0: "TOKEN", 1: "tok oke", 3: "ken oke tok", 64: "token", 130: "other"}
     query = trigram_query("token")
     postings = build_postings(documents(spark, texts.items()), set().union(*query))
-    assert rows_of(intersect_postings(postings, [query])) == [(0, 0, 0b1001), (1, 0, 1)]
+    assert rows_of(intersect_postings(postings, [query])) == [(0, [0]), (3, [0]), (64, [0])]
 
 
 def test_rules_without_trigrams_scan_everything(spark):
