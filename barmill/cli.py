@@ -22,6 +22,7 @@ from barmill.operators.stage_checks import EXIT_CODES, FAILED, PASSED, WARNING
 from barmill.plans import load, maintenance, snapshot, weekly
 from barmill.plans.ingest import Feed, Ingest, IngestRun, landed_feed, service_feed
 from barmill.plans.purge import purge_stage
+from barmill.plans.records import RunRecords
 from barmill.plans.upgrade import upgrade_stage
 from barmill.plans.verification import verify_stage
 from barmill.queries import catalog
@@ -42,8 +43,6 @@ API_KEY_VARIABLE = "BARMILL_API_KEY"
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int]
 
-_RUN_VERDICTS = {"idle": PASSED, "all": PASSED, "partial": WARNING, "none": FAILED}
-
 
 def _finish(verdict: str = PASSED, **figures: object) -> int:
     print(json.dumps({"verdict": verdict, **figures}, default=str))
@@ -54,6 +53,14 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(DATASET_TABLES[table]).parquet(path)
 
 
+def _inventory(spark: SparkSession, options: Options) -> DataFrame | None:
+    return _read(spark, options.inventory, "stage_objects") if options.inventory else None
+
+
+def _stage(spark: SparkSession, options: Options) -> FolderStage:
+    return FolderStage(spark, options.stage, _inventory(spark, options))
+
+
 def _tickers(spark: SparkSession, options: Options) -> DataFrame:
     if options.tickers:
         return listed_tickers(spark, options.tickers)
@@ -72,25 +79,26 @@ def _feed(spark: SparkSession, options: Options) -> Feed:
 
 
 def _ingest_of(spark: SparkSession, options: Options) -> Ingest:
-    return Ingest(_feed(spark, options), options.stage, options.reports)
+    records = RunRecords(spark, options.records or f"{options.reports}/records", options.list_name)
+    return Ingest(_feed(spark, options), options.stage, options.reports, records)
 
 
 def _finish_run(run: IngestRun, **figures: object) -> int:
-    verdict = _RUN_VERDICTS[run.summary.status]
-    return _finish(verdict, report=run.folder, **asdict(run.summary), **figures)
+    return _finish(run.summary.verdict, report=run.folder, **asdict(run.summary), **figures)
 
 
 def _ingest(spark: SparkSession, options: Options) -> int:
     """Stage the days that each ticker lacks, and then verify the stage or load it."""
     ingest, tickers = _ingest_of(spark, options), _tickers(spark, options)
-    table = open_table(spark, options.table)
+    table, inventory = open_table(spark, options.table), _inventory(spark, options)
     if options.then == "verify":
-        outcome = weekly.ingest_then_verify(ingest, tickers, table.latest_days(), options.run_date)
+        marks = table.latest_days()
+        outcome = weekly.ingest_then_verify(ingest, tickers, marks, options.run_date, inventory)
         summary = asdict(outcome.run.summary) if outcome.run else {"status": "crashed"}
         verification = outcome.verification
         return _finish(verification.overall_status, report=verification.folder, **summary)
     if options.then == "load":
-        run, result = weekly.ingest_and_load(ingest, tickers, table, options.run_date)
+        run, result = weekly.ingest_and_load(ingest, tickers, table, options.run_date, inventory)
         return _finish_run(run, load_id=result.load_id)
     return _finish_run(ingest.increment(tickers, table.latest_days(), options.run_date))
 
@@ -111,14 +119,14 @@ def _backfill_months(spark: SparkSession, options: Options) -> int:
         return _finish_run(ingest.backfill_months(tickers, *period, layout))
     if options.layout == "per-ticker":
         return _finish(FAILED, error="--whole-months and --resume need a monthly layout.")
-    staged = FolderStage(spark, options.stage).listing() if options.resume else None
+    staged = _stage(spark, options).listing() if options.resume else None
     nested = options.layout == "nested"
     return _finish_run(ingest.backfill_whole_months(tickers, *period, nested, staged))
 
 
 def _load(spark: SparkSession, options: Options) -> int:
     """Load staged files into a table."""
-    stage = FolderStage(spark, options.stage)
+    stage = _stage(spark, options)
     table = (FileTable if options.mode == "add-files" else BarTable)(spark, options.table)
     incremental = {
         "append": load.load_full_ingest,
@@ -141,7 +149,7 @@ def _load(spark: SparkSession, options: Options) -> int:
 
 def _compare_modes(spark: SparkSession, options: Options) -> int:
     """Time a load that converts rows against one that adds files, and compare their tables."""
-    stage = FolderStage(spark, options.stage)
+    stage = _stage(spark, options)
     modes = [row.asDict() for row in load.compare_load_modes(spark, stage, options.reports).take(2)]
     if not all(mode["counts_agree"] for mode in modes):
         return _finish(FAILED, modes=modes)
@@ -151,7 +159,7 @@ def _compare_modes(spark: SparkSession, options: Options) -> int:
 
 def _verify(spark: SparkSession, options: Options) -> int:
     """Check the contents, the file format and the freshness of a stage."""
-    stage = FolderStage(spark, options.stage)
+    stage = _stage(spark, options)
     result = verify_stage(stage, options.now or utc_now(), options.reports, options.spot_check)
     return _finish(result.overall_status, report=result.folder, checks=result.checks)
 
@@ -159,14 +167,14 @@ def _verify(spark: SparkSession, options: Options) -> int:
 def _purgeable(spark: SparkSession, options: Options) -> int:
     """List the staged files that are loaded and may be deleted. Deletes nothing."""
     ledger = open_table(spark, options.table).ledger()
-    outcomes = purge_stage(FolderStage(spark, options.stage), ledger, options.reports)
+    outcomes = purge_stage(_stage(spark, options), ledger, options.reports)
     files = outcomes.filter(F.col("outcome") == "PURGEABLE").drop("outcome", "error")
     return _finish(purgeable_files=save(files, options.output).count())
 
 
 def _upgrade(spark: SparkSession, options: Options) -> int:
     """Migrate staged files of older generations to the current schema."""
-    result = upgrade_stage(FolderStage(spark, options.stage), options.output)
+    result = upgrade_stage(_stage(spark, options), options.output)
     unreadable = result.unreadable.count()
     verdict = WARNING if unreadable else PASSED
     return _finish(verdict, rows=result.rows.count(), unreadable=unreadable)
@@ -212,11 +220,19 @@ def _repair_gaps(spark: SparkSession, options: Options) -> int:
     return _finish(PASSED if repaired == gaps else WARNING, gaps=gaps, repaired=repaired)
 
 
+def _reload_restated(spark: SparkSession, options: Options) -> int:
+    """Replace the history of tickers whose prices were restated, as after a split."""
+    responses = _read(spark, options.responses, "api_responses")
+    reload = maintenance.reload_restated(BarTable(spark, options.table), responses, options.reports)
+    days, replaced = reload.days.agg(F.count("*"), F.count_if("replaced")).first()
+    return _finish(PASSED if replaced == days else WARNING, days=days, replaced=replaced)
+
+
 def _snapshot(spark: SparkSession, options: Options) -> int:
     """Capture a stage, a table or log files as tables of a dataset folder, for the queries."""
     written = []
     if options.stage:
-        written += snapshot.snapshot_stage(FolderStage(spark, options.stage), options.output)
+        written += snapshot.snapshot_stage(_stage(spark, options), options.output)
     if options.table:
         written += snapshot.snapshot_table(BarTable(spark, options.table), options.output)
     if options.logs:
@@ -237,14 +253,16 @@ def _stream(spark: SparkSession, options: Options) -> int:
         stored = read_table(spark, options.source, "daily_bars")
         increments = bar_streams.IncrementTable(spark, options.table)
         bar_streams.append_new_days(arriving("api_responses"), stored, increments)
-    elif options.job == "latest-bars":
-        latest = bar_streams.LatestBarTable(spark, options.table)
-        bar_streams.upsert_bars(arriving("api_responses"), latest)
-    elif options.job == "service-health":
-        health = monitors.HealthTable(spark, options.table)
-        monitors.watch_service(arriving("api_responses"), health)
     else:
-        monitors.follow_runs(arriving("run_logs"), monitors.ProgressTable(spark, options.table))
+        kind, follow, source = {
+            "latest-bars": (bar_streams.LatestBarTable, bar_streams.upsert_bars, "api_responses"),
+            "service-health": (monitors.HealthTable, monitors.watch_service, "api_responses"),
+            "run-progress": (monitors.ProgressTable, monitors.follow_runs, "run_logs"),
+        }[options.job]
+        table = kind(spark, options.table)
+        follow(arriving(source), table)
+        if options.compact:
+            table.compact()
     return _finish()
 
 
@@ -275,6 +293,8 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
         help=f"URL with {{ticker}}, {{start}} and {{end}}; the key is read from {API_KEY_VARIABLE}",
     )
     parser.add_argument("--landing", help="folder for fetched responses (default: under reports)")
+    parser.add_argument("--records", help="dataset folder of runs and logs (default: under reports)")
+    parser.add_argument("--list-name", default="universe", help="what the records call the tickers")
     parser.add_argument("--call-interval", type=float, default=CALL_INTERVAL_SECONDS)
     parser.add_argument(
         "--run-id", type=int, default=int(time.time()), help="give the same id to resume a fetch"
@@ -291,6 +311,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         for path in paths:
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
+        if "stage" in paths or name == "snapshot":
+            sub.add_argument("--inventory", help="Parquet listing to use instead of listing the stage")
         return sub
 
     ingest = add("ingest", _ingest, "table", "stage", "reports")
@@ -323,6 +345,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("compact", _compact, "table")
     add("export", _export, "table", "output").add_argument("--deduplicate", action="store_true")
     add("repair-gaps", _repair_gaps, "table", "calendar", "responses", "reports")
+    add("reload-restated", _reload_restated, "table", "responses", "reports")
     add("compare-modes", _compare_modes, "stage", "reports")
 
     sub = add("snapshot", _snapshot, "output")
@@ -333,6 +356,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = ["stage-load", "new-days", "latest-bars", "service-health", "run-progress"]
     sub.add_argument("job", choices=jobs)
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--compact", action="store_true", help="then fold the appended updates")
 
     sub = add("query", _query)
     sub.epilog, sub.formatter_class = _queries_help(), argparse.RawDescriptionHelpFormatter

@@ -8,7 +8,12 @@ TOTAL_LABEL = "Total tickers analyzed: "
 SUCCEEDED_LABEL = "Successfully processed: "
 FAILED_LABEL = "Failed: "
 
+# How a run announces a ticker, a request, a written file and a failed one.
 PROGRESS_LABEL = "Processing ticker "
+REQUEST_LABEL = "Requesting "
+STAGED_LABEL = "Staged "
+UPLOAD_ERROR_LABEL = "Upload error "
+
 KEY_PATTERN = r"(?<=apikey=)[A-Za-z0-9_]+"
 KEY_MASK = "***"
 
@@ -22,6 +27,14 @@ def mask_api_keys(text: Column) -> Column:
     return F.when(text.contains("apikey="), masked).otherwise(text)
 
 
+def log_line(time: Column, level: Column, message: Column) -> Column:
+    """A line in the standard form, without API keys."""
+    exact = F.concat(time.cast("string"), F.lit(".000"))
+    millis = F.rpad(F.split_part(exact, F.lit("."), F.lit(2)), 3, "0")
+    stamp = F.concat_ws(",", F.substring_index(exact, ".", 1), millis)
+    return F.concat_ws(_SEPARATOR, stamp, level, mask_api_keys(message))
+
+
 def line_level(line: Column) -> Column:
     """The level of a line that has the standard form; empty for any other line."""
     prefix = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - ([A-Z]+) - "

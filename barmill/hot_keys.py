@@ -43,15 +43,20 @@ def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return summary.select("group.*", *summary.columns[1:])
 
 
-def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
-    """A semi or anti join after which the rows can be grouped or joined by the same hot key.
+def join_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join after which the rows can be grouped or joined by the same hot key.
 
     Spark will not split a skewed join whose partitioning the next step could reuse. A redundant
     second condition makes that partitioning useless to others.
     """
     own, other = F.col(key), F.col("other_key")
-    keys = others.select(own.alias("other_key"))
-    return rows.join(keys, (own == other) & (F.hash(own) == F.hash(other)), how)
+    matches = (own == other) & (F.hash(own) == F.hash(other))
+    return rows.join(others.withColumnRenamed(key, "other_key"), matches, how).drop("other_key")
+
+
+def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The same as a semi or anti join."""
+    return join_by_key(rows, others.select(key), key, how)
 
 
 def fanned_out(rows: DataFrame, factor: int) -> DataFrame:

@@ -52,14 +52,24 @@ def validate(bars: DataFrame) -> DataFrame:
     return bars.withColumn("reject_reason", reject_reason())
 
 
+def _in_fewest_digits(large: Column) -> Column:
+    """Of the whole numbers that a large double stands for, the one with the most trailing zeros."""
+    digits = large.try_cast("bigint").cast("decimal(20,0)")
+    shortened = (F.bround(digits, -zeros) for zeros in range(4, -1, -1))
+    faithful = (F.when(number.cast("double") == large, number) for number in shortened)
+    return F.coalesce(*faithful).try_cast("bigint")
+
+
 def to_table_types(bars: DataFrame) -> DataFrame:
     """Round prices and volume half away from zero. A value that does not fit becomes null."""
     prices = {name: F.when(_fits(name), F.col(name).try_cast(PRICE_TYPE)) for name in PRICE_COLUMNS}
     volume = F.col("trading_volume")
     # Going through a decimal rounds as the number reads, but is slow and rarely needed.
-    already_whole = (F.abs(volume) < _EXACT_WHOLE_NUMBERS) & (F.rint(volume) == volume)
-    whole_volume = F.when(already_whole, volume.cast("bigint")).when(
-        _fits("trading_volume"), volume.try_cast("decimal(19,0)").try_cast("bigint")
+    exact = F.abs(volume) < _EXACT_WHOLE_NUMBERS
+    whole_volume = (
+        F.when(exact & (F.rint(volume) == volume), volume.cast("bigint"))
+        .when(exact, volume.try_cast("decimal(19,0)").try_cast("bigint"))
+        .when(_fits("trading_volume"), _in_fewest_digits(volume))
     )
     return bars.withColumns({**prices, "trading_volume": whole_volume})
 

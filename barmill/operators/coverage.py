@@ -20,6 +20,25 @@ def _as_array(calendar: DataFrame) -> DataFrame:
     return calendar.agg(F.sort_array(F.collect_set("trade_date")).alias("trading_days"))
 
 
+def price_panel(closes: DataFrame, calendar: DataFrame, last_day: date) -> DataFrame:
+    """Each ticker on every trading day from its first close on, with the last close known by then.
+
+    A close stands for the calendar days up to the next one, so no ticker is paired with other days.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("price_date")
+    until = F.least(F.date_sub(F.lead("price_date").over(in_order), 1), F.lit(last_day))
+    own = Window.partitionBy("ticker", "price_date").orderBy("trade_date")
+    stale = F.count_if(F.col("trade_date") > F.col("price_date")).over(own)
+    return (
+        closes.withColumnRenamed("trade_date", "price_date")
+        .filter(F.col("price_date") <= last_day)
+        .withColumn("until", until)
+        .withColumn("trade_date", F.explode(F.sequence("price_date", "until")))
+        .join(F.broadcast(calendar), "trade_date", "left_semi")
+        .select("ticker", "trade_date", "close_price", "price_date", stale.alias("stale_days"))
+    )
+
+
 def missing_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """The trading days between a ticker's first and last bar on which it has none.
 

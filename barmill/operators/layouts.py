@@ -18,11 +18,13 @@ from barmill.workspace import task_count
 class Layout:
     """One file per ticker and ``period`` (``month``, ``year`` or None for all its bars).
 
-    ``name`` builds the file's key from the ticker and the first and last day in the file.
+    ``name`` builds the file's key from the ticker and the first and last day in the file. Where
+    files must be ``gapless``, one task writes all those of a ticker, and the oldest first.
     """
 
     period: str | None
     name: Callable[[Column, Column, Column], Column]
+    gapless: bool = False
 
     def period_start(self) -> Column:
         """The first day of the period that a bar falls in."""
@@ -34,8 +36,9 @@ NESTED_MONTHLY = Layout(
     "month", lambda ticker, first, _: file_names.monthly_name(ticker, first, nested=True)
 )
 YEARLY = Layout("year", lambda ticker, first, _: file_names.yearly_name(ticker, first))
-# Named after its days, so a later increment of the same month does not replace it.
-DATE_RANGED = Layout("month", file_names.date_ranged_name)
+# Named after its days, so a later increment of the same month does not replace it. A month that
+# was missing behind a later one would never be asked for again.
+DATE_RANGED = Layout("month", file_names.date_ranged_name, gapless=True)
 
 
 def per_ticker(start: date, end: date) -> Layout:
@@ -56,10 +59,11 @@ def arrange_in_files(bars: DataFrame, layout: Layout) -> DataFrame:
     )
     ticker = F.col("ticker")
     key = layout.name(ticker, F.min(bar_day()).over(file), F.max(bar_day()).over(file))
+    together = ["ticker"] if layout.gapless else ["ticker", "period_start"]
     return (
         to_staged_types(bars.select(*BAR_COLUMNS))
         .withColumn("period_start", layout.period_start())
-        .repartition(task_count(bars), "ticker", "period_start")
+        .repartition(task_count(bars), *together)
         .withColumns({"file_key": key, "file_ticker": ticker, "file_rows": F.count("*").over(file)})
         .sortWithinPartitions("ticker", "period_start", *order)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barmill.functions.file_names import SUFFIX
 from barmill.operators.conversion import REJECT_REASONS
 from barmill.operators.manifest import parquet_objects
-from barmill.schemas import FILE_VERSION, LOAD_FAILED, LOADED
+from barmill.schemas import FILE_VERSION, LOAD_FAILED, LOADED, SUPERSEDED
 
 
 def is_loaded() -> Column:
@@ -22,9 +22,10 @@ def loaded_versions(ledger: DataFrame) -> DataFrame:
 def files_to_load(
     listing: DataFrame, ledger: DataFrame, force: bool = False, suffix: str = SUFFIX
 ) -> DataFrame:
-    """The files with the suffix whose present version was never loaded, or all if forced."""
+    """The files with the suffix whose version is not superseded and, unless forced, not loaded."""
+    settled = ledger.filter(F.col("load_status").isin(SUPERSEDED, *([] if force else [LOADED])))
     files = listing.filter(F.col("file_key").endswith(suffix))
-    return files if force else files.join(loaded_versions(ledger), list(FILE_VERSION), "left_anti")
+    return files.join(settled.select(*FILE_VERSION).distinct(), list(FILE_VERSION), "left_anti")
 
 
 def explain_unloaded(listing: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -87,14 +87,3 @@ def request_grid(
         call_no.alias("call_no"),
         (call_no * interval_seconds / 3600).alias("hours_elapsed"),
     )
-
-
-def bars_in_range(bars: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The bars that lie in a range of their own ticker."""
-    wanted = ranges.select(
-        F.col("ticker").alias("wanted_ticker"),
-        F.col("start_date").alias("wanted_from"),
-        F.col("end_date").alias("wanted_to"),
-    )
-    inside = F.to_date("ohlc_date").between(F.col("wanted_from"), F.col("wanted_to"))
-    return bars.join(wanted, (F.col("ticker") == F.col("wanted_ticker")) & inside, "left_semi")

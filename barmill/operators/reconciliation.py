@@ -14,15 +14,14 @@ from barmill.workspace import materialize
 PRICE_TOLERANCE = "0.00005"
 
 _LOOKBACK_MONTHS = 25
+_DAY = ["ticker", "trade_date"]
 
 
-def _closes_of_both_sides(responses: DataFrame, bars: DataFrame, how: str) -> DataFrame:
+def _served_closes(responses: DataFrame) -> DataFrame:
     served = dated_bars(accepted(responses)).withColumns(
         {"trade_date": bar_day(), "source_close": F.col("close_price")}
     )
-    day = ["ticker", "trade_date"]
-    source = greatest_per_key(served, day, ["response_id", "bar_no", "source_close"])
-    return source.join(current_closes(bars), day, how)
+    return greatest_per_key(served, _DAY, ["response_id", "bar_no", "source_close"])
 
 
 def source_reconciliation(responses: DataFrame, bars: DataFrame) -> DataFrame:
@@ -39,22 +38,28 @@ def source_reconciliation(responses: DataFrame, bars: DataFrame) -> DataFrame:
     )
     kinds = "matching", "differing", "source_only", "table_only"
     return (
-        _closes_of_both_sides(responses, bars, "full")
+        _served_closes(responses)
+        .join(current_closes(bars), _DAY, "full")
         .withColumn("kind", kind)
         .groupBy("ticker")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
     )
 
 
-def restated_history(
-    responses: DataFrame, bars: DataFrame, factor: float = 1.25, min_days: int = 5
+def restated_history(responses: DataFrame, bars: DataFrame) -> DataFrame:
+    """Tickers whose stored closes are far off the service's newest, as after a split."""
+    return restatements(_served_closes(responses), bars)
+
+
+def restatements(
+    source: DataFrame, bars: DataFrame, factor: float = 1.25, min_days: int = 5
 ) -> DataFrame:
-    """Tickers whose stored closes are off the service's by more than a factor, as after a split."""
+    """Tickers whose stored closes are off a day's ``source_close`` by more than a factor."""
     served, stored, ratio = F.col("source_close"), F.col("close_price"), F.col("ratio")
     restated = (ratio > factor) | (ratio < 1 / factor)
     restated_day = F.when(restated, F.col("trade_date"))
     return (
-        _closes_of_both_sides(responses, bars, "inner")
+        source.join(current_closes(bars), _DAY)
         .filter((served > 0) & (stored > 0))
         .withColumn("ratio", stored.cast("double") / served)
         .groupBy("ticker")

@@ -1,17 +1,20 @@
 """From the price service's JSON responses to bars in the staged types."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EXCHANGE_ZONE, epoch_to_timestamp, month_key, trading_date
-from barmill.hot_keys import greatest_per_key
+from barmill.hot_keys import greatest_per_key, join_by_key
 from barmill.schemas import BAR_KEY, RESPONSE_BODY, VALUE_COLUMNS, WIRE_FIELDS
 
 OK = "ok"
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
-_ENVELOPE = f"body {RESPONSE_BODY}, complete boolean, mistyped string"
+_ENVELOPE = f"bodies array<{RESPONSE_BODY}>, mistyped string"
+_END_MARK = uuid.uuid4().hex
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,21 +28,23 @@ def triage(responses: DataFrame) -> DataFrame:
     The other outcomes, of which the first that applies counts, are ``no_answer``, ``http_error``,
     ``malformed``, ``bad_status`` and ``empty``.
     """
-    # Spark ignores whatever follows a JSON value. A marker behind the body shows that nothing does.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
+    # Spark ignores whatever follows a JSON value. So the body is parsed in a list with a mark that
+    # it cannot guess, and is complete only if that mark comes out as the very next element.
+    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit(f',{{"status":"{_END_MARK}"}}]}}'))
+    body, successor = (F.get("parsed.bodies", place) for place in (0, 1))
     parsed = F.from_json(F.when(F.col("http_status") == HTTP_OK, wrapped), _ENVELOPE, _STRICT_JSON)
     # A field of the wrong type is flagged like broken syntax; only those bodies get a second look.
     well_formed = (
-        F.col("parsed.complete").isNotNull()
-        & F.col("parsed.body").isNotNull()
+        successor["status"].eqNullSafe(_END_MARK)
+        & body.isNotNull()
         & (F.col("parsed.mistyped").isNull() | F.json_object_keys("body").isNotNull())
     )
-    results = F.col("parsed.body.results")
+    results = body["results"]
     outcome = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != HTTP_OK, "http_error")
         .when(~well_formed, "malformed")
-        .when(~F.col("parsed.body.status").eqNullSafe("OK"), "bad_status")
+        .when(~body["status"].eqNullSafe("OK"), "bad_status")
         .when(F.array_size(results) > 0, OK)
         .otherwise("empty")
     )
@@ -96,6 +101,17 @@ def newest_bars(bars: DataFrame, *extra: Column) -> DataFrame:
     return greatest_per_key(bars, BAR_KEY, precedence, *extra)
 
 
+def newest_bars_in_ranges(responses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The newest bar of every day that lies in a range of its own ticker.
+
+    Only the answers of tickers with a range are parsed, and other days are dropped before winners
+    are picked. An answer's own dates do not matter, since its bars can spill over them.
+    """
+    wanted = ranges.select("ticker", "start_date", "end_date").toDF("ticker", "first", "last")
+    bars = dated_bars(accepted(join_by_key(responses, wanted, "ticker")), "first", "last")
+    return newest_bars(bars.filter(F.to_date("ohlc_date").between(F.col("first"), F.col("last"))))
+
+
 def in_requested_month() -> Column:
     """Whether a bar lies in the month of its ``start_date``. Answers can spill over its edge."""
     return F.trunc(F.to_date("ohlc_date"), "month") == F.trunc("start_date", "month")

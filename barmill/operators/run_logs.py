@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions import log_lines
+from barmill.functions.file_names import date_ranged_parts
 from barmill.functions.numbers import percent, zero_if_null
 from barmill.functions.times import clock_duration, elapsed
 from barmill.hot_keys import filter_by_key, latest_so_far, top_per_group
@@ -53,7 +54,8 @@ def log_records(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def _timed_lines(logs: DataFrame) -> DataFrame:
+def timed_lines(logs: DataFrame) -> DataFrame:
+    """The lines in the standard form, with their ``logged_at``, ``log_level`` and ``message``."""
     return _with_parts(logs).filter(F.isnotnull("logged_at"))
 
 
@@ -62,7 +64,7 @@ def _progress_steps(logs: DataFrame) -> DataFrame:
     step = log_lines.progress(F.col("message"), r"(?s)\AProcessing ticker (\d+)/(\d+): (.+)\z")
     number, total = F.col("step.ticker_no"), F.col("step.ticker_total")
     return (
-        _timed_lines(logs.filter(F.col("line_text").contains(log_lines.PROGRESS_LABEL)))
+        timed_lines(logs.filter(F.col("line_text").contains(log_lines.PROGRESS_LABEL)))
         .withColumn("step", step)
         .filter(number.between(1, total))
         .groupBy("run_id", number.alias("ticker_no"))
@@ -114,6 +116,26 @@ def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
+def increment_steps(logs: DataFrame) -> DataFrame:
+    """Each ticker of an incremental run: its ``ticker_no``, ``start_date`` and ``files_written``."""
+    message = F.col("message")
+    request = rf"(?s)\A{log_lines.REQUEST_LABEL}(.*) from (\S+) to \S+\z"
+    key = F.regexp_extract(message, rf"(?s)\A{log_lines.STAGED_LABEL}(.*): (\1_.*)\z", 2)
+    staged = message.startswith(log_lines.STAGED_LABEL)
+    ticker = F.when(staged, date_ranged_parts(key)[0]).otherwise(F.regexp_extract(message, request, 1))
+    events = (
+        timed_lines(logs)
+        .filter(staged | message.startswith(log_lines.REQUEST_LABEL))
+        .groupBy("run_id", ticker.alias("ticker"))
+        .agg(
+            F.min(F.regexp_extract(message, request, 2).try_cast("date")).alias("start_date"),
+            F.count_if(staged).alias("files_written"),
+        )
+    )
+    steps = _progress_steps(logs).select("run_id", "first.ticker", "ticker_no")
+    return steps.join(events, ["run_id", "ticker"])
+
+
 def _duration() -> Column:
     return clock_duration(F.col("started_at"), F.col("ended_at")).alias("execution_time")
 

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.log_lines import STAGED_LABEL, UPLOAD_ERROR_LABEL
 from barmill.functions.numbers import percent
 from barmill.functions.times import since_epoch
 from barmill.hot_keys import latest_so_far
 from barmill.operators.responses import HTTP_OK, OK, triage
 
 # How a log line announces a written and a failed file. Ticker, colon and key follow.
-_FILE_EVENTS = {"files_written": " - Staged ", "files_failed": " - Upload error "}
+_FILE_EVENTS = {"files_written": f" - {STAGED_LABEL}", "files_failed": f" - {UPLOAD_ERROR_LABEL}"}
 
 
 def _file_counts(logs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmill.functions.file_names import mentions_month, ticker_from_key
 from barmill.operators.manifest import is_recent
 from barmill.schemas import PRICE_COLUMNS, STAGED_FILE
+from barmill.sources.parquet_files import RANGE_COLUMNS, overall_ranges
 
 PASSED = "PASSED"
 WARNING = "WARNING"
@@ -20,13 +21,16 @@ def grade_files(inspected: DataFrame) -> DataFrame:
     """Add to inspected files what they lack, and two verdicts.
 
     ``status`` asks for a readable file with rows and the four prices, and ``strict_status`` for all
-    eight columns as well. Names are case-sensitive.
+    eight columns as well. Names are case-sensitive. A file that fails has an error and no ranges.
     """
     missing = F.array_except(F.lit(STAGED_FILE.names), "column_names")
     prices = F.lit([name.upper() for name in PRICE_COLUMNS])
     usable = (F.col("n_rows") > 0) & ~F.arrays_overlap(missing, prices)
+    flaw = F.when(F.col("n_rows") == 0, "No rows").when(~usable, "A price column is missing")
     return inspected.withColumns(
         {
+            **{name: F.when(usable, F.col(name)) for name in ("first_ticker", *RANGE_COLUMNS)},
+            "error": F.coalesce("error", flaw),
             "readable": F.isnull("error"),
             "n_columns": F.array_size("column_names"),
             "missing_columns": missing,
@@ -55,12 +59,13 @@ def check_contents(listing: DataFrame) -> DataFrame:
 
 
 def check_format(graded: DataFrame, listing: DataFrame) -> DataFrame:
-    """Pass if every graded file does. An empty stage is a warning."""
+    """Pass if every graded file does, and give their ranges. An empty stage is a warning."""
     passed = F.count_if(F.col("status") == PASSED)
     counts = graded.agg(
         F.count("*").alias("files_checked"),
         passed.alias("files_passed"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("total_rows"),
+        *(extreme.alias(name) for name, extreme in overall_ranges().items()),
     )
     status = (
         F.when(listing.agg(F.count("*")).scalar() == 0, WARNING)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from barmill.functions.log_lines import mask_api_keys
 from barmill.operators.responses import HTTP_THROTTLED, OK, triage
 from barmill.schemas import REQUEST_KEY, RESPONSE
-from barmill.sources.price_service import PriceService
+from barmill.sources.price_service import MAX_ATTEMPTS, PriceService
 from barmill.sources.versioned import Change, VersionedTable
 
-MAX_ATTEMPTS = 3
 LANDED_CALL = f"{RESPONSE}, attempt int, outcome string"
 
 

@@ -2,13 +2,15 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.functions.file_names import date_ranged_parts
 from barmill.functions.numbers import percent
 from barmill.functions.times import LOOKBACK_DAYS, bar_day, utc_now
 from barmill.hot_keys import fanned_out
@@ -19,10 +21,12 @@ from barmill.operators.responses import (
     dated_bars,
     in_requested_month,
     latest_answers,
-    newest_bars,
+    newest_bars_in_ranges,
 )
 from barmill.operators.run_outcomes import run_status
+from barmill.operators.stage_checks import EXIT_CODES, FAILED, PASSED, WARNING
 from barmill.plans.fetch import fetch
+from barmill.plans.records import RunRecords
 from barmill.schemas import BAR_COLUMNS
 from barmill.sources.file_writers import write_named_files
 from barmill.sources.filesystem import exists, list_folder, qualify, write_json
@@ -67,6 +71,11 @@ class RunSummary:
     coverage_rate: float | None
     status: str
 
+    @property
+    def verdict(self) -> str:
+        """A run passes if no ticker failed, and fails if all that were due did."""
+        return {"partial": WARNING, "none": FAILED}.get(self.status, PASSED)
+
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -77,10 +86,21 @@ class IngestRun:
 
     folder: str
     summary: RunSummary
-    files: DataFrame
+    write_results: DataFrame
     failed_tickers: DataFrame
     months: DataFrame | None = None
 
+    @property
+    def files(self) -> DataFrame:
+        """The files that were written."""
+        return self.write_results.filter(F.isnull("error"))
+
+    def complete_files(self) -> DataFrame:
+        """The files of the tickers that got all of theirs."""
+        if not self.summary.files_failed:
+            return self.files
+        return self.files.join(self.failed_tickers, "ticker", "left_anti")
+
 
 def _report(folder: str, plan: DataFrame, results: DataFrame) -> IngestRun:
     """Settle each ticker of the plan: it needs its ``files_needed`` written and none failed."""
@@ -117,31 +137,58 @@ def _report(folder: str, plan: DataFrame, results: DataFrame) -> IngestRun:
     summary = RunSummary(**totals.get)
     write_json(f"{folder}/summary.json", asdict(summary))
     _log.info("Finished the run in %s: %s", folder, summary)
-    return IngestRun(folder, summary, results.filter(F.isnull("error")), failed_tickers)
+    return IngestRun(folder, summary, results, failed_tickers)
 
 
 def _month_file(layout: Layout, day: str) -> Column:
     return layout.name(F.col("ticker"), F.col(day), F.col(day)).alias("file_key")
 
 
+def _recorded(job_name: str) -> Callable[[Callable[..., IngestRun]], Callable[..., IngestRun]]:
+    """Enter each run of a job into the installation's records, however it ends."""
+
+    def decorate(job: Callable[..., IngestRun]) -> Callable[..., IngestRun]:
+        @wraps(job)
+        def record(ingest: "Ingest", *arguments: object, **options: object) -> IngestRun:
+            if ingest.records is None:
+                return job(ingest, *arguments, **options)
+            entry = ingest.records.begin(job_name)
+            try:
+                run = job(replace(ingest, feed=entry.watch(ingest.feed)), *arguments, **options)
+            except Exception as error:
+                entry.crash(error, EXIT_CODES[FAILED])
+                raise
+            summary = run.summary
+            totals = summary.tickers_analysed, summary.tickers_succeeded, summary.tickers_failed
+            entry.finish(run.write_results, *totals)
+            return run
+
+        return record
+
+    return decorate
+
+
 @dataclass(frozen=True)
 class Ingest:
     """The ingest jobs of one installation: from a feed into a stage, with a folder for reports.
 
     In all of them a ticker that fails does not stop the others, and a rerun replaces files of the
-    same name and leaves all other files alone.
+    same name and leaves all other files alone. With ``records``, every run is entered there.
     """
 
     feed: Feed
     stage: str
     reports: str
+    records: RunRecords | None = None
 
+    @_recorded("incremental")
     def increment(self, tickers: DataFrame, stored_bars: DataFrame, run_date: date) -> IngestRun:
         """Stage the days after each ticker's high-water mark as date-ranged files."""
         folder = self._new_run(tickers.sparkSession, "increment")
         plan = save(ranges.increment_plan(tickers, stored_bars, run_date), f"{folder}/plan")
         return self._stage_ranges(folder, plan, layouts.DATE_RANGED)
 
+    @_recorded("yearly_backfill")
     def backfill_years(
         self, tickers: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
     ) -> IngestRun:
@@ -150,6 +197,7 @@ class Ingest:
         plan = ranges.period_plan(tickers, run_date - timedelta(days=lookback_days), run_date)
         return self._stage_ranges(folder, plan, layouts.YEARLY)
 
+    @_recorded("monthly_backfill")
     def backfill_months(
         self, tickers: DataFrame, start: date, end: date, layout: Layout = layouts.NESTED_MONTHLY
     ) -> IngestRun:
@@ -166,6 +214,7 @@ class Ingest:
         needs = plan.withColumn("files_needed", ranges.is_due().cast("int"))
         return _report(folder, needs, self._write(folder, bars, layout))
 
+    @_recorded("monthly_backfill")
     def backfill_whole_months(
         self,
         tickers: DataFrame,
@@ -207,8 +256,36 @@ class Ingest:
 
     def history_digest(self, spark: SparkSession) -> str:
         """A value that changes with every run that starts, whether or not it finishes."""
-        runs = sorted(name for name, _ in list_folder(qualify(spark, f"{self.reports}/ingest")))
-        return hashlib.sha256("/".join(runs).encode()).hexdigest()
+        return hashlib.sha256("/".join(self._run_names(spark)).encode()).hexdigest()
+
+    def leftovers(self, listing: DataFrame) -> DataFrame:
+        """The listed files of tickers that an increment began to stage but did not complete.
+
+        Those are the tickers with a write error, and all tickers of a run that never finished. A
+        file that another run wrote as part of a complete ticker is no leftover.
+        """
+        spark = listing.sparkSession
+        root = qualify(spark, f"{self.reports}/ingest")
+        runs = [f"{root}/{name}" for name in self._run_names(spark) if name.startswith("increment")]
+        finished = {run for run in runs if exists(f"{run}/summary.json")}
+
+        def gathered(folders: Iterable[str], name: str, schema: str) -> DataFrame:
+            paths = filter(exists, (f"{folder}/{name}" for folder in folders))
+            run = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("run")
+            return spark.read.schema(f"ticker string, {schema}").parquet(*paths).select("*", run)
+
+        results = gathered(finished, "files", "file_key string, error string")
+        broken = results.dropna(subset="error").select("run", "ticker")
+        begun = gathered(set(runs) - finished, "plan", "start_date date, end_date date")
+        inside = (F.col("first_day") >= F.col("start_date")) & (F.col("last_day") <= F.col("end_date"))
+        named = listing.select("file_key", *date_ranged_parts(F.col("file_key")))
+        suspects = named.join(begun, "ticker").filter(inside), results.join(broken, broken.columns)
+        keys = suspects[0].select("file_key").union(suspects[1].select("file_key"))
+        complete = results.join(broken, broken.columns, "left_anti").select("file_key")
+        return listing.join(keys.subtract(complete), "file_key", "left_semi")
+
+    def _run_names(self, spark: SparkSession) -> list[str]:
+        return sorted(name for name, _ in list_folder(qualify(spark, f"{self.reports}/ingest")))
 
     def _new_run(self, spark: SparkSession, job: str) -> str:
         folder = run_folder(spark, f"{self.reports}/ingest", job)
@@ -217,8 +294,7 @@ class Ingest:
 
     def _stage_ranges(self, folder: str, plan: DataFrame, layout: Layout) -> IngestRun:
         due = plan.filter(ranges.is_due())
-        answers = accepted(self.feed(due))
-        bars = ranges.bars_in_range(newest_bars(dated_bars(answers)), due)
+        bars = newest_bars_in_ranges(self.feed(due), due)
         needs = plan.withColumn("files_needed", ranges.is_due().cast("int"))
         return _report(folder, needs, self._write(folder, bars, layout))
 
@@ -254,5 +330,5 @@ class Ingest:
 
     def _write(self, folder: str, bars: DataFrame, layout: Layout) -> DataFrame:
         root = qualify(bars.sparkSession, self.stage)
-        results = write_named_files(layouts.arrange_in_files(bars, layout), root)
+        results = write_named_files(layouts.arrange_in_files(bars, layout), root, layout.gapless)
         return save(results, f"{folder}/files")

@@ -10,17 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.file_names import SUFFIX
-from barmill.hot_keys import greatest_per_key
+from barmill.hot_keys import filter_by_key, greatest_per_key
 from barmill.operators.conversion import loadable, rejected, validate
 from barmill.operators.history import keys_in_common
 from barmill.operators.ledger import file_results, files_to_load, is_loaded
 from barmill.operators.profiling import table_totals
-from barmill.schemas import BAR_KEY, FILE_VERSION, LEDGER, LOAD_FAILED, LOADED, VALUE_COLUMNS
-from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load
-from barmill.sources.file_writers import copy_conforming_files
+from barmill.schemas import (
+    BAR_KEY,
+    FILE_VERSION,
+    LEDGER,
+    LOAD_FAILED,
+    LOADED,
+    SUPERSEDED,
+    VALUE_COLUMNS,
+)
+from barmill.sources.bar_table import BY_MONTH, TRACED_BAR, BarTable, FileTable, Load, LoadedTable
+from barmill.sources.file_writers import CopyFolders, copy_conforming_files
+from barmill.sources.filesystem import exists
 from barmill.sources.stage import Stage
+from barmill.sources.versioned import Part
 from barmill.workspace import materialize, run_folder, save
 
+_HAS_SUPERSEDED = "has_superseded_files"
+
 
 class EmptyStageError(RuntimeError):
     """A load that would replace the table found no files. The table was not touched."""
@@ -45,16 +57,30 @@ class _Intake:
     results: DataFrame
 
 
+def _earlier(load: Load, dataset: str, schema: str) -> DataFrame:
+    return load.table.read_parts(load.base.parts(dataset), schema)
+
+
 def _take_files(load: Load, stage: Stage, force: bool, suffix: str = SUFFIX) -> DataFrame:
-    entries = load.base.parts("ledger")
-    ledger = load.table.read_parts(entries, LEDGER)
-    return files_to_load(stage.listing(), ledger, force or not entries, suffix)
+    if not load.base.parts("ledger"):
+        return stage.listing().filter(F.col("file_key").endswith(suffix))
+    return files_to_load(stage.listing(), _earlier(load, "ledger", LEDGER), force, suffix)
 
 
-def _take_in(load: Load, stage: Stage, files: DataFrame) -> _Intake:
+def _not_yet_quarantined(load: Load, rejects: DataFrame, files: DataFrame) -> DataFrame:
+    """A file without a loadable row is tried by every load, but its version is quarantined once."""
+    if not load.base.parts("quarantine"):
+        return rejects
+    origins = _earlier(load, "quarantine", "load_id bigint, file_key string").distinct()
+    versions = _earlier(load, "ledger", LEDGER).join(origins, origins.columns, "semi")
+    known = files.select(*FILE_VERSION).join(versions, list(FILE_VERSION), "semi")
+    return filter_by_key(rejects, known, "file_key", "anti")
+
+
+def _take_in(load: Load, stage: Stage, files: DataFrame, afresh: bool = False) -> _Intake:
     scan = stage.scan(files)
     rows = validate(scan.rows)
-    load.add_rejects(rejected(rows))
+    load.add_rejects(rejected(rows) if afresh else _not_yet_quarantined(load, rejected(rows), files))
     return _Intake(files, rows, file_results(files, rows, scan.unreadable))
 
 
@@ -82,19 +108,31 @@ def load_full_ingest(table: BarTable, stage: Stage, force: bool = False) -> Load
 
 
 def load_full_refresh(table: BarTable, stage: Stage) -> LoadResult:
-    """Replace the table's rows and its ledger by everything in the stage."""
+    """Replace the table's rows and its ledger by everything in the stage that is not superseded."""
     load = Load(table)
     files = _take_files(load, stage, force=True)
     if files.isEmpty():
         raise EmptyStageError("The stage holds no files to replace the table with.")
-    for dataset in ("bars", "ledger", "quarantine"):
+    for dataset in ("bars", "ledger", "quarantine", "latest_days"):
         load.retire(dataset)
-    intake = _take_in(load, stage, files)
+    if load.facts.get(_HAS_SUPERSEDED):
+        earlier = _earlier(load, "ledger", LEDGER)
+        load.append("ledger", earlier.filter(F.col("load_status") == SUPERSEDED))
+    intake = _take_in(load, stage, files, afresh=True)
     load.add_bars(loadable(intake.rows))
     load.add_file_results(intake.results)
     return _publish(load)
 
 
+def supersede(table: LoadedTable, files: DataFrame) -> LoadResult:
+    """Enter file versions into the ledger without their rows, so that no load takes them."""
+    load, none = Load(table), F.lit(0).cast("bigint")
+    load.facts[_HAS_SUPERSEDED] = True
+    entries = files.select(*FILE_VERSION, F.lit(SUPERSEDED).alias("load_status"))
+    load.add_file_results(entries.withColumn("rows_loaded", none))
+    return _publish(load)
+
+
 def _newest_per_day(intake: _Intake) -> tuple[DataFrame, set[str]]:
     """The loadable bar of each ticker and day from the newest file, and the months they lie in."""
     dated = loadable(intake.rows).join(intake.files.select("file_key", "last_modified"), "file_key")
@@ -123,15 +161,31 @@ def load_new_keys(
     return _publish(load)
 
 
+def _not_outdated(load: Load, winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged bars whose day the table does not already hold from a newer file."""
+    if not load.base.parts("ledger"):
+        return winners
+    age = ["last_modified", "file_key"]
+    origins = _earlier(load, "ledger", LEDGER).select("load_id", *age)
+    newest = greatest_per_key(stored.join(origins, ["load_id", "file_key"]), BAR_KEY, age)
+    held = newest.select(*BAR_KEY, F.struct(*age).alias("held"))
+    current = F.isnull("held") | (F.struct(*age) >= F.col("held"))
+    return materialize(winners.join(held, list(BAR_KEY), "left").filter(current), "current")
+
+
 def load_merge(
     table: BarTable, stage: Stage, force: bool = False, suffix: str = SUFFIX
 ) -> LoadResult:
-    """Upsert: a staged bar replaces all stored rows of its day. Other months are not rewritten."""
+    """Upsert: a staged bar replaces all stored rows of its day, unless one is from a newer file.
+
+    Other months are not rewritten.
+    """
     load = Load(table)
     intake = _take_in(load, stage, _take_files(load, stage, force, suffix))
     winners, months = _newest_per_day(intake)
     if months:
         affected = table.read_parts(load.retire("bars", months), TRACED_BAR)
+        winners = _not_outdated(load, winners, affected)
         load.add_bars(winners, carried_over=affected.join(winners, list(BAR_KEY), "left_anti"))
     load.add_file_results(_counting_only(winners, intake.results))
     return _publish(load)
@@ -145,7 +199,9 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
     load = Load(table)
     files = _take_files(load, stage, force)
     refused = F.isnotnull("error")
-    results = copy_conforming_files(files.withColumn("copy_path", table.copy_path())).select(
+    folders = {dataset: load.new_folder(dataset) for dataset in ("files", "ambiguous_files")}
+    named = files.withColumn("copy_name", table.copy_name(F.lit(load.load_id)))
+    results = copy_conforming_files(named, CopyFolders(*folders.values())).select(
         *FILE_VERSION,
         F.when(refused, LOAD_FAILED).otherwise(LOADED).alias("load_status"),
         F.col("n_rows").alias("rows_parsed"),
@@ -154,6 +210,9 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
         F.col("error").alias("first_error"),
     )
     load.add_file_results(results)
+    load.flush()
+    for dataset, folder in folders.items():
+        load.attach(dataset, [Part(folder, str(load.load_id))] if exists(folder) else [])
     return _publish(load)
 
 

@@ -1,4 +1,4 @@
-"""Keeping the bar table in shape: layout, compaction, duplicates, broken loads and gaps."""
+"""Keeping the bar table in shape: layout, compaction, duplicates, broken loads, gaps and splits."""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day, month_key
+from barmill.hot_keys import filter_by_key
 from barmill.operators import coverage, history
 from barmill.operators.conversion import loadable, reject_reason
+from barmill.operators.reconciliation import restatements
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.schemas import BAR_KEY, LEDGER, TABLE_BAR, TABLE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, QUARANTINED_ROW, TRACED_BAR, BarTable, Load, on_days
@@ -175,3 +177,42 @@ def repair_gaps(
     outcome = repairs.select(*day, F.lit(True).alias("repaired"), "response_id", "close_price")
     unrepaired = still_open.select(*day, F.lit(False).alias("repaired"))
     return GapRepair(outcome.unionByName(unrepaired, allowMissingColumns=True), requests)
+
+
+@dataclass(frozen=True)
+class Reload:
+    """Whether each stored day of the restated tickers was ``replaced``, and the rest to fetch."""
+
+    days: DataFrame
+    requests: DataFrame
+
+
+def reload_restated(table: BarTable, responses: DataFrame, reports: str) -> Reload:
+    """Replace the stored days of tickers whose prices were restated by the service's newest bars.
+
+    A day without a usable bar keeps its rows and becomes a request. No day is added.
+    """
+    folder = run_folder(table.spark, reports, "reload")
+    load, stored, key = Load(table), table.bars(), list(BAR_KEY)
+    served = materialize(newest_bars(dated_bars(accepted(responses))), "served")
+    closes = served.select("ticker", bar_day(), "close_price")
+    restated = restatements(closes.toDF("ticker", "trade_date", "source_close"), stored)
+    midnight = bar_day().cast("timestamp_ntz").alias("ohlc_date")
+    own_days = filter_by_key(stored, restated, "ticker").select("ticker", midnight).distinct()
+    # The table holds these tickers already, so their length is no reason to refuse a bar.
+    candidates = own_days.join(served, key, "left").withColumn(
+        "reject_reason", reject_reason(check_ticker=False)
+    )
+    days = save(candidates, f"{folder}/days")
+    ranges = days.dropna(subset="reject_reason").select("ticker", bar_day(), bar_day())
+    requests = save(ranges.toDF("ticker", "start_date", "end_date"), f"{folder}/requests")
+    fresh = loadable(days)
+    if months := BY_MONTH.partitions_of(fresh):
+        affected = table.read_parts(load.retire("bars", months), TRACED_BAR)
+        replaced = fresh.select("ticker", bar_day().alias("day"))
+        kept = affected.withColumn("day", bar_day()).join(replaced, replaced.columns, "left_anti")
+        load.add_bars(fresh, carried_over=kept.drop("day"))
+        load.add_unstaged_result(f"{folder}/days", fresh)
+        load.commit()
+    outcome = bar_day().alias("trade_date"), F.isnull("reject_reason").alias("replaced")
+    return Reload(days.select("ticker", *outcome), requests)

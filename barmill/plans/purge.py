@@ -1,66 +1,112 @@
 """Clearing a stage of the files that have been loaded.
 
 This package never deletes files that it did not make. It works out which ones can go and confirms
-the result; the owner of the stage supplies the function that removes one.
+the result; the owner of the stage supplies the function that removes a batch of them.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.hot_keys import number_rows
 from barmill.operators.ledger import loaded_versions
+from barmill.plans.load import LoadResult, load_full_ingest
 from barmill.schemas import FILE_VERSION
+from barmill.sources.bar_table import BarTable
 from barmill.sources.stage import Stage
-from barmill.workspace import run_folder, save, share_out_files
+from barmill.workspace import run_folder, save, task_count
 
-# Takes a key with the size and time at which it was loaded, so that it can spare a newer version.
-Remover = Callable[[str, int, datetime], None]
+# The most keys that object stores take in one delete request.
+BATCH_SIZE = 1000
 
 
-def _apply(remove: Remover, files: DataFrame) -> DataFrame:
-    def attempt(file: dict) -> str | None:
+class LoadedObject(NamedTuple):
+    """A key with the size and time at which it was loaded, so that a newer version can be spared."""
+
+    file_key: str
+    size_bytes: int
+    last_modified: datetime
+
+
+# Carries out one delete request, and gives the error of each key that it could not remove.
+Remover = Callable[[list[LoadedObject]], Mapping[str, str]]
+
+
+def _apply(remove: Remover, batches: DataFrame) -> DataFrame:
+    def request(batch: pa.Table) -> pa.Table:
+        objects = sorted(LoadedObject(**row) for row in batch.select(FILE_VERSION).to_pylist())
+        keys = [loaded.file_key for loaded in objects]
         try:
-            remove(*(file[name] for name in FILE_VERSION))
+            errors = remove(objects)
         except Exception as error:
-            return f"{type(error).__name__}: {error}"
-        return None
-
-    def attempt_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            errors = pa.array(map(attempt, batch.to_pylist()), pa.string())
-            yield batch.select(["file_key"]).append_column("error", errors)
+            errors = dict.fromkeys(keys, f"{type(error).__name__}: {error}")
+        return pa.table({"file_key": keys, "error": pa.array(map(errors.get, keys), pa.string())})
 
-    return share_out_files(files).mapInArrow(attempt_all, "file_key string, error string")
+    shares = batches.repartition(task_count(batches), "batch_no")
+    return shares.groupBy("batch_no").applyInArrow(request, "file_key string, error string")
 
 
 def purge_stage(
-    stage: Stage, ledger: DataFrame, reports: str, remove: Remover | None = None
+    stage: Stage,
+    ledger: DataFrame,
+    reports: str,
+    remove: Remover | None = None,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Give every object of the stage an ``outcome``, and an ``error`` if it could not be removed.
 
-    Only the very version that the ledger shows as loaded may go. Without ``remove`` nothing is
-    touched and such objects are ``PURGEABLE``. With it, tasks call it for each of them, and a new
-    listing decides between ``DELETED`` and ``KEPT``.
+    Only the very version that the ledger shows as loaded may go. Such objects get a ``batch_no``
+    in the order of their keys. Without ``remove`` nothing is touched and they are ``PURGEABLE``.
+    With it, tasks call it for each batch, and a new listing decides between ``DELETED`` and ``KEPT``.
     """
     folder = run_folder(ledger.sparkSession, reports, "purge")
-    loaded = loaded_versions(ledger).withColumn("purgeable", F.lit(True))
-    listed = stage.listing().select(*FILE_VERSION)
-    plan = save(listed.join(loaded, list(FILE_VERSION), "left"), f"{folder}/plan")
+    listed = save(stage.listing().select(*FILE_VERSION), f"{folder}/listing")
+    loaded = listed.join(loaded_versions(ledger), list(FILE_VERSION), "left_semi")
+    batch_no = (F.floor(F.col("position") / batch_size) + 1).alias("batch_no")
+    batches = number_rows(loaded, ["file_key"]).select(*FILE_VERSION, batch_no)
+    plan = listed.join(batches, list(FILE_VERSION), "left")
     if remove is None:
-        outcome = F.when(F.col("purgeable"), "PURGEABLE").otherwise("KEPT")
-        no_error = F.lit(None).cast("string")
-        return plan.select(*FILE_VERSION, outcome.alias("outcome"), no_error.alias("error"))
-    attempts = save(_apply(remove, plan.filter("purgeable")), f"{folder}/attempts")
+        outcome = F.when(F.isnull("batch_no"), "KEPT").otherwise("PURGEABLE")
+        return plan.withColumns({"outcome": outcome, "error": F.lit(None).cast("string")})
+    attempts = save(_apply(remove, batches), f"{folder}/attempts")
     left = stage.listing().select("file_key", F.lit(True).alias("left"))
-    return (
+    outcomes = (
         plan.join(left, "file_key", "left")
         .join(attempts, "file_key", "left")
         .select(
-            *FILE_VERSION,
+            *plan.columns,
             F.when(F.col("left"), "KEPT").otherwise("DELETED").alias("outcome"),
             F.when(F.col("left"), F.col("error")).alias("error"),
         )
     )
+    return save(outcomes, f"{folder}/outcomes")
+
+
+def drain_stage(
+    table: BarTable, stage: Stage, reports: str, remove: Remover | None = None
+) -> tuple[LoadResult, DataFrame]:
+    """Load the new files and only then purge the stage, so a stop in between loses nothing."""
+    load = load_full_ingest(table, stage)
+    return load, purge_stage(stage, table.ledger(), reports, remove)
+
+
+def batch_report(load: LoadResult, outcomes: DataFrame) -> DataFrame:
+    """Each delete request with its keys, the bytes that it freed and the rows just loaded from it."""
+    deleted = F.col("outcome") == "DELETED"
+    return (
+        outcomes.dropna(subset="batch_no")
+        .join(load.files.select("file_key", "rows_loaded"), "file_key", "left")
+        .groupBy("batch_no")
+        .agg(
+            F.count("*").alias("n_objects"),
+            F.min("file_key").alias("first_key"),
+            F.max("file_key").alias("last_key"),
+            F.sum(F.when(deleted, F.col("size_bytes")).otherwise(0)).alias("bytes_freed"),
+            F.sum(F.coalesce("rows_loaded", F.lit(0))).alias("rows_appended"),
+        )
+        .withColumn("objects_left", outcomes.agg(F.count_if(~deleted)).scalar())
+    )

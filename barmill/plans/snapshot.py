@@ -1,22 +1,17 @@
 """Capturing a live stage, table or log folder as tables of a dataset folder, for the queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barmill.operators.manifest import parquet_objects
-from barmill.schemas import DATASET_TABLES
 from barmill.sources.bar_table import BarTable
-from barmill.sources.datasets import table_path
+from barmill.sources.datasets import write_table
 from barmill.sources.log_files import read_log_files
 from barmill.sources.stage import Stage
 
 
 def _write_tables(data_dir: str, **tables: DataFrame) -> list[str]:
     for name, rows in tables.items():
-        fields = StructType.fromDDL(DATASET_TABLES[name])
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        declared.write.parquet(table_path(data_dir, name))
+        write_table(rows, data_dir, name)
     return list(tables)
 
 

@@ -26,7 +26,7 @@ class Verification:
     """The verdict on a stage. ``checks`` has each check's status and figures under its name.
 
     ``folder`` keeps this as ``report.json``, beside the tables ``files`` (every checked file with
-    its verdict and error) and ``tickers`` (sorted).
+    its verdict, ranges and error) and ``tickers`` (sorted).
     """
 
     folder: str
@@ -39,7 +39,7 @@ class Verification:
 
 
 def check_files(files: DataFrame, report: str) -> DataFrame:
-    """Grade every given file, and keep the verdicts with the column names and types at a path."""
+    """Grade every given file, and keep the verdicts with the columns and ranges at a path."""
     return save(stage_checks.grade_files(inspect_files(files)), report)
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_now
+from barmill.operators.ledger import files_to_load
 from barmill.plans.ingest import Ingest, IngestRun
-from barmill.plans.load import LoadResult, load_add_files, load_full_ingest
+from barmill.plans.load import LoadResult, load_add_files, load_full_ingest, supersede
 from barmill.plans.verification import Verification, verify_stage
+from barmill.schemas import FILE_VERSION
 from barmill.sources.bar_table import FileTable, LoadedTable
 from barmill.sources.filesystem import exists, write_json
 from barmill.sources.stage import FolderStage
 from barmill.sources.versioned import Change
+from barmill.workspace import materialize
 
 _LOADED_THROUGH = "ingest_runs_loaded"
 
@@ -30,11 +33,16 @@ class VerifiedIngest:
 
 
 def ingest_then_verify(
-    ingest: Ingest, tickers: DataFrame, stored_bars: DataFrame, run_date: date
+    ingest: Ingest,
+    tickers: DataFrame,
+    stored_bars: DataFrame,
+    run_date: date,
+    inventory: DataFrame | None = None,
 ) -> VerifiedIngest:
     """Run the incremental ingest and verify the stage, whatever became of the ingest.
 
-    The verdict is about the stage alone. Both outcomes go to ``run.json`` in its folder.
+    The verdict is about the stage alone. Both outcomes go to ``run.json`` in its folder. An
+    ``inventory`` of the stage from before the run spares listing it.
     """
     try:
         run = ingest.increment(tickers, stored_bars, run_date)
@@ -42,32 +50,54 @@ def ingest_then_verify(
     except Exception as error:
         _log.exception("The ingest failed; verifying the stage all the same.")
         run, outcome = None, {"status": "crashed", "error": type(error).__name__}
-    stage = FolderStage(tickers.sparkSession, ingest.stage)
+    if run and inventory is not None:
+        untouched = inventory.join(run.files, "file_key", "left_anti").select(*FILE_VERSION)
+        inventory = untouched.union(run.files.select(*FILE_VERSION))
+    stage = FolderStage(tickers.sparkSession, ingest.stage, inventory)
     verification = verify_stage(stage, utc_now(), ingest.reports)
     write_json(f"{verification.folder}/run.json", {"ingest": outcome, **asdict(verification)})
     return VerifiedIngest(run, verification)
 
 
+def _load(table: LoadedTable, stage: str, files: DataFrame) -> LoadResult:
+    load = load_add_files if isinstance(table, FileTable) else load_full_ingest
+    return load(table, FolderStage(table.spark, stage, inventory=files))
+
+
+def _catch_up(ingest: Ingest, table: LoadedTable, listing: DataFrame) -> None:
+    """Load what earlier runs have staged, but for the tickers that they left incomplete."""
+    leftovers = materialize(ingest.leftovers(files_to_load(listing, table.ledger())), "leftovers")
+    if not leftovers.isEmpty():
+        supersede(table, leftovers)
+    _load(table, ingest.stage, listing)
+
+
 def ingest_and_load(
-    ingest: Ingest, tickers: DataFrame, table: LoadedTable, run_date: date
+    ingest: Ingest,
+    tickers: DataFrame,
+    table: LoadedTable,
+    run_date: date,
+    inventory: DataFrame | None = None,
 ) -> tuple[IngestRun, LoadResult]:
     """Stage and load each ticker's new days, so that its high-water mark moves forward.
 
-    If any run has staged files since the last complete cycle, the whole stage is loaded before
-    planning. Otherwise a restart on a later day would stage the same bars again under other names.
-    An undisturbed cycle loads just its own files and never lists the stage.
+    A ticker's files are loaded only if its run finished and wrote all of them. Otherwise its mark
+    stays, its days are staged again, and the ledger marks the leftovers as superseded.
+
+    If any run has staged files since the last complete cycle, the stage, or its ``inventory``, is
+    loaded before planning. Otherwise a restart on a later day would stage the same bars again under
+    other names. An undisturbed cycle loads just its own files and never lists the stage.
     """
     spark = table.spark
-    load_from = load_add_files if isinstance(table, FileTable) else load_full_ingest
-    stage = FolderStage(spark, ingest.stage)
+    stage = FolderStage(spark, ingest.stage, inventory)
     caught_up = table.current().facts.get(_LOADED_THROUGH) == ingest.history_digest(spark)
     if not caught_up and exists(stage.root):
-        load_from(table, stage)
+        _catch_up(ingest, table, stage.listing())
     table.remember_latest_days()
     run = ingest.increment(tickers, table.latest_days(), run_date)
-    load = load_from(table, FolderStage(spark, ingest.stage, inventory=run.files))
-    # A file that could not be read just now must be found again by the next cycle.
-    if load.files.filter(F.col("rows_parsed") == 0).isEmpty():
+    load = _load(table, ingest.stage, run.complete_files())
+    # Leftovers, and a file that could not be read just now, must be found by the next cycle.
+    if not run.summary.files_failed and load.files.filter(F.col("rows_parsed") == 0).isEmpty():
         change = Change(table)
         change.facts[_LOADED_THROUGH] = ingest.history_digest(spark)
         change.commit()

@@ -7,6 +7,8 @@ NOW = datetime(2025, 9, 13, 20)
 LAST_TRADING_DAY = date(2025, 9, 12)
 PREVIOUS_LOAD = datetime(2025, 9, 6)
 AUDIT_MOMENT = datetime(2025, 8, 16)
+STREAM_START = datetime(2025, 8, 16)
+LAST_FULL_MONTH = date(2025, 8, 1)
 FIRST_TEST_MONTH = date(2025, 3, 1)
 
 # The periods of the backfills, ends included.

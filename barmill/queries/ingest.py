@@ -1,16 +1,18 @@
 """Planning requests, reading responses and staging their bars."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.times import month_key
-from barmill.operators import layouts, ranges, responses
+from barmill.operators import layouts, ranges, responses, run_logs
 from barmill.operators.profiling import span_and_close_sum
 from barmill.plans import weekly
 from barmill.plans.fetch import fetch, final_outcomes
 from barmill.plans.ingest import Ingest, IngestRun, landed_feed
+from barmill.plans.records import RunRecords
 from barmill.plans.screening import gate_responses
 from barmill.queries import defaults
 from barmill.queries.defaults import RUN_DATE, Period
@@ -37,12 +39,13 @@ def _scratch_ingest(spark: SparkSession, data_dir: str) -> Ingest:
 
 
 def _files_as_read_back(run: IngestRun, *extra: Column) -> DataFrame:
-    rows = read_files(run.files).withColumnRenamed("file_key", "file_name")
-    return rows.groupBy("file_name", "ticker").agg(*span_and_close_sum(), *extra)
+    rows = read_files(run.files, ["ticker", "ohlc_date", "close_price"])
+    file = F.col("file_key").alias("file_name")
+    return rows.groupBy(file, "ticker").agg(*span_and_close_sum(), *extra)
 
 
 def _months_as_read_back(run: IngestRun) -> DataFrame:
-    stored = read_files(run.files).groupBy("file_key").agg(F.count("*").alias("rows_kept"))
+    stored = read_files(run.files, ["ticker"]).groupBy("file_key").agg(F.count("*").alias("rows_kept"))
     return run.months.join(stored, "file_key", "left").fillna({"rows_kept": 0})
 
 
@@ -100,9 +103,8 @@ def month_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_in_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The newest landed bar of every day that a ticker is due: what the next run would stage."""
-    landed = responses.dated_bars(responses.accepted(_responses(spark, data_dir)))
-    newest = responses.newest_bars(landed).drop("bar_no")
-    return ranges.bars_in_range(newest, incremental_ranges(spark, data_dir, run_date))
+    due = incremental_ranges(spark, data_dir, run_date)
+    return responses.newest_bars_in_ranges(_responses(spark, data_dir), due).drop("bar_no")
 
 
 def monthly_buckets(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -126,6 +128,19 @@ def incremental_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return _files_as_read_back(run)
 
 
+def scheduled_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The weekly job with its records: each ticker's steps and the run's report, from its log."""
+    records = RunRecords(spark, scratch_folder(spark, "records"), "companies")
+    ingest = replace(_scratch_ingest(spark, data_dir), records=records)
+    ingest.increment(_tickers(spark, data_dir), read_table(spark, data_dir, "daily_bars"), run_date)
+    runs, logs = records.table("ingest_runs"), records.table("run_logs")
+    # These records hold one run, and so one report.
+    report = F.broadcast(run_logs.success_reports(runs, logs))
+    steps = run_logs.increment_steps(logs)
+    totals = "total_tickers", "successful_tickers", "failed_tickers", "success_rate", "date_range"
+    return steps.join(report, "run_id").select(*steps.columns[1:], *totals)
+
+
 def backfill_yearly_files(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

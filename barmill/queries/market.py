@@ -9,6 +9,7 @@ from barmill.analytics import (
     factor,
     forecast,
     market,
+    momentum,
     peers,
     prices,
     profiles,
@@ -16,8 +17,10 @@ from barmill.analytics import (
     trend,
 )
 from barmill.analytics.vectors import return_vectors
-from barmill.queries.defaults import FIRST_TEST_MONTH, LAST_TRADING_DAY
+from barmill.operators.coverage import price_panel
+from barmill.queries.defaults import FIRST_TEST_MONTH, LAST_FULL_MONTH, LAST_TRADING_DAY
 from barmill.sources.datasets import read_table, read_tables
+from barmill.sources.universe import universe
 from barmill.workspace import scratch_folder
 
 
@@ -38,6 +41,22 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_moves(_closes(spark, data_dir))
 
 
+def calendar_price_panel(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_TRADING_DAY
+) -> DataFrame:
+    """Every company on every trading day, with its last known close and how stale that is."""
+    companies, calendar = read_tables(spark, data_dir, "companies", "trading_days")
+    closes = _closes(spark, data_dir).join(universe(companies), "ticker")
+    return price_panel(closes, calendar, last_day)
+
+
+def momentum_backtest(
+    spark: SparkSession, data_dir: str, last_month: date = LAST_FULL_MONTH
+) -> DataFrame:
+    """What five portfolios earn that are sorted anew each month by their past year's return."""
+    return momentum.momentum_backtest(_closes(spark, data_dir), last_month)
+
+
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and yearly bars."""
     return prices.resample(_days(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators import call_audits, run_logs, run_outcomes
+from barmill.operators import call_audits, lineage, run_logs, run_outcomes
 from barmill.sources.datasets import read_table, read_tables
 from barmill.workspace import spread
 
@@ -46,6 +46,12 @@ def failure_streaks(spark: SparkSession, data_dir: str, job_name: str = "increme
     return run_outcomes.failure_streaks(spread(responses), runs_of_job)
 
 
+def upload_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load that took each uploaded file, or else whether it waits, was replaced or vanished."""
+    tables = read_tables(spark, data_dir, "run_logs", "load_runs", "load_results", "stage_objects")
+    return lineage.upload_lineage(*tables)
+
+
 def run_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's permitted range of days, and the calls that went outside it."""
     return call_audits.fetch_windows(*read_tables(spark, data_dir, "ingest_runs", "api_responses"))

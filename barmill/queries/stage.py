@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from barmill.functions import file_names
 from barmill.functions.numbers import zero_if_null
 from barmill.operators import manifest, profiling
+from barmill.operators.stage_checks import PASSED
 from barmill.plans.screening import scan_stage
 from barmill.plans.upgrade import upgrade_stage
 from barmill.plans.verification import check_files, verify_stage
 from barmill.queries.defaults import NOW
 from barmill.sources.datasets import read_table, read_tables
+from barmill.sources.parquet_files import RANGE_COLUMNS
 from barmill.sources.stage import BlobStage
 from barmill.sources.universe import universe
 from barmill.workspace import scratch_folder, spread
@@ -96,6 +98,14 @@ def file_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("file_key", *shape, "status", "strict_status")
 
 
+def format_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged file's format status, with the ticker and the ranges found in its bytes."""
+    files = manifest.parquet_objects(_raw_stage(spark, data_dir).listing())
+    n_rows = F.when(F.col("status") == PASSED, F.col("n_rows")).alias("n_rows")
+    graded = check_files(files, scratch_folder(spark, "reports"))
+    return graded.select("file_key", "status", n_rows, "first_ticker", *RANGE_COLUMNS)
+
+
 def stage_verification(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The checks of contents, format and freshness in one row, with a verdict and an exit code."""
     verdict = verify_stage(_raw_stage(spark, data_dir), now, scratch_folder(spark, "reports"))

@@ -1,15 +1,21 @@
 """The dataset's tables read as streams into fresh tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.functions.times import bar_day
-from barmill.schemas import VALUE_COLUMNS
+from barmill.functions.numbers import zero_if_null
+from barmill.functions.times import bar_day, wall_time
+from barmill.plans.load import load_full_ingest
+from barmill.queries.defaults import STREAM_START
+from barmill.schemas import LOAD_FAILED, LOADED, VALUE_COLUMNS
 from barmill.sources.bar_table import BarTable
 from barmill.sources.datasets import read_table
+from barmill.sources.stage import BlobStage
 from barmill.streaming import bars, monitors
 from barmill.streaming.arrivals import stream_table
-from barmill.workspace import scratch_folder
+from barmill.workspace import scratch_folder, spread
 
 
 def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +36,31 @@ def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_file_arrivals(
+    spark: SparkSession, data_dir: str, stream_start: datetime = STREAM_START
+) -> DataFrame:
+    """Bulk-load the older raw files, stream all of them into the same table, and account for each."""
+    table = BarTable(spark, scratch_folder(spark, "table"))
+    blobs = spread(read_table(spark, data_dir, "raw_files"))
+    older = blobs.filter(F.col("last_modified") < wall_time(stream_start))
+    bulk = load_full_ingest(table, BlobStage(older))
+    bars.load_arriving_blobs(stream_table(spark, data_dir, "raw_files"), table)
+    tried = table.ledger().groupBy("file_key").agg(F.max("rows_parsed").alias("rows_parsed"))
+    stored = (
+        table.traced_bars()
+        .groupBy("file_key")
+        .agg(
+            F.count("*").alias("rows_loaded"),
+            F.sum("close_price").alias("close_sum"),
+            F.when(F.min("load_id") == bulk.load_id, "bulk").otherwise("stream").alias("loaded_by"),
+        )
+    )
+    status = F.when(F.isnull("loaded_by"), LOAD_FAILED).otherwise(LOADED).alias("load_status")
+    totals = map(zero_if_null, ("rows_loaded", "close_sum"))
+    accounts = tried.join(stored, "file_key", "left")
+    return accounts.select("file_key", "rows_parsed", *totals, status, "loaded_by")
+
+
 def stream_incremental_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the arriving bars beyond each ticker's moving mark, and count the late ones."""
     table = bars.IncrementTable(spark, scratch_folder(spark, "table"))
@@ -57,7 +88,7 @@ def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price service hour by hour: calls, throttling, errors and response time."""
     table = monitors.HealthTable(spark, scratch_folder(spark, "table"))
     monitors.watch_service(stream_table(spark, data_dir, "api_responses"), table)
-    return table.hours()
+    return table.rows()
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,17 @@ def gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table = BarTable.clone(spark, f"{folder}/table", table_path(data_dir, "daily_bars"))
     calendar, responses = read_tables(spark, data_dir, "trading_days", "api_responses")
     return maintenance.repair_gaps(table, calendar, spread(responses), f"{folder}/reports").gaps
+
+
+def reload_restated_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the history of tickers whose prices were restated, and sum up each of them."""
+    folder = scratch_folder(spark, "reload")
+    table = BarTable.clone(spark, f"{folder}/table", table_path(data_dir, "daily_bars"))
+    responses = spread(read_table(spark, data_dir, "api_responses"))
+    days = maintenance.reload_restated(table, responses, f"{folder}/reports").days
+    counts = days.groupBy("ticker").agg(
+        F.count_if("replaced").alias("days_replaced"),
+        F.count_if(~F.col("replaced")).alias("days_open"),
+    )
+    totals = F.count("*").alias("n_rows"), F.sum("close_price").alias("close_sum")
+    return counts.join(table.bars().groupBy("ticker").agg(*totals), "ticker")

@@ -22,6 +22,8 @@ FULL_INGEST = "FULL_INGEST"
 ADD_FILES_COPY = "ADD_FILES_COPY"
 LOADED = "LOADED"
 LOAD_FAILED = "LOAD_FAILED"
+# A file that no load may take, because its days were staged again.
+SUPERSEDED = "SUPERSEDED"
 
 RESPONSE_BODY = (
     "struct<status: string, results: array<struct<"

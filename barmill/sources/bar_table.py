@@ -17,12 +17,14 @@ from barmill.schemas import (
     LEDGER,
     LOAD_RUN,
     LOADED,
+    STAGED_BAR,
     STAGED_ROW,
     TABLE_BAR,
     TABLE_COLUMNS,
 )
 from barmill.sources.filesystem import qualify
 from barmill.sources.parquet_files import read_files
+from barmill.sources.stage import FolderStage
 from barmill.sources.versioned import Change, Part, Partitioning, Version, VersionedTable
 
 BY_MONTH = Partitioning({"bar_year": "year(ohlc_date)", "bar_month": "month(ohlc_date)"}, BAR_KEY)
@@ -146,30 +148,40 @@ class BarTable(LoadedTable):
 class FileTable(LoadedTable):
     """Staged files added as they are, so that the rows keep the staged types.
 
-    The ledger says which files are in the table, so reading it needs no listing of them.
+    Each load has a folder of its own, in which a file is named after a digest of its key.
     """
 
     mode = ADD_FILES_COPY
 
-    def copy_path(self) -> Column:
-        """Where the table keeps the file version that a row names."""
-        size, modified = (F.col(name).cast("string") for name in ("size_bytes", "last_modified"))
-        digest = F.sha2(F.concat_ws("/", size, modified, "file_key"), 256)
-        folder = F.lit(f"{self.root}/files")
-        return F.concat_ws("/", folder, F.substring(digest, 1, 2), F.concat(digest, F.lit(SUFFIX)))
+    @staticmethod
+    def copy_name(load_id: Column) -> Column:
+        """What a load calls its copy of the file that a row names."""
+        return F.concat(load_id.cast("string"), F.lit("-"), F.sha2("file_key", 256), F.lit(SUFFIX))
 
     def bars(self, after_load: int | None = None) -> DataFrame:
-        """The stored bars with their ``load_id`` and the ``file_key`` that they came from."""
-        # A forced load adds a file again, so the rows travel under load id and key together.
-        entry = F.concat_ws("/", "load_id", "file_key")
-        added = _after(after_load, self.ledger()).filter(F.col("load_status") == LOADED)
-        rows = read_files(added.withColumns({"file_path": self.copy_path(), "file_key": entry}))
-        load_id = F.substring_index("file_key", "/", 1)
-        return rows.select(
-            *BAR_COLUMNS,
-            load_id.cast("bigint").alias("load_id"),
-            F.substr("file_key", F.length(load_id) + 2).alias("file_key"),
+        """The stored bars with their ``load_id`` and the ``file_key`` that they came from.
+
+        This is a plain Parquet scan. The ledger is joined only if ``file_key`` is asked for.
+        """
+        version = self.current()
+
+        def parts(dataset: str) -> list[Part]:
+            return [part for part in version.parts(dataset) if int(part.partition) > (after_load or 0)]
+
+        copy = F.col("_metadata.file_name").alias("copy_name")
+        columns = (F.col(name.upper()).alias(name) for name in BAR_COLUMNS)
+        rows = self.read_parts(parts("files"), STAGED_BAR.upper()).select(*columns, copy)
+        for part in parts("ambiguous_files"):
+            decoded = read_files(FolderStage(self.spark, part.path).listing())
+            rows = rows.union(decoded.select(*BAR_COLUMNS, "file_key"))
+        keys = (
+            _after(after_load, self.read_parts(version.parts("ledger"), LEDGER))
+            .groupBy(self.copy_name(F.col("load_id")).alias("copy_name"))
+            .agg(F.min("file_key").alias("file_key"))
+            .hint("rebalance")
         )
+        load_id = F.substring_index("copy_name", "-", 1).cast("bigint").alias("load_id")
+        return rows.join(keys, "copy_name", "left").select(*BAR_COLUMNS, load_id, "file_key")
 
 
 def open_table(spark: SparkSession, root: str) -> LoadedTable:

@@ -1,6 +1,8 @@
 """A dataset folder: the tables of one installation, each stored as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barmill.schemas import DATASET_TABLES
 
@@ -18,3 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str, mode: str = "error") -> None:
+    """Start a table, or with the mode ``append`` add to it, in its declared schema."""
+    fields = StructType.fromDDL(DATASET_TABLES[name])
+    declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    declared.write.parquet(table_path(data_dir, name), mode)

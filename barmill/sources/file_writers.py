@@ -6,6 +6,7 @@ appears only when complete, so a task that is lost or runs twice leaves nothing
 
 import shutil
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -14,13 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.schemas import BAR_COLUMNS, FILE_VERSION, LISTING, STAGED_FILE
 from barmill.sources.filesystem import atomic_output, child, file_info, version_of
 from barmill.sources.parquet_files import (
     FILE_ERRORS,
+    PIECE_BYTES,
     count_decoded_rows,
     has_staged_column,
+    inspect_files,
     open_content,
 )
 from barmill.workspace import share_out_files
@@ -40,6 +44,13 @@ _WRITE_RESULT = pa.schema(
 )
 
 
+class CopyFolders(NamedTuple):
+    """Where copies go. Spark cannot read a file in which two columns differ only in case."""
+
+    plain: str
+    ambiguous: str
+
+
 class _PlannedFile(NamedTuple):
     file_key: str
     file_ticker: str
@@ -75,18 +86,24 @@ def _write_file(root: str, file: _PlannedFile, slices: Iterable[pa.RecordBatch])
     return {"file_key": file.file_key, "ticker": file.file_ticker, **outcome}
 
 
-def write_named_files(bars: DataFrame, root: str) -> DataFrame:
+def write_named_files(bars: DataFrame, root: str, gapless: bool = False) -> DataFrame:
     """Write staged bars to the file that their ``file_key`` names, replacing one of that name.
 
     The rows of a file must follow each other within one partition, and all give its ``file_ticker``
     and its number of ``file_rows``. They are streamed to it, so a file need not fit in memory. A
-    file that fails has an ``error`` and does not stop the others.
+    file that fails has an ``error`` and does not stop the others, unless the files are to be
+    ``gapless``: then the files of its ticker that follow it are not written either.
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
+        results, failure = [], None
         for file, slices in groupby(_slices_by_file(batches), key=itemgetter(0)):
-            results.append(_write_file(root, file, map(itemgetter(1), slices)))
+            if gapless and failure and failure["ticker"] == file.file_ticker:
+                held_back = f"Held back, because {failure['file_key']} failed."
+                results.append(failure | {"file_key": file.file_key, "error": held_back})
+            else:
+                results.append(_write_file(root, file, map(itemgetter(1), slices)))
+                failure = results[-1] if "error" in results[-1] else None
             if len(results) == _RESULTS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(results, _WRITE_RESULT)
                 results = []
@@ -99,32 +116,42 @@ def write_named_files(bars: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _copy_if_conforming(file: dict[str, Any]) -> tuple[int, str | None]:
-    try:
-        with open_content(file) as content:
+def _copy_if_conforming(file: dict[str, Any], folders: CopyFolders) -> tuple[int, str | None]:
+    """Only bad content refuses a file. An error in reading or writing its bytes fails the task."""
+    if file.get("error"):
+        return 0, file["error"]
+    with ExitStack() as stack:
+        try:
+            content = stack.enter_context(open_content(file))
             parquet = pq.ParquetFile(content)
             schema = parquet.schema_arrow
             lacking = [field.name for field in STAGED_FILE if not has_staged_column(schema, field)]
             if lacking:
                 return 0, f"Missing or mistyped columns: {', '.join(lacking)}"
-            n_rows = count_decoded_rows(parquet, range(parquet.num_row_groups))
-            content.seek(0)
-            with atomic_output(file["copy_path"]) as target:
-                shutil.copyfileobj(content, target)
-    except FILE_ERRORS as error:
-        return 0, str(error)
+            row_groups = range(parquet.num_row_groups)
+            n_rows = file.get("n_rows") or count_decoded_rows(parquet, row_groups)
+        except FILE_ERRORS as error:
+            return 0, str(error)
+        namesakes = sum(name.upper() in STAGED_FILE.names for name in schema.names)
+        folder = folders.plain if namesakes == len(STAGED_FILE) else folders.ambiguous
+        content.seek(0)
+        with atomic_output(child(folder, file["copy_name"])) as target:
+            shutil.copyfileobj(content, target)
     return n_rows, None
 
 
-def copy_conforming_files(files: DataFrame) -> DataFrame:
-    """Copy each sound file in the staged schema to its ``copy_path``, byte for byte.
+def copy_conforming_files(
+    files: DataFrame, folders: CopyFolders, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Copy each sound file in the staged schema under its ``copy_name``, byte for byte.
 
-    Gives every file's version with ``n_rows``, and an ``error`` if it was refused.
+    Gives every file's version with ``n_rows``, and an ``error`` if it was refused. A file of more
+    than ``piece_bytes`` is checked by several tasks before one of them copies it.
     """
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [_copy_if_conforming(file) for file in batch.to_pylist()]
+            results = [_copy_if_conforming(file, folders) for file in batch.to_pylist()]
             yield (
                 batch.select(FILE_VERSION)
                 .append_column("n_rows", pa.array([n_rows for n_rows, _ in results], pa.int64()))
@@ -132,5 +159,7 @@ def copy_conforming_files(files: DataFrame) -> DataFrame:
             )
 
     if "file_bytes" not in files.columns:
-        files = share_out_files(files)
+        checked = inspect_files(files.filter(F.col("size_bytes") > piece_bytes), piece_bytes)
+        verdicts = checked.select("file_key", "n_rows", "error")
+        files = share_out_files(files.join(verdicts, "file_key", "left"))
     return files.mapInArrow(copy, f"{LISTING}, n_rows bigint, error string")

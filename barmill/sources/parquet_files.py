@@ -7,7 +7,8 @@ that, so Spark distributes the files and Arrow decodes them inside the tasks.
 A frame of files has ``file_key`` and ``size_bytes``, and either ``file_path`` or ``file_bytes``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
@@ -17,26 +18,50 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barmill.functions.times import EARLIEST_EPOCH_MS, LATEST_EPOCH_MS
 from barmill.hot_keys import filter_by_key
-from barmill.schemas import BAR_COLUMNS, STAGED_FILE, STAGED_ROW
+from barmill.schemas import BAR_COLUMNS, PRICE_COLUMNS, STAGED_FILE, STAGED_ROW
 from barmill.sources.filesystem import open_file
 from barmill.workspace import materialize, materialize_if_large, share_out_files
 
 # A larger file is shared out among several tasks, by row groups.
 PIECE_BYTES = 64 * 1024 * 1024
-# What one bad file can raise. Running out of memory is not its fault and fails the task.
+# What bad content can raise. Failing storage or memory is not the file's fault and fails the task.
 FILE_ERRORS = (OSError, ValueError, NotImplementedError)
 
 _BATCH_ROWS = 10_000
 _DECODED_COLUMNS = ["file_key", "row_no", *BAR_COLUMNS, "error"]
+# The ranges in a file's profile: their type, and the columns that they span.
+_RANGES = {
+    "date": (pa.date32(), ["OHLC_DATE"]),
+    "price": (pa.float64(), [name.upper() for name in PRICE_COLUMNS]),
+    "volume": (pa.float64(), ["TRADING_VOLUME"]),
+}
+RANGE_COLUMNS = [f"{end}_{name}" for name in _RANGES for end in ("min", "max")]
+_FINDING = pa.schema(
+    [
+        ("file_key", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("n_rows", pa.int64()),
+        ("column_names", pa.list_(pa.string())),
+        ("column_types", pa.list_(pa.string())),
+        ("first_ticker", pa.string()),
+        *((column, _RANGES[column[4:]][0]) for column in RANGE_COLUMNS),
+        ("error", pa.string()),
+    ]
+)
 
 ColumnMatcher = Callable[[pa.Table, pa.Field], pa.ChunkedArray | None]
 
 
+class StorageError(RuntimeError):
+    """A file could not be reached. That says nothing about its content, so Spark tries again."""
+
+
 @dataclass(frozen=True)
 class Scan:
     """The rows of the readable files, and ``file_key`` and ``error`` of the others."""
@@ -101,6 +126,38 @@ def _each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         yield from batch.to_pylist()
 
 
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors can be told from Arrow's complaints about what was read."""
+
+    def __init__(self, location: str):
+        self._location, self._file = location, None
+        with self._reaching():
+            self._file = open_file(location)
+            self.size = self._file.size()
+
+    @contextmanager
+    def _reaching(self) -> Iterator[None]:
+        try:
+            yield
+        except OSError as error:
+            raise StorageError(f"Cannot reach {self._location}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        with self._reaching():
+            return self._file.read(None if size < 0 else size)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
 def open_content(file: dict[str, Any]) -> pa.NativeFile:
     """The bytes of one row of a frame of files.
 
@@ -108,11 +165,11 @@ def open_content(file: dict[str, Any]) -> pa.NativeFile:
     """
     if "file_bytes" in file:
         return pa.BufferReader(file["file_bytes"])
-    content = open_file(file["file_path"])
-    if content.size() != file["size_bytes"]:
+    content = _StoredFile(file["file_path"])
+    if content.size != file["size_bytes"]:
         content.close()
-        raise OSError("The file has changed since it was listed.")
-    return content
+        raise ValueError("The file has changed since it was listed.")
+    return pa.PythonFile(content, "r")
 
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
@@ -137,8 +194,8 @@ def _open_piece(piece: dict[str, Any]) -> Iterator[tuple[pq.ParquetFile, range]]
         yield parquet, range(piece["piece"], parquet.num_row_groups, piece["pieces"])
 
 
-def _read_group(parquet: pq.ParquetFile, group: int) -> pa.Table:
-    return parquet.read_row_group(group, use_threads=False)
+def _read_group(parquet: pq.ParquetFile, group: int, columns: list[str] | None = None) -> pa.Table:
+    return parquet.read_row_group(group, columns, use_threads=False)
 
 
 def count_decoded_rows(parquet: pq.ParquetFile, row_groups: Iterable[int]) -> int:
@@ -165,18 +222,20 @@ def _conform(stored: pa.Table, match: ColumnMatcher) -> pa.Table:
     return pa.Table.from_arrays(columns, schema=STAGED_FILE)
 
 
-def _decode_piece(piece: dict[str, Any], match: ColumnMatcher) -> list[_Chunk]:
+def _decode_piece(
+    piece: dict[str, Any], match: ColumnMatcher, columns: list[str] | None
+) -> Iterator[_Chunk]:
+    """One row group at a time. Where a later one is damaged, an error follows the earlier rows."""
     key = piece["file_key"]
     try:
         with _open_piece(piece) as (parquet, row_groups):
             earlier = map(parquet.metadata.row_group, range(parquet.num_row_groups - 1))
             starts = list(accumulate((group.num_rows for group in earlier), initial=0))
-            return [
-                _Chunk(key, starts[group], _conform(_read_group(parquet, group), match))
-                for group in row_groups
-            ]
+            for group in row_groups:
+                stored = _read_group(parquet, group, columns)
+                yield _Chunk(key, starts[group], _conform(stored, match))
     except FILE_ERRORS as error:
-        return [_Chunk(key, 0, pa.Table.from_pylist([{}], STAGED_FILE), str(error))]
+        yield _Chunk(key, 0, pa.Table.from_pylist([{}], STAGED_FILE), str(error))
 
 
 def _as_batches(chunks: list[_Chunk]) -> list[pa.RecordBatch]:
@@ -189,12 +248,14 @@ def _as_batches(chunks: list[_Chunk]) -> list[pa.RecordBatch]:
     return pa.table([key, row_no, *bars, error], _DECODED_COLUMNS).to_batches(2 * _BATCH_ROWS)
 
 
-def _decode(files: DataFrame, match: ColumnMatcher, piece_bytes: int) -> DataFrame:
+def _decode(
+    files: DataFrame, match: ColumnMatcher, piece_bytes: int, columns: list[str] | None = None
+) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every batch sent to Spark has a fixed cost, so the rows of small files go together.
         waiting, size = [], 0
         for piece in _each_file(batches):
-            for chunk in _decode_piece(piece, match):
+            for chunk in _decode_piece(piece, match, columns):
                 waiting.append(chunk)
                 size += chunk.bars.num_rows
                 if size >= _BATCH_ROWS:
@@ -224,53 +285,73 @@ def scan_files(
     return Scan(filter_by_key(decoded.drop("error"), errors, "file_key", "anti"), unreadable)
 
 
-def read_files(files: DataFrame) -> DataFrame:
-    """The rows of files that are expected to be sound. An unreadable one fails the query."""
+def read_files(files: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
+    """Some columns of files that are expected to be sound. An unreadable one fails the query."""
     problem = F.concat(F.lit("Cannot read "), "file_key", F.lit(": "), "error")
-    decoded = _decode(files, exact_column, PIECE_BYTES)
-    return decoded.filter(F.assert_true(F.col("error").isNull(), problem).isNull()).drop("error")
+    decoded = _decode(files, exact_column, PIECE_BYTES, [name.upper() for name in columns])
+    sound = decoded.filter(F.assert_true(F.col("error").isNull(), problem).isNull())
+    return sound.select("file_key", "row_no", *columns)
+
+
+def _ranged_values(stored: pa.Table, name: str) -> list[pa.Array]:
+    """A column's days or numbers, or none if it is missing or of another type."""
+    position = stored.schema.get_field_index(name)
+    if position < 0 or stored.column(position).type.id != STAGED_FILE.field(name).type.id:
+        return []
+    column = stored.column(position)
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp(column.type.unit)).cast(pa.date32())
+    return column.chunks
+
+
+def _profile(stored: pa.Table, opens_file: bool) -> dict[str, Any]:
+    """The rows and ranges of a row group. Nulls and NaN are skipped."""
+    profile: dict[str, Any] = {"n_rows": stored.num_rows}
+    if opens_file and stored.num_rows and has_staged_column(stored.schema, STAGED_FILE.field(0)):
+        profile["first_ticker"] = stored["TICKER"][0].as_py()
+    for name, (kind, columns) in _RANGES.items():
+        chunks = [chunk for column in columns for chunk in _ranged_values(stored, column)]
+        for end, value in pc.min_max(pa.chunked_array(chunks, kind)).items():
+            if pc.equal(value, value).as_py():
+                profile[f"{end}_{name}"] = value
+    return profile
+
+
+def _findings(piece: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    """A piece's schema, the profile of each of its row groups, and any error."""
+    try:
+        with _open_piece(piece) as (parquet, row_groups):
+            schema, groups = parquet.schema_arrow, range(parquet.num_row_groups)
+            types = [str(column_type) for column_type in schema.types]
+            yield {"n_rows": 0, "column_names": schema.names, "column_types": types}
+            first = next((n for n in groups if parquet.metadata.row_group(n).num_rows), None)
+            yield from (_profile(_read_group(parquet, n), n == first) for n in row_groups)
+    except FILE_ERRORS as error:
+        yield {"error": str(error)}
 
 
 def inspect_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Each file's ``n_rows``, ``column_names`` and ``column_types``, or else its ``error``."""
-    file = ["file_key", "size_bytes"]
-    findings = pa.schema(
-        [
-            ("n_rows", pa.int64()),
-            ("column_names", pa.list_(pa.string())),
-            ("column_types", pa.list_(pa.string())),
-            ("error", pa.string()),
-        ]
-    )
+    """Decode every file once, and give its shape and profile or else its ``error``.
 
-    def inspect_piece(piece: dict[str, Any]) -> dict[str, Any]:
-        try:
-            with _open_piece(piece) as (parquet, row_groups):
-                schema = parquet.schema_arrow
-                return {
-                    "n_rows": count_decoded_rows(parquet, row_groups),
-                    "column_names": schema.names,
-                    "column_types": [str(column_type) for column_type in schema.types],
-                }
-        except FILE_ERRORS as error:
-            return {"error": str(error)}
+    That is ``n_rows``, ``column_names``, ``column_types``, ``first_ticker`` and the ranges.
+    """
+    file = ["file_key", "size_bytes"]
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [inspect_piece(piece) for piece in batch.to_pylist()]
-            found = pa.RecordBatch.from_pylist(results, findings)
-            columns = [*batch.select(file).columns, *found.columns]
-            yield pa.RecordBatch.from_arrays(columns, [*file, *findings.names])
-
-    pieces = _pieces(files, piece_bytes).mapInArrow(
-        inspect,
-        "file_key string, size_bytes bigint, n_rows bigint, column_names array<string>, "
-        "column_types array<string>, error string",
-    )
-    sound = F.count("error") == 0
-    return pieces.groupBy(*file).agg(
-        F.when(sound, F.sum("n_rows")).alias("n_rows"),
-        F.when(sound, F.first("column_names")).alias("column_names"),
-        F.when(sound, F.first("column_types")).alias("column_types"),
-        F.min("error").alias("error"),
-    )
+            found = [piece | finding for piece in batch.to_pylist() for finding in _findings(piece)]
+            yield pa.RecordBatch.from_pylist(found, _FINDING)
+
+    pieces = _pieces(files, piece_bytes).mapInArrow(inspect, from_arrow_schema(_FINDING))
+    figures = {
+        "n_rows": F.sum("n_rows"),
+        **{name: F.max(name) for name in ("column_names", "column_types", "first_ticker")},
+        **overall_ranges(),
+    }
+    sound = (F.when(F.count("error") == 0, figure).alias(name) for name, figure in figures.items())
+    return pieces.groupBy(*file).agg(*sound, F.min("error").alias("error"))
+
+
+def overall_ranges() -> dict[str, Column]:
+    """The aggregates that join the ranges of several profiles."""
+    return {name: (F.min if name.startswith("min") else F.max)(name) for name in RANGE_COLUMNS}

@@ -15,18 +15,20 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.log_lines import KEY_MASK, KEY_PATTERN
+from barmill.hot_keys import top_per_group
 from barmill.schemas import REQUEST_KEY, RESPONSE
 from barmill.sources.filesystem import exists, qualify, read_json, write_json
-from barmill.workspace import spread
+from barmill.workspace import save, scratch_folder, spread
 
 # The service allows five calls a minute.
 CALLS_PER_MINUTE = 5
 CALL_INTERVAL_SECONDS = 12.5
 TIMEOUT_SECONDS = 30.0
+MAX_ATTEMPTS = 3
 # What every call asks for: split-adjusted bars, oldest first, as many as one answer can hold.
 QUERY_PARAMETERS = {"adjusted": "true", "sort": "asc", "limit": 50_000}
 
@@ -58,19 +60,15 @@ class PriceService(Protocol):
 class ReplayedService:
     """Gives the recorded calls of a request, in ``response_id`` order, to successive attempts."""
 
-    def __init__(self, recorded: DataFrame):
-        self.recorded = recorded
+    def __init__(self, recorded: DataFrame, max_attempts: int = MAX_ATTEMPTS):
+        """Number the calls once, and store them so that each attempt reads only its own."""
+        numbered = top_per_group(recorded, REQUEST_KEY, ["response_id"], max_attempts, "attempt")
+        self._calls = save(numbered, scratch_folder(recorded.sparkSession, "replay"), ["attempt"])
 
     def call(self, requests: DataFrame, attempt: int) -> DataFrame:
         """The recorded response to this attempt; none if the request's calls have run out."""
-        in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
-        chosen = (
-            self.recorded.select(*REQUEST_KEY, "response_id")
-            .withColumn("attempt", F.row_number().over(in_order))
-            .filter(F.col("attempt") == attempt)
-            .join(requests, list(REQUEST_KEY), "left_semi")
-        )
-        return spread(self.recorded).join(chosen, "response_id", "left_semi")
+        answers = self._calls.filter(F.col("attempt") == attempt).drop("attempt")
+        return spread(answers).join(requests, list(REQUEST_KEY), "left_semi")
 
 
 class Answer(NamedTuple):

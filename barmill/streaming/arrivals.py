@@ -12,12 +12,17 @@ from barmill.schemas import DATASET_TABLES
 from barmill.sources.datasets import table_path
 from barmill.sources.filesystem import qualify
 
+# Unless a number of files is given, a batch takes this much, so a crash loses no more work.
+BYTES_PER_BATCH = 8 * 1024**3
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_table(

@@ -11,12 +11,17 @@ from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.plans.load import append_new_files
 from barmill.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BAR, VALUE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, BarTable, Load
-from barmill.sources.stage import FolderStage
+from barmill.sources.stage import BlobStage, FolderStage
 from barmill.sources.versioned import Change, VersionedTable
 from barmill.streaming.arrivals import stream_listing
-from barmill.streaming.sinks import drain, upsert
+from barmill.streaming.sinks import FoldedTable, drain
 from barmill.workspace import materialize, spread
 
+# Orders the copies of a day: the earliest response first, and within it the last bar.
+_FIRST_ARRIVAL = ["earliness", "bar_no", *VALUE_COLUMNS, "ohlc_timestamp"]
+_ARRIVED_DAY = f"{STAGED_BAR}, earliness bigint, bar_no int, copies bigint, last_response_id bigint"
+_MARK_COUNTS = ("rows_appended", "rows_skipped", "days_out_of_order")
+
 
 def load_arriving_files(stage: str, table: BarTable, files_per_batch: int | None = None) -> None:
     """Load the files that have arrived in a stage folder, each batch being a load of its own.
@@ -32,6 +37,15 @@ def load_arriving_files(stage: str, table: BarTable, files_per_batch: int | None
     drain(listing, table, "staged-files", load_batch, begin=Load)
 
 
+def load_arriving_blobs(blobs: DataFrame, table: BarTable) -> None:
+    """The same for files that arrive as rows of a table, with their ``file_bytes``."""
+
+    def load_batch(files: DataFrame, load: Load) -> None:
+        append_new_files(load, BlobStage(spread(files)))
+
+    drain(blobs, table, "staged-blobs", load_batch, begin=Load)
+
+
 def load_arriving_rows(rows: DataFrame, table: BarTable) -> None:
     """Append arriving staged rows in the table's types and quarantine those that do not fit."""
 
@@ -51,10 +65,13 @@ class IncrementTable(VersionedTable):
         return self.read("bars", STAGED_BAR.upper()).toDF(*BAR_COLUMNS)
 
     def marks(self) -> DataFrame:
-        """Each ticker's high-water mark, and how many arriving bars were appended or skipped."""
-        return self.read(
-            "marks", "ticker string, last_stored date, rows_appended bigint, rows_skipped bigint"
-        )
+        """Each ticker's high-water mark, its last applied response, and what became of its bars.
+
+        ``days_out_of_order`` counts the days of responses that arrived only after an earlier run
+        had applied one with a greater id. They are judged by the mark as it stands by then.
+        """
+        counts = ", ".join(f"{name} bigint" for name in _MARK_COUNTS)
+        return self.read("marks", f"ticker string, last_stored date, last_response_id bigint, {counts}")
 
 
 def _bars_of(batch: DataFrame) -> DataFrame:
@@ -62,71 +79,98 @@ def _bars_of(batch: DataFrame) -> DataFrame:
 
 
 def _combine_marks(marks: DataFrame, more: DataFrame) -> DataFrame:
-    counts = ("rows_appended", "rows_skipped")
+    furthest = (F.max(name).alias(name) for name in ("last_stored", "last_response_id"))
     return (
         marks.unionByName(more, allowMissingColumns=True)
-        .fillna(0, list(counts))
+        .fillna(0, list(_MARK_COUNTS))
         .groupBy("ticker")
-        .agg(F.max("last_stored").alias("last_stored"), *(F.sum(n).alias(n) for n in counts))
+        .agg(*furthest, *(F.sum(name).alias(name) for name in _MARK_COUNTS))
     )
 
 
-def beyond_moving_mark(bars: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per ticker and day: its first bar, its ``copies``, and whether that bar is ``appended``.
+def _first_arrivals(days: DataFrame) -> DataFrame:
+    totals = F.sum("copies").alias("copies"), F.max("last_response_id").alias("last_response_id")
+    return greatest_per_key(days, BAR_KEY, _FIRST_ARRIVAL, *totals)
+
+
+def _beyond_moving_mark(days: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add to the first bar of each ticker and day whether it is ``appended`` and ``out_of_order``.
 
     Taking responses one by one, a day is appended unless the mark, or an earlier response, has
     reached it. That is so exactly if no later day came in an earlier response, which needs only
     one row per day. A ticker's responses, however many, thus never have to meet in one task.
     """
-    ranked = bars.withColumn("earliness", F.bitwise_not("response_id"))
-    precedence = ["earliness", "bar_no", *VALUE_COLUMNS, "ohlc_timestamp"]
-    days = greatest_per_key(ranked, BAR_KEY, precedence, F.count("*").alias("copies"))
     this_and_later_days = Window.partitionBy("ticker").orderBy(F.desc("ohlc_date"))
     came_first = F.col("earliness") == F.max("earliness").over(this_and_later_days)
     is_new = F.isnull("last_stored") | (bar_day() > F.col("last_stored"))
-    return days.join(marks.select("ticker", "last_stored"), "ticker", "left").select(
-        *BAR_COLUMNS, "copies", (came_first & is_new).alias("appended")
+    overtaken = F.bitwise_not("earliness") < F.col("applied")
+    reached = marks.select("ticker", "last_stored", F.col("last_response_id").alias("applied"))
+    verdicts = {"appended": came_first & is_new, "out_of_order": overtaken}
+    return days.join(reached, "ticker", "left").withColumns(verdicts)
+
+
+def _apply_arrivals(table: IncrementTable, stored_bars: DataFrame) -> None:
+    change = Change(table)
+    if not change.base.parts("arrivals"):
+        return
+    arrivals = _first_arrivals(table.read_parts(change.retire("arrivals"), _ARRIVED_DAY))
+    marks = materialize(_combine_marks(table.marks(), high_water_marks(stored_bars)), "marks")
+    days = materialize(_beyond_moving_mark(arrivals, marks), "days")
+    taken = F.col("appended").cast("bigint")
+    moves = days.select(
+        "ticker",
+        bar_day().alias("last_stored"),
+        "last_response_id",
+        taken.alias("rows_appended"),
+        (F.col("copies") - taken).alias("rows_skipped"),
+        F.col("out_of_order").cast("bigint").alias("days_out_of_order"),
     )
+    staged_names = (F.col(name).alias(name.upper()) for name in BAR_COLUMNS)
+    change.append("bars", days.filter("appended").select(*staged_names))
+    change.retire("marks")
+    change.append("marks", _combine_marks(marks, moves))
+    change.commit()
 
 
 def append_new_days(responses: DataFrame, stored_bars: DataFrame, table: IncrementTable) -> None:
     """Append the arriving bars that lie beyond their ticker's mark, and count the others.
 
-    Marks start from ``stored_bars``, which each run reads once. Responses must arrive in the order
-    of their ids, except within a batch.
+    Each batch is only reduced to one row per day and set aside. When all have been taken, they are
+    applied together in the order of the response ids, so neither the order of the files nor the
+    size of the batches matters. Marks start from ``stored_bars``, which each run reads once.
     """
-    stored_marks = materialize(high_water_marks(stored_bars), "marks")
 
-    def append_batch(batch: DataFrame, change: Change) -> None:
-        marks = _combine_marks(table.marks(), stored_marks)
-        days = materialize(beyond_moving_mark(_bars_of(batch), marks), "days")
-        taken = F.col("appended").cast("bigint")
-        moves = days.select(
-            "ticker",
-            bar_day().alias("last_stored"),
-            taken.alias("rows_appended"),
-            (F.col("copies") - taken).alias("rows_skipped"),
-        )
-        staged_names = (F.col(name).alias(name.upper()) for name in BAR_COLUMNS)
-        change.append("bars", days.filter("appended").select(*staged_names))
-        change.retire("marks")
-        change.append("marks", _combine_marks(marks, moves))
+    def set_aside(batch: DataFrame, change: Change) -> None:
+        arrived = {
+            "earliness": F.bitwise_not("response_id"),
+            "copies": F.lit(1),
+            "last_response_id": F.col("response_id"),
+        }
+        change.append("arrivals", _first_arrivals(_bars_of(batch).withColumns(arrived)))
+
+    drain(responses, table, "new-days", set_aside)
+    _apply_arrivals(table, stored_bars)
+
 
-    drain(responses, table, "new-days", append_batch)
+class LatestBarTable(FoldedTable):
+    """The newest version of every bar."""
 
+    schema = f"{STAGED_BAR}, response_id bigint, bar_no int"
+    partitioning = BY_MONTH
 
-class LatestBarTable(VersionedTable):
-    """The newest version of every bar, partitioned by month."""
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """The greatest response id wins, whenever it arrives."""
+        return newest_bars(rows)
 
     def bars(self) -> DataFrame:
         """One bar per ticker and day, with the ``response_id`` that it came from."""
-        return self.read("bars", f"{STAGED_BAR}, response_id bigint")
+        return self.rows().select(*BAR_COLUMNS, "response_id")
 
 
 def upsert_bars(responses: DataFrame, table: LatestBarTable) -> None:
-    """Take in new, late and corrected bars. The greatest response id wins whenever it arrives."""
+    """Take in new, late and corrected bars."""
 
     def upsert_batch(batch: DataFrame, change: Change) -> None:
-        upsert(change, "bars", _bars_of(batch), newest_bars, BY_MONTH)
+        table.upsert(_bars_of(batch), change)
 
     drain(responses, table, "latest-bars", upsert_batch)

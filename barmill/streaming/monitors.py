@@ -1,32 +1,27 @@
 """Streams that watch the price service and the running jobs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import log_lines
 from barmill.hot_keys import greatest_per_key
 from barmill.operators.responses import HTTP_OK, HTTP_THROTTLED
-from barmill.sources.versioned import Change, Partitioning, VersionedTable
-from barmill.streaming.sinks import drain, upsert
-
-RUN_BUCKETS = 64
+from barmill.sources.versioned import Partitioning
+from barmill.streaming.sinks import FoldedTable, drain
 
-_BY_YEAR = Partitioning({"call_year": "year(hour_start)"}, ["hour_start"])
 
+class HealthTable(FoldedTable):
+    """Calls, throttling, errors and response times of every clock hour that had a call."""
 
-class HealthTable(VersionedTable):
-    """The price service's health per clock hour, partitioned by year."""
+    schema = (
+        "hour_start timestamp_ntz, n_calls bigint, throttled_calls bigint, "
+        "unanswered_calls bigint, other_errors bigint, avg_elapsed_ms double, max_elapsed_ms int"
+    )
+    partitioning = Partitioning({"call_year": "year(hour_start)"}, ["hour_start"])
 
-    def hours(self) -> DataFrame:
-        """Calls, throttling, errors and response times of every hour that had a call."""
-        return self.read(
-            "hours",
-            "hour_start timestamp_ntz, n_calls bigint, throttled_calls bigint, "
-            "unanswered_calls bigint, other_errors bigint, avg_elapsed_ms double, "
-            "max_elapsed_ms int",
-        )
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """An hour's count only grows, so the row with the most calls is the latest."""
+        return greatest_per_key(rows, ["hour_start"], rows.columns[1:])
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -49,26 +44,28 @@ def watch_service(responses: DataFrame, table: HealthTable) -> None:
     There is no watermark, because calls land days late and must still count. The state stays
     small all the same: one row per hour, whatever the traffic.
     """
+    drain(hourly_health(responses), table, "service-health", table.upsert, output_mode="update")
 
-    def store(hours: DataFrame, change: Change) -> None:
-        # An hour's count only grows, so the row with the most calls is the latest.
-        latest = partial(greatest_per_key, keys=["hour_start"], precedence=hours.columns[1:])
-        upsert(change, "hours", hours, latest, _BY_YEAR)
 
-    drain(hourly_health(responses), table, "service-health", store, output_mode="update")
+class ProgressTable(FoldedTable):
+    """How far each run has come."""
 
+    schema = (
+        "run_id bigint, n_lines bigint, error_lines bigint, finished boolean, "
+        "step struct<line_no: int, at: struct<ticker_no: int, ticker_total: int, ticker: string>>"
+    )
+    partitioning = Partitioning({"run_bucket": "pmod(xxhash64(run_id), 64)"}, ["run_id"])
 
-class ProgressTable(VersionedTable):
-    """How far each run has come, in buckets of runs."""
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Counts add up, and the step on the latest line wins."""
+        return rows.groupBy("run_id").agg(
+            *(F.sum(name).alias(name) for name in ("n_lines", "error_lines")),
+            *(F.max(name).alias(name) for name in ("finished", "step")),
+        )
 
     def runs(self) -> DataFrame:
         """Each run's lines and errors, the ticker that it is at, and whether it has finished."""
-        stored = self.read(
-            "runs",
-            "run_id bigint, n_lines bigint, error_lines bigint, finished boolean, step "
-            "struct<line_no: int, at: struct<ticker_no: int, ticker_total: int, ticker: string>>",
-        )
-        return stored.select(
+        return self.rows().select(
             "run_id",
             "n_lines",
             "error_lines",
@@ -92,23 +89,10 @@ def _line_contributions(logs: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("run_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_lines", "error_lines")),
-        *(F.max(name).alias(name) for name in ("finished", "step")),
-    )
-
-
-def follow_runs(logs: DataFrame, table: ProgressTable, buckets: int = RUN_BUCKETS) -> None:
+def follow_runs(logs: DataFrame, table: ProgressTable) -> None:
     """Keep the table of runs up to date, whatever the order in which their lines arrive.
 
     Runs are never known to be over, so their totals live in the table and not in stream state,
-    which would grow for ever. ``buckets`` applies when the table is first written.
+    which would grow for ever.
     """
-
-    def store(contributions: DataFrame, change: Change) -> None:
-        count = change.facts.setdefault("buckets", buckets)
-        by_bucket = Partitioning({"run_bucket": f"pmod(xxhash64(run_id), {count:d})"}, ["run_id"])
-        upsert(change, "runs", contributions, _add_up, by_bucket)
-
-    drain(_line_contributions(logs), table, "run-progress", store)
+    drain(_line_contributions(logs), table, "run-progress", table.upsert)

@@ -1,7 +1,7 @@
 """Applying each batch of a stream to a versioned table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -45,32 +45,33 @@ def drain(
     query.awaitTermination()
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of a batch while several actions read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+class FoldedTable(VersionedTable, ABC):
+    """A table of one row per key that takes updates without rewriting what it holds.
 
+    A batch is reduced and appended. Readers fold the appended rows together, and :meth:`compact`
+    stores their result from time to time.
+    """
 
-def upsert(
-    change: Change,
-    dataset: str,
-    updates: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    by: Partitioning,
-) -> None:
-    """Fold updates into a dataset, rewriting only the partitions that they fall in.
+    schema: str
+    partitioning: Partitioning
 
-    ``combine`` reduces rows to one per key, and must accept rows that it has reduced before.
-    """
-    if not change.base.parts(dataset):
-        change.append(dataset, combine(updates), by)
-        return
-    with _cached(combine(updates)) as reduced:
-        if touched := by.partitions_of(reduced):
-            parts = change.retire(dataset, touched)
-            stored = change.table.read_parts(parts, reduced.schema.toDDL())
-            change.append(dataset, combine(stored.unionByName(reduced)), by)
-            change.flush()
+    @abstractmethod
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key. Some of them may have been reduced before."""
+
+    def rows(self) -> DataFrame:
+        """One row per key."""
+        return self.fold(self.read("rows", self.schema))
+
+    def upsert(self, updates: DataFrame, change: Change) -> None:
+        """Add a batch of updates to a change."""
+        change.append("rows", self.fold(updates))
+
+    def compact(self) -> None:
+        """Fold the appended batches into the partitions that they touch."""
+        change = Change(self)
+        if batches := change.base.parts("rows", partitions=()):
+            touched = self.partitioning.partitions_of(self.read_parts(batches, self.schema))
+            stored = self.read_parts(change.retire("rows", touched), self.schema)
+            change.append("rows", self.fold(stored), self.partitioning)
+            change.commit()

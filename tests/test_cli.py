@@ -41,6 +41,7 @@ def test_ingest_verify_load_and_upkeep(spark, run, tmp_path):
     expected_rows = {"load_report": 3, "unloaded_files": 0, "preview_rows": 3, "table_stats": 1}
     for name, rows in expected_rows.items():
         assert run(f"query {name} @data --output @{name}")[1]["rows"] == rows
+    assert run("query run_summary @reports/records --output @runs")[1]["rows"] == 2
     assert run("compact --table @table")[0] == 0
     put(tmp_path, "days.parquet", arrow_table("trading_days", [{"trade_date": day(DAYS[1])}]))
     sources = "--calendar @days.parquet --responses @responses.parquet"
@@ -51,6 +52,7 @@ def test_ingest_verify_load_and_upkeep(spark, run, tmp_path):
     assert run("load --table @table --stage @nothing --mode refresh")[0] == 1
     put(tmp_path, "stage/B_2025.parquet", b"")
     assert run(f"verify {paths}")[0] == 2
+    assert run(f"verify {paths} --inventory @data/stage_objects.parquet")[0] == 0
     assert run("upgrade --stage @stage --output @upgraded")[1]["unreadable"] == 1
 
 
@@ -66,8 +68,8 @@ def test_backfills(run, tmp_path):
 
 @pytest.mark.parametrize("job", ["new-days", "latest-bars", "service-health", "run-progress"])
 def test_streams(spark, run, awkward_dir, tmp_path, job):
-    assert run(f"stream {job} --source {awkward_dir} --table @table")[0] == 0
-    assert VersionedTable(spark, tmp_path / "table").current().number == 1
+    assert run(f"stream {job} --source {awkward_dir} --table @table --compact")[0] == 0
+    assert VersionedTable(spark, tmp_path / "table").current().number == 2
 
 
 def test_log_files_can_be_queried(run, tmp_path):

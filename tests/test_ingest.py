@@ -1,6 +1,8 @@
 """The ingest jobs and the weekly routines: files, reports, reruns and failures."""
 
 import json
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barmill.operators import layouts
+from barmill.plans import ingest as ingest_module
 from barmill.plans import weekly
 from barmill.plans.ingest import Ingest, landed_feed
+from barmill.plans.load import load_add_files, load_full_refresh
+from barmill.plans.records import RunRecords
+from barmill.queries import runs
 from barmill.schemas import STAGED_FILE
 from barmill.sources.bar_table import BarTable, FileTable, open_table
 from barmill.sources.file_writers import write_named_files
@@ -19,7 +25,9 @@ from barmill.sources.universe import listed_tickers
 from tests.builders import (
     day,
     files_under,
+    final_plan,
     frame,
+    moment,
     put,
     response,
     rows_of,
@@ -195,3 +203,81 @@ def test_a_cycle_restarted_days_later_neither_loses_nor_repeats_rows(
         ("A_2025-09-08_2025-09-09.parquet", 2),
         ("A_2025-09-11_2025-09-11.parquet", 1),
     ]
+
+
+@pytest.mark.parametrize("mishap", ["write_error", "stop"])
+@pytest.mark.parametrize(
+    ("kind", "reload"), [(BarTable, load_full_refresh), (FileTable, load_add_files)]
+)
+def test_a_half_staged_ticker_is_staged_again_and_loaded_once(
+    spark, ingest_of, tmp_path, stage, monkeypatch, kind, reload, mishap
+):
+    days = ["2025-08-28", "2025-08-29", "2025-09-02", "2025-09-03", "2025-09-08"]
+    ingest = ingest_of(("A", WEEKS, *days), ("B", WEEKS, *days))
+    tickers, table = listed_tickers(spark, ["A", "B"]), kind(spark, tmp_path / "table")
+    # One ticker lacks its earlier month and the other its later one.
+    lacking = stage / "A_2025-08-28_2025-08-29.parquet", stage / "B_2025-09-02_2025-09-03.parquet"
+
+    def stop(*_):
+        for file in lacking:
+            file.unlink()
+        raise KeyboardInterrupt
+
+    if mishap == "stop":
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(ingest_module, "_report", stop)
+            weekly.ingest_and_load(ingest, tickers, table, day("2025-09-04"))
+    else:
+        for obstacle in lacking:
+            obstacle.mkdir(parents=True)
+        weekly.ingest_and_load(ingest, tickers, table, day("2025-09-04"))
+        assert table.bars().isEmpty() and files_under(stage) == ["B_2025-08-28_2025-08-29.parquet"]
+        for obstacle in lacking:
+            obstacle.rmdir()
+    expected = [(ticker, moment(on)) for ticker in "AB" for on in days]
+    weekly.ingest_and_load(ingest, tickers, table, SATURDAY)
+    assert rows_of(table.bars(), "ticker", "ohlc_date") == expected
+    reload(table, FolderStage(spark, stage))
+    assert rows_of(table.bars(), "ticker", "ohlc_date") == expected
+
+
+def test_days_that_are_not_due_never_reach_the_choice_of_winners(spark, ingest_of, monkeypatch):
+    plans = []
+
+    def spy(bars, *arguments):
+        plans.append(final_plan(bars))
+        return write_named_files(bars, *arguments)
+
+    monkeypatch.setattr(ingest_module, "write_named_files", spy)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        ingest = ingest_of(("A", WEEKS, "2025-09-02"))
+        ingest.increment(listed_tickers(spark, ["A"]), frame(spark, "daily_bars", []), SATURDAY)
+    top_down = r"(?s)partial_max\(struct.*Filter .* >= first#.*from_json.*SortMergeJoin"
+    assert re.search(top_down, *plans)
+
+
+def test_the_run_reports_agree_with_the_summary_of_a_recorded_run(spark, ingest_of, tmp_path):
+    records = RunRecords(spark, tmp_path / "records", "desk")
+    answers = ("A", WEEKS, "2025-08-29", "2025-09-02"), ("../OUT", WEEKS, "2025-09-02")
+    ingest = replace(ingest_of(*answers), records=records)
+    tickers = listed_tickers(spark, ["A", "DONE", "SILENT", "../OUT"])
+    stored = frame(spark, "daily_bars", [stored_bar("DONE", "2025-09-12")])
+    summary = ingest.increment(tickers, stored, SATURDAY).summary
+    (measured,) = runs.run_summary(spark, records.folder).collect()
+    shared = "tickers_due", "tickers_succeeded", "files_written", "success_rate", "status"
+    assert [measured[name] for name in shared] == [getattr(summary, name) for name in shared]
+    assert measured.failed_tickers == ["../OUT", "SILENT"]
+    (report,) = runs.scheduled_run_report(spark, records.folder).collect()
+    assert report[1:6] == (4, 1, 2, "from 2023-09-14 to 2025-09-12", summary.coverage_rate)
+    assert json.loads(next(tmp_path.glob("records/reports/*")).read_text()) == report.asDict()
+    steps = rows_of(runs.running_eta(spark, records.folder), "ticker_no", "ticker")
+    assert steps == [(1, "../OUT"), (2, "A"), (3, "SILENT")]
+
+    def broken_feed(requests):
+        # The key is made up for the test.
+        raise ConnectionError("No answer at /bars?apikey=MADE_UP")
+
+    with pytest.raises(ConnectionError):
+        replace(ingest, feed=broken_feed).backfill_years(tickers, SATURDAY)
+    (failure,) = runs.failed_run_report(spark, records.folder).collect()
+    assert failure.run_id > report.run_id and failure.error_message.endswith("apikey=***")

@@ -16,9 +16,11 @@ from tests.builders import (
     arrow_table,
     day,
     files_under,
+    final_plan,
     moment,
     put,
     rows_of,
+    settings,
     staged_bar,
     staged_table,
     stored_bar,
@@ -112,6 +114,37 @@ def test_bad_rows_and_files_are_recorded_without_stopping_the_load(table, stage,
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "kind"), [(load.load_full_refresh, BarTable), (load.load_add_files, FileTable)]
+)
+def test_an_unreachable_file_fails_the_load_and_leaves_the_table(spark, tmp_path, stage, job, kind):
+    table = kind(spark, tmp_path / "table")
+    job(table, stage)
+    listed = stage.listing().replace("A_2025.parquet", "unreachable.parquet")
+    with pytest.raises(Exception, match="Cannot reach"):
+        job(table, FolderStage(spark, stage.root, inventory=listed))
+    assert (closes(table.bars()), table.current().number) == ([1, 2], 1)
+
+
+def test_a_file_without_a_loadable_row_is_quarantined_once_per_version(table, stage, folder):
+    for close in (1e9, 2e9):
+        put(folder, "B_2025.parquet", [staged_bar("B", "2025-03-03", close)])
+        for _ in range(2):
+            load.load_full_ingest(table, stage)
+    assert closes(table.quarantine()) == [1e9, 2e9]
+    load.load_full_refresh(table, stage)
+    assert closes(table.quarantine()) == [2e9]
+
+
+def test_a_later_merge_never_takes_an_older_file_over_a_newer_one(table, stage, folder):
+    os.utime(put(folder, "corrected.parquet", [staged_bar("A", "2025-01-02", 20.0)]), (0, 200))
+    load.load_merge(table, stage)
+    stale = [staged_bar("A", on, 10.0) for on in ("2025-01-02", "2025-02-03")]
+    os.utime(put(folder, "stale.parquet", stale), (0, 100))
+    assert rows_of(load.load_merge(table, stage).files, "rows_loaded") == [(1,)]
+    assert closes(table.bars()) == [20, 10]
+
+
 def test_a_refresh_from_an_empty_stage_leaves_the_table_alone(spark, table, stage, tmp_path):
     load.load_full_ingest(table, stage)
     with pytest.raises(load.EmptyStageError):
@@ -155,12 +188,23 @@ def test_added_files_keep_their_bytes(spark, tmp_path, stage, folder):
     assert errors == [(None,), ("Missing or mistyped columns: TICKER",)]
 
 
-def test_files_of_other_writers_load_alike_in_both_modes(spark, tmp_path, table):
+def test_added_files_are_read_by_a_pruned_parquet_scan(spark, tmp_path, stage):
+    table = FileTable(spark, tmp_path / "table")
+    load.load_add_files(table, stage)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(table.bars().filter("ticker = 'A'").select("close_price"))
+    assert "EqualTo(TICKER,A)" in plan and "struct<TICKER:string,CLOSE_PRICE:double" in plan
+    assert "Arrow" not in plan and "Join" not in plan
+    assert table.bars(after_load=1).isEmpty()
+
+
+@pytest.mark.parametrize("extra_column", ["ticker", "venue"])
+def test_files_of_other_writers_load_alike_in_both_modes(spark, tmp_path, table, extra_column):
     bars = staged_table([staged_bar("A", "2025-03-09 02:30", 7.0)])
     foreign = (
         bars.set_column(0, "TICKER", bars["TICKER"].cast(pa.large_string()).dictionary_encode())
         .set_column(1, "OHLC_DATE", bars["OHLC_DATE"].cast(pa.timestamp("us", "UTC")))
-        .append_column("ticker", pa.array([1]))
+        .append_column(extra_column, pa.array([1]))
     )
     stage = FolderStage(spark, put(tmp_path, "foreign/A_2025.parquet", foreign).parent)
     files = FileTable(spark, tmp_path / "files")

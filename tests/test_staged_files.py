@@ -3,6 +3,7 @@
 import io
 import os
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ import pytest
 
 from barmill.plans.screening import scan_stage
 from barmill.plans.upgrade import upgrade_stage
-from barmill.queries import loads, stage
+from barmill.queries import loads, stage, streams
 from barmill.schemas import BAR_COLUMNS, STAGED_FILE
-from barmill.sources import filesystem
+from barmill.sources import filesystem, parquet_files
+from barmill.sources.file_writers import CopyFolders, copy_conforming_files
 from barmill.sources.log_files import read_log_files
 from barmill.sources.parquet_files import inspect_files, read_files, scan_files
 from barmill.sources.stage import FolderStage
@@ -104,6 +106,42 @@ def test_format_check_gives_both_verdicts(spark, data_dir):
     assert found == sorted(expected(*opened) for opened in opened_files(data_dir))
 
 
+def test_the_format_report_gives_the_ranges_of_each_passing_file(spark, data_dir):
+    def expected(file, table):
+        if not passes(table):
+            return file["file_key"], "FAILED", *[None] * 8
+        columns = table.to_pydict()
+        columns["day"] = [stamp and stamp.date() for stamp in columns.get("OHLC_DATE", [])]
+        groups = ["day"], PRICES, ["TRADING_VOLUME"]
+        pooled = ([x for name in names for x in columns.get(name, [])] for names in groups)
+        known = ([x for x in values if x is not None and x == x] for values in pooled)
+        ranges = (extreme(values, default=None) for values in known for extreme in (min, max))
+        return file["file_key"], "PASSED", len(table), columns.get("TICKER", [None])[0], *ranges
+
+    found = rows_of(stage.format_range_report(spark, data_dir))
+    assert found == sorted(expected(*opened) for opened in opened_files(data_dir))
+
+
+def test_a_bulk_load_and_a_stream_take_each_file_once(spark, data_dir):
+    def is_loadable(row):
+        if None in row.values() or len(row["TICKER"]) > 10:
+            return False
+        fitting = all(abs(row[name]) < 99_999_999.99995 for name in PRICES)
+        return fitting and abs(row["TRADING_VOLUME"]) < 2**63
+
+    def expected(file, table):
+        conforms = table is not None and set(STAGED_FILE) <= set(table.schema)
+        rows = filter(is_loadable, table.select(STAGED_FILE.names).to_pylist() if conforms else [])
+        exact = (Decimal(repr(row["CLOSE_PRICE"])) for row in rows)
+        closes = [close.quantize(Decimal("0.0001"), ROUND_HALF_UP) for close in exact]
+        loader = "bulk" if file["last_modified"] < datetime(2025, 8, 16) else "stream"
+        outcome = ("LOADED", loader) if closes else ("LOAD_FAILED", None)
+        return file["file_key"], len(table or []), len(closes), sum(closes), *outcome
+
+    found = rows_of(streams.stream_file_arrivals(spark, data_dir))
+    assert found == sorted(expected(*opened) for opened in opened_files(data_dir))
+
+
 def test_verification_counts_the_whole_stage(spark, data_dir):
     objects, checked = raw_objects(data_dir), list(opened_files(data_dir))
     names = [file["file_key"].split("/")[-1] for file, _ in checked]
@@ -170,6 +208,20 @@ def test_a_large_file_is_read_in_pieces_but_all_or_nothing(spark, tmp_path):
     assert rows_of(scan.unreadable, "file_key") == [("damaged.parquet",)]
     shapes = rows_of(inspect_files(files, piece_bytes=3000), "file_key", "n_rows")
     assert shapes == [("damaged.parquet", None), ("sound.parquet", 100)]
+    folders = CopyFolders(f"{tmp_path}/copies", f"{tmp_path}/copies")
+    copied = copy_conforming_files(files.withColumn("copy_name", files.file_key), folders, 3000)
+    assert sorted(file.n_rows for file in copied.collect()) == [0, 100]
+    assert files_under(tmp_path / "copies") == ["sound.parquet"]
+
+
+def test_storage_that_fails_in_the_middle_of_a_file_is_not_taken_for_damage(monkeypatch):
+    class Flaky(pa.BufferReader):
+        def read(self, size=None):
+            raise TimeoutError("The store did not answer.")
+
+    monkeypatch.setattr(parquet_files, "open_file", lambda location: Flaky(b"x" * 99))
+    with pytest.raises(parquet_files.StorageError):
+        pq.ParquetFile(parquet_files.open_content({"file_path": "A.parquet", "size_bytes": 99}))
 
 
 def test_upgrading_again_changes_nothing(spark, tmp_path):

@@ -11,9 +11,10 @@ from barmill.sources import versioned
 from barmill.sources.bar_table import BarTable
 from barmill.sources.datasets import read_table
 from barmill.sources.stage import FolderStage
-from barmill.streaming import bars, monitors
+from barmill.streaming import arrivals, bars, monitors
 from barmill.streaming.arrivals import stream_table
-from tests.builders import put, rows_of, staged_bar
+from barmill.streaming.sinks import FoldedTable
+from tests.builders import arrow_table, frame, put, response, rows_of, staged_bar, wire_bar
 from tests.comparison import assert_same_rows
 
 # For each stream: its input, its kind of table, how to run it, and what to compare.
@@ -40,7 +41,7 @@ STREAMS = {
         "api_responses",
         monitors.HealthTable,
         lambda rows, table, _: monitors.watch_service(rows, table),
-        lambda table: [table.hours()],
+        lambda table: [table.rows()],
     ),
     "run_progress": (
         "run_logs",
@@ -89,11 +90,50 @@ def test_batches_and_crashes_do_not_change_the_result(
                 catch_up()
         catch_up()
     catch_up()
-    assert piecemeal.current().number == 4
+    # New days are set aside by one version and applied by another.
+    assert piecemeal.current().number == (8 if name == "new_days" else 4)
+    if isinstance(piecemeal, FoldedTable):
+        piecemeal.compact()
     for found, expected in zip(contents(piecemeal), contents(at_once)):
         assert_same_rows(found, expected.toArrow())
 
 
+def deliver_answer(folder, number, *days):
+    answer = response(number, "A", "2025-01-01 2025-03-31", [wire_bar(on, number) for on in days])
+    put(folder, f"api_responses.parquet/{number}.parquet", arrow_table("api_responses", [answer]))
+
+
+def test_unsorted_files_in_bounded_batches_are_applied_in_id_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "BYTES_PER_BATCH", 1)
+    table, stored = bars.IncrementTable(spark, tmp_path / "table"), frame(spark, "daily_bars", [])
+    deliver_answer(tmp_path, 9, "2025-01-03", "2025-01-06")
+    deliver_answer(tmp_path, 5, "2025-01-02", "2025-01-03")
+    bars.append_new_days(stream_table(spark, tmp_path, "api_responses"), stored, table)
+    assert table.current().number == 3
+    deliver_answer(tmp_path, 7, "2025-01-04")
+    bars.append_new_days(stream_table(spark, tmp_path, "api_responses"), stored, table)
+    assert [close for _, close in rows_of(table.bars(), "ohlc_date", "close_price")] == [5, 5, 9]
+    counts = rows_of(table.marks(), "rows_appended", "rows_skipped", "days_out_of_order")
+    assert counts == [(3, 2, 1)]
+
+
+def test_a_small_upsert_writes_only_itself_until_it_is_compacted(spark, tmp_path):
+    table = bars.LatestBarTable(spark, tmp_path / "table")
+
+    def parts_after(number, *days):
+        deliver_answer(tmp_path, number, *days)
+        bars.upsert_bars(stream_table(spark, tmp_path, "api_responses"), table)
+        upserted = table.current().parts("rows")
+        table.compact()
+        return upserted, table.current().parts("rows")
+
+    _, (january, february) = parts_after(1, "2025-01-02", "2025-02-03", "2025-02-04")
+    (*untouched, batch), compacted = parts_after(2, "2025-02-03")
+    assert untouched == [january, february] and table.read_parts([batch], table.schema).count() == 1
+    assert january in compacted and february not in compacted and len(compacted) == 2
+    assert [close for _, close in rows_of(table.bars(), "ohlc_date", "close_price")] == [1, 2, 1]
+
+
 def test_a_stream_and_bulk_loads_can_take_turns_on_a_stage(spark, tmp_path):
     folder, table = tmp_path / "main stage", BarTable(spark, tmp_path / "table")
     keys = ["A_2025.parquet", "süd 2/B+%20_2025.parquet", "süd 2/C_2025.parquet"]

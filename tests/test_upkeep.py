@@ -196,10 +196,13 @@ def test_a_purge_touches_only_loaded_versions_and_only_when_asked(spark, tmp_pat
     load_full_ingest(table, stage)
     put(folder, "rewritten.parquet", bars * 50)
 
-    def remove(key, size_bytes, last_modified):
-        if key == "locked.parquet":
-            raise PermissionError("held")
-        (folder / key).unlink()
+    def remove(batch):
+        keys = [loaded.file_key for loaded in batch]
+        if keys == ["locked.parquet"]:
+            raise PermissionError("still held")
+        assert keys == ["done.parquet", "locked.parquet"]
+        (folder / "done.parquet").unlink()
+        return {"locked.parquet": "PermissionError: held"}
 
     dry_run = purge_stage(stage, table.ledger(), tmp_path / "reports")
     assert dry_run.filter("outcome = 'PURGEABLE'").count() == 2
@@ -213,3 +216,4 @@ def test_a_purge_touches_only_loaded_versions_and_only_when_asked(spark, tmp_pat
     ]
     again = purge_stage(stage, table.ledger(), tmp_path / "reports", remove)
     assert again.filter("outcome = 'DELETED'").isEmpty()
+    assert rows_of(again.dropna(), "batch_no", "error") == [(1, "PermissionError: still held")]
