@@ -101,13 +101,15 @@ def _exactly_linked(
             own, other = unit_rows(batch, axis), unit_rows(pa.record_batch(batch["other"]), axis)
             yield batch.select(["ticker", "partner"]).filter((own * other).sum(1) >= threshold)
 
-    partners = rows.select(F.col("ticker").alias("partner"), F.struct("days", "moves").alias("other"))
+    partners = rows.select("ticker", F.struct("days", "moves")).toDF("partner", "other")
     both = pairs.join(rows, "ticker").join(partners, "partner")
     return both.mapInArrow(linked, "ticker string, partner string")
 
 
-def _sector_edges(rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int) -> DataFrame:
-    """Tickers with identical returns are joined directly, and only the first of them is searched."""
+def _sector_edges(
+    rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int
+) -> DataFrame:
+    """Tickers with identical returns are joined directly, and only the first is searched."""
     hashes = F.xxhash64("days", "moves"), F.xxhash64("moves")
     marked = rows.withColumn("series", F.struct("sector", *hashes))
     firsts = summary_by(marked, ["series"], F.min("ticker").alias("twin"))
@@ -116,7 +118,8 @@ def _sector_edges(rows: DataFrame, axis: np.ndarray, threshold: float, bucket_si
     tiles = _tiles(_sketches(distinct, axis, threshold, bucket_size), _CROWDED * bucket_size)
     edges = _edges_in_tiles(tiles, threshold)
     settled = _exactly_linked(edges.filter(~F.col("certain")), distinct, axis, threshold)
-    return settled.union(edges.filter("certain").drop("certain")).union(twins.select("ticker", "twin"))
+    certain = edges.filter("certain").select("ticker", "partner")
+    return certain.union(settled).union(twins.select("ticker", "twin"))
 
 
 def comovement_groups(
@@ -133,7 +136,8 @@ def comovement_groups(
     """
     sectors = companies.select(F.col("ticker_symbol").alias("ticker"), "sector")
     listed = vectors.rows.join(sectors, "ticker")
-    edges = _sector_edges(listed.dropna(subset="sector"), vectors.day_axis(), threshold, bucket_size)
+    in_sectors = listed.dropna(subset="sector")
+    edges = _sector_edges(in_sectors, vectors.day_axis(), threshold, bucket_size)
     components = connected_components(edges).toDF("ticker", "least")
     grouped = listed.join(components, "ticker", "left").select(
         "ticker", F.coalesce("least", "ticker").alias("group_ticker")

@@ -293,7 +293,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
         help=f"URL with {{ticker}}, {{start}} and {{end}}; the key is read from {API_KEY_VARIABLE}",
     )
     parser.add_argument("--landing", help="folder for fetched responses (default: under reports)")
-    parser.add_argument("--records", help="dataset folder of runs and logs (default: under reports)")
+    parser.add_argument("--records", help="folder for runs and logs (default: under reports)")
     parser.add_argument("--list-name", default="universe", help="what the records call the tickers")
     parser.add_argument("--call-interval", type=float, default=CALL_INTERVAL_SECONDS)
     parser.add_argument(
@@ -312,7 +312,7 @@ def build_parser() -> argparse.ArgumentParser:
         for path in paths:
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
         if "stage" in paths or name == "snapshot":
-            sub.add_argument("--inventory", help="Parquet listing to use instead of listing the stage")
+            sub.add_argument("--inventory", help="Parquet table that spares listing the stage")
         return sub
 
     ingest = add("ingest", _ingest, "table", "stage", "reports")

@@ -36,7 +36,7 @@ def date_ranged_name(ticker: Column, first_day: Column, last_day: Column) -> Col
 
 
 def date_ranged_parts(key: Column) -> list[Column]:
-    """The ``ticker``, ``first_day`` and ``last_day`` of such a name. Of others, the days are null."""
+    """The ``ticker``, ``first_day`` and ``last_day`` of such a name. Other names have no days."""
     pattern = rf"(?s)\A(.*)_(\d{{4}}-\d\d-\d\d)_(\d{{4}}-\d\d-\d\d)\Q{SUFFIX}\E\z"
     ticker, first, last = (F.regexp_extract(key, pattern, group) for group in (1, 2, 3))
     days = first.try_cast("date").alias("first_day"), last.try_cast("date").alias("last_day")

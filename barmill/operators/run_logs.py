@@ -117,12 +117,13 @@ def running_eta(logs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def increment_steps(logs: DataFrame) -> DataFrame:
-    """Each ticker of an incremental run: its ``ticker_no``, ``start_date`` and ``files_written``."""
+    """Each ticker of an incremental run: ``ticker_no``, ``start_date`` and ``files_written``."""
     message = F.col("message")
     request = rf"(?s)\A{log_lines.REQUEST_LABEL}(.*) from (\S+) to \S+\z"
     key = F.regexp_extract(message, rf"(?s)\A{log_lines.STAGED_LABEL}(.*): (\1_.*)\z", 2)
     staged = message.startswith(log_lines.STAGED_LABEL)
-    ticker = F.when(staged, date_ranged_parts(key)[0]).otherwise(F.regexp_extract(message, request, 1))
+    requested = F.regexp_extract(message, request, 1)
+    ticker = F.when(staged, date_ranged_parts(key)[0]).otherwise(requested)
     events = (
         timed_lines(logs)
         .filter(staged | message.startswith(log_lines.REQUEST_LABEL))

@@ -277,10 +277,10 @@ class Ingest:
         results = gathered(finished, "files", "file_key string, error string")
         broken = results.dropna(subset="error").select("run", "ticker")
         begun = gathered(set(runs) - finished, "plan", "start_date date, end_date date")
-        inside = (F.col("first_day") >= F.col("start_date")) & (F.col("last_day") <= F.col("end_date"))
+        inside = F.col("first_day").between(F.col("start_date"), F.col("end_date"))
         named = listing.select("file_key", *date_ranged_parts(F.col("file_key")))
-        suspects = named.join(begun, "ticker").filter(inside), results.join(broken, broken.columns)
-        keys = suspects[0].select("file_key").union(suspects[1].select("file_key"))
+        interrupted = named.join(begun, "ticker").filter(inside).select("file_key")
+        keys = interrupted.union(results.join(broken, broken.columns).select("file_key"))
         complete = results.join(broken, broken.columns, "left_anti").select("file_key")
         return listing.join(keys.subtract(complete), "file_key", "left_semi")
 

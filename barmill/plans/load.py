@@ -80,7 +80,8 @@ def _not_yet_quarantined(load: Load, rejects: DataFrame, files: DataFrame) -> Da
 def _take_in(load: Load, stage: Stage, files: DataFrame, afresh: bool = False) -> _Intake:
     scan = stage.scan(files)
     rows = validate(scan.rows)
-    load.add_rejects(rejected(rows) if afresh else _not_yet_quarantined(load, rejected(rows), files))
+    rejects = rejected(rows)
+    load.add_rejects(rejects if afresh else _not_yet_quarantined(load, rejects, files))
     return _Intake(files, rows, file_results(files, rows, scan.unreadable))
 
 

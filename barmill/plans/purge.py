@@ -25,7 +25,7 @@ BATCH_SIZE = 1000
 
 
 class LoadedObject(NamedTuple):
-    """A key with the size and time at which it was loaded, so that a newer version can be spared."""
+    """A key with its size and time when it was loaded, so that a newer version can be spared."""
 
     file_key: str
     size_bytes: int
@@ -61,7 +61,7 @@ def purge_stage(
 
     Only the very version that the ledger shows as loaded may go. Such objects get a ``batch_no``
     in the order of their keys. Without ``remove`` nothing is touched and they are ``PURGEABLE``.
-    With it, tasks call it for each batch, and a new listing decides between ``DELETED`` and ``KEPT``.
+    With it, tasks call it for each batch, and a new listing tells ``DELETED`` from ``KEPT``.
     """
     folder = run_folder(ledger.sparkSession, reports, "purge")
     listed = save(stage.listing().select(*FILE_VERSION), f"{folder}/listing")
@@ -95,7 +95,7 @@ def drain_stage(
 
 
 def batch_report(load: LoadResult, outcomes: DataFrame) -> DataFrame:
-    """Each delete request with its keys, the bytes that it freed and the rows just loaded from it."""
+    """Each delete request with its keys, the bytes that it freed and the rows just loaded."""
     deleted = F.col("outcome") == "DELETED"
     return (
         outcomes.dropna(subset="batch_no")

@@ -1,4 +1,4 @@
-"""The records of ingest runs: the runs, their calls and their logs, as the run reports read them."""
+"""The records of ingest runs, their calls and their logs, as the run reports read them."""
 
 import time
 from collections.abc import Callable
@@ -39,7 +39,9 @@ class RunRecords:
         return RunEntry(self, job_name)
 
 
-def _ticker_lines(rows: DataFrame, step: int, at: Column, level: Column, *words: Column) -> DataFrame:
+def _ticker_lines(
+    rows: DataFrame, step: int, at: Column, level: Column, *words: Column
+) -> DataFrame:
     lines = rows.select(F.lit(_TICKERS), "ticker", F.lit(step), F.concat(*words), at, level)
     return lines.toDF(*_LINE_ORDER, "at", "level")
 
@@ -61,7 +63,8 @@ class RunEntry:
 
         def answer(requests: DataFrame) -> DataFrame:
             responses = feed(requests)
-            self._note_calls(requests.select("ticker", "start_date", "end_date").distinct(), responses)
+            asked = requests.select("ticker", "start_date", "end_date").distinct()
+            self._note_calls(asked, responses)
             return responses
 
         return answer
@@ -98,20 +101,19 @@ class RunEntry:
         place = F.format_string("%d/%d: %s", F.col("position") + 1, "group_size", "ticker")
         days = (F.col(name).cast("string") for name in ("start_date", "end_date"))
         asked = F.format_string("%s from %s to %s", "ticker", *days)
-        numbered = number_rows(first_calls, ["ticker"])
+        places = number_rows(first_calls, ["ticker"])
         self._lines += [
-            _ticker_lines(numbered, _ANNOUNCEMENT, at, info, F.lit(log_lines.PROGRESS_LABEL), place),
+            _ticker_lines(places, _ANNOUNCEMENT, at, info, F.lit(log_lines.PROGRESS_LABEL), place),
             _ticker_lines(responses, _REQUEST, at, info, F.lit(log_lines.REQUEST_LABEL), asked),
         ]
 
     def _run_lines(self, part: int, level: str, messages: list[str]) -> DataFrame:
         listed = self.records.spark.tvf.posexplode(F.lit(messages))
-        lines = listed.select(F.lit(part), F.lit(""), "pos", "col", wall_time(utc_now()), F.lit(level))
+        now = wall_time(utc_now())
+        lines = listed.select(F.lit(part), F.lit(""), "pos", "col", now, F.lit(level))
         return lines.toDF(*_LINE_ORDER, "at", "level")
 
-    def _write(
-        self, closing: DataFrame, exit_code: int, report: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def _write(self, closing: DataFrame, exit_code: int, report: Callable[..., DataFrame]) -> None:
         records = self.records
         lines = number_rows(reduce(DataFrame.union, [*self._lines, closing]), _LINE_ORDER)
         text = log_lines.log_line(F.col("at"), F.col("level"), F.col("message"))
@@ -127,7 +129,8 @@ class RunEntry:
         )
         calls = (("api_responses", made) for made in self._calls)
         for name, rows in [*calls, ("run_logs", log), ("ingest_runs", run)]:
-            write_table(rows.withColumn("run_id", F.lit(self.run_id)), records.folder, name, "append")
+            stamped = rows.withColumn("run_id", F.lit(self.run_id))
+            write_table(stamped, records.folder, name, "append")
         stored = map(records.table, ("ingest_runs", "run_logs"))
         own = report(*(table.filter(F.col("run_id") == self.run_id) for table in stored))
         write_json(f"{records.folder}/reports/run-{self.run_id}.json", own.first().asDict())

@@ -45,7 +45,8 @@ def _files_as_read_back(run: IngestRun, *extra: Column) -> DataFrame:
 
 
 def _months_as_read_back(run: IngestRun) -> DataFrame:
-    stored = read_files(run.files, ["ticker"]).groupBy("file_key").agg(F.count("*").alias("rows_kept"))
+    rows = read_files(run.files, ["ticker"])
+    stored = rows.groupBy("file_key").agg(F.count("*").alias("rows_kept"))
     return run.months.join(stored, "file_key", "left").fillna({"rows_kept": 0})
 
 

@@ -39,7 +39,7 @@ def stream_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_arrivals(
     spark: SparkSession, data_dir: str, stream_start: datetime = STREAM_START
 ) -> DataFrame:
-    """Bulk-load the older raw files, stream all of them into the same table, and account for each."""
+    """Bulk-load the older raw files, stream all into the same table, and account for each."""
     table = BarTable(spark, scratch_folder(spark, "table"))
     blobs = spread(read_table(spark, data_dir, "raw_files"))
     older = blobs.filter(F.col("last_modified") < wall_time(stream_start))

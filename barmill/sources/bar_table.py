@@ -166,7 +166,8 @@ class FileTable(LoadedTable):
         version = self.current()
 
         def parts(dataset: str) -> list[Part]:
-            return [part for part in version.parts(dataset) if int(part.partition) > (after_load or 0)]
+            every = version.parts(dataset)
+            return [part for part in every if int(part.partition) > (after_load or 0)]
 
         copy = F.col("_metadata.file_name").alias("copy_name")
         columns = (F.col(name.upper()).alias(name) for name in BAR_COLUMNS)

@@ -71,7 +71,8 @@ class IncrementTable(VersionedTable):
         had applied one with a greater id. They are judged by the mark as it stands by then.
         """
         counts = ", ".join(f"{name} bigint" for name in _MARK_COUNTS)
-        return self.read("marks", f"ticker string, last_stored date, last_response_id bigint, {counts}")
+        reached = "last_stored date, last_response_id bigint"
+        return self.read("marks", f"ticker string, {reached}, {counts}")
 
 
 def _bars_of(batch: DataFrame) -> DataFrame:

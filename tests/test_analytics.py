@@ -133,7 +133,8 @@ def test_identical_tickers_tie_by_name(spark, block_size):
     rng = np.random.default_rng(0)
     twin = rng.normal(size=60)
     series = {f"TWIN{n:02d}": twin for n in range(30)} | {n: rng.normal(size=60) for n in "XYZ"}
-    found = peers.similar_tickers(return_vectors(returns_from(spark, series)), block_size=block_size)
+    vectors = return_vectors(returns_from(spark, series))
+    found = peers.similar_tickers(vectors, block_size=block_size)
     ranked = found.filter("ticker LIKE 'TWIN%'").orderBy("peer_rank").toPandas()
     assert (ranked.similarity == 1).all() and len(ranked) == 150
     names = ranked.groupby("ticker").peer.agg(list)
@@ -177,7 +178,8 @@ def test_close_calls_and_crowded_buckets_are_decided_exactly(spark):
     for name, cosine, aside in [("IN", 0.8 + 1e-9, first), ("OUT", 0.8 - 1e-9, second)]:
         series[name] = cosine * base + np.sqrt(1 - cosine**2) * aside
     companies = frame(spark, "companies", [{"ticker_symbol": n, "sector": "Fuel"} for n in series])
-    found = comovement.comovement_groups(companies, return_vectors(returns_from(spark, series)), 0.8, 2)
+    vectors = return_vectors(returns_from(spark, series))
+    found = comovement.comovement_groups(companies, vectors, bucket_size=2)
     assert rows_of(found.drop("ticker").distinct()) == [("BASE", 2), ("CROWD0", 40), ("OUT", 1)]
 
 
