@@ -123,7 +123,8 @@ def build_grammar(ids: np.ndarray) -> Grammar:
         frequent, counts = _frequent_pairs(pairs)
         if not len(frequent):
             break
-        lowest = max(np.searchsorted(counts, counts[-1] / _COUNT_RATIO_PER_PASS), len(counts) - spare)
+        near_top = np.searchsorted(counts, counts[-1] / _COUNT_RATIO_PER_PASS)
+        lowest = max(near_top, len(counts) - spare)
         ranks = _probable_ranks(pairs, frequent)
         joints = np.flatnonzero(ranks >= lowest)
         joints = joints[frequent[ranks[joints]] == pairs[joints]]

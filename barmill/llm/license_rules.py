@@ -60,13 +60,14 @@ _HINTS = _tier(
     ("proprietary", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("proprietary", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction)(?: \w+){0,8} prohibited"),
+    ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|use)(?: \w+){0,8} prohibited"),
     ("proprietary", "reproduced", "no part of this (?:book|publication|work) may be reproduced"),
     ("eula", "agreement", f"end user {_L} agreement"),
-    ("non-commercial", "commercial", "for non commercial (?:use|purposes) only|not for commercial use"),
+    ("non-commercial", "commercial", "for non commercial (?:use|purposes) only"),
+    ("non-commercial", "commercial", "not for commercial use"),
     ("non-commercial", "noncommercial", "for noncommercial (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-text-mining", "mining", "text and data mining (?:is |are |rights )?(?:prohibited|reserved)"),
+    ("no-text-mining", "mining", "text and data mining (?:is |rights )?(?:prohibited|reserved)"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
     ("creative-commons", "commons", f"creative commons {_L}"),
@@ -281,7 +282,7 @@ _EDITIONS = _tier(
 # Sentences by which a license's text or standard header is known.
 _WORDINGS = _tier(
     Priority.WORDING,
-    ("mit", "hereby", "hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "obtaining", "free of charge to any person obtaining a copy of this software"),
     ("bsl-1.0", "hereby", "hereby granted free of charge to any person or organization obtaining"),
     ("ofl", "hereby", "hereby granted free of charge to any person obtaining a copy of the font"),
     ("isc", "hereby", "for any purpose with or without fee is hereby granted provided that"),
@@ -289,7 +290,7 @@ _WORDINGS = _tier(
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", r"neither the names? of(?: \S+){1,20} be used to endorse or promote"),
+    ("bsd-3-clause", "endorse", r"neither the names? of(?: \S+){1,20} be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),

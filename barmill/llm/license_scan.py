@@ -71,7 +71,7 @@ def _beats(winner: Column, loser: Column) -> Column:
 
 
 def _resolved(detections: Column) -> Column:
-    """Mark the suppressed detections. Each is compared only with its cluster of overlapping ones."""
+    """Mark the suppressed detections, comparing each only with its cluster of overlapping ones."""
 
     def judged(cluster: Column) -> Column:
         def marked(own: Column) -> Column:
@@ -81,11 +81,15 @@ def _resolved(detections: Column) -> Column:
 
     def cluster_firsts(reach: Column) -> Column:
         indices = F.sequence(F.lit(0), F.size(detections) - 1)
-        return F.filter(indices, lambda k: (k == 0) | (detections[k]["start"] >= F.get(reach, k - 1)))
+        return F.filter(
+            indices, lambda k: (k == 0) | (detections[k]["start"] >= F.get(reach, k - 1))
+        )
 
     def clusters(firsts: Column) -> Column:
         ends = F.array_append(F.slice(firsts, 2, F.size(firsts)), F.size(detections))
-        return F.zip_with(firsts, ends, lambda first, end: F.slice(detections, first + 1, end - first))
+        return F.zip_with(
+            firsts, ends, lambda first, end: F.slice(detections, first + 1, end - first)
+        )
 
     grouped = let(let(running(detections["end"], F.greatest), cluster_firsts), clusters)
     resolved = F.flatten(F.transform(grouped, judged))
@@ -96,7 +100,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = LICENSE_RULES)
     """Per row: ``doc_id``, ``n_words``, all ``detections``, the ``labels`` that stand, a ``score``.
 
     A detection has its ``start`` and exclusive ``end`` in words from 0, the number of its ``rule``,
-    a ``label``, a ``priority`` and whether it is ``suppressed``. Two of the same extent and priority
+    a ``label``, a ``priority`` and whether it is ``suppressed``. Two of equal extent and priority
     both stand. The score is the highest priority found, as a share of the highest there is.
 
     Null and empty texts have no words and score 0. Repeated rows and null ids are scanned like any

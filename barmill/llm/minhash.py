@@ -58,7 +58,7 @@ class Similarity:
             raise ValueError("Give a threshold between 0 and 1, 1 to 256 bands and a word or more.")
 
     def looks(self) -> list[tuple[slice, int]]:
-        """The values that each look compares, and the matches that a pair needs by then to go on."""
+        """The values that each look compares, and the matches that a pair needs by then."""
         n_values, looks, needed = self.bands * self.band_size, [], 0
         for first in range(0, n_values, self.step):
             compared = min(first + self.step, n_values)

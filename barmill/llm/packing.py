@@ -145,7 +145,8 @@ def _merge_leftovers(placed: DataFrame, method: BestFit, fan_in: int) -> DataFra
             .select(*Piece._fields)
         )
         placed = store_wide(leftovers.mapInArrow(partial(_repack, merger), placed.schema), "merged")
-    levels = (rows.withColumn("level", F.lit(level)) for level, rows in enumerate([*closed, placed]))
+    closed.append(placed)
+    levels = (rows.withColumn("level", F.lit(level)) for level, rows in enumerate(closed))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -204,8 +205,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     length = F.sum("length")
     padded = F.when(F.bit_count(length) == 1, length).otherwise(capacity).cast("int")
     joined = F.aggregate(members["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
     return pieces.groupBy("sequence_id").agg(
         length.alias("n_tokens"),
         members["offset"].alias("offsets"),
-        F.rpad(joined, padded * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little"))).alias("ids"),
+        F.rpad(joined, padded * _ID_BYTES, padding).alias("ids"),
     )

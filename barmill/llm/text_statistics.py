@@ -59,10 +59,11 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _count(texts: pa.Array) -> pa.StructArray:
     words = split_words(texts)
+    lengths = pc.utf8_length(words.distinct).to_numpy()
     content, offsets = utf8_bytes(texts)
     counts = {
         "n_words": words.counts,
-        "word_chars": list_sums(pc.utf8_length(words.distinct).to_numpy()[words.codes], words.counts),
+        "word_chars": list_sums(lengths[words.codes], words.counts),
         "n_repeat_words": _repeat_words(words),
         "n_distinct_words": _distinct_per_text(words.codes, owners_of(words.counts), len(texts)),
         **_line_counts(texts),

@@ -36,7 +36,7 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def padded(self, lengths: int | np.ndarray) -> "Words":
-        """The texts filled up to a length with the empty word, which becomes the last distinct one."""
+        """The texts filled up to a length with the empty word."""
         counts = np.maximum(self.counts, lengths)
         codes = np.full(counts.sum(), len(self.distinct))
         codes[ranges(offsets_of(counts)[:-1], self.counts)] = self.codes

@@ -79,8 +79,10 @@ def _promising_pairs(
         yield left, right
 
 
-def prune_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows that are in a promising pair, each with a bit for every later ``seat`` it must meet."""
+def prune_tiles(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of promising pairs, each with a bit for every later ``seat`` that it must meet."""
     looks = similarity.looks()
     for rows in _whole_tiles(batches):
         starts, sizes = _tile_runs(rows)
@@ -137,7 +139,9 @@ def _verify(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
 
 
-def verify_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def verify_tiles(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each linked text of a tile, the documents that it is linked to and one connected text."""
     for rows in _whole_tiles(batches):
         tiles = (rows.slice(start, size) for start, size in zip(*_tile_runs(rows)))

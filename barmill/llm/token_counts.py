@@ -122,6 +122,6 @@ def count_tokens(
                     chunks[row] += 1
                     widenings[row] += stretch.widenings
             sizes = pc.binary_length(texts).cast(pa.int64())
-            yield pa.record_batch([batch["doc_id"], sizes, tokens, chunks, widenings], names=_COUNTS)
+            yield pa.record_batch([batch["doc_id"], sizes, tokens, chunks, widenings], _COUNTS)
 
     return ids_and_texts(docs).mapInArrow(count, ", ".join(f"{name} long" for name in _COUNTS))

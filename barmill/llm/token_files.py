@@ -40,8 +40,8 @@ from barmill.workspace import materialize, task_count
 _MAGIC = b"RPR1"
 _HEADER = "<4s6I"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<u4"), ("has_id", "<u4")])
-_SHARD_FIGURES = ("task", "number", "first_id", "last_id", "n_docs", "n_tokens", "n_rules", "n_bytes")
-_WRITTEN = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _SHARD_FIGURES)])
+_FIGURES = ("task", "number", "first_id", "last_id", "n_docs", "n_tokens", "n_rules", "n_bytes")
+_WRITTEN = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _FIGURES)])
 _READ = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]
 )

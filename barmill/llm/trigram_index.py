@@ -86,7 +86,7 @@ def posting_number() -> Column:
 
 
 def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """The index of the given ASCII trigrams: ``trigram``, ``block`` and the bitmap ``documents``."""
+    """The index of some ASCII trigrams: ``trigram``, ``block`` and the bitmap ``documents``."""
     wanted = sorted(trigrams)
 
     def present(content: Column) -> Column:

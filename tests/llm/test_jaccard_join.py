@@ -34,11 +34,13 @@ def brute_force(rows):
             for row in joined:
                 classes[row] = joined
     ids = [{rows[row][0] for row in members} - {None} for members in classes]
-    return in_any_order(zip([row[0] for row in rows], [min(own, default=None) for own in ids], n_links))
+    least = [min(own, default=None) for own in ids]
+    return in_any_order(zip([row[0] for row in rows], least, n_links))
 
 
 def test_classes_and_links_are_those_of_all_pairs(spark, corpus):
-    assert in_any_order(queries.near_copies(spark, corpus).collect()) == brute_force(texts_of(corpus))
+    found = queries.near_copies(spark, corpus).collect()
+    assert in_any_order(found) == brute_force(texts_of(corpus))
 
 
 def test_crowds_chains_and_borderline_pairs_lose_no_link_across_tiles(spark):
@@ -88,5 +90,5 @@ def test_hopeless_candidates_never_fetch_their_text():
     signatures = [row.tobytes() for row in Similarity().sketch(pa.array(texts))[1]]
     one_tile = dict.fromkeys(["bucket", "tile", "side"], [0] * 3)
     earlier = pa.array([[]] * 3, pa.list_(pa.int64()))
-    rows = pa.record_batch({**one_tile, "node": [0, 1, 2], "earlier": earlier, "signature": signatures})
+    rows = pa.record_batch(dict(one_tile, node=[0, 1, 2], earlier=earlier, signature=signatures))
     assert [kept["node"].to_pylist() for kept in prune_tiles(Similarity(), [rows])] == [[0, 1]]

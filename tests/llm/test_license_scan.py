@@ -30,7 +30,8 @@ NOTICES = {
 def examples():
     """Some matches of every rule."""
     found = []
-    matches = [st.from_regex(re.compile(rule.pattern, re.A), fullmatch=True) for rule in LICENSE_RULES]
+    patterns = (re.compile(rule.pattern, re.A) for rule in LICENSE_RULES)
+    matches = [st.from_regex(pattern, fullmatch=True) for pattern in patterns]
 
     @settings(max_examples=6, deadline=None, derandomize=True, database=None)
     @given(st.data())
@@ -46,7 +47,7 @@ def brute_force(text):
     """All rules on the text, ungated, and each detection held against all others."""
     words = re.sub(r"[^A-Za-z0-9\x80-\U0010ffff]+", " ", f" {text} ")
     found = sorted(
-        (words.count(" ", 0, match.start()), words.count(" ", 0, match.end()), n, rule.label, rule.priority)
+        (*(words.count(" ", 0, place) for place in match.span()), n, rule.label, rule.priority)
         for n, rule in enumerate(LICENSE_RULES)
         for match in re.finditer(f" ({rule.pattern})(?= )", words, re.I | re.A)
     )

@@ -23,8 +23,8 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, odd_corpus):
         "near_dedup": Counter([6]),
         "secret_scan": Counter(),
     }
-    changed = [row for row in rows if (row.doc_id, row.text) not in ODD_ROWS]
-    assert [(row.doc_id, row.text.replace("[REDACTED]", SECRET)) in ODD_ROWS for row in changed] == [True]
+    (changed,) = [row for row in rows if (row.doc_id, row.text) not in ODD_ROWS]
+    assert (changed.doc_id, changed.text.replace("[REDACTED]", SECRET)) in ODD_ROWS
     assert all(row.n_chars == len(row.text) and row.spans == "spans" for row in rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd_corpus).collect()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == before

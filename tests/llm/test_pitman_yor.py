@@ -35,13 +35,16 @@ def test_unigram_scores_match_their_statement(spark, corpus):
     assert held_out.score.sum() >= held_out.base_score.sum()
 
 
-@pytest.mark.parametrize(("customers", "weight"), [(2, 0.3), (9, 2.0), (300, 5.0), (900, 0.5), (900, 60.0)])
+@pytest.mark.parametrize(
+    ("customers", "weight"), [(2, 0.3), (9, 2.0), (300, 5.0), (900, 0.5), (900, 60.0)]
+)
 @pytest.mark.parametrize("discount", [Fraction(1, 2), Fraction(4, 5)])
 def test_tables_are_drawn_from_their_exact_distribution(customers, weight, discount):
     ways = stirling_numbers(customers, discount)
     logs = np.array([math.log(n) + tables * math.log(weight) for tables, n in enumerate(ways, 1)])
     exact = np.exp(logs - np.logaddexp.reduce(logs))
-    drawn = Seating(float(discount)).draw(np.full(5000, customers), weight, np.random.default_rng(0))
+    random = np.random.default_rng(0)
+    drawn = Seating(float(discount)).draw(np.full(5000, customers), weight, random)
     shares = np.bincount(drawn, minlength=customers + 1)[1:] / len(drawn)
     assert np.abs(np.cumsum(shares - exact)).max() < 0.025
 

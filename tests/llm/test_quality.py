@@ -15,14 +15,15 @@ def test_statistics_match_their_statement(spark, corpus):
     found = queries.quality_verdicts(spark, corpus).toArrow()
     assert_same_rows(found.drop(["kept", "rejected_by"]), stated(corpus, "text_statistics"))
     for row in found.to_pylist():
-        assert row["kept"] == (row["rejected_by"] is None) and not (row["kept"] and row["base_failed"])
+        assert row["kept"] == (row["rejected_by"] is None)
+        assert not (row["kept"] and row["base_failed"])
 
 
 def test_learnt_rules_judge_held_out_documents(spark, sample_dir):
     docs, labels = queries.read_documents(spark, sample_dir), queries.read_labels(spark, sample_dir)
     held_out = F.col("doc_id") % 3 == 0
     verdicts = judge_quality(docs, learn_quality_rules(docs, labels.filter(~held_out)))
-    found = verdicts.filter(~F.col("base_failed")).join(labels.filter(held_out), "doc_id").toPandas()
+    found = verdicts.filter("NOT base_failed").join(labels.filter(held_out), "doc_id").toPandas()
     kept = found.groupby("quality").kept.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.2
 
@@ -41,7 +42,8 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise(spark):
     table = pd.DataFrame(random.random((4000, 4)), columns=list("abcd"))
     truth = (((table.a > 0.6) & (table.b <= 0.5)) | (table.c > 0.9)).to_numpy()
     noisy = truth ^ (random.random(len(table)) < 0.01)
-    learnt = learn_decision_list({name: table[name].to_numpy()[:3000] for name in table}, noisy[:3000])
+    training = {name: table[name].to_numpy()[:3000] for name in table}
+    learnt = learn_decision_list(training, noisy[:3000])
     tested = [{condition.feature for condition in rule.conditions} for rule in learnt.rules[:2]]
     assert sorted(tested, key=len) == [{"c"}, {"a", "b"}]
     case = learnt.first_match({name: F.col(name) for name in table})

@@ -15,16 +15,17 @@ from barmill.llm.trigram_index import build_postings, intersect_postings, trigra
 from tests.builders import final_plan, rows_of
 from tests.llm.corpus import SECRET, documents, in_any_order, prose, texts_of
 
-# The plain definition of the base kinds: a pattern, the group that must be long enough, and how long.
+NAMES = "password|passwd|secret|token|api_?key"
+# The plain definition of the base kinds: a pattern, one of its groups, and its least length.
 BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
 FILLER = "Zz9" * 20
-PREFIXES = "ghp_ github_pat_ glpat- xoxb- AIza ya29. sk_live_ npm_ pypi-AgE hf_ hvs. AccountKey=".split()
+PREFIXES = "ghp_ github_pat_ glpat- xoxb- AIza ya29. sk_live_ npm_ pypi-AgE hf_ hvs. AccountKey="
 FORMATTED = [
-    *(prefix + FILLER for prefix in PREFIXES),
+    *(prefix + FILLER for prefix in PREFIXES.split()),
     f"-----BEGIN RSA PRIVATE KEY-----\n{FILLER}\n-----END RSA PRIVATE KEY-----",
     f"https://hooks.slack.com/services/{FILLER}",
     f"SG.{FILLER[:22]}.{FILLER[:43]} eyJ{FILLER}.eyJ{FILLER}.{FILLER}",
@@ -97,7 +98,8 @@ def test_no_match_of_any_pattern_fails_its_query(data):
         joined = st.tuples(st.sampled_from(["", "", "|"]), st.lists(parts, min_size=2, max_size=4))
         return repeated.map("({0[0]}){0[1]}".format) | joined.map(lambda x: f"({x[0].join(x[1])})")
 
-    pattern = data.draw(st.recursive(st.sampled_from(["a", "Bc", "abc", "[ab]", "[^a]", "é"]), compound))
+    atoms = st.sampled_from(["a", "Bc", "abc", "[ab]", "[^a]", "é"])
+    pattern = data.draw(st.recursive(atoms, compound))
     text = data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abBcdé")).lower()
     assert all(any(gram in text for gram in clause) for clause in trigram_query(pattern))
 

@@ -75,7 +75,8 @@ def test_a_full_memo_forgets_its_latest_words(monkeypatch):
         return [[len(word)] for word in words]
 
     memo = word_memo.WordMemo(by_length, np.tile(np.arange(256) == ord(" "), (256, 1)))
-    found = [memo.encode(pa.array([text]))[0].tolist() for text in ("a bb bb", "a ccc dddd", "a dddd")]
+    texts = "a bb bb", "a ccc dddd", "a dddd"
+    found = [memo.encode(pa.array([text]))[0].tolist() for text in texts]
     assert found == [[1, 3, 3], [1, 4, 5], [1, 5]]
     assert asked == ["a", " bb", " ccc", " dddd", " dddd"]
 
