@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from barmill.analytics.components import connected_components
 from barmill.hot_keys import summary_by
 from barmill.llm.minhash import Similarity
+from barmill.llm.prefilter import might_be_among
 from barmill.llm.ragged import as_binaries, as_lists
 from barmill.llm.scratch import Steps
 from barmill.llm.survivors import surviving_rows
@@ -96,8 +97,9 @@ def _node_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The text of each node, from the row that stands for it. Its copies have other ids."""
     identity = F.struct(document_id(), text_sha256().alias("sha256")).alias("identity")
     wanted = nodes.select(F.struct("claim.doc_id", "sha256").alias("identity"), "node", "copies")
-    texts = docs.select(identity, readable_text().alias("text")).join(wanted, "identity")
-    return texts.drop("identity").dropDuplicates(["node"])
+    likely = docs.filter(might_be_among(document_id(), nodes.select("claim.doc_id")))
+    texts = likely.select(identity, readable_text().alias("text")).dropDuplicates(["identity"])
+    return texts.join(wanted.hint("merge"), "identity").drop("identity")
 
 
 def _classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
