@@ -1,14 +1,10 @@
 """Groups of companies in one sector that are chained together by closely matching returns.
 
-Two tickers are compared if they lie on the same side of all random hyperplanes of some band. A
-larger sector gets more planes in each band, which keeps its buckets small, and so many bands that a
-link is missed with a stated, negligible probability. Buckets see vectors at half precision; a pair
-that is too close to the threshold for that to decide is settled by its exact cosine.
+The search is exact. A sector is cut into blocks, and each pair of blocks is a tile that one matrix
+product settles. Returns within a sector are so alike that hashing them into buckets would compare
+more pairs, not fewer, if no link may be missed.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,127 +13,53 @@ from pyspark.sql import functions as F
 from barmill.analytics.components import connected_components, least_connected
 from barmill.analytics.vectors import ReturnVectors, unit_rows
 from barmill.hot_keys import summary_by
-from barmill.workspace import materialize, task_count
-
-BUCKET_SIZE = 128
-MISS_PROBABILITY = 1e-9
-
-# A bucket with more than so many times its intended tickers is cut into blocks of that size.
-_CROWDED = 8
-# Rounding two unit vectors to half precision moves their cosine by less than this.
-_ROUNDING_ERROR = 0.0011
-
-
-def band_count(planes: int, threshold: float) -> int:
-    """The bands that a pair right at the threshold needs to share a bucket almost surely."""
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
-    return math.ceil(math.log(MISS_PROBABILITY) / math.log(max(1 - same_bucket, MISS_PROBABILITY)))
-
-
-def _sketches(rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int) -> DataFrame:
-    """Each ticker's ``buckets``, one for each band, and its ``rough`` unit vector."""
-
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for planes in batch["planes"].unique().to_pylist():
-                alike = batch.filter(batch["planes"].to_numpy() == planes)
-                points, bits = unit_rows(alike, axis), 1 << np.arange(planes)
-                random, bands = np.random.default_rng(planes), range(band_count(planes, threshold))
-                sides = (points @ random.normal(size=(len(axis), planes)) > 0 for _ in bands)
-                buckets = np.column_stack([above @ bits for above in sides])
-                rough = pa.array(map(np.ndarray.tobytes, points.astype(np.float16)))
-                named = alike.select(["ticker", "sector"]).append_column("rough", rough)
-                yield named.append_column("buckets", pa.array(list(buckets)))
+from barmill.workspace import task_count
 
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / bucket_size)), F.lit(1)).alias("planes")
-    sized = rows.join(summary_by(rows, ["sector"], planes), "sector")
-    schema = "ticker string, sector string, rough binary, buckets array<bigint>"
-    return materialize(sized.mapInArrow(sketch, schema), "sketches")
+BLOCK_SIZE = 2048
 
 
-def _tiles(sketches: DataFrame, block_size: int) -> DataFrame:
-    """Copy tickers into their buckets. Of a crowded one, each pair of blocks is a ``tile``."""
-    bucket = ["sector", "band", "bucket"]
-    members = sketches.select("ticker", "sector", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = summary_by(members, bucket, F.count("*").alias("size")).filter(F.col("size") > 1)
-    blocks = F.ceil(F.col("size") / block_size)
-    own, other = F.pmod(F.xxhash64("ticker"), blocks), F.col("other")
-    tile = F.struct(*bucket, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-    placed = (
-        members.join(sizes.hint("merge"), bucket)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .filter((own != other) | (blocks == 1))
-        .select("ticker", tile.alias("tile"))
+def _tiles(rows: DataFrame, block_size: int) -> DataFrame:
+    """Each ticker in one ``tile`` for each block of its sector, its own included."""
+    blocks = (1 + F.ceil(F.count("*") / block_size)).alias("blocks")
+    own, other = F.pmod(F.xxhash64("ticker"), F.col("blocks")), F.col("other")
+    tile = F.struct("sector", F.least(own, other), F.greatest(own, other))
+    return (
+        rows.join(summary_by(rows, ["sector"], blocks), "sector")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("ticker", "days", "moves", tile.alias("tile"), (own - other).alias("side"))
     )
-    return sketches.select("ticker", "rough").join(placed.hint("merge"), "ticker")
 
 
-def _edges_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
-    """At most one ``certain`` edge for each ticker and tile, and the close calls between groups."""
+def _linking_edges(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect exactly what the links do, but at most one per ticker and tile."""
 
-    def edges(tile: pa.Table) -> pa.Table:
+    def spanning_edges(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        rough = np.frombuffer(b"".join(tile["rough"].to_pylist()), np.float16)
-        points = rough.reshape(len(tile), -1).astype(float)
-        leads = points @ points.T - threshold
-        left, right = np.nonzero(np.triu(leads >= -_ROUNDING_ERROR, 1))
-        certain = leads[left, right] >= _ROUNDING_ERROR
-        least = least_connected(len(tile), left[certain], right[certain])
-        linked, apart = np.flatnonzero(least != np.arange(len(tile))), least[left] != least[right]
-        ends = np.append(linked, right[apart]), np.append(least[linked], left[apart])
-        found = *map(tile["ticker"].take, ends), np.arange(len(ends[0])) < len(linked)
-        return pa.table(found, ["ticker", "partner", "certain"])
+        points, side = unit_rows(tile), tile["side"].to_numpy()
+        lower, upper = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        left, right = np.nonzero(points[lower] @ points[upper].T >= threshold)
+        least = least_connected(len(tile), lower[left], upper[right])
+        linked, names = np.flatnonzero(least != np.arange(len(tile))), tile["ticker"]
+        return pa.table({"ticker": names.take(linked), "partner": names.take(least[linked])})
 
-    shares = tiles.repartition(task_count(tiles), "tile").groupBy("tile")
-    found = shares.applyInArrow(edges, "ticker string, partner string, certain boolean")
-    return materialize(found.distinct(), "edges")
-
-
-def _exactly_linked(
-    pairs: DataFrame, rows: DataFrame, axis: np.ndarray, threshold: float
-) -> DataFrame:
-    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, other = unit_rows(batch, axis), unit_rows(pa.record_batch(batch["other"]), axis)
-            yield batch.select(["ticker", "partner"]).filter((own * other).sum(1) >= threshold)
-
-    partners = rows.select("ticker", F.struct("days", "moves")).toDF("partner", "other")
-    both = pairs.join(rows, "ticker").join(partners, "partner")
-    return both.mapInArrow(linked, "ticker string, partner string")
-
-
-def _sector_edges(
-    rows: DataFrame, axis: np.ndarray, threshold: float, bucket_size: int
-) -> DataFrame:
-    """Tickers with identical returns are joined directly, and only the first is searched."""
-    hashes = F.xxhash64("days", "moves"), F.xxhash64("moves")
-    marked = rows.withColumn("series", F.struct("sector", *hashes))
-    firsts = summary_by(marked, ["series"], F.min("ticker").alias("twin"))
-    twins = materialize(marked.join(firsts, "series").drop("series"), "twins")
-    distinct = twins.filter(F.col("ticker") == F.col("twin"))
-    tiles = _tiles(_sketches(distinct, axis, threshold, bucket_size), _CROWDED * bucket_size)
-    edges = _edges_in_tiles(tiles, threshold)
-    settled = _exactly_linked(edges.filter(~F.col("certain")), distinct, axis, threshold)
-    certain = edges.filter("certain").select("ticker", "partner")
-    return certain.union(settled).union(twins.select("ticker", "twin"))
+    shares = tiles.repartition(task_count(tiles), "tile")
+    return shares.groupBy("tile").applyInArrow(spanning_edges, "ticker string, partner string")
 
 
 def comovement_groups(
     companies: DataFrame,
     vectors: ReturnVectors,
     threshold: float = 0.8,
-    bucket_size: int = BUCKET_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each company's group, named after its least ticker, and the group's size.
 
     Two companies of a sector are linked if the cosine of their returns reaches the threshold, and
-    a group is everything that chains of links join. No link is ever false, and a true one is missed
-    with a probability of at most ``MISS_PROBABILITY``.
+    a group is everything that chains of links join. No link is missed.
     """
     sectors = companies.select(F.col("ticker_symbol").alias("ticker"), "sector")
     listed = vectors.rows.join(sectors, "ticker")
-    in_sectors = listed.dropna(subset="sector")
-    edges = _sector_edges(in_sectors, vectors.day_axis(), threshold, bucket_size)
+    edges = _linking_edges(_tiles(listed, block_size), threshold)
     components = connected_components(edges).toDF("ticker", "least")
     grouped = listed.join(components, "ticker", "left").select(
         "ticker", F.coalesce("least", "ticker").alias("group_ticker")

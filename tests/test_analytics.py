@@ -149,15 +149,15 @@ def test_a_tiny_market_gives_all_peers_that_there_are(spark):
     assert rows_of(found) == [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)]
 
 
-@pytest.mark.parametrize("bucket_size", [comovement.BUCKET_SIZE, 5])
-def test_comovement_groups_are_exact(spark, data_dir, bucket_size):
+@pytest.mark.parametrize("block_size", [comovement.BLOCK_SIZE, 5])
+def test_comovement_groups_are_exact(spark, data_dir, block_size):
     sectors = dict(query(data_dir, "SELECT ticker_symbol, sector FROM companies").values)
     companies = read_table(spark, data_dir, "companies")
-    found = comovement.comovement_groups(companies, vectors_of(spark, data_dir), 0.8, bucket_size)
+    found = comovement.comovement_groups(companies, vectors_of(spark, data_dir), 0.8, block_size)
     assert rows_of(found) == expected_groups(unit_vectors(data_dir)[0], sectors)
 
 
-def test_a_chain_of_barely_linked_tickers_is_followed_across_buckets(spark):
+def test_a_chain_of_barely_linked_tickers_is_followed_across_tiles(spark):
     # Neighbours overlap on 9 of 11 days, a cosine of 0.82; the next but one reaches only 0.64.
     names = [f"T{n:02d}" for n in Random(0).sample(range(60), 60)]
     series = {name: np.roll([1] * 11 + [0] * 130, 2 * place) for place, name in enumerate(names)}
@@ -171,7 +171,7 @@ def test_a_chain_of_barely_linked_tickers_is_followed_across_buckets(spark):
     assert {size for *_, size in expected} == {70, 1, 19}
 
 
-def test_close_calls_and_crowded_buckets_are_decided_exactly(spark):
+def test_close_calls_and_crowds_are_decided_exactly(spark):
     rng = np.random.default_rng(0)
     base, first, second, crowd = np.linalg.qr(rng.normal(size=(60, 4))).Q.T
     series = {f"CROWD{n}": crowd + rng.normal(size=60) / 100 for n in range(40)} | {"BASE": base}
@@ -179,7 +179,7 @@ def test_close_calls_and_crowded_buckets_are_decided_exactly(spark):
         series[name] = cosine * base + np.sqrt(1 - cosine**2) * aside
     companies = frame(spark, "companies", [{"ticker_symbol": n, "sector": "Fuel"} for n in series])
     vectors = return_vectors(returns_from(spark, series))
-    found = comovement.comovement_groups(companies, vectors, bucket_size=2)
+    found = comovement.comovement_groups(companies, vectors, block_size=8)
     assert rows_of(found.drop("ticker").distinct()) == [("BASE", 2), ("CROWD0", 40), ("OUT", 1)]
 
 

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barmill.queries import catalog
 from barmill.queries.sql import stated_queries, statement
@@ -11,10 +12,28 @@ from tests.builders import final_plan
 from tests.comparison import assert_same_rows, run_sql
 
 
+def check_plan(frame):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(frame))
+
+
 def compare(spark, name, data_dir):
     result = catalog()[name](spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, statement(name)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
+    check_plan(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """A job does its work in the plans that it writes, and only reads back in its last one."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        check_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
