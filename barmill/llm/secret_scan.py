@@ -4,6 +4,7 @@ A rule's regex runs only on the documents that fulfil its trigram query. A rule
 trigrams, such as that for hexadecimal keys, runs on all of them.
 """
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from barmill.llm.trigram_index import (
 )
 from barmill.workspace import materialize
 
+PLACEHOLDER = "[REDACTED]"
+
 _RULE_TYPE = "array<struct<kind: string, pattern: string, confirm: string>>"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 def _verified(text: Column, numbers: Column, rules: Sequence[SecretRule]) -> Column:
@@ -92,7 +95,7 @@ def _without(text: Column, spans: Column, placeholder: str) -> Column:
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, placeholder: str = "[REDACTED]"
+    docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """All rows and columns, with every span of ``find_secrets`` replaced in the text.
 

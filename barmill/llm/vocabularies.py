@@ -68,6 +68,13 @@ def _seams() -> np.ndarray:
     return seams
 
 
+def _may_span_words(added_token: dict, normalizes: bool) -> bool:
+    """Whether recognising a special token can depend on both sides of a seam."""
+    in_context = added_token["rstrip"] or added_token["single_word"]
+    has_seam = _seams()[byte_pairs(added_token["content"])].any()
+    return in_context or has_seam or (normalizes and added_token["normalized"])
+
+
 class Vocabulary:
     """A tokenizer that neither truncates nor pads and adds no special tokens.
 
@@ -79,10 +86,7 @@ class Vocabulary:
         parts = json.loads(self._definition)
         steps = parts["normalizer"], parts["pre_tokenizer"]
         added = parts["added_tokens"]
-        spanning = any(
-            token["rstrip"] or token["normalized"] or _seams()[byte_pairs(token["content"])].any()
-            for token in added
-        )
+        spanning = any(_may_span_words(token, normalizes=bool(steps[0])) for token in added)
         if spanning or not (all(map(_stays_within_words, steps)) and _splits_at_spaces(steps[1])):
             raise ValueError(f"{path} is not known to encode each word independently of the rest.")
         self.longest_special = max((len(token["content"]) for token in added), default=0)

@@ -11,7 +11,7 @@ from barmill.llm.exact_dedup import drop_copies
 from barmill.llm.jaccard_join import drop_near_copies
 from barmill.llm.quality import drop_poor_documents, learn_quality_rules
 from barmill.llm.queries import packing_report, read_documents, read_labels
-from barmill.llm.secret_scan import redact_secrets
+from barmill.llm.secret_scan import PLACEHOLDER, redact_secrets
 from barmill.workspace import materialize
 
 
@@ -35,7 +35,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    new_length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from barmill.llm.sql import statement
 Row = tuple[int | None, str | None]
 
 _SYLLABLES = "ka ri to mu sen bal ion ür ña th é".split()
+_ODD_CHARACTERS = "İt'll <|endoftext|> é ́a  b　 ▁ ▁▁c 😀 �\x00 中文 ΟΔΟΣ"
 # Names that operators give to their own helper and result columns.
 CLASHING_COLUMNS = (
     "ids spans block identity Identity_ sha256 kept node counts words serial n_tokens shard start "
@@ -56,7 +57,7 @@ ODD_ROWS: list[Row] = [
     (7, "word"),
     (8, "WORD\n"),
     (9, "x" * 40_000),
-    (10, "İt'll <|endoftext|> é ́a  b　 ▁ ▁▁c 😀 �\x00 中文 ΟΔΟΣ" + " " * 40 + "."),
+    (10, _ODD_CHARACTERS + " " * 40 + "."),
     (11, "same line\n\nsame line\n \n \nsame line\r\nother\n" * 30),
     (12, f"😀é token: '{'09af' * 6}' token=token: abcdefg AKIA{'09AF' * 4} API_key = x"),
     *((20 + seed, prose(20 + seed)) for seed in range(12)),

@@ -118,7 +118,7 @@ def test_rules_without_trigrams_scan_everything(spark):
 
 def test_redaction_joins_overlapping_spans_and_keeps_the_rest(spark):
     texts = {
-        f"😀 token={'ab12' * 8}﻿ é {SECRET}": "😀 #﻿ é #",
+        f"😀 token={'ab12' * 8}\ufeff é {SECRET}": "😀 #\ufeff é #",
         f"{SECRET} end": "# end",
         "nothing here": "nothing here",
         None: None,

@@ -16,7 +16,7 @@ from barmill.llm.vocabularies import Vocabulary, read_vocabulary, vocabulary_pat
 from tests.llm.corpus import in_any_order, prose, texts_of
 
 FRAGMENTS = [
-    *"ab1'!<|İﬁ中😀 \n\t\x00\x1c\x85  　̸̣́각",
+    *"ab1'!<|İﬁ中😀 \n\t\x00\x1c\x85\u00a0\u2003\u3000\u0301\u0323\u0338\u1100\u1161\u11a8",
     *("'ll", "'s", "  ", "the", "<|endoftext|>", "<|startoftext|>", "a" * 30, " " * 30, "…"),
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join)
