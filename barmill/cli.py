@@ -103,6 +103,13 @@ def _ingest(spark: SparkSession, options: Options) -> int:
     return _finish_run(ingest.increment(tickers, table.latest_days(), options.run_date))
 
 
+def _scheduled(spark: SparkSession, options: Options) -> int:
+    """Ingest for a scheduler: the exit code is the recorded one, which is 0 unless it crashes."""
+    marks = open_table(spark, options.table).latest_days()
+    run = _ingest_of(spark, options).increment(_tickers(spark, options), marks, options.run_date)
+    return _finish(report=run.folder, **asdict(run.summary))
+
+
 def _backfill_years(spark: SparkSession, options: Options) -> int:
     """Stage the last 730 days as one file per ticker and year."""
     tickers = _tickers(spark, options)
@@ -316,11 +323,12 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     ingest = add("ingest", _ingest, "table", "stage", "reports")
+    scheduled = add("scheduled", _scheduled, "table", "stage", "reports")
     years = add("backfill-years", _backfill_years, "stage", "reports")
     months = add("backfill-months", _backfill_months, "stage", "reports")
-    for sub in (ingest, years, months):
+    for sub in (ingest, scheduled, years, months):
         _add_ingest_options(sub)
-    for sub in (ingest, years):
+    for sub in (ingest, scheduled, years):
         sub.add_argument("--run-date", type=date.fromisoformat, default=exchange_today())
     ingest.add_argument("--then", choices=["verify", "load"])
     for end in ("--start", "--end"):

@@ -61,10 +61,10 @@ def _earlier(load: Load, dataset: str, schema: str) -> DataFrame:
     return load.table.read_parts(load.base.parts(dataset), schema)
 
 
-def _take_files(load: Load, stage: Stage, force: bool, suffix: str = SUFFIX) -> DataFrame:
+def _take_files(load: Load, listing: DataFrame, force: bool, suffix: str = SUFFIX) -> DataFrame:
     if not load.base.parts("ledger"):
-        return stage.listing().filter(F.col("file_key").endswith(suffix))
-    return files_to_load(stage.listing(), _earlier(load, "ledger", LEDGER), force, suffix)
+        return listing.filter(F.col("file_key").endswith(suffix))
+    return files_to_load(listing, _earlier(load, "ledger", LEDGER), force, suffix)
 
 
 def _not_yet_quarantined(load: Load, rejects: DataFrame, files: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _publish(load: Load) -> LoadResult:
 
 def append_new_files(load: Load, stage: Stage, force: bool = False) -> None:
     """Add the rows, rejects and ledger rows of new files to a load that the caller commits."""
-    intake = _take_in(load, stage, _take_files(load, stage, force))
+    intake = _take_in(load, stage, _take_files(load, stage.listing(), force))
     load.add_bars(loadable(intake.rows))
     load.add_file_results(intake.results)
 
@@ -110,16 +110,15 @@ def load_full_ingest(table: BarTable, stage: Stage, force: bool = False) -> Load
 
 def load_full_refresh(table: BarTable, stage: Stage) -> LoadResult:
     """Replace the table's rows and its ledger by everything in the stage that is not superseded."""
-    load = Load(table)
-    files = _take_files(load, stage, force=True)
-    if files.isEmpty():
+    load, listing = Load(table), stage.listing()
+    if listing.isEmpty():
         raise EmptyStageError("The stage holds no files to replace the table with.")
     for dataset in ("bars", "ledger", "quarantine", "latest_days"):
         load.retire(dataset)
     if load.facts.get(_HAS_SUPERSEDED):
         earlier = _earlier(load, "ledger", LEDGER)
         load.append("ledger", earlier.filter(F.col("load_status") == SUPERSEDED))
-    intake = _take_in(load, stage, files, afresh=True)
+    intake = _take_in(load, stage, _take_files(load, listing, force=True), afresh=True)
     load.add_bars(loadable(intake.rows))
     load.add_file_results(intake.results)
     return _publish(load)
@@ -153,7 +152,7 @@ def load_new_keys(
 ) -> LoadResult:
     """Append one bar for each staged day that the table lacks. Stored rows never change."""
     load = Load(table)
-    intake = _take_in(load, stage, _take_files(load, stage, force, suffix))
+    intake = _take_in(load, stage, _take_files(load, stage.listing(), force, suffix))
     winners, months = _newest_per_day(intake)
     held = keys_in_common(table.read_parts(load.base.parts("bars", months), TRACED_BAR), winners)
     fresh = materialize(winners.join(held, list(BAR_KEY), "left_anti"), "new-keys")
@@ -182,7 +181,7 @@ def load_merge(
     Other months are not rewritten.
     """
     load = Load(table)
-    intake = _take_in(load, stage, _take_files(load, stage, force, suffix))
+    intake = _take_in(load, stage, _take_files(load, stage.listing(), force, suffix))
     winners, months = _newest_per_day(intake)
     if months:
         affected = table.read_parts(load.retire("bars", months), TRACED_BAR)
@@ -198,7 +197,7 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
     The stage must give access to the files themselves.
     """
     load = Load(table)
-    files = _take_files(load, stage, force)
+    files = _take_files(load, stage.listing(), force)
     refused = F.isnotnull("error")
     folders = {dataset: load.new_folder(dataset) for dataset in ("files", "ambiguous_files")}
     named = files.withColumn("copy_name", table.copy_name(F.lit(load.load_id)))

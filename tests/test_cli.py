@@ -41,7 +41,8 @@ def test_ingest_verify_load_and_upkeep(spark, run, tmp_path):
     expected_rows = {"load_report": 3, "unloaded_files": 0, "preview_rows": 3, "table_stats": 1}
     for name, rows in expected_rows.items():
         assert run(f"query {name} @data --output @{name}")[1]["rows"] == rows
-    assert run("query run_summary @reports/records --output @runs")[1]["rows"] == 2
+    assert run(f"{ingest.replace('ingest', 'scheduled')} --tickers UNKNOWN")[0] == 0
+    assert run("query run_summary @reports/records --output @runs")[1]["rows"] == 3
     assert run("compact --table @table")[0] == 0
     put(tmp_path, "days.parquet", arrow_table("trading_days", [{"trade_date": day(DAYS[1])}]))
     sources = "--calendar @days.parquet --responses @responses.parquet"

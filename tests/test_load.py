@@ -150,6 +150,8 @@ def test_a_refresh_from_an_empty_stage_leaves_the_table_alone(spark, table, stag
     with pytest.raises(load.EmptyStageError):
         load.load_full_refresh(table, FolderStage(spark, tmp_path / "nothing"))
     assert closes(table.bars()) == [1, 2]
+    load.load_full_refresh(table, FolderStage(spark, put(tmp_path, "notes/a.txt", b"").parent))
+    assert table.bars().isEmpty()
 
 
 def test_a_merge_rewrites_only_its_months_and_spares_open_readers(table, stage, folder):

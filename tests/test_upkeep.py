@@ -187,6 +187,23 @@ def test_the_rule_check_reports_counts_per_rule(spark, tmp_path):
     }
 
 
+def test_a_reload_replaces_restated_days_and_asks_for_the_others(spark, tmp_path):
+    days = [f"2025-01-{n:02d}" for n in range(6, 12)]
+    table = cloned(spark, tmp_path, [stored_bar(name, on, 20) for name in "AAB" for on in days])
+    halved = {"A": [*days[:5], "2025-01-13"], "B": days[:4]}
+    answers = [
+        response(number, name, "2025-01-01 2025-01-31", [wire_bar(on) for on in halved[name]])
+        for number, name in enumerate(halved)
+    ]
+    for _ in range(2):
+        served = frame(spark, "api_responses", answers)
+        maintenance.reload_restated(table, served, tmp_path / "reports")
+        counts = rows_of(table.bars().groupBy("ticker", "close_price").count())
+        assert counts == [("A", 10, 5), ("A", 20, 2), ("B", 20, 6)]
+    requests = spark.read.parquet(f"{tmp_path}/reports/*/requests")
+    assert rows_of(requests) == [("A", day(days[5]), day(days[5]))]
+
+
 def test_a_purge_touches_only_loaded_versions_and_only_when_asked(spark, tmp_path):
     folder, bars = tmp_path / "stage", [staged_bar("A", "2025-01-02")]
     for name in ("done", "locked", "rewritten"):
