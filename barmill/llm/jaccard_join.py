@@ -41,7 +41,8 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
 
     @F.arrow_udf("buckets array<long>, signature binary")
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_batch(texts[rows]) for rows in text_slices(texts, _BATCH_BYTES)])
+        slices = text_slices(texts, _BATCH_BYTES)
+        return pa.concat_arrays([of_batch(texts[rows]) for rows in slices])
 
     return sketch(text)
 
@@ -145,12 +146,13 @@ def jaccard_join(
     rows = steps.store(sketched.withColumn("serial", F.monotonically_increasing_id()), "sketches")
     nodes = steps.store(_nodes(rows), "nodes")
     tiles = _by_tile(_tile_rows(nodes, block_size), "side", "node")
-    pruned = steps.store(tiles.mapInArrow(partial(prune_tiles, similarity), PRUNED_SCHEMA), "pruned")
+    prune, verify = partial(prune_tiles, similarity), partial(verify_tiles, similarity)
+    pruned = steps.store(tiles.mapInArrow(prune, PRUNED_SCHEMA), "pruned")
     wanted = steps.store(nodes.drop("sketch").join(pruned, "node", "semi"), "wanted")
     texts = steps.store(_node_texts(docs, wanted), "texts")
     tiles = _by_tile(pruned.join(texts.hint("merge"), "node"), "seat")
-    links = steps.store(tiles.mapInArrow(partial(verify_tiles, similarity), VERIFIED_SCHEMA), "links")
-    steps.keep_only(rows, nodes, links)
+    links = steps.store(tiles.mapInArrow(verify, VERIFIED_SCHEMA), "links")
+    steps.discard(pruned, wanted, texts)
     return _classes(rows.select("doc_id", "sha256", "serial"), nodes.drop("sketch"), links)
 
 

@@ -1,20 +1,27 @@
 """Shuffling many small records as a few rows of packed arrays.
 
 A *parcel* holds all that one shard of a table has to tell a shard of another: ``shard`` is its
-receiver, ``sender`` its origin, and each further field is the bytes of an array. An answer lists its
+receiver, ``sender`` its origin, and each further field is a compressed array. An answer lists its
 values in the order of the question, so it needs no keys.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.ragged import as_binaries, as_lists, runs_of
-from barmill.llm.texts import utf8_bytes
+from barmill.llm.ragged import as_lists, offsets_of, runs_of
+
+
+def _pack(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive stretches of an array. They stay compressed through shuffles, sorts and files."""
+    compress, records = zstandard.ZstdCompressor(level=1).compress, np.ascontiguousarray(records)
+    stretches = (records[start:end] for start, end in pairwise(offsets_of(sizes)))
+    return pa.array(map(compress, stretches), pa.binary())
 
 
 def parcel_schema(*fields: str) -> str:
@@ -23,14 +30,14 @@ def parcel_schema(*fields: str) -> str:
 
 
 def shard_schema(*fields: str, outbox: str | None = None) -> str:
-    """The columns of a table with one row of arrays for each shard, and the parcels that it sends."""
+    """The columns of a table with a row for each shard: its arrays and the parcels it sends."""
     sent = [f"outbox array<struct<{outbox}>>"] if outbox else []
     return ", ".join(["shard long", *(f"{name} binary" for name in fields), *sent])
 
 
 def shard_row(shard: int, outbox: pa.Table | None = None, **fields: np.ndarray) -> pa.Table:
     """A row for ``shard_schema``."""
-    columns = {name: as_binaries(values.ravel(), [values.size]) for name, values in fields.items()}
+    columns = {name: _pack(values, [len(values)]) for name, values in fields.items()}
     if outbox is not None:
         parts = [column.combine_chunks() for column in outbox.columns]
         parcels = pa.StructArray.from_arrays(parts, outbox.column_names)
@@ -57,21 +64,19 @@ def deliver(
 
 
 def unpack(rows: pa.Table, field: str, dtype: type = np.int64) -> np.ndarray:
-    """The arrays of a field, one row after the other."""
-    return utf8_bytes(rows[field].combine_chunks())[0].view(dtype)
+    """The arrays of a field, one row after the other. Rows that lack the field add nothing."""
+    arrays = map(zstandard.ZstdDecompressor().decompress, rows[field].drop_null().to_pylist())
+    return np.frombuffer(b"".join(arrays), dtype)
 
 
 def sizes_of(parcels: pa.Table, field: str) -> np.ndarray:
     """How many 64-bit values each parcel holds in a field."""
-    return pc.binary_length(parcels[field]).to_numpy().astype(np.int64) // 8
+    return np.fromiter(map(zstandard.frame_content_size, parcels[field].to_pylist()), np.int64) // 8
 
 
 def wrap(sender: int, receivers: np.ndarray, sizes: np.ndarray, **fields: np.ndarray) -> pa.Table:
     """Cut arrays of records into one parcel for each receiver."""
-    packed = {
-        name: as_binaries(values.ravel(), sizes * int(np.prod(values.shape[1:])))
-        for name, values in fields.items()
-    }
+    packed = {name: _pack(values, sizes) for name, values in fields.items()}
     return pa.table({"shard": receivers, "sender": np.full(len(sizes), sender), **packed})
 
 

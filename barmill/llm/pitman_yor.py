@@ -8,7 +8,7 @@ Nothing but a few totals is collected or broadcast. The model lies in two tables
 *words*, and *pairs* of a context and a dish. Pairs are sharded by their own hash, so even the
 restaurant of the commonest word is spread over all shards. A Gibbs sweep has two halves:
 
-- Word shards add up the tables of their restaurants, reseat the parent, and draw for each restaurant
+- Word shards add up their restaurants' tables, reseat the parent, and draw for each restaurant
   a gamma variable, its *openness*. Given that, the dishes of a restaurant are independent.
 - Pair shards reseat every dish, with a new table weighing the openness times the parent's
   prediction. A dish with one customer always has one table, and takes no part.
@@ -45,6 +45,8 @@ from barmill.llm.seating import Seating
 from barmill.llm.texts import document_id, readable_text, split_words, text_batches
 
 _BYTES_PER_TOKEN = 6
+# The pairs are the largest shuffle. Filling their shards in turns bounds the disk that it takes.
+_PAIR_WAVES = 2
 _BLOCKS = (
     shard_schema("words", "codes", "lengths", "trains")
     + ", doc_ids array<long>, n_tokens long, n_trained long"
@@ -149,7 +151,8 @@ def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
 def _count_words(key: tuple, inbox: pa.Table) -> pa.Table:
     counts = unpack(inbox, "counts", np.int32)
     words, index = np.unique(unpack(inbox, "words", np.uint64)[counts > 0], return_inverse=True)
-    row = shard_row(key[0].as_py(), words=words, counts=_sums(index, counts[counts > 0], len(words)))
+    totals = _sums(index, counts[counts > 0], len(words))
+    row = shard_row(key[0].as_py(), words=words, counts=totals)
     return row.append_column("n_words", [[len(words)]])
 
 
@@ -232,14 +235,15 @@ class _Franchise:
             tables = Seating(self.model.discount).draw(customers, weights, random)
         else:
             tables = (customers**self.model.discount).astype(np.int64)
-        as_context, as_dish = (_sums(of, customers - tables, len(words)) for of in (contexts, dishes))
+        joined = customers - tables
+        as_context, as_dish = (_sums(role, joined, len(words)) for role in (contexts, dishes))
         reports = route.send(shard, words=words, as_context=as_context, as_dish=as_dish)
         return shard_row(shard, reports, tables=tables)
 
     def seat_words(
         self, sweep: int, parent: _Parent, shard: int, own: pa.Table, inbox: pa.Table
     ) -> pa.Table:
-        """Reseat the parent. A word is a context as often as it is a dish, since texts end alike."""
+        """Reseat the parent. Every word is a context exactly as often as it is a dish."""
         model, random = self.model, np.random.default_rng([self.model.seed, sweep, shard, 1])
         counts = unpack(own, "counts")
         asked = np.searchsorted(unpack(own, "words", np.uint64), unpack(inbox, "words", np.uint64))
@@ -273,7 +277,8 @@ class _Franchise:
         index[np.append(words, np.uint64(0))[index] != asked] = len(words)
 
         def with_unknown(field: str, dtype: type, n_samples: int = len(parents)) -> np.ndarray:
-            return np.pad(unpack(own, field, dtype).reshape(n_samples, len(words)), [(0, 0), (0, 1)])
+            values = unpack(own, field, dtype).reshape(n_samples, len(words))
+            return np.pad(values, [(0, 0), (0, 1)])
 
         counts, strength = with_unknown("counts", np.int64, 1)[0], self.model.strength
         spare = strength + self.model.discount * with_unknown("tables", np.int64)
@@ -305,7 +310,7 @@ class _Franchise:
         counts = by_word.restore(unpack(inbox, "counts"))
         predictions = mass / (self.model.strength + counts)[contexts]
         backoffs, parents = (
-            by_word.restore(unpack(inbox, field, np.float32).reshape(-1, n_samples)).T.astype(float, "C")
+            by_word.restore(unpack(inbox, field, np.float32).reshape(-1, n_samples)).astype(float).T
             for field in ("backoff", "parent")
         )
         for backoff, parent in zip(backoffs / n_samples, parents):
@@ -332,7 +337,7 @@ def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _run_chain(
-    franchise: _Franchise, steps: Steps, blocks: DataFrame, words: DataFrame, pairs: DataFrame
+    franchise: _Franchise, steps: Steps, words: DataFrame, pairs: DataFrame
 ) -> list[_Sample]:
     """The stored seatings of the sweeps after the burn-in. Sweep 0 is the initial seating."""
     model, samples = franchise.model, []
@@ -347,18 +352,19 @@ def _run_chain(
         seated_words = steps.store(deliver(words, reports, seat, _SEATED_WORDS), "seated-words")
         parent = _Parent(*_totals(seated_words, "parent_customers", "parent_tables"))
         answers = outboxes(seated_words)
-        if sweep >= model.burn_in:
-            samples.append(_Sample(seated_pairs, seated_words, parent))
-        sampled = (table for sample in samples for table in (sample.pairs, sample.words))
-        steps.keep_only(blocks, words, pairs, seated_words, *sampled)
+        if 0 < sweep <= model.burn_in:
+            burnt = samples.pop()
+            steps.discard(burnt.pairs, burnt.words)
+        samples.append(_Sample(seated_pairs, seated_words, parent))
     return samples
 
 
 def _answers(
-    franchise: _Franchise, steps: Steps, blocks: DataFrame, words: DataFrame, pairs: DataFrame
+    franchise: _Franchise, steps: Steps, blocks: DataFrame, words: DataFrame, waves: list[DataFrame]
 ) -> list[DataFrame]:
     """Sample the model, and store what it tells each block about its words and its pairs."""
-    samples = _run_chain(franchise, steps, blocks, words, pairs)
+    pairs = _stacked(waves)
+    samples = _run_chain(franchise, steps, words, pairs)
     seatings = _stacked(
         sample.pairs.select("shard", F.lit(number).alias("sender"), "tables")
         for number, sample in enumerate(samples)
@@ -366,7 +372,7 @@ def _answers(
     asked = pairs.select("shard", "customers", "senders", "sizes", "asked")
     about_pairs = deliver(asked, seatings, franchise.answer_pairs, parcel_schema("mass"))
     about_pairs = steps.store(about_pairs, "pair-answers")
-    steps.keep_only(blocks, words, about_pairs, *(sample.words for sample in samples))
+    steps.discard(*waves, *(sample.pairs for sample in samples))
     seatings = (
         sample.words.select("shard", F.lit(number).alias("sample"), "tables", "parent_mass")
         for number, sample in enumerate(samples)
@@ -374,7 +380,9 @@ def _answers(
     asked = blocks.mapInArrow(franchise.sharding.send_words, parcel_schema("words", "counts"))
     answer = partial(franchise.answer_words, [sample.parent for sample in samples])
     about_words = deliver(_stacked([words, *seatings]), asked.drop("counts"), answer, _WORD_ANSWERS)
-    return [about_pairs, steps.store(about_words, "word-answers")]
+    about_words = steps.store(about_words, "word-answers")
+    steps.discard(words, *(sample.words for sample in samples))
+    return [about_pairs, about_words]
 
 
 def score_documents(
@@ -397,22 +405,23 @@ def score_documents(
     frame gives no rows. Without any training text every token is the unknown word, and scores 0.
     """
     steps = Steps(docs.sparkSession)
-    texts = docs.select(
-        document_id(), readable_text().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")
-    )
+    trains = F.coalesce(trains, F.lit(False)).alias("trains")
+    texts = docs.select(document_id(), readable_text().alias("text"), trains)
     tokenize = partial(_tokenize, shard_tokens * _BYTES_PER_TOKEN)
     blocks = steps.store(texts.mapInArrow(tokenize, _BLOCKS), "blocks")
     n_tokens, n_trained = _totals(blocks, "n_tokens", "n_trained")
     sharding = _Sharding(1 + n_tokens // (2 * shard_tokens), 1 + n_tokens // shard_tokens)
 
     sent = blocks.mapInArrow(sharding.send_pairs, parcel_schema("contexts", "dishes", "counts"))
-    pairs = steps.store(sent.groupBy("shard").applyInArrow(_count_pairs, _PAIRS), "pairs")
+    waves = (sent.filter(F.col("shard") % _PAIR_WAVES == wave) for wave in range(_PAIR_WAVES))
+    counted = (wave.groupBy("shard").applyInArrow(_count_pairs, _PAIRS) for wave in waves)
+    pairs = [steps.store(shards, "pairs") for shards in counted]
     sent = blocks.mapInArrow(sharding.send_words, parcel_schema("words", "counts"))
     words = steps.store(sent.groupBy("shard").applyInArrow(_count_words, _VOCABULARY), "words")
 
     franchise = _Franchise(model, sharding, *_totals(words, "n_words"), n_trained)
     answers = _answers(franchise, steps, blocks, words, pairs)
-    steps.keep_only(blocks, *answers)
     scores = deliver(blocks, _stacked(answers), partial(franchise.score_block, smoothing), _SCORES)
     perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens"))
-    return scores.withColumns({"perplexity": perplexity, "train_tokens": F.lit(n_trained).cast("long")})
+    total = F.lit(n_trained).cast("long")
+    return scores.withColumns({"perplexity": perplexity, "train_tokens": total})

@@ -46,8 +46,8 @@ class Steps:
         self._written[stored] = path
         return stored
 
-    def keep_only(self, *needed: DataFrame) -> None:
-        """Remove the folders that ``store`` has made, but for those of the given tables."""
-        for stored in self._written.keys() - set(needed):
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove the folders that ``store`` has made for tables which nothing reads any more."""
+        for stored in tables:
             filesystem, path = resolve(self._written.pop(stored))
             filesystem.delete_dir(path)

@@ -4,6 +4,7 @@ from itertools import accumulate
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from barmill.llm.expressions import running
@@ -31,7 +32,9 @@ def test_steps_remove_only_their_own_superseded_tables(spark):
     steps, settings = Steps(spark), spark.conf.getAll
     old, new = (steps.store(spark.range(3).repartition(2), "numbers") for _ in range(2))
     foreign = Steps(spark).store(spark.range(3), "numbers")
-    steps.keep_only(new)
+    steps.discard(old)
+    with pytest.raises(KeyError):
+        steps.discard(foreign)
     files = (Path(urlparse(table.inputFiles()[0]).path) for table in (old, new, foreign))
     assert [file.exists() for file in files] == [False, True, True]
     assert settings.items() <= spark.conf.getAll.items()
