@@ -45,8 +45,8 @@ from barmill.llm.seating import Seating
 from barmill.llm.texts import document_id, readable_text, split_words, text_batches
 
 _BYTES_PER_TOKEN = 6
-# The pairs are the largest shuffle. Filling their shards in turns bounds the disk that it takes.
-_PAIR_WAVES = 2
+# The two largest shuffles serve their shards in turns, which bounds the disk that they take.
+_WAVES = 2
 _BLOCKS = (
     shard_schema("words", "codes", "lengths", "trains")
     + ", doc_ids array<long>, n_tokens long, n_trained long"
@@ -336,6 +336,11 @@ def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def _waves(rows: DataFrame) -> list[DataFrame]:
+    turn = F.pmod(F.xxhash64("shard"), F.lit(_WAVES))
+    return [rows.filter(turn == wave) for wave in range(_WAVES)]
+
+
 def _run_chain(
     franchise: _Franchise, steps: Steps, words: DataFrame, pairs: DataFrame
 ) -> list[_Sample]:
@@ -413,15 +418,17 @@ def score_documents(
     sharding = _Sharding(1 + n_tokens // (2 * shard_tokens), 1 + n_tokens // shard_tokens)
 
     sent = blocks.mapInArrow(sharding.send_pairs, parcel_schema("contexts", "dishes", "counts"))
-    waves = (sent.filter(F.col("shard") % _PAIR_WAVES == wave) for wave in range(_PAIR_WAVES))
-    counted = (wave.groupBy("shard").applyInArrow(_count_pairs, _PAIRS) for wave in waves)
+    counted = (wave.groupBy("shard").applyInArrow(_count_pairs, _PAIRS) for wave in _waves(sent))
     pairs = [steps.store(shards, "pairs") for shards in counted]
     sent = blocks.mapInArrow(sharding.send_words, parcel_schema("words", "counts"))
     words = steps.store(sent.groupBy("shard").applyInArrow(_count_words, _VOCABULARY), "words")
 
     franchise = _Franchise(model, sharding, *_totals(words, "n_words"), n_trained)
     answers = _answers(franchise, steps, blocks, words, pairs)
-    scores = deliver(blocks, _stacked(answers), partial(franchise.score_block, smoothing), _SCORES)
+    score = partial(franchise.score_block, smoothing)
+    turns = zip(_waves(blocks), _waves(_stacked(answers)))
+    scores = _stacked(steps.store(deliver(*turn, score, _SCORES), "scores") for turn in turns)
+    steps.discard(blocks, *answers)
     perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens"))
     total = F.lit(n_trained).cast("long")
     return scores.withColumns({"perplexity": perplexity, "train_tokens": total})
