@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.sources.filesystem import resolve
 from barmill.workspace import scratch_folder
 
 # Rows are wide and hardly ever repeat. Short pages let a filter skip most of a file.
@@ -48,6 +47,7 @@ class Steps:
 
     def discard(self, *tables: DataFrame) -> None:
         """Remove the folders that ``store`` has made for tables which nothing reads any more."""
+        context = self._spark.sparkContext
         for stored in tables:
-            filesystem, path = resolve(self._written.pop(stored))
-            filesystem.delete_dir(path)
+            path = context._jvm.org.apache.hadoop.fs.Path(self._written.pop(stored))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
