@@ -7,8 +7,13 @@
    probability of a link is negligible.
 4. Only nodes with a remaining partner fetch their text, and those pairs are verified exactly.
 5. A tile reports a count and one edge for each node. Connected components give the classes.
+
+Tiles would make a crowd of near copies cost the square of its size. But Jaccard distance obeys the
+triangle inequality, so all texts within half the allowed distance of one pivot are linked to each
+other. Such a *core* is counted at once, and its members are compared only with outsiders.
 """
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.analytics.components import connected_components
-from barmill.hot_keys import summary_by
+from barmill.hot_keys import join_by_key, summary_by
 from barmill.llm.minhash import Similarity
 from barmill.llm.prefilter import might_be_among
 from barmill.llm.ragged import as_binaries, as_lists
@@ -62,29 +67,61 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.col("claim.serial"))
 
 
-def _tile_rows(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Every node in every tile that it takes part in. Nodes alone in a bucket drop out early."""
+def _shared_buckets(nodes: DataFrame, block_size: int) -> DataFrame:
+    """The members of every bucket that has several. A crowded one offers a ``pivot``."""
     members = nodes.select("node", "n_bytes", F.explode("sketch.buckets").alias("bucket"))
-    size = F.count("*")
-    blocks = F.ceil(F.greatest(size / block_size, F.least(size, F.sum("n_bytes") / _BLOCK_BYTES)))
-    crowds = summary_by(members, ["bucket"], size.alias("size"), blocks.alias("blocks"))
-    shared = (
-        members.join(crowds.filter(F.col("size") > 1).hint("merge"), "bucket")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "blocks")).alias("shared"))
+    pivot = F.when(_blocks(F.lit(True), block_size) > 1, F.min("node")).alias("pivot")
+    buckets = summary_by(members, ["bucket"], F.count("*").alias("size"), pivot)
+    return members.join(buckets.filter(F.col("size") > 1).hint("merge"), "bucket").drop("size")
+
+
+def _blocks(chosen: Column, block_size: int) -> Column:
+    """How many blocks some members of a bucket need, by their number and by their bytes."""
+    size, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+    return F.ceil(F.greatest(size / block_size, F.least(size, n_bytes / _BLOCK_BYTES)))
+
+
+def _pivot_tiles(suitors: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which a block of nodes, all in seat 0, each meet only their pivot in seat 1."""
+    pivots = summary_by(suitors, ["pivot"], _blocks(F.lit(True), block_size).alias("blocks"))
+    own, every = F.pmod(F.xxhash64("node"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    seat_one, nobody = (F.lit(np.packbits([0, meets]).tobytes()) for meets in (1, 0))
+    around = suitors.join(pivots, "pivot").select("pivot", own, "node", F.lit(0), seat_one)
+    centres = pivots.select("pivot", F.explode(every), "pivot", F.lit(1), nobody)
+    return around.toDF("bucket", "tile", "node", "seat", "partners").union(centres)
+
+
+def _tile_rows(nodes: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Every node in every tile that it takes part in.
+
+    One ``core`` of each bucket has blocks to itself, which come last and meet only the others.
+    """
+    leads = summary_by(members, ["bucket"], F.min("core").alias("lead"))
+    members = join_by_key(members, leads.dropna(), "bucket", "left")
+    inside = F.coalesce(F.col("core") == F.col("lead"), F.lit(False))
+    sizes = _blocks(~inside, block_size).alias("outer"), _blocks(inside, block_size).alias("inner")
+    outer, draw = F.col("outer"), F.xxhash64("node")
+    block = F.when(inside, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+    partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
+    place = F.struct("bucket", block.alias("own"), partners.alias("partners"))
+    places = (
+        members.join(summary_by(members, ["bucket"], *sizes).filter(outer > 0), "bucket")
+        .groupBy("node", "core")
+        .agg(F.collect_list(place).alias("places"))
     )
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    band = F.col("bucket").bitwiseAND(0xFF).cast("int")
+    own, other = F.col("own"), F.col("other")
+    # Sharing a core settles a pair just as sharing an earlier band does.
+    bands = F.slice("buckets", 1, F.col("bucket").bitwiseAND(0xFF).cast("int"))
     return (
-        nodes.join(shared.hint("merge"), "node")
-        .select("node", "sketch.*", F.inline("shared"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        nodes.join(places.hint("merge"), "node")
+        .select("node", "core", "sketch.*", F.inline("places"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
             "bucket",
-            (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile"),
+            (F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)).alias("tile"),
             F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
             "node",
-            F.slice("buckets", 1, band).alias("earlier"),
+            F.array_prepend(bands, F.coalesce("core", F.bitwise_not("node"))).alias("earlier"),
             "signature",
         )
     )
@@ -103,6 +140,44 @@ def _node_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("merge"), "identity").drop("identity")
 
 
+def _verified(
+    steps: Steps, docs: DataFrame, nodes: DataFrame, seated: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Fetch the texts of the nodes that are seated in tiles, and test their pairs exactly."""
+    seated = steps.store(seated, "seated")
+    wanted = steps.store(nodes.drop("sketch").join(seated, "node", "semi"), "wanted")
+    texts = steps.store(_node_texts(docs, wanted), "texts")
+    tiles = _by_tile(seated.join(texts.hint("merge"), "node"), "seat")
+    verify = partial(verify_tiles, similarity)
+    links = steps.store(tiles.mapInArrow(verify, VERIFIED_SCHEMA), "links")
+    steps.discard(seated, wanted, texts)
+    return links
+
+
+def _core_links(
+    steps: Steps,
+    docs: DataFrame,
+    nodes: DataFrame,
+    members: DataFrame,
+    similarity: Similarity,
+    block_size: int,
+) -> DataFrame:
+    """Each ``node`` of a core, with its pivot as ``root`` and its ``n_links`` within the core."""
+    choice = F.min("pivot").alias("pivot")
+    suitors = steps.store(members.dropna().groupBy("node", "n_bytes").agg(choice), "suitors")
+    if not suitors.isEmpty():
+        # A pivot may itself have chosen another. It then gathers a core that it is no part of.
+        is_own = F.col("node") == F.col("pivot")
+        tiles = _pivot_tiles(suitors.filter(~is_own), block_size)
+        halfway = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+        close = _verified(steps, docs, nodes, tiles, halfway).filter(F.col("seat") == 0)
+        suitors = suitors.join(close, "node", "semi").union(suitors.filter(is_own))
+    cores = suitors.join(nodes.select("node", "copies"), "node")
+    sizes = summary_by(cores, ["pivot"], F.sum("copies").alias("size"))
+    links = cores.join(sizes, "pivot").select("node", "pivot", F.col("size") - F.col("copies"))
+    return steps.store(links.toDF("node", "root", "n_links"), "cores")
+
+
 def _classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = (
@@ -145,14 +220,12 @@ def jaccard_join(
     )
     rows = steps.store(sketched.withColumn("serial", F.monotonically_increasing_id()), "sketches")
     nodes = steps.store(_nodes(rows), "nodes")
-    tiles = _by_tile(_tile_rows(nodes, block_size), "side", "node")
-    prune, verify = partial(prune_tiles, similarity), partial(verify_tiles, similarity)
-    pruned = steps.store(tiles.mapInArrow(prune, PRUNED_SCHEMA), "pruned")
-    wanted = steps.store(nodes.drop("sketch").join(pruned, "node", "semi"), "wanted")
-    texts = steps.store(_node_texts(docs, wanted), "texts")
-    tiles = _by_tile(pruned.join(texts.hint("merge"), "node"), "seat")
-    links = steps.store(tiles.mapInArrow(verify, VERIFIED_SCHEMA), "links")
-    steps.discard(pruned, wanted, texts)
+    members = steps.store(_shared_buckets(nodes, block_size), "members")
+    cores = _core_links(steps, docs, nodes, members, similarity, block_size)
+    members = members.join(cores.select("node", F.col("root").alias("core")), "node", "left")
+    tiles = _by_tile(_tile_rows(nodes, members, block_size), "side", "node")
+    pruned = tiles.mapInArrow(partial(prune_tiles, similarity), PRUNED_SCHEMA)
+    links = cores.unionByName(_verified(steps, docs, nodes, pruned, similarity).drop("seat"))
     return _classes(rows.select("doc_id", "sha256", "serial"), nodes.drop("sketch"), links)
 
 

@@ -16,7 +16,7 @@ from barmill.llm.ragged import as_binaries, list_sums, offsets_of, ranges, runs_
 from barmill.llm.texts import utf8_bytes
 
 PRUNED_SCHEMA = "bucket long, tile long, node long, seat long, partners binary"
-VERIFIED_SCHEMA = "node long, root long, n_links long"
+VERIFIED_SCHEMA = "node long, seat long, root long, n_links long"
 
 _PAIRS_AT_A_TIME = 1 << 18
 _SHINGLES_AT_A_TIME = 2048
@@ -115,7 +115,7 @@ def _exact_similarities(
     _, holders = runs_of(shingles)
     owners, holders = owners[np.repeat(holders > 1, holders)], holders[holders > 1]
     offsets, shared = offsets_of(holders), np.zeros(len(left), np.int64)
-    last_left, first_right = left.max(), right.min()
+    last_left, first_right = left.max(initial=0), right.min(initial=len(texts))
     for first in range(0, len(holders), _SHINGLES_AT_A_TIME):
         counts = holders[first : first + _SHINGLES_AT_A_TIME]
         incidence = np.zeros((len(texts), len(counts)), np.float32)
@@ -128,7 +128,8 @@ def _exact_similarities(
 
 def _verify(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     masks = utf8_bytes(tile["partners"])[0].reshape(len(tile), -1)
-    left, right = np.nonzero(np.unpackbits(masks, axis=1)[:, tile["seat"].to_numpy()])
+    seats = tile["seat"].to_numpy().astype(np.int64)
+    left, right = np.nonzero(np.unpackbits(masks, axis=1)[:, seats])
     exact = _exact_similarities(tile["text"], left, right, similarity.shingle_words)
     left, right = left[exact >= similarity.threshold], right[exact >= similarity.threshold]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -136,7 +137,7 @@ def _verify(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     np.add.at(n_links, left, copies[right])
     np.add.at(n_links, right, copies[left])
     roots = nodes[least_connected(len(tile), left, right)]
-    return pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
+    return pa.record_batch({"node": nodes, "seat": seats, "root": roots, "n_links": n_links})
 
 
 def verify_tiles(

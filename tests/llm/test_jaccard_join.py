@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barmill.llm import jaccard_join as join_module
 from barmill.llm import queries
 from barmill.llm.jaccard_join import jaccard_join
 from barmill.llm.minhash import Similarity, chance_of_reaching
@@ -47,9 +48,11 @@ def test_crowds_chains_and_borderline_pairs_lose_no_link_across_tiles(spark):
     random, numbers = Random(0), [f"w{number}" for number in range(200)]
     crowd = [edited(prose(1), *random.sample(range(120), random.randint(0, 3))) for _ in range(60)]
     chain = [" ".join(numbers[first : first + 60]) for first in range(0, 140, 5)]
+    # Its neighbours are so close that pivots choose other pivots.
+    drift = [" ".join(prose(4, 200).split()[first : first + 100]) for first in range(90)]
     borderline = [" ".join(prose(2).split()[:length]) for length in (104, 84, 83)]
     boilerplate = [f"{prose(3, 80)} {prose(10 + seed, 20)}" for seed in range(20)]
-    texts = crowd + chain + borderline + boilerplate + crowd[:1] * 30
+    texts = crowd + chain + drift + borderline + boilerplate + crowd[:1] * 30
     rows = list(zip(random.sample(range(1000), len(texts)), texts))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         found = jaccard_join(documents(spark, rows), block_size=12).collect()
@@ -57,6 +60,29 @@ def test_crowds_chains_and_borderline_pairs_lose_no_link_across_tiles(spark):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_blocks_of_single_texts_may_stay_empty(spark):
+    rows = [(number, edited(prose(1), *range(0, 9 * number, 20))) for number in range(7)]
+    found = jaccard_join(documents(spark, rows), block_size=1).collect()
+    assert in_any_order(row[:3] for row in found) == brute_force(rows)
+
+
+def test_a_tight_crowd_is_counted_without_pairing_its_members(spark, monkeypatch):
+    sizes, by_tile = [], join_module._by_tile
+
+    def counting(rows, *order):
+        sizes.append(rows.count())
+        return by_tile(rows, *order)
+
+    monkeypatch.setattr(join_module, "_by_tile", counting)
+    crowd = [f"{prose(1)} page{number}" for number in range(400)]
+    outsiders = [edited(prose(1), 30, 60), edited(prose(1), 30, 60, 90), crowd[7]]
+    rows = list(enumerate(crowd + outsiders))
+    docs = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = jaccard_join(docs, block_size=8).collect()
+    assert in_any_order(row[:3] for row in found) == brute_force(rows)
+    assert max(sizes) < 1.2 * Similarity().bands * len(rows)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     likelihood = grid**20 * (1 - grid) ** 12
