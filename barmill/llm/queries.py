@@ -14,7 +14,7 @@ from barmill.llm.packing import pack_documents
 from barmill.llm.pitman_yor import score_documents
 from barmill.llm.quality import judge_quality, learn_quality_rules
 from barmill.llm.secret_scan import find_secrets
-from barmill.llm.sentence_pieces import PieceCodec
+from barmill.llm.sentence_pieces import encode_pieces
 from barmill.llm.token_counts import count_tokens
 from barmill.llm.token_files import read_token_files, write_token_files
 from barmill.llm.vocabularies import vocabulary_path
@@ -63,8 +63,8 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, vocabularies: str | None = None
 ) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    codec = PieceCodec(spark, vocabulary_path(PIECE_MODEL, vocabularies))
-    return codec.decode(codec.encode(read_documents(spark, data_dir))).select(
+    model = vocabulary_path(PIECE_MODEL, vocabularies)
+    return encode_pieces(read_documents(spark, data_dir), model, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -77,7 +77,7 @@ def _listed(labels: Column) -> Column:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses of every document. The three base phrases count even where they are suppressed."""
+    """The licenses of every document. The three base phrases count even where suppressed."""
     base = F.filter("detections", lambda found: found["rule"] < len(license_rules.BASE_RULES))
     return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -92,7 +92,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spelled_out(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")
 
 

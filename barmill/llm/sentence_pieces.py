@@ -8,6 +8,7 @@ candidates, the table keeps that one for each prefix, and the ids are read off f
 
 import codecs
 import math
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -16,12 +17,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from barmill.llm.ragged import as_lists, list_sums, slices_by_weight
-from barmill.llm.texts import readable_text, text_slices
+from barmill.llm.texts import document_id, ids_and_texts, text_batches
 from barmill.llm.vocabularies import read_vocabulary
 from barmill.llm.word_memo import MEMO_BATCH_BYTES, WordMemo
 
@@ -41,7 +41,7 @@ class _Merge(NamedTuple):
 
 
 def _replace_one_byte(error: UnicodeDecodeError) -> tuple[str, int]:
-    return "�", error.start + 1
+    return "\ufffd", error.start + 1
 
 
 class PieceModel:
@@ -96,7 +96,7 @@ class PieceModel:
         texts = []
         for content, special, own in zip(joined, n_special, np.split(ids, np.cumsum(lengths))):
             text = content.decode(errors="replace")
-            if special or "�" in text:
+            if special or "\ufffd" in text:
                 text = self._decode_runs(own)
             first = next((piece_id for piece_id in own if self._surfaces[piece_id]), None)
             texts.append(text.removeprefix(" ") if first in self._pieces else text)
@@ -168,7 +168,7 @@ class PieceModel:
         return ids[::-1]
 
     def _compatible(self, left_id: int, right_id: int) -> bool:
-        """Replay the merges of both pieces by score, and see whether one across them comes first."""
+        """Replay both pieces' merges by score, and see whether one across them comes first."""
         right = self._merges_of(right_id)
         if right is None or left_id == _NO_PIECE:
             return right is not None
@@ -202,32 +202,34 @@ class PieceModel:
         return self._merges[piece_id]
 
 
-class PieceCodec:
-    """Column functions that encode and decode with one model. Neither needs a shuffle."""
+def encode_pieces(docs: DataFrame, model_file: str, decode_again: bool = False) -> DataFrame:
+    """Per row: ``doc_id`` and the ``ids`` of its whole text, without begin or end ids.
 
-    def __init__(self, spark: SparkSession, model_file: str) -> None:
-        shipped = spark.sparkContext.broadcast(PieceModel.read(model_file))
+    With ``decode_again``, the text that the ids decode to follows as ``decoded``. Null and empty
+    texts have no ids. Repeated rows and null ids are encoded like any other, further columns are
+    ignored, and an empty frame gives no rows. Nothing is shuffled.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(PieceModel.read(model_file))
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            slices = text_slices(texts, MEMO_BATCH_BYTES)
-            return pa.concat_arrays([shipped.value.encode(texts[rows]) for rows in slices])
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, MEMO_BATCH_BYTES):
+            ids = shipped.value.encode(batch["text"])
+            decoded = {"decoded": shipped.value.decode(ids)} if decode_again else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-        @F.arrow_udf("string")
-        def decode(lists: pa.Array) -> pa.Array:
-            slices = slices_by_weight(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_SLICE)
-            return pa.concat_arrays([shipped.value.decode(lists[rows]) for rows in slices])
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decode_again else "")
+    return ids_and_texts(docs).mapInArrow(encode, schema)
 
-        self._encode, self._decode = encode, decode
 
-    def encode(self, docs: DataFrame, into: str = "ids") -> DataFrame:
-        """Add the ids of each whole text, without begin or end ids, as the library gives them.
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Per row: ``doc_id`` and the text ``decoded`` from its ``ids``. A null list is empty."""
+    shipped = encoded.sparkSession.sparkContext.broadcast(PieceModel.read(model_file))
 
-        Null and empty texts have no ids. All rows and columns stay, whatever they hold, except
-        that a column named like ``into`` is replaced.
-        """
-        return docs.withColumn(into, self._encode(readable_text()))
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for rows in slices_by_weight(sizes, _IDS_PER_SLICE):
+                decoded = shipped.value.decode(batch["ids"][rows])
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": decoded})
 
-    def decode(self, rows: DataFrame, ids: str = "ids", into: str = "decoded") -> DataFrame:
-        """Add the text of each list of ids. Null and empty lists give the empty text."""
-        return rows.withColumn(into, self._decode(F.col(ids)))
+    return encoded.select(document_id(), "ids").mapInArrow(decode, "doc_id long, decoded string")

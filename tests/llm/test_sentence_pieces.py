@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from barmill.llm import queries
-from barmill.llm.sentence_pieces import PieceCodec, PieceModel
+from barmill.llm.sentence_pieces import PieceModel, decode_pieces
 from barmill.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import in_any_order, texts_of
 
-FRAGMENTS = [*"abt=-.▁中😀 \n\t\x00 �", "<s>", "<unk>", "<0x41>", "ing", " " * 7, "=" * 9]
+FRAGMENTS = [*"abt=-.▁中😀 \n\t\x00\u00a0\ufffd", "<s>", "<unk>", "<0x41>", "ing", " " * 7, "=" * 9]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def test_any_ids_get_the_text_of_the_library(model, library, ids):
     assert model.decode(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
-def test_null_and_empty_lists_decode_to_the_empty_text(spark):
-    codec = PieceCodec(spark, vocabulary_path(queries.PIECE_MODEL))
-    rows = spark.createDataFrame([(None,), ([],)], "ids array<int>")
-    assert [row.decoded for row in codec.decode(rows).collect()] == ["", ""]
+def test_stored_ids_are_decoded_and_null_lists_are_empty(spark, library):
+    lists = [None, [], library.encode("é a")]
+    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
+    found = decode_pieces(rows, vocabulary_path(queries.PIECE_MODEL)).collect()
+    assert in_any_order(found) == [(0, ""), (1, ""), (2, "é a")]
