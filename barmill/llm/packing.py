@@ -24,7 +24,6 @@ from barmill.llm.scratch import store_wide
 from barmill.llm.texts import ids_and_texts, text_batches
 from barmill.llm.vocabularies import ship_vocabulary
 from barmill.llm.word_memo import MEMO_BATCH_BYTES
-from barmill.workspace import materialize
 
 _ID_BYTES = 4
 _PIECES_PER_BATCH = 1024
@@ -155,7 +154,7 @@ def pack_documents(
     vocabulary_file: str,
     end_id: int,
     method: BestFit = BestFit(),
-    fan_in: int = 64,
+    fan_in: int = 16,
 ) -> DataFrame:
     """Cut documents, each followed by ``end_id``, into pieces and place these in sequences.
 
@@ -181,10 +180,10 @@ def pack_documents(
         lambda batches: _placed_batches(method, documents(batches)), from_arrow_schema(_PLACED)
     )
     pieces = _merge_leftovers(store_wide(placed, "packed"), method, fan_in)
-    # One row for each task, however many sequences it has filled.
+    # One row for each task, however many sequences it has filled, which bounds the broadcast.
     sizes = pieces.groupBy("level", "packer").agg((F.max("window") + 1).alias("n_windows"))
     before = F.sum("n_windows").over(Window.orderBy("level", "packer")) - F.col("n_windows")
-    firsts = materialize(sizes.withColumn("first_sequence", before), "packers")
+    firsts = F.broadcast(sizes.withColumn("first_sequence", before))
     return pieces.join(firsts, ["level", "packer"]).select(
         "doc_id",
         "start",
