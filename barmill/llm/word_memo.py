@@ -11,14 +11,14 @@ import numpy as np
 import pyarrow as pa
 
 from barmill.llm.ragged import encode_distinct, list_sums, offsets_of, ranges
-from barmill.llm.texts import utf8_bytes
+from barmill.llm.texts import text_slices, utf8_bytes
 
 # The size of the batches that suits a memo: its own words are hashed again with each of them.
 MEMO_BATCH_BYTES = 4 * 1024 * 1024
 _MEMO_BYTES = 16 * 1024 * 1024
-_WORDS_PER_CALL = 512
-# The last but one byte of every white space outside ASCII, and of a few other characters.
-_MAY_END_A_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_BYTES_PER_CALL = 16 * 1024
+# The white space outside ASCII. U+180E counts as such in older versions of Unicode.
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
 
 
 def byte_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -27,13 +27,21 @@ def byte_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
     return content[:-1], content[1:]
 
 
+def _follows_wide_space(content: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places right after a character outside ASCII, whether that character is white space."""
+    spaces = [int.from_bytes(space.encode()) for space in _WIDE_SPACES]
+    last_two = content[places - 2].astype(np.int32) << 8 | content[places - 1]
+    last_three = content[np.maximum(places - 3, 0)].astype(np.int32) << 16 | last_two
+    return np.isin(last_two, spaces) | np.isin(last_three, spaces)
+
+
 def _cut_at_seams(texts: pa.Array, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words, and how many each text has. No word ends in white space outside ASCII."""
     content, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = seams.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
     after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
-    is_cut[after_wide[_MAY_END_A_SPACE[content[after_wide - 2]]]] = False
+    is_cut[after_wide[_follows_wide_space(content, after_wide)]] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
@@ -75,10 +83,9 @@ class WordMemo:
         words, n_words = _cut_at_seams(texts, self._seams)
         n_known = len(self._words)
         codes, all_words = encode_distinct(pa.concat_arrays([self._words, words]))
-        ids, lengths = [self._ids], [self._lengths]
-        for first in range(n_known, len(all_words), _WORDS_PER_CALL):
-            fresh = all_words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._encode_words(fresh.tolist())
+        ids, lengths, fresh = [self._ids], [self._lengths], all_words[n_known:]
+        for part in text_slices(fresh, _BYTES_PER_CALL):
+            encoded = self._encode_words(fresh[part].to_numpy(zero_copy_only=False).tolist())
             ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             lengths.append(np.fromiter(map(len, encoded), np.int32))
         self._words, self._ids, self._lengths = all_words, np.hstack(ids), np.hstack(lengths)
