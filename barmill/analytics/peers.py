@@ -1,93 +1,217 @@
 """Approximate search for the tickers whose returns are most like each other's.
 
-Tickers are sorted by the sides of random hyperplanes that they lie on, and the order is cut into
-equal blocks, within which all cosines are exact. The planes pass through the market's mean and lean
-towards the directions in which all tickers together vary most, so a block holds tickers that are
-exposed alike. More orders are tried until they no longer bring better peers.
+Every ticker is a member of the cell with the closest centre, and visits its few closest cells to be
+compared with all their members. A trial against the whole market shows how many visits that takes.
+Moving a vector costs as much as thousands of comparisons, so the cells are few and large, and the
+vectors pass through a single shuffle. Only samples of a bounded size are collected.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.analytics.vectors import ReturnVectors, unit_rows
-from barmill.hot_keys import number_rows, top_per_group
-from barmill.workspace import materialize, task_count
+from barmill.hot_keys import top_per_group
 
 BLOCK_SIZE = 128
 
 _CANDIDATES = "ticker string, peer string, similarity double"
-_PLANES_PER_ORDER = 48
-_FIRST_ORDERS = 4
+# Tickers times days: of the sample for the centres, of the trial, and of the members of one task.
+_FIT_VALUES = 2**22
+_TRIAL_VALUES = 2**19
+_TILE_VALUES = 2**24
+_SMALLEST_SAMPLE = 512
+# There are more cells only where an average one would fill over a quarter of a task.
+_USUAL_CELLS = 32
+_FIT_PASSES = 10
+_SEEKERS_AT_ONCE = 256
 # Equal vectors can get cosines that differ in the last bits. Rounding makes them tie.
 _COSINE_DECIMALS = 13
 
 
-def _blocks(vectors: ReturnVectors, axis: np.ndarray, orders: range, size: int) -> DataFrame:
-    """Each ticker's ``block`` in each ``order_no``. A block holds less than twice ``size``."""
-    random = np.random.default_rng(orders.start)
-    draws = random.normal(size=(len(axis), len(orders) * _PLANES_PER_ORDER))
-    weighted, total = vectors.moments(axis, draws)
-    mean = total / vectors.count
-    planes = weighted - np.outer(total, mean @ draws)
+@dataclass(frozen=True)
+class _Points:
+    """Some tickers and their vectors of length 1."""
 
-    def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            above = ((unit_rows(batch, axis) - mean) @ planes > 0).reshape(-1, _PLANES_PER_ORDER)
-            yield pa.record_batch(
-                {
-                    "ticker": batch["ticker"].take(np.repeat(np.arange(len(batch)), len(orders))),
-                    "order_no": np.tile(orders, len(batch)),
-                    "sides": above @ (1 << np.arange(_PLANES_PER_ORDER)),
-                }
-            )
+    names: pa.Array
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.RecordBatch, axis: np.ndarray) -> "_Points":
+        ordered = vectors.sort_by("ticker")
+        return cls(ordered["ticker"], unit_rows(ordered, axis))
+
+
+def _sample(vectors: ReturnVectors, axis: np.ndarray, values: int, purpose: str) -> _Points:
+    """Tickers chosen by hash that have about so many values, or all if there are fewer."""
+    draw = F.pmod(F.xxhash64("ticker", F.lit(purpose)), F.lit(vectors.count))
+    chosen = vectors.rows.filter(draw < max(_SMALLEST_SAMPLE, values // len(axis)))
+    return _Points.of(pa.concat_batches(chosen.toArrow().to_batches()), axis)
 
-    signed = vectors.rows.mapInArrow(sides, "ticker string, order_no bigint, sides bigint")
-    mixed = signed.withColumn("draw", F.xxhash64("ticker", "order_no"))
-    block = F.floor(F.col("position") * max(1, vectors.count // size) / vectors.count)
-    placed = number_rows(mixed, ["sides", "draw"], within=["order_no"])
-    return placed.select("ticker", "order_no", block.alias("block"))
 
+def _fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means. A centre that attracts no row is dropped."""
+    centres = rows[np.random.default_rng(0).permutation(len(rows))[:cells]]
+    for _ in range(_FIT_PASSES):
+        homes = (rows @ centres.T).argmax(axis=1)
+        sums = np.array([rows[homes == cell].sum(axis=0) for cell in np.unique(homes)])
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
+    return centres
 
-def _nearest_in_blocks(vectors: ReturnVectors, blocks: DataFrame, peers: int) -> DataFrame:
-    def nearest(block: pa.Table) -> pa.Table:
-        block = block.sort_by("ticker")
-        points, names = unit_rows(block), block["ticker"]
-        cosines = (points @ points.T).round(_COSINE_DECIMALS)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(peers, len(block) - 1)]
-        own, other = np.repeat(np.arange(len(block)), best.shape[1]), best.ravel()
-        found = names.take(own), names.take(other), cosines[own, other]
-        return pa.table(found, ["ticker", "peer", "similarity"])
 
-    members = vectors.rows.join(blocks, "ticker")
-    shares = members.repartition(task_count(members), "order_no", "block")
-    return shares.groupBy("order_no", "block").applyInArrow(nearest, _CANDIDATES)
+def _closest_cells(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-(rows @ centres.T).round(_COSINE_DECIMALS), axis=1, kind="stable")
+
+
+def _with_cells(vectors: ReturnVectors, axis: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add all ``cells``, the closest first."""
+
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = _closest_cells(unit_rows(batch, axis), centres)
+            yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
+
+    schema = "ticker string, days array<int>, moves array<double>, cells array<bigint>"
+    moves = F.col("moves").cast("array<double>")
+    return vectors.rows.select("ticker", "days", moves).mapInArrow(rank, schema)
+
+
+def _nearest(seekers: _Points, members: _Points, peers: int) -> Iterator[pa.RecordBatch]:
+    """Each seeker's closest members other than itself. Of equally close ones, the first wins."""
+    selves = pc.index_in(seekers.names, members.names).fill_null(-1).to_numpy()
+    for start in range(0, len(selves), _SEEKERS_AT_ONCE):
+        some = slice(start, start + _SEEKERS_AT_ONCE)
+        cosines = seekers.rows[some] @ members.rows.T
+        cosines.round(_COSINE_DECIMALS, out=cosines)
+        own, itself = np.arange(len(cosines)), selves[some]
+        cosines[own[itself >= 0], itself[itself >= 0]] = -np.inf
+        for _ in range(min(peers, len(members.names))):
+            other = cosines.argmax(axis=1)
+            closest = cosines[own, other]
+            cosines[own, other] = -np.inf
+            found = [seekers.names[some], members.names.take(other), closest]
+            yield pa.record_batch(found, ["ticker", "peer", "similarity"]).filter(closest > -np.inf)
 
 
 def _best_of(candidates: DataFrame, peers: int) -> DataFrame:
-    unique = candidates.repartition("ticker").groupBy("ticker", "peer").max("similarity")
-    order = [F.desc("similarity"), "peer"]
-    return top_per_group(unique.toDF(*candidates.columns), ["ticker"], order, peers, "peer_rank")
+    best = top_per_group(candidates, ["ticker"], [F.desc("similarity"), "peer"], peers, "peer_rank")
+    return best.select("ticker", "peer_rank", "peer", "similarity")
+
+
+def _true_peers(
+    vectors: ReturnVectors, axis: np.ndarray, centres: np.ndarray, trial: _Points, peers: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of each truly best peer of the trial: its similarity, and the visit from 0 that meets it."""
+    visit_of_cell = _closest_cells(trial.rows, centres).argsort(axis=1)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = _Points.of(batch, axis)
+            homes = _closest_cells(members.rows, centres)[:, 0]
+            for found in _nearest(trial, members, peers):
+                own = pc.index_in(found["ticker"], trial.names).to_numpy()
+                other = pc.index_in(found["peer"], members.names).to_numpy()
+                yield found.append_column("visit", pa.array(visit_of_cell[own, homes[other]]))
+
+    candidates = vectors.rows.mapInArrow(compare, f"{_CANDIDATES}, visit bigint")
+    best = top_per_group(candidates, ["ticker"], [F.desc("similarity"), "visit"], peers, "place")
+    truth = best.select("similarity", "visit").toArrow()
+    return truth["similarity"].to_numpy(), truth["visit"].to_numpy()
+
+
+def _visits_needed(
+    similarity: np.ndarray, visit: np.ndarray, min_recall: float, max_shortfall: float
+) -> int:
+    """The fewest visits that meet both aims. A missed peer's similarity counts as wholly lost."""
+    for_all = int(visit.max(initial=0)) + 1
+    for visits in range(1, for_all):
+        met = visit < visits
+        if met.mean() >= min_recall and np.abs(similarity * ~met).mean() <= max_shortfall:
+            return visits
+    return for_all
+
+
+def _tiles(ranked: DataFrame, visits: int, parts: np.ndarray, shares: np.ndarray) -> DataFrame:
+    """One partition for each part of a cell's members and each share of its visitors.
+
+    The members come first, by name. However crowded a cell is, each visitor meets each member once.
+    """
+    tiles = parts * shares
+    n_parts, n_shares, first_tile = (
+        F.lit(per_cell.tolist())[F.col("cell")]
+        for per_cell in (parts, shares, tiles.cumsum() - tiles)
+    )
+    places = F.concat(F.slice("cells", 1, 1), F.slice("cells", 1, visits))
+    visitor, other, draw = F.col("place") > 0, F.col("other"), F.xxhash64("ticker")
+    copies = F.when(visitor, n_parts).otherwise(n_shares)
+    part = F.when(visitor, other).otherwise(F.pmod(draw, n_parts))
+    share = F.when(visitor, F.pmod(draw, n_shares)).otherwise(other)
+    tile = (first_tile + part * n_shares + share).cast("int")
+    return (
+        ranked.select("ticker", "days", "moves", F.posexplode(places).alias("place", "cell"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .select("ticker", "days", "moves", visitor.alias("visitor"), tile.alias("tile"))
+        .repartitionById(int(tiles.sum()), "tile")
+        .sortWithinPartitions("visitor", "ticker")
+    )
+
+
+def _nearest_in_tiles(tiles: DataFrame, axis: np.ndarray, peers: int) -> DataFrame:
+    """A task holds its members, and its visitors stream past them."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            boundary = batch["visitor"].false_count
+            members, visitors = (
+                _Points(side["ticker"], unit_rows(side, axis))
+                for side in (batch[:boundary], batch[boundary:])
+            )
+            if boundary:
+                held.append(members)
+            for members in held:
+                yield from _nearest(visitors, members, peers)
+
+    return tiles.mapInArrow(search, _CANDIDATES)
 
 
 def similar_tickers(
-    vectors: ReturnVectors, peers: int = 5, min_gain: float = 0.007, block_size: int = BLOCK_SIZE
+    vectors: ReturnVectors,
+    peers: int = 5,
+    *,
+    min_recall: float = 0.93,
+    max_shortfall: float = 0.025,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each ticker's closest peers by the cosine of their returns. The similarities are exact.
 
-    The number of orders doubles until that raises the mean similarity of all tickers' peers by less
-    than ``min_gain``. Each order costs a ticker about ``block_size`` comparisons.
+    Tickers visit as many cells as a sample of them needs to find ``min_recall`` of its truly best
+    peers and to lose at most ``max_shortfall`` of their mean similarity. An average cell has at
+    least ``block_size`` members.
     """
-    best = _best_of(vectors.rows.sparkSession.createDataFrame([], _CANDIDATES), peers)
-    axis, orders, reached, gain = vectors.day_axis(), range(_FIRST_ORDERS), -np.inf, np.inf
-    while vectors.count > 1 and gain >= min_gain:
-        blocks = _blocks(vectors, axis, orders, max(block_size, peers + 1))
-        found = _nearest_in_blocks(vectors, blocks, peers)
-        best = materialize(_best_of(found.union(best.drop("peer_rank")), peers), "peers")
-        mean = best.agg(F.avg("similarity")).first()[0]
-        orders, reached, gain = range(orders.stop, 2 * orders.stop), mean, mean - reached
-    return best.select("ticker", "peer_rank", "peer", "similarity")
+    if vectors.count < 2:
+        return _best_of(vectors.rows.sparkSession.createDataFrame([], _CANDIDATES), peers)
+    vectors = ReturnVectors(vectors.rows.dropna(subset="ticker"), vectors.count)
+    axis = vectors.day_axis()
+    tile_rows = max(1, _TILE_VALUES // len(axis))
+    cells = min(vectors.count // block_size, max(_USUAL_CELLS, 4 * vectors.count // tile_rows))
+    centres = _fit_centres(_sample(vectors, axis, _FIT_VALUES, "fit").rows, max(1, cells))
+    ranked = _with_cells(vectors, axis, centres)
+    counted = dict(ranked.groupBy(F.col("cells")[0]).count().collect())
+    members = np.array([counted.get(cell, 0) for cell in range(len(centres))])
+
+    trial = _sample(vectors, axis, _TRIAL_VALUES, "trial")
+    truth = _true_peers(vectors, axis, centres, trial, peers)
+    # Even a ticker that visits the smallest cells must meet enough others.
+    fewest = int((np.sort(members).cumsum() <= peers).sum()) + 1
+    visits = max(fewest, _visits_needed(*truth, min_recall, max_shortfall))
+    visited = _closest_cells(trial.rows, centres)[:, :visits].ravel()
+    visitors = np.bincount(visited, minlength=len(centres)) * vectors.count // len(trial.rows)
+
+    tiles = _tiles(ranked, visits, 1 + members // tile_rows, 1 + visitors // (2 * tile_rows))
+    return _best_of(_nearest_in_tiles(tiles, axis, peers), peers)

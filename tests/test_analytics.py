@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from barmill.analytics import anomalies, comovement, factor, forecast, peers, prices, profiles, risk
 from barmill.analytics.components import connected_components
-from barmill.analytics.vectors import return_vectors
+from barmill.analytics.vectors import ReturnVectors, return_vectors
 from barmill.operators.profiling import approx_table_stats
 from barmill.queries import market, quality, table
 from barmill.queries.sql import with_shared_views
 from barmill.schemas import BAR_COLUMNS, PRICE_COLUMNS, VALUE_COLUMNS
 from barmill.sources.datasets import read_table
-from tests.builders import frame, rows_of, stored_bar
+from tests.builders import frame, rows_of, settings, stored_bar
 from tests.comparison import run_sql
 
 
@@ -149,6 +149,59 @@ def test_a_tiny_market_gives_all_peers_that_there_are(spark):
     assert rows_of(found) == [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)]
 
 
+def market_of(spark, moves):
+    """The vectors of tickers named after their row, and all cosines between different ones."""
+    days = list(range(moves.shape[1]))
+    rows = [(f"{n:05d}", days, row) for n, row in enumerate(moves.tolist())]
+    stored = spark.createDataFrame(rows, "ticker string, days array<int>, moves array<double>")
+    units = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    return ReturnVectors(stored, len(rows)), units @ units.T - 3 * np.eye(len(rows))
+
+
+def assert_good_peers(found, cosines):
+    own, other = found.ticker.astype(int).to_numpy(), found.peer.astype(int).to_numpy()
+    best = np.sort(cosines, axis=1)[:, -5:]
+    assert len(found) == len(set(zip(own, other))) == best.size
+    assert np.allclose(found.similarity, cosines[own, other], rtol=0, atol=1e-12)
+    assert (cosines[own, other] >= best[own, 0]).mean() >= 0.9
+    assert best.mean() - found.similarity.mean() <= 0.01
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_the_peer_search_moves_each_vector_only_a_few_times(spark):
+    rng = np.random.default_rng(0)
+    moves = rng.normal(size=(12, 200))[np.arange(2000) % 12] + rng.normal(size=(2000, 200))
+    vectors, cosines = market_of(spark, moves)
+    before = shuffled_bytes(spark)
+    found = peers.similar_tickers(vectors).toPandas()
+    assert 0 < shuffled_bytes(spark) - before < 6 * moves.nbytes
+    assert_good_peers(found, cosines)
+
+
+def test_a_market_without_any_structure_still_gets_good_peers(spark):
+    vectors, cosines = market_of(spark, np.random.default_rng(0).normal(size=(1500, 60)))
+    assert_good_peers(peers.similar_tickers(vectors, block_size=16).toPandas(), cosines)
+
+
+def test_a_crowded_cell_is_cut_into_tiles_without_losing_a_peer(spark, monkeypatch):
+    vectors, cosines = market_of(spark, np.random.default_rng(0).normal(size=(90, 60)))
+    monkeypatch.setattr(peers, "_TILE_VALUES", 20 * 60)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = rows_of(peers.similar_tickers(vectors))
+    assert [int(peer) for _, _, peer, _ in found] == list(np.argsort(-cosines)[:, :5].ravel())
+
+
+def test_returns_without_a_ticker_are_no_peer(spark):
+    series = {"A": [1, 2] * 30, "B": [-1, -2] * 30, None: [1, 2] * 30}
+    found = peers.similar_tickers(return_vectors(returns_from(spark, series)))
+    assert rows_of(found) == [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)]
+
+
 @pytest.mark.parametrize("block_size", [comovement.BLOCK_SIZE, 5])
 def test_comovement_groups_are_exact(spark, data_dir, block_size):
     sectors = dict(query(data_dir, "SELECT ticker_symbol, sector FROM companies").values)
