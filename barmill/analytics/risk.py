@@ -1,5 +1,7 @@
 """Historical risk: volatility, drawdowns and value at risk."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,26 +20,27 @@ _DAY_SLICES = 64
 def _with_volatility(returns: DataFrame, width: int) -> DataFrame:
     """Add ``volatility_WIDTH`` to returns that have their ``position`` from 0.
 
-    A sliding frame would add up ``width`` values per row. Instead the series is cut into blocks of
-    that width, so that every window is the end of one block plus the start of the next. Unlike a
-    difference of running totals, this never involves values from outside the window, so one absurd
-    return cannot spoil the precision of later ones.
+    A sliding frame would add up ``width`` values per row. Instead a window is put together from
+    stretches as long as the square root of that, and a few single days. Every step follows the
+    order of the days, so a task sorts its rows only once. Unlike a difference of running totals,
+    this never involves values from outside the window, so one absurd return cannot spoil the
+    precision of later ones.
     """
     powers = {"sum": F.col("daily_return"), "squares": F.pow("daily_return", 2)}
-    block = Window.partitionBy("ticker", "block").rowsBetween(Window.unboundedPreceding, 0)
-    forwards, backwards = block.orderBy("position"), block.orderBy(F.desc("position"))
+    step = isqrt(width)
+    covered = width - width % step
+    stretch = by_day().rowsBetween(1 - step, Window.currentRow)
 
     def over_window(name: str) -> Column:
-        from_previous_block = F.lag(f"end_{name}", width - 1).over(by_day())
-        fills_block = F.col("position") % width == width - 1
-        return F.col(f"start_{name}") + F.when(fills_block, 0.0).otherwise(from_previous_block)
+        stretches = [F.lag(f"stretch_{name}", back) for back in range(step, covered, step)]
+        days = [F.lag(f"day_{name}", back) for back in range(covered, width)]
+        return sum((part.over(by_day()) for part in stretches + days), F.col(f"stretch_{name}"))
 
     variance = (over_window("squares") - F.pow(over_window("sum"), 2) / width) / (width - 1)
     volatility = F.sqrt(F.greatest(variance, F.lit(0.0)) * TRADING_DAYS_PER_YEAR)
     return (
-        returns.withColumn("block", F.floor(F.col("position") / width))
-        .withColumns({f"start_{name}": F.sum(x).over(forwards) for name, x in powers.items()})
-        .withColumns({f"end_{name}": F.sum(x).over(backwards) for name, x in powers.items()})
+        returns.withColumns({f"day_{name}": F.zeroifnull(x) for name, x in powers.items()})
+        .withColumns({f"stretch_{name}": F.sum(f"day_{name}").over(stretch) for name in powers})
         .select(
             *returns.columns,
             F.when(F.col("position") >= width - 1, volatility).alias(f"volatility_{width}"),

@@ -17,7 +17,7 @@ from barmill.queries import market, quality, table
 from barmill.queries.sql import with_shared_views
 from barmill.schemas import BAR_COLUMNS, PRICE_COLUMNS, VALUE_COLUMNS
 from barmill.sources.datasets import read_table
-from tests.builders import frame, rows_of, settings, stored_bar
+from tests.builders import final_plan, frame, rows_of, settings, stored_bar
 from tests.comparison import run_sql
 
 
@@ -251,6 +251,17 @@ def test_an_absurd_return_does_not_spoil_later_volatility(spark):
     assert [row[-1] for row in rows_of(found)] == [None, None, *map(pytest.approx, expected)]
 
 
+def test_volatility_of_any_widths_takes_a_single_sort(spark):
+    widths = 2, 9, 21, 252
+    series = dict(zip("AB", np.random.default_rng(0).normal(size=(2, 300))))
+    result = risk.rolling_volatility(returns_from(spark, series), widths)
+    found = pd.DataFrame(rows_of(result), columns=result.columns)
+    assert final_plan(result).count("Sort [") == 1
+    for width in widths:
+        expected = pd.DataFrame(series).rolling(width).std().T.to_numpy().ravel() * 252**0.5
+        assert np.allclose(found[f"volatility_{width}"], expected, rtol=1e-9, equal_nan=True)
+
+
 def test_forecasts_beat_last_month_on_held_out_months(spark, large_dir):
     expected = query(large_dir, "FROM held_out_volatility ORDER BY ALL")
     found = market.volatility_forecast(spark, large_dir).orderBy("ticker", "month_key").toPandas()
