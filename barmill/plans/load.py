@@ -199,9 +199,12 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
     load = Load(table)
     files = _take_files(load, stage.listing(), force)
     refused = F.isnotnull("error")
-    folders = {dataset: load.new_folder(dataset) for dataset in ("files", "ambiguous_files")}
-    named = files.withColumn("copy_name", table.copy_name(F.lit(load.load_id)))
-    results = copy_conforming_files(named, CopyFolders(*folders.values())).select(
+    roots = {dataset: f"{table.root}/{dataset}" for dataset in ("files", "ambiguous_files")}
+    folders = table.plan_folders(load, files)
+    folder = F.lit(folders)[F.pmod(F.xxhash64("file_key"), F.lit(len(folders)))]
+    copy_name = F.concat_ws("/", folder, table.copy_name(F.lit(load.load_id)))
+    named = files.withColumn("copy_name", copy_name)
+    results = copy_conforming_files(named, CopyFolders(*roots.values())).select(
         *FILE_VERSION,
         F.when(refused, LOAD_FAILED).otherwise(LOADED).alias("load_status"),
         F.col("n_rows").alias("rows_parsed"),
@@ -211,8 +214,9 @@ def load_add_files(table: FileTable, stage: Stage, force: bool = False) -> LoadR
     )
     load.add_file_results(results)
     load.flush()
-    for dataset, folder in folders.items():
-        load.attach(dataset, [Part(folder, str(load.load_id))] if exists(folder) else [])
+    for dataset, root in roots.items():
+        paths = (f"{root}/{name}" for name in folders)
+        load.attach(dataset, [Part(path, str(load.load_id)) for path in paths if exists(path)])
     return _publish(load)
 
 

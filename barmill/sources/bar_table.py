@@ -32,6 +32,14 @@ BY_MONTH = Partitioning({"bar_year": "year(ohlc_date)", "bar_month": "month(ohlc
 TRACED_BAR = f"{TABLE_BAR}, file_key string"
 QUARANTINED_ROW = f"{STAGED_ROW}, reject_reason string, load_id bigint"
 
+# A folder is listed by one task.
+_FILES_PER_FOLDER = 10_000
+# Spark's reader lists all files in one place and needs milliseconds to open each. For this many
+# files of less than this average size, that costs more than skipping columns and rows can save.
+_MANY_FILES = 2_000
+_SMALL_FILE_BYTES = 128 * 1024
+_SMALL_FILE_LOADS = "loads_of_many_small_files"
+
 
 def on_days(start: date, end: date) -> Column:
     """Whether a bar lies in a range of days, ends included, in a form that reaches the scan."""
@@ -148,7 +156,7 @@ class BarTable(LoadedTable):
 class FileTable(LoadedTable):
     """Staged files added as they are, so that the rows keep the staged types.
 
-    Each load has a folder of its own, in which a file is named after a digest of its key.
+    Each load has folders of its own, in which a file is named after a digest of its key.
     """
 
     mode = ADD_FILES_COPY
@@ -158,10 +166,19 @@ class FileTable(LoadedTable):
         """What a load calls its copy of the file that a row names."""
         return F.concat(load_id.cast("string"), F.lit("-"), F.sha2("file_key", 256), F.lit(SUFFIX))
 
+    @staticmethod
+    def plan_folders(load: "Load", files: DataFrame) -> list[str]:
+        """Name enough new folders for the files of a load, and note how they are best read."""
+        count, size = files.agg(F.count("*"), F.zeroifnull(F.avg("size_bytes"))).first()
+        if count >= _MANY_FILES and size < _SMALL_FILE_BYTES:
+            load.facts[_SMALL_FILE_LOADS] = [*load.facts.get(_SMALL_FILE_LOADS, []), load.load_id]
+        return [load.new_folder_name() for _ in range(1 + count // _FILES_PER_FOLDER)]
+
     def bars(self, after_load: int | None = None) -> DataFrame:
         """The stored bars with their ``load_id`` and the ``file_key`` that they came from.
 
-        This is a plain Parquet scan. The ledger is joined only if ``file_key`` is asked for.
+        This is a plain Parquet scan, except that tasks list and decode the loads of many small
+        files. The ledger is joined only if ``file_key`` is asked for.
         """
         version = self.current()
 
@@ -169,12 +186,15 @@ class FileTable(LoadedTable):
             every = version.parts(dataset)
             return [part for part in every if int(part.partition) > (after_load or 0)]
 
+        small_loads = set(version.facts.get(_SMALL_FILE_LOADS, []))
+        scanned, decoded = [], parts("ambiguous_files")
+        for part in parts("files"):
+            (decoded if int(part.partition) in small_loads else scanned).append(part)
         copy = F.col("_metadata.file_name").alias("copy_name")
         columns = (F.col(name.upper()).alias(name) for name in BAR_COLUMNS)
-        rows = self.read_parts(parts("files"), STAGED_BAR.upper()).select(*columns, copy)
-        for part in parts("ambiguous_files"):
-            decoded = read_files(FolderStage(self.spark, part.path).listing())
-            rows = rows.union(decoded.select(*BAR_COLUMNS, "file_key"))
+        rows = self.read_parts(scanned, STAGED_BAR.upper()).select(*columns, copy)
+        if decoded:
+            rows = rows.union(self._decode(decoded))
         keys = (
             _after(after_load, self.read_parts(version.parts("ledger"), LEDGER))
             .groupBy(self.copy_name(F.col("load_id")).alias("copy_name"))
@@ -184,6 +204,13 @@ class FileTable(LoadedTable):
         load_id = F.substring_index("copy_name", "-", 1).cast("bigint").alias("load_id")
         return rows.join(keys, "copy_name", "left").select(*BAR_COLUMNS, load_id, "file_key")
 
+    def _decode(self, parts: list[Part]) -> DataFrame:
+        """The bars in some folders with their ``copy_name``, without the drafts of lost tasks."""
+        folders = ["/".join(part.path.split("/")[-2:]) for part in parts]
+        listing = FolderStage(self.spark, self.root).listing_under(folders)
+        rows = read_files(listing.filter(F.col("file_key").endswith(SUFFIX)))
+        return rows.select(*BAR_COLUMNS, F.substring_index("file_key", "/", -1).alias("copy_name"))
+
 
 def open_table(spark: SparkSession, root: str) -> LoadedTable:
     """The table at a root, whichever mode fills it. A new one converts its rows."""

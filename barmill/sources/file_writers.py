@@ -116,6 +116,15 @@ def write_named_files(bars: DataFrame, root: str, gapless: bool = False) -> Data
     )
 
 
+def _check_schema(schema: pa.Schema) -> tuple[list[str], bool]:
+    """The staged columns that a schema lacks, and whether two names differ only in case."""
+    if schema.equals(STAGED_FILE):
+        return [], False
+    lacking = [field.name for field in STAGED_FILE if not has_staged_column(schema, field)]
+    namesakes = sum(name.upper() in STAGED_FILE.names for name in schema.names)
+    return lacking, namesakes > len(STAGED_FILE)
+
+
 def _copy_if_conforming(file: dict[str, Any], folders: CopyFolders) -> tuple[int, str | None]:
     """Only bad content refuses a file. An error in reading or writing its bytes fails the task."""
     if file.get("error"):
@@ -124,16 +133,14 @@ def _copy_if_conforming(file: dict[str, Any], folders: CopyFolders) -> tuple[int
         try:
             content = stack.enter_context(open_content(file))
             parquet = pq.ParquetFile(content)
-            schema = parquet.schema_arrow
-            lacking = [field.name for field in STAGED_FILE if not has_staged_column(schema, field)]
+            lacking, ambiguous = _check_schema(parquet.schema_arrow)
             if lacking:
                 return 0, f"Missing or mistyped columns: {', '.join(lacking)}"
             row_groups = range(parquet.num_row_groups)
             n_rows = file.get("n_rows") or count_decoded_rows(parquet, row_groups)
         except FILE_ERRORS as error:
             return 0, str(error)
-        namesakes = sum(name.upper() in STAGED_FILE.names for name in schema.names)
-        folder = folders.plain if namesakes == len(STAGED_FILE) else folders.ambiguous
+        folder = folders.ambiguous if ambiguous else folders.plain
         content.seek(0)
         with atomic_output(child(folder, file["copy_name"])) as target:
             shutil.copyfileobj(content, target)
@@ -161,5 +168,6 @@ def copy_conforming_files(
     if "file_bytes" not in files.columns:
         checked = inspect_files(files.filter(F.col("size_bytes") > piece_bytes), piece_bytes)
         verdicts = checked.select("file_key", "n_rows", "error")
-        files = share_out_files(files.join(verdicts, "file_key", "left"))
+        # By the join key alone, Spark would reuse the join's few merged partitions.
+        files = share_out_files(files.join(verdicts, "file_key", "left"), "copy_name")
     return files.mapInArrow(copy, f"{LISTING}, n_rows bigint, error string")

@@ -34,6 +34,8 @@ PIECE_BYTES = 64 * 1024 * 1024
 FILE_ERRORS = (OSError, ValueError, NotImplementedError)
 
 _BATCH_ROWS = 10_000
+# A file up to this size is fetched with one request, instead of one for each column.
+_SINGLE_READ_BYTES = 1024 * 1024
 _DECODED_COLUMNS = ["file_key", "row_no", *BAR_COLUMNS, "error"]
 # The ranges in a file's profile: their type, and the columns that they span.
 _RANGES = {
@@ -169,7 +171,10 @@ def open_content(file: dict[str, Any]) -> pa.NativeFile:
     if content.size != file["size_bytes"]:
         content.close()
         raise ValueError("The file has changed since it was listed.")
-    return pa.PythonFile(content, "r")
+    if content.size > _SINGLE_READ_BYTES:
+        return pa.PythonFile(content, "r")
+    with content:
+        return pa.BufferReader(content.read())
 
 
 def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stage, where bar files wait to be loaded, in the three forms that jobs accept."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from typing import Any, Protocol
@@ -69,16 +69,24 @@ class FolderStage:
 
     def listing(self) -> DataFrame:
         """The objects there now, empty and hidden ones included, with their ``file_path``."""
-        files = self._walk() if self.inventory is None else self.inventory
+        return self._with_paths(self._walk([""]) if self.inventory is None else self.inventory)
+
+    def listing_under(self, folders: Sequence[str]) -> DataFrame:
+        """The objects in some folders below the root, which are listed side by side."""
+        return self._with_paths(self._walk([f"{folder}/" for folder in folders]))
+
+    def _with_paths(self, files: DataFrame) -> DataFrame:
         path = F.concat(F.lit(f"{self.root}/"), "file_key")
         return files.select(*FILE_VERSION, path.alias("file_path"))
 
-    def _walk(self) -> DataFrame:
+    def _walk(self, prefixes: list[str]) -> DataFrame:
         """List level by level, sharing out each level's folders among tasks.
 
         The levels are stored, so that all readers of the listing see the same objects.
         """
-        folders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("file_key"))
+        tasks = min(len(prefixes), self.spark.sparkContext.defaultParallelism)
+        prefix = F.lit(prefixes)[F.col("id")].alias("file_key")
+        folders = self.spark.range(len(prefixes), numPartitions=tasks).select(prefix)
         levels = []
         while True:
             found = Observation()

@@ -138,9 +138,13 @@ class Change:
         self._datasets = {name: list(parts) for name, parts in self.base.datasets.items()}
         self._queued: list[tuple[str, Callable[[], list[Part]]]] = []
 
+    def new_folder_name(self) -> str:
+        """An unused name for a folder of this change, directly below that of a dataset."""
+        return f"{self.base.number + 1:06d}-{uuid.uuid4().hex}"
+
     def new_folder(self, dataset: str) -> str:
         """A place for files of this change that nothing has used before."""
-        return f"{self.table.root}/{dataset}/{self.base.number + 1:06d}-{uuid.uuid4().hex}"
+        return f"{self.table.root}/{dataset}/{self.new_folder_name()}"
 
     def write(self, dataset: str, rows: DataFrame, by: Partitioning | None = None) -> list[Part]:
         """Write rows now, without making them part of the table."""

@@ -9,7 +9,7 @@ from barmill.functions.times import utc_now
 from barmill.operators.history import rows_as_of
 from barmill.operators.ledger import check_load_counts
 from barmill.plans import load
-from barmill.sources import versioned
+from barmill.sources import bar_table, versioned
 from barmill.sources.bar_table import BarTable, FileTable
 from barmill.sources.stage import FolderStage
 from tests.builders import (
@@ -200,6 +200,41 @@ def test_added_files_are_read_by_a_pruned_parquet_scan(spark, tmp_path, stage):
     assert table.bars(after_load=1).isEmpty()
 
 
+def test_many_small_added_files_are_listed_and_opened_by_tasks(spark, tmp_path, stage, folder):
+    content = (folder / "A_2025.parquet").read_bytes()
+    for n in range(2000):
+        put(folder, f"A_{n}.parquet", content)
+    table = FileTable(spark, tmp_path / "table")
+    load.load_add_files(table, stage)
+    bars = table.bars()
+    assert not [path for path in bars.inputFiles() if "/table/files/" in path]
+    assert rows_of(bars.groupBy("close_price").count()) == [(1, 2001), (2, 2001)]
+
+
+def test_added_files_read_alike_however_they_are_laid_out(
+    spark, tmp_path, stage, folder, monkeypatch
+):
+    for n in range(8):
+        put(folder, f"B_{n}.parquet", [staged_bar("B", "2025-03-09 02:30", float(n) or None)])
+    foreign = staged_table([staged_bar("C", "2025-03-09 02:30")])
+    zoned = foreign["OHLC_DATE"].cast(pa.timestamp("us", "UTC"))
+    put(folder, "C_zoned.parquet", foreign.set_column(1, "OHLC_DATE", zoned))
+    put(folder, "C_namesakes.parquet", foreign.append_column("ticker", pa.array([1])))
+    put(folder, "C_empty.parquet", [])
+    table = FileTable(spark, tmp_path / "table")
+    load.load_add_files(table, stage)
+    monkeypatch.setattr(bar_table, "_MANY_FILES", 2)
+    monkeypatch.setattr(bar_table, "_FILES_PER_FOLDER", 4)
+    load.load_add_files(table, stage, force=True)
+    folders = list(tmp_path.glob("table/files/000002-*"))
+    assert len(folders) > 1 and table.obsolete_folders() == []
+    # This half-written draft of a lost task is made up for the test.
+    put(folders[0], ".lost.draft", b"PAR1")
+    first, second = table.bars().filter("load_id = 1"), table.bars(after_load=1)
+    assert rows_of(first, "load_id") + rows_of(second, "load_id") == [(1,)] * 12 + [(2,)] * 12
+    assert first.drop("load_id").exceptAll(second.drop("load_id")).isEmpty()
+
+
 @pytest.mark.parametrize("extra_column", ["ticker", "venue"])
 def test_files_of_other_writers_load_alike_in_both_modes(spark, tmp_path, table, extra_column):
     bars = staged_table([staged_bar("A", "2025-03-09 02:30", 7.0)])
