reload_restated_tickers: keep unaffected tickers out of the joins

Symptom: A reload shuffled 413 MB for 77 MB of input, although it replaced only 272 tickers.
Evidence: Whole bars of all tickers were shuffled to pick winners (75 MB), to join them to stored days (65 MB) and to drop replaced rows (104 MB).
Fix: Find the tickers that may be restated from the closes alone, and run the unchanged exact steps on those. Only a fixed number of hash buckets is broadcast. Other rows go straight to the monthly writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 884 s, shuffle 4.55 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.84 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 3818 -> 2685 s, shuffle 28.09 -> 13.22 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 11.05 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 935 -> 1013 s, shuffle 4.28 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.87 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barmill.workspace import estimated_bytes, materialize
 
 _BROADCAST_BYTES = 10 * 1024 * 1024
+# Even with all of them in use, these buckets take about as much as that.
+_KEY_BUCKETS = 2**18
 
 
 def greatest_per_key(
@@ -59,6 +61,17 @@ def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "semi
     return join_by_key(rows, others.select(key), key, how)
 
 
+def screen_by_key(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The rows whose key may be in ``others``, or with ``anti`` the rest, without shuffling them.
+
+    Only the keys' hash buckets are broadcast, whose number is fixed. Keys can share a bucket, so an
+    exact join must follow. With very many keys, that join merely gets more rows.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))
+    in_use = others.select(bucket.alias("key_bucket")).distinct()
+    return rows.join(F.broadcast(in_use), bucket == F.col("key_bucket"), how)
+
+
 def fanned_out(rows: DataFrame, factor: int) -> DataFrame:
     """Prepare a join side whose rows were exploded by about a factor.
 

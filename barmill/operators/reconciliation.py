@@ -15,6 +15,8 @@ PRICE_TOLERANCE = "0.00005"
 
 _LOOKBACK_MONTHS = 25
 _DAY = ["ticker", "trade_date"]
+_RESTATED_FACTOR = 1.25
+_RESTATED_DAYS = 5
 
 
 def _served_closes(responses: DataFrame) -> DataFrame:
@@ -52,7 +54,10 @@ def restated_history(responses: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def restatements(
-    source: DataFrame, bars: DataFrame, factor: float = 1.25, min_days: int = 5
+    source: DataFrame,
+    bars: DataFrame,
+    factor: float = _RESTATED_FACTOR,
+    min_days: int = _RESTATED_DAYS,
 ) -> DataFrame:
     """Tickers whose stored closes are off a day's ``source_close`` by more than a factor."""
     served, stored, ratio = F.col("source_close"), F.col("close_price"), F.col("ratio")
@@ -74,6 +79,23 @@ def restatements(
     )
 
 
+def possibly_restated(served: DataFrame, bars: DataFrame) -> DataFrame:
+    """The tickers that :func:`restatements` could find, whichever served bar wins each day.
+
+    If any close of a day is far off the stored one, so is its lowest or its highest. Only those two
+    are shuffled, where picking the winner takes whole bars.
+    """
+    close = F.col("close_price")
+    closes = served.filter(close > 0).select(
+        "ticker", bar_day().alias("trade_date"), close.alias("highest")
+    )
+    spans = greatest_per_key(closes, _DAY, ["highest"], F.min("highest").alias("lowest"))
+    over_lowest, over_highest = (close.cast("double") / F.col(n) for n in ("lowest", "highest"))
+    far_off = (over_lowest > _RESTATED_FACTOR) | (over_highest < 1 / _RESTATED_FACTOR)
+    days = spans.join(current_closes(bars), _DAY).filter((close > 0) & far_off)
+    return days.groupBy("ticker").count().filter(F.col("count") >= _RESTATED_DAYS).select("ticker")
+
+
 def late_bars(responses: DataFrame) -> DataFrame:
     """Bars that earlier answers lacked although their range covered the day.
 

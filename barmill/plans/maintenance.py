@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.times import bar_day, month_key
-from barmill.hot_keys import filter_by_key
+from barmill.hot_keys import filter_by_key, screen_by_key
 from barmill.operators import coverage, history
 from barmill.operators.conversion import loadable, reject_reason
-from barmill.operators.reconciliation import restatements
+from barmill.operators.reconciliation import possibly_restated, restatements
 from barmill.operators.responses import accepted, dated_bars, newest_bars
 from barmill.schemas import BAR_KEY, LEDGER, TABLE_BAR, TABLE_COLUMNS
 from barmill.sources.bar_table import BY_MONTH, QUARANTINED_ROW, TRACED_BAR, BarTable, Load, on_days
@@ -190,11 +190,16 @@ class Reload:
 def reload_restated(table: BarTable, responses: DataFrame, reports: str) -> Reload:
     """Replace the stored days of tickers whose prices were restated by the service's newest bars.
 
-    A day without a usable bar keeps its rows and becomes a request. No day is added.
+    A day without a usable bar keeps its rows and becomes a request. No day is added. The closes
+    alone rule out most tickers, whose bars then stay out of all further joins.
     """
     folder = run_folder(table.spark, reports, "reload")
-    load, stored, key = Load(table), table.bars(), list(BAR_KEY)
-    served = materialize(newest_bars(dated_bars(accepted(responses))), "served")
+    load, bars, key = Load(table), table.bars(), list(BAR_KEY)
+    suspects = materialize(possibly_restated(dated_bars(accepted(responses)), bars), "suspects")
+    answers = accepted(screen_by_key(responses, suspects, "ticker"))
+    served = materialize(newest_bars(dated_bars(answers)), "served")
+    held = screen_by_key(bars, suspects, "ticker").select(*key, "load_id", "close_price")
+    stored = materialize(held, "stored")
     closes = served.select("ticker", bar_day(), "close_price")
     restated = restatements(closes.toDF("ticker", "trade_date", "source_close"), stored)
     midnight = bar_day().cast("timestamp_ntz").alias("ohlc_date")
@@ -210,8 +215,10 @@ def reload_restated(table: BarTable, responses: DataFrame, reports: str) -> Relo
     if months := BY_MONTH.partitions_of(fresh):
         affected = table.read_parts(load.retire("bars", months), TRACED_BAR)
         replaced = fresh.select("ticker", bar_day().alias("day"))
-        kept = affected.withColumn("day", bar_day()).join(replaced, replaced.columns, "left_anti")
-        load.add_bars(fresh, carried_over=kept.drop("day"))
+        in_doubt = screen_by_key(affected, suspects, "ticker")
+        untouched = screen_by_key(affected, suspects, "ticker", "anti")
+        kept = in_doubt.withColumn("day", bar_day()).join(replaced, replaced.columns, "left_anti")
+        load.add_bars(fresh, carried_over=untouched.unionByName(kept.drop("day")))
         load.add_unstaged_result(f"{folder}/days", fresh)
         load.commit()
     outcome = bar_day().alias("trade_date"), F.isnull("reject_reason").alias("replaced")

@@ -52,6 +52,22 @@ def final_plan(result: DataFrame) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that all its shuffles write."""
+
+    def below(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def day(text: str) -> date:
     return date.fromisoformat(text)
 

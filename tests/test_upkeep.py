@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from barmill import hot_keys
 from barmill.functions.times import utc_now
 from barmill.plans import maintenance, screening, verification
 from barmill.plans.load import load_full_ingest
@@ -22,6 +23,8 @@ from tests.builders import (
     put,
     response,
     rows_of,
+    settings,
+    shuffled_rows,
     staged_bar,
     stored_bar,
     wire_bar,
@@ -204,6 +207,68 @@ def test_a_reload_replaces_restated_days_and_asks_for_the_others(spark, tmp_path
     assert rows_of(requests) == [("A", day(days[5]), day(days[5]))]
 
 
+def test_a_reload_keeps_other_tickers_out_of_its_joins(spark, tmp_path, monkeypatch):
+    days, names = [f"2025-01-{n:02d}" for n in range(6, 11)], "ABCDEFGHIJ"
+    old = [stored_bar(name, on, 20 if name == "A" else 10) for name in names for on in days]
+    span, wire = "2025-01-01 2025-01-31", [wire_bar(on) for on in days]
+    answers = [response(number, name, span, wire) for number, name in enumerate(names)]
+    seen, newest_bars, arrange = {}, maintenance.newest_bars, Partitioning.arrange
+    monkeypatch.setattr(
+        maintenance, "newest_bars", lambda bars: newest_bars(seen.setdefault("served", bars))
+    )
+    monkeypatch.setattr(
+        Partitioning, "arrange", lambda by, rows: arrange(by, seen.setdefault("written", rows))
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        served = frame(spark, "api_responses", answers)
+        maintenance.reload_restated(cloned(spark, tmp_path, old), served, tmp_path / "reports")
+        assert shuffled_rows(seen["written"]) < 3 * len(days)
+    assert seen["written"].count() == len(old)
+    assert set(rows_of(seen["served"], "ticker")) == {("A",)}
+
+
+@pytest.mark.parametrize("one_bucket", [False, True])
+def test_a_reload_copes_with_nulls_ties_and_old_answers(spark, tmp_path, monkeypatch, one_bucket):
+    if one_bucket:
+        monkeypatch.setattr(hot_keys, "_KEY_BUCKETS", 1)
+    days = [f"2025-01-{n:02d}" for n in range(6, 11)]
+    # Each answer is its id, its open and its close. Of equal ids the greater open wins.
+    history = {
+        "DOWN": [(1, 10, 20.0), (2, 10, -1.0), (3, 10, 10.0)],
+        "UP": [(4, 10, 20.0), (5, 10, 40.0), (5, 10, 40.0)],
+        "TIED": [(6, 11, 10.0), (6, 10, 20.0)],
+        "TIED_BACK": [(7, 11, 20.0), (7, 10, 40.0)],
+        "UNDONE": [(8, 10, 10.0), (9, 10, 20.0)],
+        "BLANK": [(10, 10, 10.0), (11, 10, 0.0), (12, 10, None)],
+        "EDGE": [(13, 10, 16.0)],
+        None: [(14, 10, 10.0)],
+    }
+    answers = [
+        response(number, name, "2025-01-01 2025-01-31", [wire_bar(on, c, o=o) for on in days])
+        for name, calls in history.items()
+        for number, o, c in calls
+    ]
+    bars = [{}, {"ticker": "UP"}, *(stored_bar(name, on, 20) for name in history for on in days)]
+    old = put(tmp_path, "old.parquet", arrow_table("daily_bars", bars * 2))
+    table, reports = BarTable.clone(spark, tmp_path / "table", old), tmp_path / "reports"
+    idle = maintenance.reload_restated(table, frame(spark, "api_responses", []), reports)
+    assert idle.days.isEmpty() and table.current().number == 1
+    reload = maintenance.reload_restated(table, frame(spark, "api_responses", answers), reports)
+    assert rows_of(reload.requests) == [("UP", None, None)]
+    assert rows_of(table.bars().groupBy("ticker", "close_price", "load_id").count()) == [
+        (None, None, None, 2),
+        (None, 20, 1, 10),
+        ("BLANK", 20, 1, 10),
+        ("DOWN", 10, 2, 5),
+        ("EDGE", 20, 1, 10),
+        ("TIED", 10, 2, 5),
+        ("TIED_BACK", 20, 1, 10),
+        ("UNDONE", 20, 1, 10),
+        ("UP", None, None, 2),
+        ("UP", 40, 2, 5),
+    ]
+
+
 def test_a_purge_touches_only_loaded_versions_and_only_when_asked(spark, tmp_path):
     folder, bars = tmp_path / "stage", [staged_bar("A", "2025-01-02")]
     for name in ("done", "locked", "rewritten"):
