@@ -46,10 +46,11 @@ def per_ticker(start: date, end: date) -> Layout:
     return Layout(None, lambda ticker, *_: file_names.whole_period_name(ticker, start, end))
 
 
-def arrange_in_files(bars: DataFrame, layout: Layout) -> DataFrame:
+def arrange_in_files(bars: DataFrame, layout: Layout, by_ticker: bool = False) -> DataFrame:
     """Give bars their ``file_key`` and bring each file's rows together, ascending by day.
 
-    One shuffle and one sort serve both the naming and the writer.
+    One shuffle and one sort serve both the naming and the writer. Bars that are already partitioned
+    ``by_ticker`` need no shuffle.
     """
     order = ["ohlc_date", "ohlc_timestamp", *VALUE_COLUMNS]
     file = (
@@ -60,13 +61,12 @@ def arrange_in_files(bars: DataFrame, layout: Layout) -> DataFrame:
     ticker = F.col("ticker")
     key = layout.name(ticker, F.min(bar_day()).over(file), F.max(bar_day()).over(file))
     together = ["ticker"] if layout.gapless else ["ticker", "period_start"]
-    return (
-        to_staged_types(bars.select(*BAR_COLUMNS))
-        .withColumn("period_start", layout.period_start())
-        .repartition(task_count(bars), *together)
-        .withColumns({"file_key": key, "file_ticker": ticker, "file_rows": F.count("*").over(file)})
-        .sortWithinPartitions("ticker", "period_start", *order)
-    )
+    staged = to_staged_types(bars.select(*BAR_COLUMNS))
+    staged = staged.withColumn("period_start", layout.period_start())
+    if not by_ticker:
+        staged = staged.repartition(task_count(bars), *together)
+    planned = {"file_key": key, "file_ticker": ticker, "file_rows": F.count("*").over(file)}
+    return staged.withColumns(planned).sortWithinPartitions("ticker", "period_start", *order)
 
 
 def period_buckets(bars: DataFrame, layout: Layout) -> DataFrame:

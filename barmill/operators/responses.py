@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import EXCHANGE_ZONE, epoch_to_timestamp, month_key, trading_date
-from barmill.hot_keys import greatest_per_key, join_by_key
+from barmill.hot_keys import greatest_per_key, join_by_key, screen_by_key
 from barmill.schemas import BAR_KEY, RESPONSE_BODY, VALUE_COLUMNS, WIRE_FIELDS
+from barmill.workspace import task_count
 
 OK = "ok"
 HTTP_OK = 200
@@ -101,15 +102,52 @@ def newest_bars(bars: DataFrame, *extra: Column) -> DataFrame:
     return greatest_per_key(bars, BAR_KEY, precedence, *extra)
 
 
-def newest_bars_in_ranges(responses: DataFrame, ranges: DataFrame) -> DataFrame:
+def _between(first: Column, last: Column) -> Column:
+    return F.to_date("ohlc_date").between(first, last)
+
+
+def _often_repeated(responses: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The tickers whose answers, by the dates asked for, cover their days more than twice over.
+
+    Shuffling all their bars once could cost more than shuffling the winners twice.
+    """
+    start, end = F.greatest("start_date", first), F.least("end_date", last)
+    asked = F.sum(F.greatest(F.datediff(end, start), F.lit(0)) + 1)
+    span = F.datediff(F.max(end), F.min(start)) + 1
+    answered = responses.filter(F.col("http_status") == HTTP_OK)
+    return answered.groupBy("ticker").agg((asked > 2 * span).alias("often")).filter("often")
+
+
+def newest_bars_in_ranges(
+    responses: DataFrame, ranges: DataFrame, by_ticker: bool = False
+) -> DataFrame:
     """The newest bar of every day that lies in a range of its own ticker.
 
     Only the answers of tickers with a range are parsed, and other days are dropped before winners
     are picked. An answer's own dates do not matter, since its bars can spill over them.
+
+    ``by_ticker`` gives the same bars partitioned by ticker, and suits ranges that are much alike.
+    Most bars then take only that one shuffle. Those of often repeated tickers are reduced to their
+    winners first, so that they cannot crowd a task.
     """
     wanted = ranges.select("ticker", "start_date", "end_date").toDF("ticker", "first", "last")
-    bars = dated_bars(accepted(join_by_key(responses, wanted, "ticker")), "first", "last")
-    return newest_bars(bars.filter(F.to_date("ohlc_date").between(F.col("first"), F.col("last"))))
+    in_range = _between(F.col("first"), F.col("last"))
+
+    def winners(answers: DataFrame) -> DataFrame:
+        bars = dated_bars(accepted(join_by_key(answers, wanted, "ticker")), "first", "last")
+        return newest_bars(bars.filter(in_range))
+
+    if not by_ticker:
+        return winners(responses)
+    period = [F.lit(day).cast("date") for day in wanted.agg(F.min("first"), F.max("last")).first()]
+    repeated = _often_repeated(responses, *period)
+    reduced = winners(screen_by_key(responses, repeated, "ticker"))
+    others = screen_by_key(screen_by_key(responses, repeated, "ticker", "anti"), wanted, "ticker")
+    bars = dated_bars(accepted(others)).filter(_between(*period)).unionByName(reduced)
+    # These tasks also sort for the next step, so each gets half the usual rows.
+    newest = newest_bars(bars.repartition(2 * task_count(bars), "ticker"))
+    own_range = (F.col("ticker") == F.col("owner")) & in_range
+    return newest.join(wanted.withColumnRenamed("ticker", "owner"), own_range, "left_semi")
 
 
 def in_requested_month() -> Column:

@@ -195,7 +195,7 @@ class Ingest:
         """Stage the look-back up to the run date itself as one file per ticker and year."""
         folder = self._new_run(tickers.sparkSession, "yearly-backfill")
         plan = ranges.period_plan(tickers, run_date - timedelta(days=lookback_days), run_date)
-        return self._stage_ranges(folder, plan, layouts.YEARLY)
+        return self._stage_ranges(folder, plan, layouts.YEARLY, by_ticker=True)
 
     @_recorded("monthly_backfill")
     def backfill_months(
@@ -292,11 +292,13 @@ class Ingest:
         write_json(f"{folder}/started.json", {"job": job, "stage": self.stage, "at": utc_now()})
         return folder
 
-    def _stage_ranges(self, folder: str, plan: DataFrame, layout: Layout) -> IngestRun:
+    def _stage_ranges(
+        self, folder: str, plan: DataFrame, layout: Layout, by_ticker: bool = False
+    ) -> IngestRun:
         due = plan.filter(ranges.is_due())
-        bars = newest_bars_in_ranges(self.feed(due), due)
+        bars = newest_bars_in_ranges(self.feed(due), due, by_ticker)
         needs = plan.withColumn("files_needed", ranges.is_due().cast("int"))
-        return _report(folder, needs, self._write(folder, bars, layout))
+        return _report(folder, needs, self._write(folder, bars, layout, by_ticker))
 
     def _monthly_bars(self, requests: DataFrame, start: date, end: date) -> DataFrame:
         """The bars of each request's answer, with the ``start_date`` that was asked for."""
@@ -328,7 +330,9 @@ class Ingest:
             .union(earlier.rows.select(*BAR_COLUMNS).exceptAll(spills))
         )
 
-    def _write(self, folder: str, bars: DataFrame, layout: Layout) -> DataFrame:
+    def _write(
+        self, folder: str, bars: DataFrame, layout: Layout, by_ticker: bool = False
+    ) -> DataFrame:
         root = qualify(bars.sparkSession, self.stage)
-        results = write_named_files(layouts.arrange_in_files(bars, layout), root, layout.gapless)
-        return save(results, f"{folder}/files")
+        arranged = layouts.arrange_in_files(bars, layout, by_ticker)
+        return save(write_named_files(arranged, root, layout.gapless), f"{folder}/files")

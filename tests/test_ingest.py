@@ -10,7 +10,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from barmill import hot_keys
 from barmill.operators import layouts
+from barmill.operators.responses import newest_bars_in_ranges
 from barmill.plans import ingest as ingest_module
 from barmill.plans import weekly
 from barmill.plans.ingest import Ingest, landed_feed
@@ -23,6 +25,7 @@ from barmill.sources.file_writers import write_named_files
 from barmill.sources.stage import FolderStage
 from barmill.sources.universe import listed_tickers
 from tests.builders import (
+    arrow_table,
     day,
     files_under,
     final_plan,
@@ -32,6 +35,7 @@ from tests.builders import (
     response,
     rows_of,
     settings,
+    shuffled_rows,
     staged_bar,
     stored_bar,
     wire_bar,
@@ -256,6 +260,74 @@ def test_days_that_are_not_due_never_reach_the_choice_of_winners(spark, ingest_o
     assert re.search(top_down, *plans)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames of bars that reach the file writer."""
+    frames = []
+
+    def spy(bars, *arguments):
+        frames.append(bars)
+        return write_named_files(bars, *arguments)
+
+    monkeypatch.setattr(ingest_module, "write_named_files", spy)
+    return frames
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"])
+def test_a_yearly_backfill_shuffles_bars_once_and_thins_out_a_hot_ticker(
+    spark, tmp_path, stage, written, broadcast_bytes
+):
+    month = [wire_bar(f"2024-01-{n:02d}") for n in range(1, 31)]
+    names = [*"ABCDEFGH", *["HOT"] * 50]
+    answers = [response(number, name, JANUARY, month) for number, name in enumerate(names)]
+    landed = spark.read.parquet(str(put(tmp_path, "landed", arrow_table("api_responses", answers))))
+    ingest = Ingest(lambda requests: landed, str(stage), str(tmp_path / "reports"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        run = ingest.backfill_years(listed_tickers(spark, names), SATURDAY)
+        assert run.summary.rows_written == 9 * 30
+        assert shuffled_rows(*written) < 1.5 * run.summary.rows_written
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_yearly_backfill_copes_with_nulls_ties_and_repeats(spark, tmp_path, stage, copies):
+    span, turn = "2023-09-14 2025-09-13", [wire_bar("2024-12-31", 1.0), wire_bar("2025-01-02", 2.0)]
+    answers = [
+        response(1, "A", span, [wire_bar("2023-09-13"), *turn, wire_bar("2025-09-14"), {"c": 9}]),
+        response(2, "A", JANUARY, [wire_bar("2025-01-02", 3.0), wire_bar("2025-01-02", None)]),
+        # Of equal ids the greater open wins.
+        response(3, "B", JANUARY, [wire_bar("2024-01-02", 4.0, o=11)]),
+        response(3, "B", JANUARY, [wire_bar("2024-01-02", 5.0)], start_date=None, end_date=None),
+        response(4, None, span, turn),
+        response(5, "UNLISTED", span, turn),
+        response(6, "BLANK", span, [], body=None),
+    ]
+    feed = landed_feed(frame(spark, "api_responses", answers * copies))
+    ingest = Ingest(feed, str(stage), str(tmp_path / "reports"))
+    assert ingest.backfill_years(listed_tickers(spark, []), SATURDAY).files.isEmpty()
+    tickers = listed_tickers(spark, ["A", "B", "BLANK", None])
+    ingest.backfill_years(tickers.union(tickers), SATURDAY)
+    files = {name: pq.read_table(stage / name) for name in files_under(stage)}
+    assert {name: bars["CLOSE_PRICE"].to_pylist() for name, bars in files.items()} == {
+        "A_2024.parquet": [1.0],
+        "A_2025.parquet": [None],
+        "B_2024.parquet": [4.0],
+    }
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_tickers_that_share_a_bucket_keep_their_own_ranges(spark, monkeypatch, copies):
+    monkeypatch.setattr(hot_keys, "_KEY_BUCKETS", 1)
+    days = [f"2024-01-{n:02d}" for n in range(1, 6)]
+    answers = [response(1, name, JANUARY, [wire_bar(on) for on in days]) for name in "ABC" * copies]
+    spans = ("A", 0, 1), ("A", 1, 1), ("A", 4, 4), ("B", 2, 2)
+    ranges = spark.createDataFrame(
+        [(name, day(days[first]), day(days[last])) for name, first, last in spans],
+        "ticker string, start_date date, end_date date",
+    )
+    bars = newest_bars_in_ranges(frame(spark, "api_responses", answers), ranges, by_ticker=True)
+    assert rows_of(bars, "ticker", "bar_no") == [("A", 0), ("A", 1), ("A", 4), ("B", 2)]
+
+
 def test_the_run_reports_agree_with_the_summary_of_a_recorded_run(spark, ingest_of, tmp_path):
     records = RunRecords(spark, tmp_path / "records", "desk")
     answers = ("A", WEEKS, "2025-08-29", "2025-09-02"), ("../OUT", WEEKS, "2025-09-02")
